@@ -74,11 +74,13 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
-                  partition_by: Sequence[str] | None = None) -> int:
+                  partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> int:
     """Write ``df`` as a new version of the table and return its number.
 
     With ``version`` given (a streaming batch id, say) an already committed
     version of that number is left alone, which makes replays harmless.
+    ``fmt`` is any file format Spark writes (Parquet by default, or JSON lines
+    as ``text`` of one object per row).
     """
     spark = df.sparkSession
     if version is None:
@@ -89,7 +91,7 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(table_dir, version))
+    writer.format(fmt).save(version_path(table_dir, version))
     return version
 
 

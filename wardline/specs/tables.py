@@ -188,3 +188,20 @@ EXPORT_TABLES: list[tuple[str, str, TableSpec]] = [
     ("drug_event", "drug_event", DRUG_EVENT_STAGING),
     ("patient_program", "patient_program", PATIENT_PROGRAM_STAGING),
 ]
+
+# Identifier types of the patient master: output column and the type name
+# the host records, matched ignoring case and surrounding spaces.
+IDENTIFIER_TYPES: tuple[tuple[str, str], ...] = (
+    ("national_id", "National ID"),
+    ("unique_patient_number", "Unique Patient Number"),
+    ("medical_record_number", "Medical Record Number"),
+    ("nhif_number", "NHIF Number"),
+    ("birth_certificate", "Birth Certificate"),
+    ("clinic_number", "Patient Clinic Number"),
+    ("tb_number", "TB Treatment Number"),
+    ("passport_number", "Passport Number"),
+    ("hei_number", "HEI ID Number"),
+)
+
+# Patient columns carried into the patient master.
+PATIENT_MASTER_COLUMNS = ("patient_id", "given_name", "family_name", "gender", "voided")
