@@ -9,8 +9,6 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import rebuild_table, version_path, write_version
+from wardline.sources.store import rebuild_table, row_counts, version_path, write_version
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
 from wardline.specs import marts as MS
@@ -130,12 +128,6 @@ def _mart_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _row_counts(spark: SparkSession, stored: dict[str, str], label: str) -> DataFrame:
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias(label), "rows") for name, path in stored.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild every reporting mart whose staging table is available, and log the run.
 
@@ -151,7 +143,7 @@ def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None
             mart = M.build_mart(inputs[spec.source], spec, patients)
             table = f"{warehouse}/marts/{spec.name}"
             stored[spec.name] = version_path(table, write_version(mart, table))
-    return _row_counts(spark, stored, "mart")
+    return row_counts(spark, stored, "mart")
 
 
 # ---------------------------------------------------------------- staging and exports
@@ -226,7 +218,7 @@ def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = N
         for name, df in _staging_tables(spark, root).items():
             table = f"{warehouse}/staging/{name}"
             stored[name] = version_path(table, write_version(df, table))
-    return _row_counts(spark, stored, "table")
+    return row_counts(spark, stored, "table")
 
 
 def _export(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -242,7 +234,7 @@ def warehouse_export_rebuild(spark: SparkSession, root: str, warehouse: str | No
             table = f"{warehouse}/export/{target}"
             df = _export(scan_table(spark, root, source), spec)
             stored[target] = version_path(table, write_version(df, table))
-    return _row_counts(spark, stored, "table")
+    return row_counts(spark, stored, "table")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -14,9 +14,11 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PREFIX = "v"
 _WIDTH = 6
@@ -105,3 +107,10 @@ def rebuild_table(df: DataFrame, table_dir: str,
 def append_rows(df: DataFrame, table_dir: str, columns: Sequence[str]) -> None:
     """Append rows by column name to a plain (unversioned) table folder."""
     df.select(*columns).write.mode("append").parquet(table_dir)
+
+
+def row_counts(spark: SparkSession, stored: Mapping[str, str], label: str) -> DataFrame:
+    """One row per stored folder: its name under ``label`` and its row count."""
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias(label), "rows") for name, path in stored.items()]
+    return reduce(DataFrame.unionByName, parts)
