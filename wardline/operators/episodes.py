@@ -1,16 +1,18 @@
 """Sequences per patient: regimen episodes and consecutive laboratory results.
 
-These need the row before or after in a patient's own order, so they use
-windows partitioned by patient. Each window partition is one patient's
-history; Spark sorts and streams it, spilling a very long history to disk
-rather than holding it in memory.
+These need the row before or after in a patient's own order. They use
+:func:`wardline.operators.sequence.with_neighbours`, which splits each
+patient's history by day, so a patient holding a large share of the rows is
+spread over many tasks instead of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.sequence import with_neighbours
+
 
 def regimen_episodes(events: DataFrame) -> DataFrame:
     """One row per live regimen start, running to its own stop or the next start.
@@ -24,9 +26,8 @@ def regimen_episodes(events: DataFrame) -> DataFrame:
                       "regimen", F.col("date_started").alias("start_date"),
                       F.when((F.col("discontinued") == 1), F.col("date_discontinued"))
                       .alias("stop_date")))
-    w = Window.partitionBy("patient_id", "program").orderBy("start_date", "uuid")
-    nxt = (starts.withColumn("next_start_date", F.lead("start_date").over(w))
-           .withColumn("next_regimen", F.lead("regimen").over(w)))
+    nxt = with_neighbours(starts, ["patient_id", "program"], ["start_date", "uuid"],
+                          following={"start_date": "next_start_date", "regimen": "next_regimen"})
     end = F.least(F.col("stop_date"), F.col("next_start_date"))
     return nxt.select("uuid", "patient_id", "program", "regimen", "start_date", "stop_date",
                       "next_start_date", "next_regimen", end.alias("end_date"),
@@ -57,13 +58,12 @@ def previous_and_current_result(results: DataFrame, enrolments: DataFrame,
     exact repeated rows count once. Enrolment is the earliest live
     enrolment in ``program``, compared ignoring case and surrounding spaces.
     """
-    distinct_results = results.distinct().select("uuid", "patient_id", "visit_date",
-                                                 "test_result", "order_reason")
-    w = Window.partitionBy("patient_id").orderBy("visit_date", "uuid")
-    paired = (distinct_results
-              .withColumn("previous_result", F.lag("test_result").over(w))
-              .withColumn("previous_date", F.lag("visit_date").over(w))
-              .withColumn("previous_reason", F.lag("order_reason").over(w)))
+    distinct_results = results.select("uuid", "patient_id", "visit_date", "test_result",
+                                      "order_reason").distinct()
+    paired = with_neighbours(distinct_results, ["patient_id"], ["visit_date", "uuid"],
+                             previous={"test_result": "previous_result",
+                                       "visit_date": "previous_date",
+                                       "order_reason": "previous_reason"})
     first_enrolled = (enrolments.filter((F.col("voided") == 0) &
                                         (F.upper(F.trim("program")) == program.upper()))
                       .groupBy("patient_id").agg(F.min("date_enrolled").alias("enrolled")))
