@@ -37,8 +37,17 @@ def newest_versions(rows: DataFrame, key: Sequence[str], stamp: Column | None =
 
 def upsert_newest(target: DataFrame, changes: DataFrame, key: Sequence[str],
                   stamp: Column | None = None) -> DataFrame:
-    """Target with changes applied: per key, the newest-stamped row of either side."""
-    return newest_versions(target.unionByName(changes.select(*target.columns)), key, stamp)
+    """Target with changes applied: per key, the newest-stamped row of either side.
+
+    Only the keys that occur in ``changes`` are merged; the target's other
+    rows pass through untouched, so a small batch of changes costs one pass
+    over the target, not a shuffle of all of it. The target holds one row
+    per key, as every table this writes does.
+    """
+    changes = changes.select(*target.columns)
+    touched = changes.select(*key).distinct()
+    merged = newest_versions(rows_of_keys(target, touched, key).unionByName(changes), key, stamp)
+    return replace_keys(target, merged, key)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
