@@ -1,17 +1,25 @@
 """Structured Streaming refreshes of staging tables.
 
 The source is a folder the host's change feed lands in, read as a file
-stream. Each job is a streaming aggregate keyed by the staging key with no
-watermark: the state holds the current answer per key for as long as the
-key exists, so a late row, even months late, still updates its key and no
-row is ever dropped for lateness. In update mode every micro-batch emits the
-keys it changed, and ``foreachBatch`` swaps those rows into the stored table
-as a new version numbered by the batch id.
-
-Restarts are exact: the checkpoint records which files each batch read and
-the state after it; a batch replayed after a failure finds its version
-already committed and leaves it alone. For large state use the RocksDB state
-store provider (``spark.sql.streaming.stateStore.providerClass``).
+stream. No watermark is used and no row is dropped for lateness, however
+late it arrives. Two kinds of job:
+
+* **Versioned rows** keep their state in the stored table itself: each
+  micro-batch is merged into the table's current version with the same
+  newest-per-key upsert as the batch refresh, touching only the batch's
+  keys. The stream holds no state of its own, so its size does not grow
+  with the table.
+* **Flattened forms** run the flattening aggregate as the streaming state:
+  each key keeps the latest live answer per column, which a stored wide
+  row cannot rebuild without the answers' ordering. Update mode emits the
+  keys a batch changed and they are swapped into the table. For large
+  state use the RocksDB state store provider
+  (``spark.sql.streaming.stateStore.providerClass``).
+
+Every batch is written as a new version numbered by its batch id. Restarts
+are exact: the checkpoint records which files each batch read; a batch
+replayed after a failure finds its version already committed and leaves it
+alone.
 """
 
 from __future__ import annotations
@@ -19,12 +27,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.operators import observations as O
-from wardline.operators.refresh import replace_keys
-from wardline.operators.visits import change_stamp
+from wardline.operators.refresh import newest_versions, replace_keys, upsert_newest
 from wardline.sources import store
 from wardline.specs.forms import FormSpec
 
@@ -40,52 +46,64 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
-def upsert_into(table: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that swaps a batch's keys into a versioned table."""
-    key = list(key)
-
+def _versioned_batch(table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+                     ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing ``merge(current table, batch)`` as the batch's version."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
         if version in store.list_versions(spark, table):
             return
-        if store.has_table(spark, table):
-            merged = replace_keys(store.read_current(spark, table), batch, key)
-        else:
-            merged = batch
-        store.write_version(merged, table, version=version)
+        current = store.read_current(spark, table) if store.has_table(spark, table) else None
+        store.write_version(merge(current, batch), table, version=version)
 
     return apply
 
 
-def run_to_end(rows: DataFrame, table: str, key: Sequence[str], checkpoint: str) -> DataFrame:
-    """Process everything available, upserting each micro-batch, then stop and read the table."""
-    query = (rows.writeStream.outputMode("update")
-             .foreachBatch(upsert_into(table, key))
-             .option("checkpointLocation", checkpoint)
+def upsert_into(table: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that swaps a batch's keys into a versioned table."""
+    key = list(key)
+    return _versioned_batch(
+        table, lambda current, batch: batch if current is None else replace_keys(current, batch, key))
+
+
+def upsert_newest_into(table: str, key: Sequence[str],
+                       stamp: Column | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging a batch of row versions into a table of newest rows."""
+    key = list(key)
+
+    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return newest_versions(batch, key, stamp)
+        return upsert_newest(current, batch, key, stamp)
+
+    return _versioned_batch(table, merge)
+
+
+def _run(writer, checkpoint: str) -> None:
+    query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    spark = rows.sparkSession
-    return store.read_current(spark, table)
 
 
-def newest_versions_stream(changes: DataFrame, key: Sequence[str],
-                           stamp: Column | None = None) -> DataFrame:
-    """Streaming newest-stamped row per key; ties settled by the row values, as in batch."""
-    key = list(key)
-    stamp = change_stamp() if stamp is None else stamp
-    cols = [c for c in changes.columns if c not in key]
-    best = changes.groupBy(*key).agg(
-        F.max(F.struct(stamp.alias("_o0"), F.struct(*cols).alias("_row"))).alias("_best"))
-    return best.select(*key, *[F.col(f"_best._row.{c}").alias(c) for c in cols]) \
-        .select(*changes.columns)
+def run_to_end(rows: DataFrame, table: str, key: Sequence[str], checkpoint: str) -> DataFrame:
+    """Process everything available, upserting each micro-batch, then stop and read the table."""
+    _run(rows.writeStream.outputMode("update").foreachBatch(upsert_into(table, key)), checkpoint)
+    return store.read_current(rows.sparkSession, table)
 
 
 def stream_newest_versions(changes: DataFrame, table: str, key: Sequence[str],
-                           checkpoint: str) -> DataFrame:
-    """Keep ``table`` equal to the newest version per key of everything the stream has read."""
-    return run_to_end(newest_versions_stream(changes, key), table, key, checkpoint)
+                           checkpoint: str, stamp: Column | None = None) -> DataFrame:
+    """Keep ``table`` equal to the newest version per key of everything the stream has read.
+
+    Ties between equal stamps are settled by the row values, as in the batch
+    refresh, so the table is the same for any split of the feed into batches.
+    """
+    writer = changes.writeStream.outputMode("append").foreachBatch(
+        upsert_newest_into(table, key, stamp))
+    _run(writer, checkpoint)
+    return store.read_current(changes.sparkSession, table)
 
 
 def stream_flatten_form(obs: DataFrame, spec: FormSpec, table: str, checkpoint: str) -> DataFrame:
