@@ -8,6 +8,8 @@ patient key; the patient side holds one row per patient.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def mart_column(spec: MartColumn) -> Column:
 def keep_active_patients(df: DataFrame, patients: DataFrame, key: str = "patient_id") -> DataFrame:
     """Rows whose patient exists and is live (``voided = 0``); the row's own voided is not tested."""
     live = patients.filter(F.col("voided") == 0).select(key)
-    return df.join(live, key, "left_semi")
+    return df.join(live, key, "left_semi").select(*df.columns)
 
 
 def build_mart(staging: DataFrame, spec: MartSpec, patients: DataFrame | None = None) -> DataFrame:
@@ -42,4 +44,20 @@ def build_mart(staging: DataFrame, spec: MartSpec, patients: DataFrame | None =
         if patients is None:
             raise ValueError(f"mart {spec.name} needs the patient table")
         rows = keep_active_patients(rows, patients)
+    if spec.copy_all:
+        return rows.select("*")
     return rows.select(*[mart_column(c) for c in spec.columns])
+
+
+def build_marts(staging: Mapping[str, DataFrame], specs: Sequence[MartSpec],
+                patients: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every mart of ``specs`` whose staging table is in ``staging``, by mart name.
+
+    ``staging`` maps staging table names (without a prefix) to DataFrames;
+    marts of absent tables are left out. ``patients`` defaults to the
+    ``patient_demographics`` staging table.
+    """
+    if patients is None:
+        patients = staging.get("patient_demographics")
+    return {spec.name: build_mart(staging[spec.source], spec, patients)
+            for spec in specs if spec.source in staging}

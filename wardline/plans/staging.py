@@ -18,8 +18,9 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import rebuild_table, row_counts, version_path, write_version
-from wardline.sources.tables import scan_table
+from wardline.sources.store import (path_exists, rebuild_table, row_counts, version_path,
+                                   write_version)
+from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
 from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
@@ -128,22 +129,40 @@ def _mart_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: str,
+                 script_name: str) -> DataFrame:
+    stored = {}
+    with logged_run(spark, warehouse, script_name):
+        for name, mart in marts.items():
+            table = f"{warehouse}/marts/{name}"
+            stored[name] = version_path(table, write_version(mart, table))
+    return row_counts(spark, stored, "mart")
+
+
 def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild every reporting mart whose staging table is available, and log the run.
 
-    Each mart is written as a new version of its table; the result lists the
-    marts with the row counts of the stored versions.
+    The staging tables are built from the source folder; each mart is
+    written as a new version of its table; the result lists the marts with
+    the row counts of the stored versions.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
-    inputs = _mart_inputs(spark, root)
-    patients = inputs["patient_demographics"]
-    stored = {}
-    with logged_run(spark, warehouse, "reporting_mart_rebuild"):
-        for spec in MS.MARTS:
-            mart = M.build_mart(inputs[spec.source], spec, patients)
-            table = f"{warehouse}/marts/{spec.name}"
-            stored[spec.name] = version_path(table, write_version(mart, table))
-    return row_counts(spark, stored, "mart")
+    marts = M.build_marts(_mart_inputs(spark, root), MS.ALL_MARTS)
+    return _store_marts(spark, marts, warehouse, "reporting_mart_rebuild")
+
+
+def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
+    """Rebuild every declared mart from a folder of staging tables and log the run.
+
+    ``staging_root`` holds one Parquet dataset per staging table, named by
+    the table (``hiv_enrollment.parquet``, ...); marts of absent tables are
+    skipped. Returns the marts built with their stored row counts.
+    """
+    staging = {spec.source: scan_table(spark, staging_root, spec.source)
+               for spec in MS.ALL_MARTS
+               if path_exists(spark, table_path(staging_root, spec.source))}
+    marts = M.build_marts(staging, MS.ALL_MARTS)
+    return _store_marts(spark, marts, warehouse, "marts_from_staging")
 
 
 # ---------------------------------------------------------------- staging and exports
@@ -328,6 +347,10 @@ def _mart_column_sql(c: MS.MartColumn) -> str:
 def mart_sql(spec: MS.MartSpec, source_sql: str) -> str:
     """The mart's ``select`` over ``source_sql`` in plain SQL."""
     where = ""
+    if spec.copy_all:
+        return f"SELECT * FROM ({source_sql}) s" + (
+            " WHERE patient_id IN (SELECT patient_id FROM patient_demographics WHERE voided = 0)"
+            if spec.live_patients_only else "")
     if spec.live_patients_only:
         where = (" WHERE patient_id IN (SELECT patient_id FROM patient_demographics "
                  "WHERE voided = 0)")

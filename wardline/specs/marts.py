@@ -58,10 +58,16 @@ MartColumn = Union[Copy, Decode, TextDecode, Groups, Flag]
 
 @dataclass(frozen=True)
 class MartSpec:
+    """A mart: its name, its staging table and its columns.
+
+    ``copy_all`` copies every staging column as it is (``columns`` is then
+    empty); ``live_patients_only`` keeps rows whose patient is live.
+    """
     name: str
     source: str
     columns: tuple[MartColumn, ...]
     live_patients_only: bool = False
+    copy_all: bool = False
 
 
 def _copies(*names: str) -> tuple[Copy, ...]:
@@ -199,6 +205,167 @@ ACTIVE_PATIENT_LABS = MartSpec("active_patient_laboratory", "laboratory_extract"
     "uuid", "patient_id", "lab_test", "test_result", "visit_date", "voided"),
     live_patients_only=True)
 
-# Marts whose staging tables this package builds, in rebuild order.
+# Marts that copy their staging columns unchanged, in the listed order.
+ART_PREPARATION = MartSpec("art_preparation", "ART_preparation", _copies(
+    "uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id", "provider",
+    "understands_hiv_art_benefits", "screened_negative_substance_abuse",
+    "screened_negative_psychiatric_illness", "HIV_status_disclosure", "trained_drug_admin",
+    "caregiver_committed", "adherance_barriers_identified", "caregiver_location_contacts_known",
+    "ready_to_start_art", "identified_drug_time", "treatment_supporter_engaged",
+    "support_grp_meeting_awareness", "enrolled_in_reminder_system"))
+
+ENHANCED_ADHERENCE = MartSpec("enhanced_adherence", "enhanced_adherence", _copies(
+    "uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id", "provider",
+    "session_number", "first_session_date", "pill_count", "MMAS4_1_forgets_to_take_meds",
+    "MMAS4_2_careless_taking_meds", "MMAS4_3_stops_on_reactive_meds",
+    "MMAS4_4_stops_meds_on_feeling_good", "MMSA8_1_took_meds_yesterday",
+    "MMSA8_2_stops_meds_on_controlled_symptoms", "MMSA8_3_struggles_to_comply_tx_plan",
+    "MMSA8_4_struggles_remembering_taking_meds", "arv_adherence", "has_vl_results",
+    "vl_results_suppressed", "vl_results_feeling", "cause_of_high_vl", "way_forward",
+    "patient_hiv_knowledge", "patient_drugs_uptake", "patient_drugs_reminder_tools",
+    "patient_drugs_uptake_during_travels", "patient_drugs_side_effects_response",
+    "patient_drugs_uptake_most_difficult_times", "patient_drugs_daily_uptake_feeling",
+    "patient_ambitions", "patient_has_people_to_talk", "patient_enlisting_social_support",
+    "patient_income_sources", "patient_challenges_reaching_clinic",
+    "patient_worried_of_accidental_disclosure", "patient_treated_differently",
+    "stigma_hinders_adherence", "patient_tried_faith_healing", "patient_adherence_improved",
+    "patient_doses_missed", "review_and_barriers_to_adherence", "other_referrals",
+    "appointments_honoured", "referral_experience", "home_visit_benefit", "adherence_plan",
+    "next_appointment_date"))
+
+CLIENT_TRACE = MartSpec("client_trace", "client_trace", _copies(
+    "id", "uuid", "date_created", "encounter_date", "client_id", "contact_type", "status",
+    "unique_patient_no", "facility_linked_to", "health_worker_handed_to", "remarks",
+    "appointment_date", "voided"))
+
+PREP_MONTHLY_REFILL = MartSpec("prep_monthly_refill", "prep_monthly_refill", _copies(
+    "uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "date_created", "date_last_modified", "assessed_for_behavior_risk",
+    "risk_for_hiv_positive_partner", "client_assessment", "adherence_assessment",
+    "poor_adherence_reasons", "other_poor_adherence_reasons", "adherence_counselling_done",
+    "prep_status", "switching_option", "switching_date", "prep_type", "prescribed_prep_today",
+    "prescribed_regimen", "prescribed_regimen_months", "number_of_condoms_issued",
+    "prep_discontinue_reasons", "prep_discontinue_other_reasons", "appointment_given",
+    "next_appointment", "remarks", "voided"))
+
+CERVICAL_CANCER_SCREENING = MartSpec("cervical_cancer_screening", "cervical_cancer_screening", _copies(
+    "uuid", "encounter_id", "encounter_provider", "patient_id", "visit_id", "visit_date",
+    "location_id", "date_created", "date_last_modified", "visit_type", "screening_type",
+    "post_treatment_complication_cause", "post_treatment_complication_other", "cervical_cancer",
+    "colposcopy_screening_method", "hpv_screening_method", "pap_smear_screening_method",
+    "via_vili_screening_method", "colposcopy_screening_result", "hpv_screening_result",
+    "pap_smear_screening_result", "via_vili_screening_result", "colposcopy_treatment_method",
+    "hpv_treatment_method", "pap_smear_treatment_method", "via_vili_treatment_method",
+    "colorectal_cancer", "fecal_occult_screening_method", "colonoscopy_method",
+    "fecal_occult_screening_results", "colonoscopy_method_results",
+    "fecal_occult_screening_treatment", "colonoscopy_method_treatment", "retinoblastoma_cancer",
+    "retinoblastoma_eua_screening_method", "retinoblastoma_gene_method",
+    "retinoblastoma_eua_screening_results", "retinoblastoma_gene_method_results",
+    "retinoblastoma_eua_treatment", "retinoblastoma_gene_treatment", "prostate_cancer",
+    "digital_rectal_prostate_examination", "digital_rectal_prostate_results",
+    "digital_rectal_prostate_treatment", "prostatic_specific_antigen_test",
+    "prostatic_specific_antigen_results", "prostatic_specific_antigen_treatment", "oral_cancer",
+    "oral_cancer_visual_exam_method", "oral_cancer_cytology_method",
+    "oral_cancer_imaging_method", "oral_cancer_biopsy_method", "oral_cancer_visual_exam_results",
+    "oral_cancer_cytology_results", "oral_cancer_imaging_results", "oral_cancer_biopsy_results",
+    "oral_cancer_visual_exam_treatment", "oral_cancer_cytology_treatment",
+    "oral_cancer_imaging_treatment", "oral_cancer_biopsy_treatment", "breast_cancer",
+    "clinical_breast_examination_screening_method", "ultrasound_screening_method",
+    "mammography_smear_screening_method", "clinical_breast_examination_screening_result",
+    "ultrasound_screening_result", "mammography_screening_result",
+    "clinical_breast_examination_treatment_method", "ultrasound_treatment_method",
+    "breast_tissue_diagnosis", "breast_tissue_diagnosis_date", "reason_tissue_diagnosis_not_done",
+    "mammography_treatment_method", "referred_out", "referral_facility", "referral_reason",
+    "followup_date", "hiv_status", "smoke_cigarattes", "other_forms_tobacco", "take_alcohol",
+    "previous_treatment", "previous_treatment_specify", "signs_symptoms",
+    "signs_symptoms_specify", "family_history", "number_of_years_smoked",
+    "number_of_cigarette_per_day", "clinical_notes", "voided"))
+
+KP_CONTACT = MartSpec("kp_contact", "contact", _copies(
+    "uuid", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "encounter_provider", "date_created", "date_last_modified", "patient_type",
+    "transfer_in_date", "date_first_enrolled_in_kp", "facility_transferred_from",
+    "key_population_type", "priority_population_type", "implementation_county",
+    "implementation_subcounty", "implementation_ward", "contacted_by_peducator", "program_name",
+    "frequent_hotspot_name", "frequent_hotspot_type", "year_started_sex_work",
+    "year_started_sex_with_men", "year_started_drugs", "avg_weekly_sex_acts",
+    "avg_weekly_anal_sex_acts", "avg_daily_drug_injections", "contact_person_name",
+    "contact_person_alias", "contact_person_phone", "voided"))
+
+KP_CLIENT_ENROLLMENT = MartSpec("kp_client_enrollment", "client_enrollment", _copies(
+    "uuid", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "encounter_provider", "date_created", "date_last_modified", "contacted_for_prevention",
+    "has_regular_free_sex_partner", "year_started_sex_work", "year_started_sex_with_men",
+    "year_started_drugs", "has_expereienced_sexual_violence",
+    "has_expereienced_physical_violence", "ever_tested_for_hiv", "test_type",
+    "share_test_results", "willing_to_test", "test_decline_reason", "receiving_hiv_care",
+    "care_facility_name", "ccc_number", "vl_test_done", "vl_results_date",
+    "contact_for_appointment", "contact_method", "buddy_name", "buddy_phone_number", "voided"))
+
+KP_PEER_CALENDAR = MartSpec("kp_peer_calendar", "peer_calendar", _copies(
+    "uuid", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "encounter_provider", "date_created", "date_last_modified", "hotspot_name", "typology",
+    "other_hotspots", "weekly_sex_acts", "monthly_condoms_required", "weekly_anal_sex_acts",
+    "monthly_lubes_required", "daily_injections", "monthly_syringes_required",
+    "years_in_sexwork_drugs", "experienced_violence", "service_provided_within_last_month",
+    "monthly_n_and_s_distributed", "monthly_male_condoms_distributed",
+    "monthly_lubes_distributed", "monthly_female_condoms_distributed",
+    "monthly_self_test_kits_distributed", "received_clinical_service", "violence_reported",
+    "referred", "health_edu", "remarks", "voided"))
+
+KP_STI_TREATMENT = MartSpec("kp_sti_treatment", "sti_treatment", _copies(
+    "uuid", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "encounter_provider", "date_created", "date_last_modified", "visit_reason", "syndrome",
+    "other_syndrome", "drug_prescription", "other_drug_prescription", "genital_exam_done",
+    "lab_referral", "lab_form_number", "referred_to_facility", "facility_name",
+    "partner_referral_done", "given_lubes", "no_of_lubes", "given_condoms", "no_of_condoms",
+    "provider_comments", "provider_name", "appointment_date", "voided"))
+
+KP_PEER_TRACKING = MartSpec("kp_peer_tracking", "peer_tracking", _copies(
+    "uuid", "provider", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "tracing_attempted", "tracing_not_attempted_reason", "attempt_number", "tracing_date",
+    "tracing_type", "tracing_outcome", "is_final_trace", "tracing_outcome_status",
+    "voluntary_exit_comment", "status_in_program", "source_of_information", "other_informant",
+    "date_created", "date_last_modified", "voided"))
+
+KP_TREATMENT_VERIFICATION = MartSpec("kp_treatment_verification", "treatment_verification", _copies(
+    "uuid", "provider", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+    "date_diagnosed_with_hiv", "art_health_facility", "ccc_number", "is_pepfar_site",
+    "date_initiated_art", "current_regimen", "information_source", "cd4_test_date", "cd4",
+    "vl_test_date", "viral_load", "disclosed_status", "person_disclosed_to",
+    "other_person_disclosed_to", "IPT_start_date", "IPT_completion_date", "on_diff_care",
+    "in_support_group", "support_group_name", "opportunistic_infection", "oi_diagnosis_date",
+    "oi_treatment_start_date", "oi_treatment_end_date", "comment", "date_created",
+    "date_last_modified", "voided"))
+
+PREVENTIVE_SERVICES = MartSpec("preventive_services", "preventive_services", _copies(
+    "patient_id", "visit_date", "provider", "location_id", "encounter_id",
+    "malaria_prophylaxis_1", "malaria_prophylaxis_2", "malaria_prophylaxis_3",
+    "tetanus_taxoid_1", "tetanus_taxoid_2", "tetanus_taxoid_3", "tetanus_taxoid_4",
+    "folate_iron_1", "folate_iron_2", "folate_iron_3", "folate_iron_4", "folate_1", "folate_2",
+    "folate_3", "folate_4", "iron_1", "iron_2", "iron_3", "iron_4", "mebendazole",
+    "long_lasting_insecticidal_net", "comment", "date_last_modified", "date_created", "voided"))
+
+# Marts that copy every staging column; the testing ones keep live patients only.
+HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
+                                    live_patients_only=True, copy_all=True)
+HTS_REFERRAL = MartSpec("hts_referral", "hts_referral", (), live_patients_only=True,
+                        copy_all=True)
+CURRENT_IN_CARE = MartSpec("current_in_care", "current_in_care", (), copy_all=True)
+IPT_FOLLOWUP = MartSpec("ipt_followup", "ipt_follow_up", (), copy_all=True)
+DEFAULT_FACILITY_INFO = MartSpec("default_facility_info", "default_facility_info", (),
+                                 copy_all=True)
+PERSON_ADDRESS = MartSpec("person_address", "person_address", (), copy_all=True)
+DRUG_ORDER = MartSpec("drug_order", "drug_order", (), copy_all=True)
+
+# Marts whose staging tables this package builds from the source tables, in rebuild order.
 MARTS: tuple[MartSpec, ...] = (PATIENT_DEMOGRAPHICS, HIV_FOLLOWUP, LABORATORY_EXTRACT,
                                DRUG_EVENT, TRIAGE, ADVERSE_EVENTS_MART)
+
+# Every declared mart, built whenever its staging table is at hand.
+ALL_MARTS: tuple[MartSpec, ...] = (
+    *MARTS, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
+    PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
+    KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
+    PREVENTIVE_SERVICES)
