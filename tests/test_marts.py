@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wardline.operators.marts import build_marts
+from wardline.operators.marts import build_mart, build_marts
 from wardline.plans import staging as P
 from wardline.specs import marts as MS
 
@@ -14,6 +14,19 @@ EXPECTED_WIDTHS = {
     "prep_monthly_refill": 30, "cervical_cancer_screening": 90, "kp_contact": 32,
     "kp_client_enrollment": 31, "kp_peer_calendar": 32, "kp_sti_treatment": 28,
     "kp_peer_tracking": 22, "kp_treatment_verification": 34, "preventive_services": 30,
+    "pharmacy_extract": 18, "patient_program_discontinuation": 15, "mch_discharge": 17,
+    "tb_follow_up_visit": 25, "generalized_anxiety_disorder": 17,
+    "alcohol_drug_abuse_screening": 13, "gbv_screening": 15, "gbv_screening_action": 15,
+    "vmmc_enrolment": 15, "vmmc_client_followup": 21, "vmmc_post_operation_assessment": 22,
+    "clinical_encounter": 28, "high_iit_intervention": 21,
+}
+
+# Decoded columns (coded or text-coded) of some marts.
+EXPECTED_DECODES = {
+    "patient_program_discontinuation": 3, "mch_discharge": 5, "tb_follow_up_visit": 12,
+    "generalized_anxiety_disorder": 8, "alcohol_drug_abuse_screening": 3, "gbv_screening": 5,
+    "gbv_screening_action": 3, "vmmc_enrolment": 2, "vmmc_client_followup": 3,
+    "vmmc_post_operation_assessment": 4, "clinical_encounter": 1, "high_iit_intervention": 5,
 }
 
 
@@ -26,6 +39,23 @@ def test_declared_widths_and_unique_names():
         assert len(set(cols)) == width, name
     for m in MS.ALL_MARTS:
         assert m.copy_all == (len(m.columns) == 0), m.name
+    for name, n in EXPECTED_DECODES.items():
+        decodes = [c for c in by_name[name].columns if isinstance(c, (MS.Decode, MS.TextDecode))]
+        assert len(decodes) == n, name
+
+
+def test_text_codes_decode_by_their_leading_number(spark):
+    # made-up screening rows: padded, listed, unknown, blank and missing codes
+    rows = spark.createDataFrame(
+        [(1, " 1090", "1092,1093"), (2, "1094", "x"), (3, None, ""), (4, "9999", "1091")],
+        "patient_id bigint, alcohol_drinking_frequency string, drugs_use_frequency string")
+    spec = MS.MartSpec("t", "t", (MS.Copy("patient_id"),
+                                  *[c for c in MS.ALCOHOL_DRUG_ABUSE_SCREENING.columns
+                                    if c.name in ("alcohol_drinking_frequency",
+                                                  "drugs_use_frequency")]))
+    got = {r[0]: tuple(r[1:]) for r in build_mart(rows, spec).collect()}
+    assert got == {1: ("Never", "2 to 4 times a month"), 2: ("4 or More Times a Week", None),
+                   3: (None, None), 4: (None, "Monthly or less")}
 
 
 def test_marts_of_absent_tables_are_skipped(spark):

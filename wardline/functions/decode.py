@@ -51,12 +51,10 @@ def decode_text_codes(col: Column | str, pairs: Pairs, default: str | None = "")
     """Decode a code stored as text, compared as the number the text starts with.
 
     '105281,74250' decodes as 105281; text with no leading number reads as 0;
-    NULL stays NULL whatever the default.
+    NULL matches no code and so gives ``default``, as in a ``CASE``.
     """
-    c = _as_col(col)
-    number = leading_number(c)
-    decoded = decode_codes(number, [(float(code), label) for code, label in pairs], default)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(decoded)
+    return decode_codes(leading_number(col), [(float(code), label) for code, label in pairs],
+                        default)
 
 
 def group_codes(col: Column | str, groups: Sequence[tuple[Iterable[int], str]],

@@ -346,6 +346,263 @@ PREVENTIVE_SERVICES = MartSpec("preventive_services", "preventive_services", _co
     "folate_3", "folate_4", "iron_1", "iron_2", "iron_3", "iron_4", "mebendazole",
     "long_lasting_insecticidal_net", "comment", "date_last_modified", "date_created", "voided"))
 
+# Drugs dispensed, with the ARV and prophylaxis flags as words.
+PHARMACY_EXTRACT = MartSpec("pharmacy_extract", "pharmacy_extract", (
+    *_copies("patient_id", "uuid", "visit_date", "visit_id", "encounter_id", "date_created",
+             "encounter_name", "drug", "drug_name"),
+    Flag("is_arv", 1, "Yes", "No"),
+    Decode("is_ctx", ((105281, "SULFAMETHOXAZOLE / TRIMETHOPRIM (CTX)"),)),
+    Decode("is_dapsone", ((74250, "DAPSONE"),)),
+    *_copies("frequency", "duration", "duration_units", "voided", "date_voided",
+             "dispensing_provider"),
+))
+
+# Reasons a patient left a programme.
+DISCONTINUATION_CAUSES = (
+    (159492, "Transferred Out"), (160034, "Died"), (160432, "Died"), (5240, "Lost to Follow"),
+    (819, "Cannot afford Treatment"), (5622, "Other"), (1067, "Unknown"),
+    (164349, "Stopped Treatment"))
+
+# Broad causes of death.
+DEATH_REASONS = (
+    (163324, "HIV disease resulting in TB"),
+    (116030, "HIV disease resulting in cancer"),
+    (160159, "HIV disease resulting in other infectious and parasitic diseases"),
+    (160158, "Other HIV disease resulting in other diseases or conditions leading to death"),
+    (145439, "Other HIV disease resulting in other diseases or conditions leading to death"),
+    (133478, "Other natural causes not directly related to HIV"),
+    (123812, "Non-natural causes"),
+    (42917, "Unknown cause"))
+
+# Specific causes of death.
+SPECIFIC_DEATH_CAUSES = (
+    (165609, "COVID-19 Complications"),
+    (145439, "Non-communicable diseases such as Diabetes and hypertension"),
+    (156673, "HIV disease resulting in mycobacterial infection"),
+    (155010, "HIV disease resulting in Kaposis sarcoma"),
+    (156667, "HIV disease resulting in Burkitts lymphoma"),
+    (115195, "HIV disease resulting in other types of non-Hodgkin lymphoma"),
+    (157593, "HIV disease resulting in other malignant neoplasms of lymphoid and haematopoietic "
+             "and related tissue"),
+    (156672, "HIV disease resulting in multiple malignant neoplasms"),
+    (159988, "HIV disease resulting in other malignant neoplasms"),
+    (5333, "HIV disease resulting in other bacterial infections"),
+    (116031, "HIV disease resulting in unspecified malignant neoplasms"),
+    (123122, "HIV disease resulting in other viral infections"),
+    (156669, "HIV disease resulting in cytomegaloviral disease"),
+    (156668, "HIV disease resulting in candidiasis"),
+    (5350, "HIV disease resulting in other mycoses"),
+    (882, "HIV disease resulting in Pneumocystis jirovecii pneumonia - HIV disease resulting in "
+          "Pneumocystis carinii pneumonia"),
+    (156671, "HIV disease resulting in multiple infections"),
+    (160159, "HIV disease resulting in other infectious and parasitic diseases"),
+    (171, "HIV disease resulting in unspecified infectious or parasitic disease - HIV disease "
+          "resulting in infection NOS"),
+    (156670, "HIV disease resulting in other specified diseases including encephalopathy or "
+             "lymphoid interstitial pneumonitis or wasting syndrome and others"),
+    (160160, "HIV disease resulting in other conditions including acute HIV infection syndrome or "
+             "persistent generalized lymphadenopathy or hematological and immunological "
+             "abnormalities and others"),
+    (161548, "HIV disease resulting in Unspecified HIV disease"))
+
+PATIENT_PROGRAM_DISCONTINUATION = MartSpec(
+    "patient_program_discontinuation", "patient_program_discontinuation", (
+        *_copies("patient_id", "uuid", "visit_id", "visit_date", "program_uuid", "program_name",
+                 "encounter_id"),
+        Decode("discontinuation_reason", DISCONTINUATION_CAUSES),
+        *_copies("date_died", "transfer_facility", "transfer_date"),
+        Decode("death_reason", DEATH_REASONS),
+        Decode("specific_death_cause", SPECIFIC_DEATH_CAUSES),
+        *_copies("natural_causes", "non_natural_cause"),
+    ))
+
+# Where a mother or baby was referred from or to.
+REFERRED_FROM = ((1537, "Another Health Facility"), (163488, "Community Unit"), (1175, "N/A"))
+REFERRED_TO = ((1537, "Another Health Facility"), (163488, "Community Unit"),
+               (165093, "HIV Preventive services"), (1175, "N/A"))
+
+MCH_DISCHARGE = MartSpec("mch_discharge", "mchs_discharge", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "location_id",
+             "encounter_id", "date_created"),
+    Decode("counselled_on_feeding", YES_NO),
+    Decode("baby_status", ((163016, "Alive"), (160432, "Dead"))),
+    Decode("vitamin_A_dispensed", (*YES_NO, (1067, "Unknown"))),
+    *_copies("birth_notification_number", "condition_of_mother", "discharge_date"),
+    Decode("referred_from", REFERRED_FROM),
+    Decode("referred_to", REFERRED_TO),
+    Copy("clinical_notes"),
+))
+
+TB_FOLLOW_UP_VISIT = MartSpec("tb_follow_up_visit", "tb_follow_up_visit", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("spatum_test", ((160022, "ZN Smear Microscopy"), (161880, "Fluorescence Microscopy"))),
+    Decode("spatum_result", ((159985, "Scanty"), (1362, "+"), (1363, "++"), (1364, "+++"),
+                             (664, "Negative"))),
+    *_copies("result_serial_number", "quantity", "date_test_done"),
+    Decode("bacterial_colonie_growth", ((703, "Growth"), (664, "No growth"))),
+    Copy("number_of_colonies"),
+    Decode("resistant_s", ((84360, "S"),)),
+    Decode("resistant_r", ((767, "R"),)),
+    Decode("resistant_inh", ((78280, "INH"),)),
+    Decode("resistant_e", ((75948, "E"),)),
+    Decode("sensitive_s", ((84360, "S"),)),
+    Decode("sensitive_r", ((767, "R"),)),
+    Decode("sensitive_inh", ((78280, "INH"),)),
+    Decode("sensitive_e", ((75948, "E"),)),
+    Copy("test_date"),
+    Decode("hiv_status", ((664, "Negative"), (703, "Positive"), (1067, "Unknown"))),
+    Copy("next_appointment_date"),
+))
+
+# Answers of the anxiety questionnaire. 167001 carries a malnutrition label in
+# the published marts; it is kept so that outputs agree.
+ANXIETY_FREQUENCY = ((160215, "Not at all"), (167000, "More than half the days"),
+                     (167001, "Moderate acute malnutrition"), (167002, "Nearly every day"))
+
+GENERALIZED_ANXIETY_DISORDER = MartSpec("generalized_anxiety_disorder",
+                                        "generalized_anxiety_disorder", (
+    *_copies("uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
+             "encounter_provider", "date_created"),
+    *[Decode(c, ANXIETY_FREQUENCY) for c in (
+        "feeling_nervous_anxious", "control_worrying", "worrying_much", "trouble_relaxing",
+        "being_restless", "feeling_bad", "feeling_afraid")],
+    Decode("assessment_outcome", ((159410, "Minimal Anxiety"), (1498, "Mild Anxiety"),
+                                  (1499, "Moderate Anxiety"), (1500, "Severe Anxiety"))),
+    Copy("voided"),
+))
+
+# How often a client drinks or uses drugs, and smoking history.
+USE_FREQUENCY = ((1090, "Never"), (1091, "Monthly or less"), (1092, "2 to 4 times a month"),
+                 (1093, "2 to 3 times a week"), (1094, "4 or More Times a Week"))
+SMOKING = ((1090, "Never smoked"), (156358, "Former cigarette smoker"),
+           (163197, "Current some day smoker"), (163196, "Current light tobacco smoker"),
+           (163195, "Current heavy tobacco smoker"), (163200, "Unknown if ever smoked"))
+
+ALCOHOL_DRUG_ABUSE_SCREENING = MartSpec("alcohol_drug_abuse_screening",
+                                        "alcohol_drug_abuse_screening", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id"),
+    TextDecode("alcohol_drinking_frequency", USE_FREQUENCY, default=None),
+    TextDecode("smoking_frequency", SMOKING, default=None),
+    TextDecode("drugs_use_frequency", USE_FREQUENCY, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+GBV_SCREENING = MartSpec("gbv_screening", "gbv_screening", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id"),
+    TextDecode("ipv", YES_NO, default=None),
+    TextDecode("physical_ipv", ((158358, "Yes"), (1066, "No")), default=None),
+    TextDecode("emotional_ipv", ((118688, "Yes"), (1066, "No")), default=None),
+    TextDecode("sexual_ipv", ((152370, "Yes"), (1066, "No")), default=None),
+    TextDecode("ipv_relationship", ((1582, "Yes"), (1066, "No")), default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+# Who a survivor of violence went to, what was done, and why it was not reported.
+HELP_PROVIDERS = ((1589, "Hospital"), (165284, "Police"), (165037, "Peer Educator"),
+                  (1560, "Family"), (165294, "Peers"), (5618, "Friends"),
+                  (165290, "Religious Leader"), (165350, "Dice"), (162690, "Chief"),
+                  (5622, "Other"))
+VIOLENCE_ACTIONS = (
+    (1066, "No action taken"), (165070, "Counselling"), (160570, "Emergency pills"),
+    (1356, "Hiv testing"), (130719, "Investigation done"), (135914, "Matter presented to court"),
+    (165228, "P3 form issued"), (165171, "PEP given"), (165192, "Perpetrator arrested"),
+    (127910, "Post rape care"), (165203, "PrEP given"), (5618, "Reconciliation"),
+    (165093, "Referred back to the family"), (165274, "Referred to hospital"),
+    (165180, "Statement taken"), (165200, "STI Prophylaxis"),
+    (165184, "Trauma counselling done"), (1185, "Treatment"), (5622, "Other"))
+NOT_REPORTED_REASONS = (
+    (1067, "Did not know where to report"), (1811, "Distance"),
+    (140923, "Exhaustion/Lack of energy"), (163473, "Fear shame"),
+    (159418, "Lack of faith in system"), (162951, "Lack of knowledge"),
+    (664, "Negative attitude of the person reported to"), (143100, "Not allowed culturally"),
+    (165161, "Perpetrator above the law"), (163475, "Self blame"))
+
+GBV_SCREENING_ACTION = MartSpec("gbv_screening_action", "gbv_screening_action", (
+    *_copies("patient_id", "uuid", "encounter_id", "provider", "visit_id", "visit_date",
+             "obs_id", "location_id"),
+    TextDecode("help_provider", HELP_PROVIDERS),
+    TextDecode("action_taken", VIOLENCE_ACTIONS),
+    Copy("action_date"),
+    TextDecode("reason_for_not_reporting", NOT_REPORTED_REASONS),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+VMMC_ENROLMENT = MartSpec("vmmc_enrolment", "vmmc_enrolment", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("referee", ((165650, "Self referral"), (5619, "Health Care Worker"),
+                       (1555, "Community Health Worker"), (163488, "Community Health Volunteer"),
+                       (1370, "HTS Counsellors"), (5622, "Other")), default=None),
+    Copy("other_referee"),
+    Decode("source_of_vmmc_info", ((167095, "Radio/Tv"), (167096, "Print Media"),
+                                   (167098, "Road Show"), (1555, "Mobilizer CHW"),
+                                   (160542, "OPD/MCH/HT"), (167097, "Social Media"),
+                                   (5622, "Other")), default=None),
+    *_copies("other_source_of_vmmc_info", "county_of_origin", "date_created",
+             "date_last_modified", "voided"),
+))
+
+# Cadre of the clinician who saw a circumcision client.
+CADRES = ((162591, "MO"), (162592, "CO"), (1577, "Nurse"))
+
+VMMC_CLIENT_FOLLOWUP = MartSpec("vmmc_client_followup", "vmmc_client_followup", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("visit_type", ((1246, "Scheduled"), (160101, "Unscheduled")), default=None),
+    Copy("days_since_circumcision"),
+    Decode("has_adverse_event", YES_NO, default=None),
+    *_copies("adverse_event", "severity", "adverse_event_management", "medications_given",
+             "other_medications_given", "clinician_name"),
+    Decode("clinician_cadre", CADRES, default=None),
+    *_copies("clinician_notes", "date_created", "date_last_modified", "voided"),
+))
+
+VMMC_POST_OPERATION_ASSESSMENT = MartSpec("vmmc_post_operation_assessment",
+                                          "vmmc_post_operation_assessment", (
+    *_copies("provider", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
+             "blood_pressure", "pulse_rate", "temperature"),
+    Decode("penis_elevated", YES_NO, default=None),
+    Decode("given_post_procedure_instruction", YES_NO, default=None),
+    Copy("post_procedure_instructions"),
+    Decode("given_post_operation_medication", ((1107, "Yes"),), default=None),
+    *_copies("medication_given", "other_medication_given", "removal_date",
+             "next_appointment_date", "discharged_by"),
+    Decode("cadre", CADRES, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+CLINICAL_ENCOUNTER = MartSpec("clinical_encounter", "clinical_encounter", (
+    *_copies("patient_id", "visit_id", "encounter_id", "location_id", "provider", "visit_date",
+             "visit_type", "therapy_ordered", "other_therapy_ordered", "counselling_ordered",
+             "other_counselling_ordered", "procedures_prescribed", "procedures_ordered"),
+    Decode("patient_outcome", ((160429, "Released Home"), (1654, "Admit"), (1693, "Referral"),
+                               (159, "Deceased")), default=None),
+    *_copies("general_examination", "admission_needed", "date_of_patient_admission",
+             "admission_reason", "admission_type", "priority_of_admission", "admission_ward",
+             "hospital_stay", "referral_needed", "refferal_ordered", "referral_to",
+             "other_facility", "this_facility", "voided"),
+))
+
+HIGH_IIT_INTERVENTION = MartSpec("high_iit_intervention", "high_iit_intervention", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "interventions_offered", "appointment_mgt_interventions",
+             "reminder_methods"),
+    Decode("enrolled_in_ushauri", YES_NO, default=None),
+    *_copies("appointment_mngt_intervention_date", "date_assigned_case_manager"),
+    Decode("eacs_recommended", YES_NO, default=None),
+    Decode("enrolled_in_psychosocial_support_group", YES_NO, default=None),
+    Copy("robust_literacy_interventions_date"),
+    Decode("expanding_differentiated_service_delivery_interventions",
+           ((166443, "Offer options for community delivery of drugs including courier if "
+                     "eligible for MMD"),), default=None),
+    Decode("enrolled_in_nishauri", YES_NO, default=None),
+    *_copies("expanded_differentiated_service_delivery_interventions_date", "date_created",
+             "date_last_modified"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -364,7 +621,10 @@ MARTS: tuple[MartSpec, ...] = (PATIENT_DEMOGRAPHICS, HIV_FOLLOWUP, LABORATORY_EX
 
 # Every declared mart, built whenever its staging table is at hand.
 ALL_MARTS: tuple[MartSpec, ...] = (
-    *MARTS, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    *MARTS, PHARMACY_EXTRACT, PATIENT_PROGRAM_DISCONTINUATION, MCH_DISCHARGE,
+    TB_FOLLOW_UP_VISIT, GENERALIZED_ANXIETY_DISORDER, ALCOHOL_DRUG_ABUSE_SCREENING, GBV_SCREENING,
+    GBV_SCREENING_ACTION, VMMC_ENROLMENT, VMMC_CLIENT_FOLLOWUP, VMMC_POST_OPERATION_ASSESSMENT,
+    CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
