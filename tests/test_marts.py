@@ -18,7 +18,9 @@ EXPECTED_WIDTHS = {
     "tb_follow_up_visit": 25, "generalized_anxiety_disorder": 17,
     "alcohol_drug_abuse_screening": 13, "gbv_screening": 15, "gbv_screening_action": 15,
     "vmmc_enrolment": 15, "vmmc_client_followup": 21, "vmmc_post_operation_assessment": 22,
-    "clinical_encounter": 28, "high_iit_intervention": 21,
+    "clinical_encounter": 28, "high_iit_intervention": 21, "immunization": 34,
+    "patient_contact": 21, "prep_enrolment": 30, "hts_test": 51, "overdose_reporting": 27,
+    "ccc_defaulter_tracing": 21,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -27,6 +29,8 @@ EXPECTED_DECODES = {
     "generalized_anxiety_disorder": 8, "alcohol_drug_abuse_screening": 3, "gbv_screening": 5,
     "gbv_screening_action": 3, "vmmc_enrolment": 2, "vmmc_client_followup": 3,
     "vmmc_post_operation_assessment": 4, "clinical_encounter": 1, "high_iit_intervention": 5,
+    "immunization": 1, "patient_contact": 4, "prep_enrolment": 3, "hts_test": 3,
+    "overdose_reporting": 4, "ccc_defaulter_tracing": 7,
 }
 
 

@@ -603,6 +603,144 @@ HIGH_IIT_INTERVENTION = MartSpec("high_iit_intervention", "high_iit_intervention
              "date_last_modified"),
 ))
 
+IMMUNIZATION_MART = MartSpec("immunization", "immunization", (
+    *_copies("patient_id", "visit_date", "created_by", "date_created", "encounter_id", "BCG",
+             "OPV_birth", "OPV_1", "OPV_2", "OPV_3", "IPV", "DPT_Hep_B_Hib_1", "DPT_Hep_B_Hib_2",
+             "DPT_Hep_B_Hib_3", "PCV_10_1", "PCV_10_2", "PCV_10_3", "ROTA_1", "ROTA_2", "ROTA_3",
+             "Measles_rubella_1", "Measles_rubella_2", "Yellow_fever", "Measles_6_months",
+             "VitaminA_6_months", "VitaminA_1_yr", "VitaminA_1_and_half_yr", "VitaminA_2_yr",
+             "VitaminA_2_to_5_yr", "HPV_1", "HPV_2", "influenza", "sequence"),
+    Decode("fully_immunized", YES_NO, default=None),
+))
+
+# How a contact is related to the index patient.
+CONTACT_RELATIONSHIPS = (
+    (970, "Mother"), (971, "Father"), (1528, "Child"), (973, "Grandparent"), (972, "Sibling"),
+    (160639, "Guardian"), (1527, "Parent"), (5617, "Spouse"), (162221, "Co-wife"),
+    (163565, "Sexual partner"), (157351, "Injectable drug user"), (166606, "SNS"),
+    (5622, "Other"))
+
+PATIENT_CONTACT = MartSpec("patient_contact", "patient_contact", (
+    *_copies("encounter_id", "patient_id", "patient_related_to"),
+    Decode("relationship_type", CONTACT_RELATIONSHIPS),
+    *_copies("date_created", "start_date", "end_date", "physical_address",
+             "baseline_hiv_status", "reported_test_date"),
+    TextDecode("living_with_patient", (*YES_NO, (162570, "Declined to Answer"))),
+    TextDecode("pns_approach", ((162284, "Dual referral"), (160551, "Passive referral"),
+                                (161642, "Contract referral"), (163096, "Provider referral"))),
+    *_copies("appointment_date", "ipv_outcome", "contact_listing_decline_reason"),
+    TextDecode("consented_contact_listing", (*YES_NO, (1067, "Unknown"))),
+    *_copies("encounter_provider", "date_last_modified", "location_id", "uuid", "voided"),
+))
+
+PREP_ENROLMENT = MartSpec("prep_enrolment", "prep_enrolment", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "date_created", "date_last_modified", "patient_type"),
+    TextDecode("population_type", ((164928, "General Population"), (6096, "Discordant Couple"),
+                                   (164929, "Key Population")), default=None),
+    TextDecode("kp_type", ((162277, "People in prison and other closed settings"), (105, "PWID"),
+                           (160578, "MSM"), (165084, "MSW"), (160579, "FSW")), default=None),
+    *_copies("transfer_in_entry_point", "referred_from", "transit_from", "transfer_in_date",
+             "transfer_from", "initial_enrolment_date", "date_started_prep_trf_facility",
+             "previously_on_prep", "prep_type", "regimen", "prep_last_date"),
+    TextDecode("in_school", ((1, "Yes"), (2, "No")), default=None),
+    *_copies("buddy_name", "buddy_alias", "buddy_relationship", "buddy_phone", "buddy_alt_phone",
+             "voided"),
+))
+
+# Where and how an HIV test was offered.
+TEST_STRATEGIES = (
+    (164163, "HP: Hospital Patient Testing"), (164953, "NP: HTS for non-patients"),
+    (164954, "VI:Integrated VCT Center"), (164955, "VS:Stand Alone VCT Center"),
+    (159938, "HB:Home Based Testing"), (159939, "MO: Mobile Outreach HTS"),
+    (166606, "SNS - Social Networks"), (5622, "O:Other"))
+TEST_ENTRY_POINTS = (
+    (5485, "In Patient Department(IPD)"), (160542, "Out Patient Department(OPD)"),
+    (162181, "Peadiatric Clinic"), (160552, "Nutrition Clinic"), (160538, "PMTCT ANC"),
+    (160456, "PMTCT MAT"), (1623, "PMTCT PNC"), (160541, "TB"), (162050, "CCC"), (159940, "VCT"),
+    (159938, "Home Based Testing"), (159939, "Mobile Outreach"), (162223, "VMMC"),
+    (160546, "STI Clinic"), (160522, "Emergency"), (163096, "Community Testing"),
+    (5622, "Other"))
+
+# HIV tests of live patients only.
+HTS_TEST = MartSpec("hts_test", "hts_test", (
+    *_copies("patient_id", "visit_id", "encounter_id", "encounter_uuid", "encounter_location",
+             "creator", "date_created", "date_last_modified", "visit_date", "test_type",
+             "population_type", "key_population_type", "priority_population_type",
+             "ever_tested_for_hiv", "months_since_last_test", "patient_disabled",
+             "disability_type", "patient_consented", "client_tested_as", "setting", "approach"),
+    TextDecode("test_strategy", TEST_STRATEGIES),
+    TextDecode("hts_entry_point", TEST_ENTRY_POINTS),
+    *_copies("hts_risk_category", "hts_risk_score", "test_1_kit_name", "test_1_kit_lot_no",
+             "test_1_kit_expiry", "test_1_result", "test_2_kit_name", "test_2_kit_lot_no",
+             "test_2_kit_expiry", "test_2_result", "test_3_kit_name", "test_3_kit_lot_no",
+             "test_3_kit_expiry", "test_3_result", "final_test_result", "syphillis_test_result",
+             "patient_given_result", "couple_discordant"),
+    Decode("referred", YES_NO, default=None),
+    *_copies("referral_for", "referral_facility", "other_referral_facility", "neg_referral_for",
+             "neg_referral_specify", "tb_screening", "patient_had_hiv_self_test", "remarks",
+             "voided"),
+), live_patients_only=True)
+
+# Where an overdose happened.
+OVERDOSE_SITES = (
+    (165011, "Street"), (165012, "Injecting den"), (165013, "Uninhabitable building"),
+    (165014, "Public Park"), (165015, "Beach"), (165016, "Casino"), (165017, "Bar with lodging"),
+    (165018, "Bar without lodging"), (165019, "Sex den"), (165020, "Strip club"),
+    (165021, "Highway"), (165022, "Brothel"), (165023, "Guest house/hotel"),
+    (165025, "illicit brew den"), (165026, "Barber shop/salon"))
+
+OVERDOSE_REPORTING = MartSpec("overdose_reporting", "overdose_reporting", (
+    *_copies("client_id", "visit_id", "encounter_id", "uuid", "provider", "location_id",
+             "visit_date", "overdose_location", "overdose_date"),
+    Decode("incident_type", ((165134, "New"), (165135, "Recurrent")), default=None),
+    Copy("incident_site_name"),
+    Decode("incident_site_type", OVERDOSE_SITES, default=None),
+    Decode("naloxone_provided", YES_NO, default=None),
+    *_copies("risk_factors", "other_risk_factors", "drug", "other_drug"),
+    Decode("outcome", ((1898, "Recovered"), (160034, "Died"), (1272, "Referred")), default=None),
+    *_copies("remarks", "reported_by", "date_reported", "witness", "date_witnessed", "encounter",
+             "date_created", "date_last_modified", "voided"),
+))
+
+# Tracing of patients who missed an appointment.
+MISSED_APPOINTMENT_REASONS = (
+    (165609, "Client has covid-19 infection"), (165610, "COVID-19 restrictions"),
+    (164407, "Client refilled drugs from another facility"), (159367, "Client has enough drugs"),
+    (162619, "Client travelled"), (126240, "Client could not get an off from work/school"),
+    (160583, "Client is sharing drugs with partner"), (162192, "Client forgot clinic dates"),
+    (164349, "Client stopped medications"), (1654, "Client sick at home/admitted"),
+    (5622, "Other"))
+NOT_CONTACTED_REASONS = (
+    (166538, "No locator information"), (165075, "Inaccurate locator information"),
+    (160034, "Died"), (1302, "Calls not going through"), (1567, "Not picking calls"),
+    (160415, "Migrated from reported location"), (1706, "Not found at home"), (5622, "Other"))
+TRACED_STATUS = (
+    (160432, "Dead"), (1693, "Receiving ART from another clinic/Transferred"),
+    (160037, "Still in care at CCC"), (5240, "Lost to follow up"), (164435, "Stopped treatment"),
+    (142917, "Other"))
+TRACED_DEATH_CAUSES = (
+    (165609, "Infection due to COVID-19"), (162574, "Death related to HIV infection"),
+    (116030, "Cancer"), (164500, "TB"), (151522, "Other infectious and parasitic diseases"),
+    (133481, "Natural cause"), (1603, "Unnatural Cause"), (5622, "Unknown cause"))
+
+CCC_DEFAULTER_TRACING = MartSpec("ccc_defaulter_tracing", "ccc_defaulter_tracing", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("tracing_type", ((1650, "Client Called"), (164965, "Physical Tracing"),
+                            (161642, "Treatment supporter")), default=None),
+    Decode("tracing_outcome", ((1267, "Contact"), (1118, "No Contact")), default=None),
+    Copy("missed_appointment_date"),
+    Decode("reason_for_missed_appointment", MISSED_APPOINTMENT_REASONS, default=None),
+    Copy("non_coded_missed_appointment_reason"),
+    Decode("reason_not_contacted", NOT_CONTACTED_REASONS, default=None),
+    Copy("attempt_number"),
+    Decode("is_final_trace", ((1267, "Yes"), (163339, "No")), default=None),
+    Decode("true_status", TRACED_STATUS, default=None),
+    Decode("cause_of_death", TRACED_DEATH_CAUSES, default=None),
+    *_copies("comments", "booking_date", "date_created", "date_last_modified"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -624,7 +762,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     *MARTS, PHARMACY_EXTRACT, PATIENT_PROGRAM_DISCONTINUATION, MCH_DISCHARGE,
     TB_FOLLOW_UP_VISIT, GENERALIZED_ANXIETY_DISORDER, ALCOHOL_DRUG_ABUSE_SCREENING, GBV_SCREENING,
     GBV_SCREENING_ACTION, VMMC_ENROLMENT, VMMC_CLIENT_FOLLOWUP, VMMC_POST_OPERATION_ASSESSMENT,
-    CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, IMMUNIZATION_MART, PATIENT_CONTACT, PREP_ENROLMENT,
+    HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
