@@ -20,7 +20,8 @@ EXPECTED_WIDTHS = {
     "vmmc_enrolment": 15, "vmmc_client_followup": 21, "vmmc_post_operation_assessment": 22,
     "clinical_encounter": 28, "high_iit_intervention": 21, "immunization": 34,
     "patient_contact": 21, "prep_enrolment": 30, "hts_test": 51, "overdose_reporting": 27,
-    "ccc_defaulter_tracing": 21,
+    "ccc_defaulter_tracing": 21, "tb_enrollment": 30, "tb_screening": 28,
+    "depression_screening": 25, "ipt_screening": 21, "kvp_clinical_enrollment": 32,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -30,7 +31,9 @@ EXPECTED_DECODES = {
     "gbv_screening_action": 3, "vmmc_enrolment": 2, "vmmc_client_followup": 3,
     "vmmc_post_operation_assessment": 4, "clinical_encounter": 1, "high_iit_intervention": 5,
     "immunization": 1, "patient_contact": 4, "prep_enrolment": 3, "hts_test": 3,
-    "overdose_reporting": 4, "ccc_defaulter_tracing": 7,
+    "overdose_reporting": 4, "ccc_defaulter_tracing": 7, "tb_enrollment": 11,
+    "tb_screening": 18, "depression_screening": 13, "ipt_screening": 10,
+    "kvp_clinical_enrollment": 11,
 }
 
 

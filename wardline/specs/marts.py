@@ -741,6 +741,137 @@ CCC_DEFAULTER_TRACING = MartSpec("ccc_defaulter_tracing", "ccc_defaulter_tracing
     *_copies("comments", "booking_date", "date_created", "date_last_modified"),
 ))
 
+# Who referred a patient to TB care.
+TB_REFERRERS = (
+    (160539, "VCT center"), (160631, "HIV care clinic"), (160546, "STI Clinic"),
+    (161359, "Home Based Care"), (160538, "Antenatal/PMTCT Clinic"), (1725, "Private Sector"),
+    (1744, "Chemist/pharmacist"), (160551, "Self referral"),
+    (1555, "Community Health worker(CHW)"), (162050, "CCC"), (164103, "Diabetes Clinic"))
+TB_SUPPORTER_RELATIONS = ((973, "Grandparent"), (972, "Sibling"), (160639, "Guardian"),
+                          (1527, "Parent"), (5617, "PARTNER OR SPOUSE"), (5622, "Other"))
+TB_PATIENT_CLASSES = (
+    (159878, "New"), (159877, "Smear positive Relapse"), (159876, "Smear negative Relapse"),
+    (159874, "Treatment after Failure"), (159873, "Treatment resumed after defaulting"),
+    (159872, "Transfer in"), (163609, "Previous treatment history unknown"))
+
+TB_ENROLLMENT = MartSpec("tb_enrollment", "tb_enrollment", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "location_id",
+             "encounter_id", "date_treatment_started", "district"),
+    Decode("referred_by", TB_REFERRERS),
+    *_copies("referral_date", "date_transferred_in", "facility_transferred_from",
+             "district_transferred_from", "date_first_enrolled_in_tb_care", "weight", "height",
+             "treatment_supporter"),
+    Decode("relation_to_patient", TB_SUPPORTER_RELATIONS),
+    *_copies("treatment_supporter_address", "treatment_supporter_phone_contact"),
+    Decode("disease_classification", ((42, "Pulmonary TB"), (5042, "Extra-Pulmonary TB"))),
+    Decode("patient_classification", TB_PATIENT_CLASSES),
+    Decode("pulmonary_smear_result", ((703, "Smear Positive"), (664, "Smear Negative"),
+                                      (1118, "Smear not done"))),
+    Decode("has_extra_pulmonary_pleurial_effusion", ((130059, "Pleural effusion"),)),
+    Decode("has_extra_pulmonary_milliary", ((115753, "Milliary"),)),
+    Decode("has_extra_pulmonary_lymph_node", ((111953, "Lymph nodes"),)),
+    Decode("has_extra_pulmonary_menengitis", ((111967, "Meningitis"),)),
+    Decode("has_extra_pulmonary_skeleton", ((112116, "Skeleton"),)),
+    Decode("has_extra_pulmonary_abdominal", ((1350, "Abdominal"),)),
+))
+
+GENEXPERT_RESULTS = (
+    (664, "NEGATIVE"),
+    (162203, "Mycobacterium tuberculosis detected with rifampin resistance"),
+    (162204, "Mycobacterium tuberculosis detected without rifampin resistance"),
+    (164104, "Mycobacterium tuberculosis detected with indeterminate rifampin resistance"),
+    (163611, "Invalid"), (1138, "INDETERMINATE"))
+POSITIVE_NEGATIVE = ((703, "POSITIVE"), (664, "NEGATIVE"))
+
+TB_SCREENING = MartSpec("tb_screening", "tb_screening", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id"),
+    Decode("cough_for_2wks_or_more", ((159799, "Yes"), (1066, "No"))),
+    Decode("confirmed_tb_contact", ((124068, "Yes"), (1066, "No"))),
+    Decode("fever_for_2wks_or_more", ((1494, "Yes"), (1066, "No"))),
+    Decode("noticeable_weight_loss", ((832, "Yes"), (1066, "No"))),
+    Decode("night_sweat_for_2wks_or_more", ((133027, "Yes"), (1066, "No"))),
+    Decode("lethargy", ((116334, "Yes"),)),
+    Decode("spatum_smear_ordered", ((307, "Yes"), (1066, "No"))),
+    Decode("chest_xray_ordered", ((12, "Yes"), (1066, "No"))),
+    Decode("genexpert_ordered", ((162202, "Yes"), (1066, "No"))),
+    Decode("spatum_smear_result", POSITIVE_NEGATIVE),
+    Decode("chest_xray_result", ((1115, "NORMAL"), (152526, "ABNORMAL"))),
+    Decode("genexpert_result", GENEXPERT_RESULTS),
+    Decode("referral", YES_NO),
+    Decode("clinical_tb_diagnosis", POSITIVE_NEGATIVE),
+    Decode("contact_invitation", YES_NO),
+    Decode("evaluated_for_ipt", YES_NO),
+    Decode("resulting_tb_status", ((1660, "No TB Signs"), (142177, "Presumed TB"),
+                                   (1662, "TB Confirmed"), (160737, "TB Screening Not Done"))),
+    Copy("tb_treatment_start_date"),
+    TextDecode("tb_prophylaxis", ((105281, "Cotrimoxazole"), (74250, "Dapsone"), (1107, "None")),
+               default=None),
+    Copy("notes"),
+    Flag("person_present", 978, "Yes", "No"),
+))
+
+# Answers of the depression questionnaire and its rating.
+DEPRESSION_FREQUENCY = ((163733, "Not at all"), (163734, "Several days"),
+                        (163735, "More than half the days"), (163736, "Nearly every day"))
+DEPRESSION_RATINGS = ((1115, "Depression unlikely"), (157790, "Mild depression"),
+                      (134011, "Moderate depression"), (134017, "Moderate severe depression"),
+                      (126627, "Severe depression"))
+
+DEPRESSION_SCREENING = MartSpec("depression_screening", "depression_screening", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id"),
+    *[Decode(c, DEPRESSION_FREQUENCY, default=None) for c in (
+        "little_interest", "feeling_down", "trouble_sleeping", "feeling_tired", "poor_appetite",
+        "feeling_bad", "trouble_concentrating", "moving_or_speaking_slowly",
+        "self_hurtful_thoughts")],
+    TextDecode("PHQ_9_rating", DEPRESSION_RATINGS, default=None),
+    Decode("pfa_offered", YES_NO, default=None),
+    Decode("client_referred", YES_NO, default=None),
+    Decode("facility_referred", ((163266, "This Facility"), (164407, "Other health facility")),
+           default=None),
+    *_copies("facility_name", "services_referred_for", "date_created", "date_last_modified",
+             "voided"),
+))
+
+IPT_SCREENING = MartSpec("ipt_screening", "ipt_screening", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "obs_id"),
+    *[Decode(c, ((code, "Yes"), (1066, "No")), default=None) for c, code in (
+        ("cough", 159799), ("fever", 1494), ("weight_loss_poor_gain", 832),
+        ("night_sweats", 133027), ("contact_with_tb_case", 124068), ("lethargy", 116334),
+        ("yellow_urine", 162311), ("numbness_bs_hands_feet", 132652),
+        ("eyes_yellowness", 5192), ("upper_rightQ_abdomen_tenderness", 124994))],
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+KVP_CLINICAL_ENROLLMENT = MartSpec("kvp_clinical_enrollment", "kvp_clinical_enrollment", (
+    *_copies("patient_id", "visit_id", "encounter_id", "uuid", "location_id", "provider",
+             "visit_date"),
+    Decode("contacted_by_pe_for_health_services", YES_NO, default=None),
+    Decode("has_regular_non_paying_sexual_partner", YES_NO, default=None),
+    *_copies("number_of_sexual_partners", "year_started_fsw", "year_started_msm",
+             "year_started_using_drugs", "trucker_duration_on_transit",
+             "duration_working_as_trucker", "duration_working_as_fisherfolk",
+             "year_tested_discordant_couple"),
+    Decode("ever_experienced_violence", YES_NO, default=None),
+    Decode("type_of_violence_experienced", ((158358, "Physical"), (123160, "Sexual"),
+                                            (117510, "Emotional")), default=None),
+    Decode("ever_tested_for_hiv", YES_NO, default=None),
+    Decode("latest_hiv_test_method", ((164952, "HIV Self Test"), (163722, "Rapid HIV Testing")),
+           default=None),
+    Decode("latest_hiv_test_results", ((703, "Yes I tested positive"),
+                                       (664, "Yes I tested negative"),
+                                       (1066, "No I do not want to share")), default=None),
+    Decode("willing_to_test_for_hiv", YES_NO, default=None),
+    Copy("reason_not_willing_to_test_for_hiv"),
+    Decode("receiving_hiv_care", YES_NO, default=None),
+    Decode("hiv_care_facility", ((162723, "Elsewhere"), (163266, "Here")), default=None),
+    *_copies("other_hiv_care_facility", "ccc_number"),
+    TextDecode("consent_followup", YES_NO, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -763,7 +894,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     TB_FOLLOW_UP_VISIT, GENERALIZED_ANXIETY_DISORDER, ALCOHOL_DRUG_ABUSE_SCREENING, GBV_SCREENING,
     GBV_SCREENING_ACTION, VMMC_ENROLMENT, VMMC_CLIENT_FOLLOWUP, VMMC_POST_OPERATION_ASSESSMENT,
     CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, IMMUNIZATION_MART, PATIENT_CONTACT, PREP_ENROLMENT,
-    HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, TB_ENROLLMENT, TB_SCREENING,
+    DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
