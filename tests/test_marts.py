@@ -22,6 +22,7 @@ EXPECTED_WIDTHS = {
     "patient_contact": 21, "prep_enrolment": 30, "hts_test": 51, "overdose_reporting": 27,
     "ccc_defaulter_tracing": 21, "tb_enrollment": 30, "tb_screening": 28,
     "depression_screening": 25, "ipt_screening": 21, "kvp_clinical_enrollment": 32,
+    "home_visit_checklist": 29, "ncd_followup": 31, "hiv_enrollment": 34,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -33,7 +34,8 @@ EXPECTED_DECODES = {
     "immunization": 1, "patient_contact": 4, "prep_enrolment": 3, "hts_test": 3,
     "overdose_reporting": 4, "ccc_defaulter_tracing": 7, "tb_enrollment": 11,
     "tb_screening": 18, "depression_screening": 13, "ipt_screening": 10,
-    "kvp_clinical_enrollment": 11,
+    "kvp_clinical_enrollment": 11, "home_visit_checklist": 8, "ncd_followup": 13,
+    "hiv_enrollment": 11,
 }
 
 

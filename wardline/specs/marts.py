@@ -872,6 +872,104 @@ KVP_CLINICAL_ENROLLMENT = MartSpec("kvp_clinical_enrollment", "kvp_clinical_enro
     *_copies("date_created", "date_last_modified", "voided"),
 ))
 
+HOME_VISIT_CHECKLIST = MartSpec("home_visit_checklist", "home_visit_checklist", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "independence_in_daily_activities", "other_independence_activities",
+             "meeting_basic_needs", "other_basic_needs"),
+    Decode("disclosure_to_sexual_partner", YES_NO, default=None),
+    Decode("disclosure_to_household_members", YES_NO, default=None),
+    *_copies("disclosure_to", "mode_of_storing_arv_drugs", "arv_drugs_taking_regime"),
+    Decode("receives_household_social_support", YES_NO, default=None),
+    Copy("household_social_support_given"),
+    Decode("receives_community_social_support", YES_NO, default=None),
+    *_copies("community_social_support_given", "linked_to_other_services"),
+    Decode("has_mental_health_issues", YES_NO, default=None),
+    Decode("suffering_stressful_situation", YES_NO, default=None),
+    Decode("uses_drugs_alcohol", YES_NO, default=None),
+    Decode("has_side_medications_effects", YES_NO, default=None),
+    *_copies("medication_side_effects", "assessment_notes", "date_created",
+             "date_last_modified"),
+))
+
+# Answers of the diabetes and hypertension follow-up form.
+USE_HISTORY = ((159450, "Yes"), (159452, "Stopped"), (1090, "No"))
+NORMAL_ABNORMAL = ((1115, "Normal"), (1116, "Abnormal"))
+NCD_REFERRAL_REASONS = (
+    (159405, "Further management of HTN"), (159407, "Nutrition"), (1175, "Physiotherapy"),
+    (1666, "Surgical review"), (1112, "CVD review"), (222, "Renal review"),
+    (6621, "Further management of DM"))
+
+NCD_FOLLOWUP = MartSpec("ncd_followup", "ncd_followup", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id", "visit_type"),
+    Decode("tobacco_use", USE_HISTORY, default=None),
+    Decode("drink_alcohol", USE_HISTORY, default=None),
+    Decode("physical_activity", YES_NO, default=None),
+    Decode("healthy_diet", YES_NO, default=None),
+    Decode("patient_complaint", YES_NO, default=None),
+    *_copies("specific_complaint", "other_specific_complaint", "examination_findings"),
+    *[Decode(c, NORMAL_ABNORMAL, default=None)
+      for c in ("cardiovascular", "abdominal_pelvic", "neurological", "oral_exam")],
+    Copy("foot_exam"),
+    Decode("diabetic_foot", YES_NO, default=None),
+    Copy("foot_risk_assessment"),
+    Decode("diabetic_foot_risk", ((166675, "Low Risk"), (166674, "High Risk")), default=None),
+    Decode("adhering_medication", ((159405, "Yes"), (159407, "No"), (1175, "N/A")),
+           default=None),
+    Copy("referred_to"),
+    TextDecode("reasons_for_referral", NCD_REFERRAL_REASONS, default=None),
+    *_copies("clinical_notes", "date_created", "date_last_modified", "voided"),
+))
+
+# Where a patient entered HIV care. Two labels carry a stray trailing comma
+# in the published marts; they are kept so that outputs agree.
+ENTRY_POINTS = (
+    (159938, "HBTC"), (160539, "VCT Site"), (159937, "MCH"), (160536, "IPD-Adult"),
+    (160537, "IPD-Child,"), (160541, "TB Clinic"), (160542, "OPD"), (162050, "CCC"),
+    (160551, "Self Test,"), (5622, "Other(eg STI)"))
+
+# Regimens a patient was on before enrolling, stored as text codes. 1652 is
+# listed twice with the same label.
+PREVIOUS_REGIMENS = (
+    (164968, "AZT/3TC/DTG"), (164969, "TDF/3TC/DTG"), (164970, "ABC/3TC/DTG"),
+    (164505, "TDF-3TC-EFV"), (792, "D4T/3TC/NVP"), (160124, "AZT/3TC/EFV"),
+    (160104, "D4T/3TC/EFV"), (1652, "3TC/NVP/AZT"), (161361, "EDF/3TC/EFV"),
+    (104565, "EFV/FTC/TDF"), (162201, "3TC/LPV/TDF/r"), (817, "ABC/3TC/AZT"),
+    (162199, "ABC/NVP/3TC"), (162200, "3TC/ABC/LPV/r"), (162565, "3TC/NVP/TDF"),
+    (1652, "3TC/NVP/AZT"), (162561, "3TC/AZT/LPV/r"), (164511, "AZT-3TC-ATV/r"),
+    (164512, "TDF-3TC-ATV/r"), (162560, "3TC/D4T/LPV/r"), (162563, "3TC/ABC/EFV"),
+    (162562, "ABC/LPV/R/TDF"), (162559, "ABC/DDI/LPV/r"))
+
+SUPPORTER_RELATIONS = ((973, "Grandparent"), (972, "Sibling"), (160639, "Guardian"),
+                       (1527, "Parent"), (5617, "Spouse"), (163565, "Partner"), (5622, "Other"))
+
+HIV_ENROLLMENT = MartSpec("hiv_enrollment", "hiv_enrollment", (
+    *_copies("patient_id", "uuid", "visit_id", "visit_date", "location_id", "encounter_id",
+             "encounter_provider", "date_created", "date_last_modified", "patient_type",
+             "date_first_enrolled_in_care"),
+    Decode("entry_point", ENTRY_POINTS),
+    *_copies("transfer_in_date", "facility_transferred_from", "district_transferred_from"),
+    TextDecode("previous_regimen", PREVIOUS_REGIMENS, default=None),
+    *_copies("date_started_art_at_transferring_facility", "date_confirmed_hiv_positive",
+             "facility_confirmed_hiv_positive"),
+    Decode("arv_status", ((1, "Yes"), (0, "No"))),
+    Decode("ever_on_pmtct", ((1065, "Yes"),)),
+    Decode("ever_on_pep", ((1, "Yes"),)),
+    Decode("ever_on_prep", ((1065, "Yes"),)),
+    Decode("ever_on_haart", ((1185, "Yes"),)),
+    Groups("who_stage", WHO_STAGES),
+    Copy("name_of_treatment_supporter"),
+    Decode("relationship_of_treatment_supporter", SUPPORTER_RELATIONS),
+    *_copies("treatment_supporter_telephone", "treatment_supporter_address"),
+    Decode("in_school", ((1, "Yes"), (2, "No")), default=None),
+    Decode("orphan", ((1, "Yes"), (2, "No")), default=None),
+    Copy("date_of_discontinuation"),
+    Decode("discontinuation_reason", ((159492, "Transferred Out"), (160034, "Died"),
+                                      (5240, "Lost to Follow"), (819, "Cannot afford Treatment"),
+                                      (5622, "Other"), (1067, "Unknown"))),
+    Copy("voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -895,7 +993,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     GBV_SCREENING_ACTION, VMMC_ENROLMENT, VMMC_CLIENT_FOLLOWUP, VMMC_POST_OPERATION_ASSESSMENT,
     CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, IMMUNIZATION_MART, PATIENT_CONTACT, PREP_ENROLMENT,
     HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, TB_ENROLLMENT, TB_SCREENING,
-    DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
+    NCD_FOLLOWUP, HIV_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
