@@ -23,6 +23,8 @@ EXPECTED_WIDTHS = {
     "ccc_defaulter_tracing": 21, "tb_enrollment": 30, "tb_screening": 28,
     "depression_screening": 25, "ipt_screening": 21, "kvp_clinical_enrollment": 32,
     "home_visit_checklist": 29, "ncd_followup": 31, "hiv_enrollment": 34,
+    "allergy_chronic_illness": 18, "pre_hiv_enrollment_art": 19, "covid_19_assessment": 33,
+    "vmmc_circumcision_procedure": 32, "art_fast_track": 27,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -35,7 +37,8 @@ EXPECTED_DECODES = {
     "overdose_reporting": 4, "ccc_defaulter_tracing": 7, "tb_enrollment": 11,
     "tb_screening": 18, "depression_screening": 13, "ipt_screening": 10,
     "kvp_clinical_enrollment": 11, "home_visit_checklist": 8, "ncd_followup": 13,
-    "hiv_enrollment": 11,
+    "hiv_enrollment": 11, "allergy_chronic_illness": 5, "pre_hiv_enrollment_art": 8,
+    "covid_19_assessment": 14, "vmmc_circumcision_procedure": 8, "art_fast_track": 15,
 }
 
 
@@ -97,3 +100,15 @@ def test_rebuild_from_a_staging_folder(spark, tmp_path):
     assert referral.columns == ["encounter_id", "patient_id", "note"]
     demo = spark.read.parquet(str(tmp_path / "warehouse/marts/patient_demographics/v000001"))
     assert {r["patient_id"]: r["dead"] for r in demo.collect()} == {1: "Yes", 2: "NO"}
+
+
+def test_a_decode_may_read_another_column(spark):
+    # made-up procedure rows: the type column is decoded from the anaesthetic used
+    rows = spark.createDataFrame([(1, 161914), (2, 78849), (3, None)],
+                                 "patient_id bigint, anaesthesia_used int")
+    spec = MS.MartSpec("t", "t", (MS.Copy("patient_id"),
+                                  *[c for c in MS.VMMC_CIRCUMCISION_PROCEDURE.columns
+                                    if c.name.startswith("anaesthesia_")
+                                    and isinstance(c, MS.Decode)]))
+    got = {r[0]: tuple(r[1:]) for r in build_mart(rows, spec).collect()}
+    assert got == {1: ("Local Anaesthesia", None), 2: (None, "Lignocaine"), 3: (None, None)}

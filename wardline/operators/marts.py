@@ -21,9 +21,9 @@ def mart_column(spec: MartColumn) -> Column:
     if isinstance(spec, Copy):
         return F.col(spec.name)
     if isinstance(spec, Decode):
-        return decode_codes(spec.name, spec.pairs, spec.default).alias(spec.name)
+        return decode_codes(spec.column, spec.pairs, spec.default).alias(spec.name)
     if isinstance(spec, TextDecode):
-        return decode_text_codes(spec.name, spec.pairs, spec.default).alias(spec.name)
+        return decode_text_codes(spec.column, spec.pairs, spec.default).alias(spec.name)
     if isinstance(spec, Groups):
         return group_codes(spec.name, spec.groups, spec.default).alias(spec.name)
     if isinstance(spec, Flag):

@@ -334,12 +334,12 @@ def _mart_column_sql(c: MS.MartColumn) -> str:
                          for codes, label in c.groups)
         return f"CASE {whens} ELSE {_sql_literal(c.default)} END AS {c.name}"
     if isinstance(c, MS.TextDecode):
-        number = (f"coalesce(TRY_CAST(nullif(regexp_extract({c.name}, '{_LEADING_NUMBER}', 1), '') "
+        number = (f"coalesce(TRY_CAST(nullif(regexp_extract({c.column}, '{_LEADING_NUMBER}', 1), '') "
                   f"AS DOUBLE), 0)")
         whens = " ".join(f"WHEN {number} = {code} THEN {_sql_literal(label)}"
                          for code, label in c.pairs)
         return f"CASE {whens} ELSE {_sql_literal(c.default)} END AS {c.name}"
-    whens = " ".join(f"WHEN {c.name} = {code} THEN {_sql_literal(label)}" for code, label in c.pairs)
+    whens = " ".join(f"WHEN {c.column} = {code} THEN {_sql_literal(label)}" for code, label in c.pairs)
     return f"CASE {whens} ELSE {_sql_literal(c.default)} END AS {c.name}"
 
 

@@ -29,6 +29,11 @@ class Decode:
     name: str
     pairs: tuple[tuple[int, str], ...]
     default: str | None = ""
+    source: str | None = None      # staging column read, when it differs from ``name``
+
+    @property
+    def column(self) -> str:
+        return self.source or self.name
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,11 @@ class TextDecode:
     name: str
     pairs: tuple[tuple[int, str], ...]
     default: str | None = ""
+    source: str | None = None
+
+    @property
+    def column(self) -> str:
+        return self.source or self.name
 
 
 @dataclass(frozen=True)
@@ -970,6 +980,150 @@ HIV_ENROLLMENT = MartSpec("hiv_enrollment", "hiv_enrollment", (
     Copy("voided"),
 ))
 
+# Chronic illnesses, allergens, reactions and severities. The reaction labels
+# sit one place off the adverse-event list in the published marts (121629 is
+# Anaphylaxis here, Anaemia there); they are kept so that outputs agree.
+CHRONIC_ILLNESSES = (
+    (149019, "Alzheimers Disease and other Dementias"), (148432, "Arthritis"),
+    (153754, "Asthma"), (159351, "Cancer"), (119270, "Cardiovascular diseases"),
+    (120637, "Chronic Hepatitis"), (145438, "Chronic Kidney Disease"),
+    (1295, "Chronic Obstructive Pulmonary Disease(COPD)"), (120576, "Chronic Renal Failure"),
+    (119692, "Cystic Fibrosis"), (120291, "Deafness and Hearing impairment"),
+    (119481, "Diabetes"), (118631, "Endometriosis"), (117855, "Epilepsy"), (117789, "Glaucoma"),
+    (139071, "Heart Disease"), (115728, "Hyperlipidaemia"), (117399, "Hypertension"),
+    (117321, "Hypothyroidism"), (151342, "Mental illness"), (133687, "Multiple Sclerosis"),
+    (115115, "Obesity"), (114662, "Osteoporosis"), (117703, "Sickle Cell Anaemia"),
+    (118976, "Thyroid disease"))
+ALLERGENS = (
+    (162543, "Beef"), (72609, "Caffeine"), (162544, "Chocolate"), (162545, "Dairy Food"),
+    (162171, "Eggs"), (162546, "Fish"), (162547, "Milk Protein"), (162172, "Peanuts"),
+    (162175, "Shellfish"), (162176, "Soy"), (162548, "Strawberries"), (162177, "Wheat"),
+    (162542, "Adhesive Tape"), (162536, "Bee Stings"), (162537, "Dust"), (162538, "Latex"),
+    (162539, "Mold"), (162540, "Pollen"), (162541, "Ragweed"), (5622, "Other"))
+ALLERGY_REACTIONS = (
+    (1067, "Anaemia"), (121629, "Anaphylaxis"), (148888, "Angioedema"),
+    (148787, "Arrhythmia"), (120148, "Bronchospasm"), (108, "Cough"), (143264, "Diarrhea"),
+    (142412, "Dystonia"), (118773, "Fever"), (140238, "Flushing"), (140039, "GI upset"),
+    (139581, "Headache"), (139084, "Hepatotoxicity"), (159098, "Hives"),
+    (111061, "Hypertension"), (117399, "Itching"), (879, "Mental status change"),
+    (121677, "Musculoskeletal pain"), (159347, "Myalgia"), (121, "Rash"), (512, "Other"))
+ALLERGY_SEVERITY = ((160754, "Mild"), (160755, "Moderate"), (160756, "Severe"),
+                    (160758, "Fatal"), (1067, "Unknown"))
+
+ALLERGY_CHRONIC_ILLNESS = MartSpec("allergy_chronic_illness", "allergy_chronic_illness", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "obs_id"),
+    Decode("chronic_illness", CHRONIC_ILLNESSES, default=None),
+    Copy("chronic_illness_onset_date"),
+    Decode("is_chronic_illness_controlled", YES_NO, default=None),
+    Decode("allergy_causative_agent", ALLERGENS, default=None),
+    Decode("allergy_reaction", ALLERGY_REACTIONS, default=None),
+    Decode("allergy_severity", ALLERGY_SEVERITY, default=None),
+    *_copies("allergy_onset_date", "voided", "date_created", "date_last_modified"),
+))
+
+PRE_HIV_ENROLLMENT_ART = MartSpec("pre_hiv_enrollment_art", "pre_hiv_enrollment_art", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "obs_id"),
+    Decode("PMTCT", ((1065, "Yes"),)),
+    Decode("PMTCT_regimen", PREVIOUS_REGIMENS, default=None),
+    Decode("PEP", ((1065, "Yes"),)),
+    Decode("PEP_regimen", PREVIOUS_REGIMENS, default=None),
+    Decode("PrEP", ((1065, "Yes"),)),
+    Decode("PrEP_regimen", PREVIOUS_REGIMENS, default=None),
+    Decode("HAART", ((1185, "Yes"),)),
+    Decode("HAART_regimen", PREVIOUS_REGIMENS, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+# COVID-19 vaccines; the booster and second-dose lists name "Other" differently.
+COVID_VACCINES = ((166156, "Astrazeneca"), (166355, "Johnson and Johnson"), (166154, "Moderna"),
+                  (166155, "Pfizer"), (166157, "Sputnik"), (166379, "Sinopharm"),
+                  (1067, "Unknown"), (5622, "Other"))
+COVID_VACCINES_SPECIFY = (*COVID_VACCINES[:-1], (5622, "Other(Specify)"))
+
+COVID_19_ASSESSMENT = MartSpec("covid_19_assessment", "covid19_assessment", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "obs_id"),
+    TextDecode("ever_vaccinated", YES_NO, default=None),
+    TextDecode("first_vaccine_type", COVID_VACCINES, default=None),
+    TextDecode("second_vaccine_type", COVID_VACCINES_SPECIFY, default=None),
+    *_copies("first_dose", "second_dose", "first_dose_date", "second_dose_date"),
+    TextDecode("first_vaccination_verified", ((164134, "Yes"),), default=None),
+    TextDecode("second_vaccination_verified", ((164134, "Yes"),), default=None),
+    TextDecode("final_vaccination_status", ((166192, "Partially Vaccinated"),
+                                            (5585, "Fully Vaccinated")), default=None),
+    TextDecode("ever_received_booster", YES_NO, default=None),
+    TextDecode("booster_vaccine_taken", COVID_VACCINES_SPECIFY, default=None),
+    *_copies("date_taken_booster_vaccine", "booster_sequence"),
+    TextDecode("booster_dose_verified", ((164134, "Yes"),), default=None),
+    TextDecode("ever_tested_covid_19_positive", ((703, "Yes"), (664, "No"), (1067, "Unknown")),
+               default=None),
+    TextDecode("symptomatic", ((1068, "Yes"), (165912, "No")), default=None),
+    Copy("date_tested_positive"),
+    TextDecode("hospital_admission", YES_NO, default=None),
+    Copy("admission_unit"),
+    TextDecode("on_ventillator", YES_NO, default=None),
+    TextDecode("on_oxygen_supplement", YES_NO, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+# Circumcision procedures. ``anaesthesia_type`` is decoded from
+# ``anaesthesia_used`` in the published marts, so it is always empty unless
+# the two code lists meet; it is kept so that outputs agree.
+VMMC_CIRCUMCISION_PROCEDURE = MartSpec("vmmc_circumcision_procedure",
+                                       "vmmc_circumcision_procedure", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("circumcision_method", ((167119, "Conventional Surgical"),
+                                   (167120, "Device Circumcision")), default=None),
+    Decode("surgical_circumcision_method", ((167121, "Sleeve resection"), (167122, "Dorsal Slit"),
+                                            (167123, "Forceps Guide"), (5622, "Other")),
+           default=None),
+    Copy("reason_circumcision_ineligible"),
+    Decode("circumcision_device", ((167124, "Shangring"), (5622, "Other")), default=None),
+    *_copies("specific_other_device", "device_size", "lot_number"),
+    Decode("anaesthesia_type", ((161914, "Local Anaesthesia"), (162797, "Topical Anaesthesia")),
+           default=None, source="anaesthesia_used"),
+    Decode("anaesthesia_used", ((103960, "Lignocaine + Bupivacaine"), (72505, "Bupivacaine"),
+                                (104983, "Lignocaine + Prilocaine"), (82514, "Prilocaine"),
+                                (78849, "Lignocaine")), default=None),
+    *_copies("anaesthesia_concentration", "anaesthesia_volume", "time_of_first_placement_cut",
+             "time_of_last_device_closure"),
+    Decode("has_adverse_event", YES_NO, default=None),
+    *_copies("adverse_event", "severity", "adverse_event_management", "clinician_name"),
+    Decode("clinician_cadre", CADRES, default=None),
+    Copy("assist_clinician_name"),
+    Decode("assist_clinician_cadre", CADRES, default=None),
+    *_copies("theatre_number", "date_created", "date_last_modified", "voided"),
+))
+
+# Fast-track refill visits.
+REFILL_MODELS = ((1744, "Fast Track"), (1555, "Community ART Distribution - HCW Led"),
+                 (5618, "Community ART Distribution - Peer Led"),
+                 (1537, "Facility ART Distribution Group"))
+
+ART_FAST_TRACK = MartSpec("art_fast_track", "art_fast_track", (
+    *_copies("patient_id", "visit_date", "provider", "location_id", "encounter_id"),
+    Decode("art_refill_model", REFILL_MODELS, default=None),
+    Decode("ctx_dispensed", ((162229, "Yes"),), default=None),
+    Decode("dapsone_dispensed", ((74250, "Yes"),), default=None),
+    Decode("oral_contraceptives_dispensed", ((780, "Yes"),), default=None),
+    Decode("condoms_distributed", YES_NO, default=None),
+    Copy("doses_missed"),
+    *[Decode(c, ((code, "Yes"), (1066, "No")), default=None) for c, code in (
+        ("fatigue", 162626), ("cough", 143264), ("fever", 140238), ("rash", 512),
+        ("nausea_vomiting", 5978), ("genital_sore_discharge", 135462), ("diarrhea", 142412))],
+    Decode("other_symptoms", ((5622, "Yes"),), default=None),
+    Copy("other_specific_symptoms"),
+    Decode("pregnant", (*YES_NO, (1067, "Not sure")), default=None),
+    Decode("family_planning_status", ((965, "On Family Planning"),
+                                      (160652, "Not using Family Planning"),
+                                      (1360, "Wants Family Planning")), default=None),
+    *_copies("family_planning_method", "reason_not_on_family_planning", "date_created",
+             "date_last_modified", "voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -994,7 +1148,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, IMMUNIZATION_MART, PATIENT_CONTACT, PREP_ENROLMENT,
     HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, TB_ENROLLMENT, TB_SCREENING,
     DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
-    NCD_FOLLOWUP, HIV_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
+    COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
