@@ -24,7 +24,8 @@ EXPECTED_WIDTHS = {
     "depression_screening": 25, "ipt_screening": 21, "kvp_clinical_enrollment": 32,
     "home_visit_checklist": 29, "ncd_followup": 31, "hiv_enrollment": 34,
     "allergy_chronic_illness": 18, "pre_hiv_enrollment_art": 19, "covid_19_assessment": 33,
-    "vmmc_circumcision_procedure": 32, "art_fast_track": 27,
+    "vmmc_circumcision_procedure": 32, "art_fast_track": 27, "mch_enrollment": 41,
+    "hei_enrollment": 46,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -39,6 +40,7 @@ EXPECTED_DECODES = {
     "kvp_clinical_enrollment": 11, "home_visit_checklist": 8, "ncd_followup": 13,
     "hiv_enrollment": 11, "allergy_chronic_illness": 5, "pre_hiv_enrollment_art": 8,
     "covid_19_assessment": 14, "vmmc_circumcision_procedure": 8, "art_fast_track": 15,
+    "mch_enrollment": 19, "hei_enrollment": 17,
 }
 
 

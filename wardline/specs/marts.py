@@ -1124,6 +1124,111 @@ ART_FAST_TRACK = MartSpec("art_fast_track", "art_fast_track", (
              "date_last_modified", "voided"),
 ))
 
+# Maternal enrolment: blood group, serology and urinalysis readings.
+BLOOD_GROUPS = ((690, "A POSITIVE"), (692, "A NEGATIVE"), (694, "B POSITIVE"),
+                (696, "B NEGATIVE"), (699, "O POSITIVE"), (701, "O NEGATIVE"),
+                (1230, "AB POSITIVE"), (1231, "AB NEGATIVE"))
+NEGATIVE_POSITIVE = ((664, "NEGATIVE"), (703, "POSITIVE"))
+
+MCH_ENROLLMENT = MartSpec("mch_enrollment", "mch_enrollment", (
+    *_copies("patient_id", "uuid", "visit_id", "visit_date", "location_id", "encounter_id"),
+    Decode("service_type", ((1622, "ANC"), (164835, "Delivery"), (1623, "PNC"))),
+    *_copies("anc_number", "first_anc_visit_date", "gravida", "parity", "parity_abortion",
+             "age_at_menarche", "lmp", "lmp_estimated", "edd_ultrasound"),
+    Decode("blood_group", BLOOD_GROUPS),
+    Decode("serology", ((1228, "REACTIVE"), (1229, "NON-REACTIVE"),
+                        (1304, "POOR SAMPLE QUALITY"))),
+    Decode("tb_screening", NEGATIVE_POSITIVE),
+    Decode("bs_for_mps", (*NEGATIVE_POSITIVE, (1138, "INDETERMINATE"))),
+    Decode("hiv_status", ((164142, "Revisit"), (703, "Known Positive"), (1067, "Unknown")),
+           default=None),
+    Copy("hiv_test_date"),
+    Decode("partner_hiv_status", ((664, "HIV Negative"), (703, "HIV Positive"),
+                                  (1067, "Unknown"))),
+    *_copies("partner_hiv_test_date", "ti_date_started_art"),
+    Decode("ti_curent_regimen", PREVIOUS_REGIMENS, default=None),
+    *_copies("ti_care_facility", "urine_microscopy"),
+    Decode("urinary_albumin", ((664, "Negative"), (1874, "Trace - 15"), (1362, "One Plus(+) - 30"),
+                               (1363, "Two Plus(++) - 100"), (1364, "Three Plus(+++) - 300"),
+                               (1365, "Four Plus(++++) - 1000"))),
+    Decode("glucose_measurement", ((1115, "Normal"), (1874, "Trace"), (1362, "One Plus(+)"),
+                                   (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"),
+                                   (1365, "Four Plus(++++)"))),
+    *_copies("urine_ph", "urine_gravity"),
+    Decode("urine_nitrite_test", (*NEGATIVE_POSITIVE, (1362, "One Plus(+)"),
+                                  (1363, "Two Plus(++)"))),
+    Decode("urine_leukocyte_esterace_test", ((664, "NEGATIVE"), (1874, "Trace"),
+                                             (1362, "One Plus(+)"), (1363, "Two Plus(++)"),
+                                             (1364, "Three Plus(+++)"))),
+    Decode("urinary_ketone", ((664, "NEGATIVE"), (1874, "Trace - 5"), (1362, "One Plus(+) - 15"),
+                              (1363, "Two Plus(++) - 50"), (1364, "Three Plus(+++) - 150"))),
+    Decode("urine_bile_salt_test", ((1115, "Normal"), (1874, "Trace - 1"),
+                                    (1362, "One Plus(+) - 4"), (1363, "Two Plus(++) - 8"),
+                                    (1364, "Three Plus(+++) - 12"))),
+    Decode("urine_bile_pigment_test", ((664, "NEGATIVE"), (1362, "One Plus(+)"),
+                                       (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"))),
+    Decode("urine_colour", ((162099, "Colourless"), (127778, "Red color"),
+                            (162097, "Light yellow colour"), (162105, "Yellow-green colour"),
+                            (162098, "Dark yellow colour"), (162100, "Brown color"))),
+    Decode("urine_turbidity", ((162102, "Urine appears clear"), (162103, "Cloudy urine"),
+                               (162104, "Urine appears turbid"))),
+    Decode("urine_dipstick_for_blood", ((664, "NEGATIVE"), (1874, "Trace"), (1362, "One Plus(+)"),
+                                        (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"))),
+    # 819 is labelled with its own code in the published marts.
+    Decode("discontinuation_reason", ((159492, "Transferred out"), (1067, "Unknown"),
+                                      (160034, "Died"), (5622, "Other"), (819, "819"))),
+))
+
+# Enrolment of HIV-exposed infants.
+SPECIAL_CARE_REASONS = (
+    (116222, "Birth weight less than 2.5 kg"), (162071, "Birth less than 2 years after last birth"),
+    (162072, "Fifth or more child"), (162073, "Teenage mother"),
+    (162074, "Brother or sisters undernourished"), (162075, "Multiple births(Twins,triplets)"),
+    (162076, "Child in family dead"), (1174, "Orphan"), (161599, "Child has disability"),
+    (1859, "Parent HIV positive"), (123174, "History/signs of child abuse/neglect"))
+INFANT_PROPHYLAXIS = (
+    (80586, "Sd NVP Only"), (1652, "AZT/NVP"), (162326, "NVP for 6 weeks(Mother on HAART)"),
+    (160123, "AZT Liquid BD for 6 weeks"), (78643, "3TC Liquid BD"), (1149, "none"),
+    (1107, "Other"))
+DELIVERY_MODES = ((1170, "SVD"), (1171, "C-Section"), (1172, "Breech delivery"),
+                  (118159, "Assisted vaginal delivery"))
+HEI_EXIT_REASONS = ((1403, "HIV Neg age greater 18 months"), (138571, "Confirmed HIV Positive"),
+                    (5240, "Lost"), (160432, "Dead"), (159492, "Transfer Out"))
+
+HEI_ENROLLMENT = MartSpec("hei_enrollment", "hei_enrollment", (
+    *_copies("serial_no", "patient_id", "uuid", "provider", "visit_id", "visit_date",
+             "location_id", "encounter_id"),
+    Decode("child_exposed", ((822, "Yes"), (1066, "No"), (1067, "Unknown"))),
+    *_copies("spd_number", "birth_weight", "gestation_at_birth"),
+    TextDecode("birth_type", ((159913, "Single"), (159914, "Twins"), (159915, "Triplets"),
+                              (113450, "Quadruplets"), (113440, "Quintuplets")), default=None),
+    *_copies("date_first_seen", "birth_notification_number", "birth_certificate_number"),
+    Decode("need_for_special_care", ((161628, "Yes"), (1066, "No"))),
+    Decode("reason_for_special_care", SPECIAL_CARE_REASONS),
+    Decode("referral_source", ((160537, "Paediatric"), (160542, "OPD"), (160456, "Maternity"),
+                               (162050, "CCC"), (160538, "MCH/PMTCT"), (5622, "Other"))),
+    Decode("transfer_in", YES_NO),
+    *_copies("transfer_in_date", "facility_transferred_from", "district_transferred_from",
+             "date_first_enrolled_in_hei_care"),
+    Decode("mother_breastfeeding", (*YES_NO, (1067, "Unknown"))),
+    Decode("TB_contact_history_in_household", YES_NO),
+    Decode("mother_alive", ((1, "Yes"), (0, "No"))),
+    Decode("mother_on_pmtct_drugs", YES_NO),
+    Decode("mother_on_drug", ((80586, "Sd NVP Only"), (1652, "AZT+NVP+3TC"), (1149, "HAART"),
+                              (1107, "None"))),
+    Decode("mother_on_art_at_infant_enrollment", YES_NO),
+    Decode("mother_drug_regimen", PREVIOUS_REGIMENS),
+    Decode("infant_prophylaxis", INFANT_PROPHYLAXIS),
+    Copy("parent_ccc_number"),
+    Decode("mode_of_delivery", DELIVERY_MODES),
+    Decode("place_of_delivery", ((1589, "Facility"), (1536, "Home"), (5622, "Other"))),
+    *_copies("birth_length", "birth_order", "health_facility_name", "date_of_birth_notification",
+             "date_of_birth_registration", "birth_registration_place",
+             "permanent_registration_serial", "mother_facility_registered", "exit_date"),
+    Decode("exit_reason", HEI_EXIT_REASONS),
+    Copy("hiv_status_at_exit"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1149,7 +1254,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, TB_ENROLLMENT, TB_SCREENING,
     DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
     NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
-    COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
+    HEI_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
