@@ -25,7 +25,8 @@ EXPECTED_WIDTHS = {
     "home_visit_checklist": 29, "ncd_followup": 31, "hiv_enrollment": 34,
     "allergy_chronic_illness": 18, "pre_hiv_enrollment_art": 19, "covid_19_assessment": 33,
     "vmmc_circumcision_procedure": 32, "art_fast_track": 27, "mch_enrollment": 41,
-    "hei_enrollment": 46,
+    "hei_enrollment": 46, "violence_reporting": 44, "vmmc_medical_history": 48,
+    "ncd_enrollment": 57,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -40,7 +41,8 @@ EXPECTED_DECODES = {
     "kvp_clinical_enrollment": 11, "home_visit_checklist": 8, "ncd_followup": 13,
     "hiv_enrollment": 11, "allergy_chronic_illness": 5, "pre_hiv_enrollment_art": 8,
     "covid_19_assessment": 14, "vmmc_circumcision_procedure": 8, "art_fast_track": 15,
-    "mch_enrollment": 19, "hei_enrollment": 17,
+    "mch_enrollment": 19, "hei_enrollment": 17, "violence_reporting": 14,
+    "vmmc_medical_history": 15, "ncd_enrollment": 22,
 }
 
 

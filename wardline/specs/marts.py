@@ -1229,6 +1229,131 @@ HEI_ENROLLMENT = MartSpec("hei_enrollment", "hei_enrollment", (
     Copy("hiv_status_at_exit"),
 ))
 
+# Violence incidents and the services given within five days. The output
+# ``psychosocial_trauma_counselling_provided_within_5_daysA`` repeats the
+# decode of ``psychosocial_trauma_counselling_provided_within_5_days`` under a
+# misspelt name in the published marts; it is kept so that outputs agree.
+VIOLENCE_REPORTING = MartSpec("violence_reporting", "violence_reporting", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "place_of_incident", "date_of_incident"),
+    Decode("time_of_incident", ((165194, "AM"), (165195, "PM"))),
+    Decode("abuse_against", ((165163, "Group"), (165162, "Individual"))),
+    *_copies("form_of_incident", "perpetrator", "date_of_crisis_response", "support_service",
+             "hiv_testing_duration"),
+    Decode("hiv_testing_provided_within_5_days", YES_NO),
+    Copy("duration_on_emergency_contraception"),
+    Decode("emergency_contraception_provided_within_5_days", YES_NO),
+    Copy("psychosocial_trauma_counselling_duration"),
+    Decode("psychosocial_trauma_counselling_provided_within_5_days", YES_NO),
+    Copy("pep_provided_duration"),
+    Decode("pep_provided_within_5_days", YES_NO),
+    Copy("sti_screening_and_treatment_duration"),
+    Decode("sti_screening_and_treatment_provided_within_5_days", YES_NO),
+    Copy("legal_support_duration"),
+    Decode("legal_support_provided_within_5_days", YES_NO),
+    Copy("medical_examination_duration"),
+    Decode("medical_examination_provided_within_5_days", YES_NO),
+    Copy("prc_form_file_duration"),
+    Decode("prc_form_file_provided_within_5_days", YES_NO),
+    *_copies("other_services_provided", "medical_services_and_care_duration"),
+    Decode("medical_services_and_care_provided_within_5_days", YES_NO),
+    Copy("psychosocial_trauma_counselling_durationA"),
+    Decode("psychosocial_trauma_counselling_provided_within_5_daysA", YES_NO,
+           source="psychosocial_trauma_counselling_provided_within_5_days"),
+    Copy("duration_of_none_sexual_legal_support"),
+    Decode("duration_of_none_sexual_legal_support_within_5_days", YES_NO),
+    Decode("current_Location_of_person", ((1536, "Home"), (160432, "Dead"),
+                                          (162277, "Imprisoned"), (1896, "Hospitalized"),
+                                          (165227, "Safe place"))),
+    *_copies("follow_up_plan", "resolution_date", "date_created", "date_last_modified",
+             "voided"),
+))
+
+# History taken before a circumcision. The regimen is published under the
+# misspelt name ``bcurrent_regimen``; it is kept so that outputs agree.
+VMMC_MEDICAL_HISTORY = MartSpec("vmmc_medical_history", "vmmc_medical_history", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id"),
+    Decode("assent_given", YES_NO, default=None),
+    Decode("consent_given", ((1, "Yes"), (0, "No")), default=None),
+    Decode("hiv_status", ((703, "Positive"), (664, "Negative"), (1067, "Unknown")), default=None),
+    *_copies("hiv_test_date", "art_start_date"),
+    TextDecode("bcurrent_regimen", PREVIOUS_REGIMENS, default=None, source="current_regimen"),
+    *_copies("ccc_number", "next_appointment_date"),
+    Decode("hiv_care_facility", ((163266, "This health facility"),
+                                 (164407, "Other health facility")), default=None),
+    *_copies("hiv_care_facility_name", "vl", "cd4_count"),
+    TextDecode("bleeding_disorder", ((147241, "Yes"),), default=None),
+    TextDecode("diabetes", ((119481, "Yes"),), default=None),
+    *_copies("client_presenting_complaints", "other_complaints", "ongoing_treatment",
+             "other_ongoing_treatment", "hb_level", "sugar_level"),
+    Decode("has_known_allergies", ((1, "Yes"), (0, "No")), default=None),
+    Decode("ever_had_surgical_operation", YES_NO, default=None),
+    Copy("specific_surgical_operation"),
+    Decode("proven_tetanus_booster", YES_NO, default=None),
+    Decode("ever_received_tetanus_booster", YES_NO, default=None),
+    *_copies("date_received_tetanus_booster", "blood_pressure", "pulse_rate", "temperature"),
+    Decode("in_good_health", ((1, "Yes"), (0, "No")), default=None),
+    Decode("counselled", YES_NO, default=None),
+    Copy("reason_ineligible"),
+    TextDecode("circumcision_method_chosen", ((167119, "Conventional Surgical"),
+                                              (167120, "Device Circumcision")), default=None),
+    Decode("conventional_method_chosen", ((167121, "Sleeve resection"), (167122, "Dorsal Slit"),
+                                          (167123, "Forceps Guide"), (5622, "Other")),
+           default=None),
+    *_copies("device_name", "device_size", "other_conventional_method_device_chosen",
+             "services_referral", "date_created", "date_last_modified", "voided"),
+))
+
+# Enrolment into diabetes and hypertension care.
+NCD_ENROLLMENT = MartSpec("ncd_enrollment", "ncd_enrollment", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "encounter_id",
+             "location_id", "visit_type", "referred_from", "referred_from_department",
+             "referred_from_department_other"),
+    Decode("patient_complaint", YES_NO, default=None),
+    Copy("specific_complaint"),
+    Decode("disease_type", ((142486, "Diabetes"), (117399, "Hypertension"),
+                            (166020, "Co-morbid")), default=None),
+    Decode("diabetes_condition", ((1000488, "New DM patient"), (1000489, "Known DM patient")),
+           default=None),
+    Decode("diabetes_type", ((142474, "Type 1 Diabetes Mellitus"),
+                             (2004524, "Type 2 Diabetes Mellitus"),
+                             (117807, "Gestational Diabetes Mellitus"),
+                             (126985, "Diabetes secondary to other causes")), default=None),
+    Decode("hypertension_condition", ((1000490, "New HTN patient"),
+                                      (1000491, "Known HTN patient")), default=None),
+    *_copies("hypertension_stage", "hypertension_type"),
+    Decode("comorbid_condition", ((1000492, "New co-morbid patient"),
+                                  (1000493, "Known Co-morbid patient")), default=None),
+    Copy("diagnosis_date"),
+    Decode("hiv_status", ((664, "HIV Negative"), (703, "HIV Positive"), (1067, "Unknown")),
+           default=None),
+    Decode("hiv_positive_on_art", YES_NO, default=None),
+    Decode("tb_screening", ((1660, "No TB Signs"), (142177, "Presumed TB"), (1662, "TB Confirmed"),
+                            (160737, "TB Screening Not Done")), default=None),
+    Decode("smoke_check", (*YES_NO, (158939, "Stopped")), default=None),
+    Copy("date_stopped_smoke"),
+    Decode("drink_alcohol", (*YES_NO, (159452, "Stopped")), default=None),
+    Copy("date_stopped_alcohol"),
+    Decode("cessation_counseling", YES_NO, default=None),
+    Decode("physical_activity", YES_NO, default=None),
+    Decode("diet_routine", YES_NO, default=None),
+    *_copies("existing_complications", "other_existing_complications", "new_complications",
+             "other_new_complications", "examination_findings"),
+    *[Decode(c, NORMAL_ABNORMAL, default=None)
+      for c in ("cardiovascular", "respiratory", "abdominal_pelvic", "neurological", "oral_exam")],
+    Decode("foot_risk", ((166674, "High Risk"), (166675, "Low Risk")), default=None),
+    *_copies("foot_low_risk", "foot_high_risk"),
+    Decode("diabetic_foot", YES_NO, default=None),
+    *_copies("describe_diabetic_foot_type", "treatment_given", "other_treatment_given",
+             "lifestyle_advice", "nutrition_assessment"),
+    Decode("footcare_outcome", ((162130, "Ulcer healed"), (2001766, "Surgical debridement"),
+                                (164009, "Amputation"), (5240, "Loss to follow up"),
+                                (1654, "Admitted"), (1648, "Referred")), default=None),
+    *_copies("referred_to", "reasons_for_referral", "clinical_notes", "date_created",
+             "date_last_modified", "voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1255,7 +1380,7 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
     NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
     COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
-    HEI_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
