@@ -26,7 +26,7 @@ EXPECTED_WIDTHS = {
     "allergy_chronic_illness": 18, "pre_hiv_enrollment_art": 19, "covid_19_assessment": 33,
     "vmmc_circumcision_procedure": 32, "art_fast_track": 27, "mch_enrollment": 41,
     "hei_enrollment": 46, "violence_reporting": 44, "vmmc_medical_history": 48,
-    "ncd_enrollment": 57,
+    "ncd_enrollment": 57, "link_facility_tracking": 41, "hei_follow_up_visit": 55,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -42,7 +42,8 @@ EXPECTED_DECODES = {
     "hiv_enrollment": 11, "allergy_chronic_illness": 5, "pre_hiv_enrollment_art": 8,
     "covid_19_assessment": 14, "vmmc_circumcision_procedure": 8, "art_fast_track": 15,
     "mch_enrollment": 19, "hei_enrollment": 17, "violence_reporting": 14,
-    "vmmc_medical_history": 15, "ncd_enrollment": 22,
+    "vmmc_medical_history": 15, "ncd_enrollment": 22, "link_facility_tracking": 14,
+    "hei_follow_up_visit": 36,
 }
 
 

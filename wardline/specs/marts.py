@@ -1354,6 +1354,115 @@ NCD_ENROLLMENT = MartSpec("ncd_enrollment", "ncd_enrollment", (
              "date_last_modified", "voided"),
 ))
 
+# Care at a linked facility. The original-regimen list is published in its
+# own order and without TDF/3TC/DTG; the TPT list repeats 1267.
+ORIGINAL_REGIMENS = (
+    (162559, "ABC/DDI/LPV/r"), (162562, "ABC/LPV/R/TDF"), (161361, "EDF/3TC/EFV"),
+    (792, "D4T/3TC/NVP"), (162200, "3TC/ABC/LPV/r"), (164970, "ABC/3TC/DTG"),
+    (164511, "AZT-3TC-ATV/r"), (162563, "3TC/ABC/EFV"), (164968, "AZT/3TC/DTG"),
+    (164505, "TDF-3TC-EFV"), (817, "ABC/3TC/AZT"), (1652, "3TC/NVP/AZT"),
+    (162560, "3TC/D4T/LPV/r"), (162199, "ABC/NVP/3TC"), (164512, "TDF-3TC-ATV/r"),
+    (104565, "EFV/FTC/TDF"), (162201, "3TC/LPV/TDF/r"), (162565, "3TC/NVP/TDF"),
+    (162561, "3TC/AZT/LPV/r"), (160124, "AZT/3TC/EFV"), (160104, "D4T/3TC/EFV"))
+YES_NO_NA = (*YES_NO, (1175, "NA"))
+
+LINK_FACILITY_TRACKING = MartSpec("link_facility_tracking", "link_facility_tracking", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "county", "sub_county", "ward", "facility_name", "ccc_number",
+             "date_diagnosed", "date_initiated_art"),
+    TextDecode("original_regimen", ORIGINAL_REGIMENS),
+    TextDecode("current_regimen", PREVIOUS_REGIMENS),
+    *_copies("date_switched", "reason_for_switch", "date_of_last_visit",
+             "date_viral_load_sample_collected", "date_viral_load_results_received"),
+    TextDecode("viral_load_results", ((167484, "LDL"), (167485, "Copies"), (1107, "None"))),
+    *_copies("viral_load_results_copies", "date_of_next_visit"),
+    TextDecode("enrolled_in_pssg", YES_NO),
+    TextDecode("attended_pssg", YES_NO),
+    TextDecode("on_pmtct", YES_NO),
+    Copy("date_of_delivery"),
+    TextDecode("tb_screening", YES_NO),
+    TextDecode("sti_treatment", YES_NO),
+    TextDecode("trauma_counselling", YES_NO_NA),
+    TextDecode("cervical_cancer_screening", YES_NO_NA),
+    TextDecode("family_planning", YES_NO_NA),
+    TextDecode("currently_on_tb_treatment", YES_NO),
+    Copy("date_initiated_tb_treatment"),
+    TextDecode("tpt_status", ((1264, "On TPT"), (1267, "Completed"), (1267, "Completed"),
+                              (167156, "Declined"), (1090, "Never Initiated"))),
+    Copy("date_initiated_tpt"),
+    TextDecode("data_collected_through", ((1502, "Visiting Facility"),
+                                          (162189, "Calling Facility"), (978, "Self-reported"))),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
+# Infant growth, milestones and test visits. Labels are kept as published,
+# misspellings included.
+MILESTONES = (("social_smile_milestone", 162056, "Social Smile"),
+              ("head_control_milestone", 162057, "Head Holding/Control"),
+              ("response_to_sound_milestone", 162058, "Turns towards the origin of sound"),
+              ("hand_extension_milestone", 162059, "Extends hand to grasp a toy"),
+              ("sitting_milestone", 162061, "Sitting"),
+              ("walking_milestone", 162063, "Walking"),
+              ("standing_milestone", 162062, "Standing"),
+              ("talking_milestone", 162060, "Talking"))
+ANTIBODY_RESULTS = (*NEGATIVE_POSITIVE, (1304, "POOR SAMPLE QUALITY"))
+
+HEI_FOLLOW_UP_VISIT = MartSpec("hei_follow_up_visit", "hei_follow_up_visit", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "location_id",
+             "encounter_id", "weight", "height"),
+    Decode("muac", ((160909, "Green"), (160910, "Yellow"), (127778, "Red"))),
+    Decode("primary_caregiver", ((970, "Mother"), (973, "Guardian"), (972, "Guardian"),
+                                 (160639, "Guardian"), (5622, "Guardian"))),
+    Decode("revisit_this_year", YES_NO, default=None),
+    Decode("height_length", ((1115, "Normal"), (164085, "Stunted"), (164086, "Severe Stunded")),
+           default=None),
+    Decode("referred", YES_NO, default=None),
+    Copy("referral_reason"),
+    Decode("danger_signs", ((159861, "Unable to breastfeed"), (1983, "Unable to drink"),
+                            (164482, "Vomits everything"), (138868, "Bloody Diarrhea"),
+                            (460, "Has Oedema"), (164483, "Has convulsions")), default=None),
+    Decode("infant_feeding", ((5526, "Exclusive Breastfeeding(EBF)"),
+                              (1595, "Exclusive Replacement(ERF)"), (6046, "Mixed Feeding(MF)"))),
+    Decode("stunted", ((164085, "Yes"), (1115, "No"))),
+    Decode("tb_assessment_outcome", ((1660, "No TB Signs"), (142177, "Presumed TB"),
+                                     (1661, "TB Confirmed"), (1662, "TB Rx"), (1679, "INH"),
+                                     (160737, "TB Screening Not Done"))),
+    *[Decode(c, ((code, label),)) for c, code, label in MILESTONES],
+    Decode("review_of_systems_developmental", ((1115, "Normal(N)"), (6022, "Delayed(D)"),
+                                               (6025, "Regressed(R)"))),
+    Decode("weight_category", ((123814, "Underweight(UW)"), (126598, "Severely Underweight(SUW)"),
+                               (114413, "Overweight(OW)"), (115115, "Obese(O)"),
+                               (1115, "Normal(N)"))),
+    Decode("followup_type", ((132636, "Marasmus"), (116474, "Kwashiorkor"),
+                             (115122, "Mulnutrition"), (5622, "Other"))),
+    Copy("dna_pcr_sample_date"),
+    Decode("dna_pcr_contextual_status", ((162081, "Repeat"),
+                                         (162083, "Final test (end of pediatric window)"),
+                                         (162082, "Confirmation"), (162080, "Initial"))),
+    Decode("dna_pcr_result", ((1138, "INDETERMINATE"), *ANTIBODY_RESULTS)),
+    Flag("azt_given", 86663, "Yes", "No"),
+    Flag("nvp_given", 80586, "Yes", "No"),
+    Flag("ctx_given", 105281, "Yes", "No"),
+    Flag("multi_vitamin_given", 461, "Yes", "No"),
+    Decode("first_antibody_result", ANTIBODY_RESULTS),
+    Decode("final_antibody_result", ANTIBODY_RESULTS),
+    Decode("tetracycline_ointment_given", YES_NO),
+    Decode("pupil_examination", ((162065, "Black"), (1075, "White"))),
+    Decode("sight_examination", ((1065, "Following Objects"), (1066, "Not Following Objects"))),
+    Decode("squint", ((1065, "Squint"), (1066, "No Squint"))),
+    Decode("deworming_drug", ((79413, "Mebendazole"), (70439, "Albendazole"))),
+    *_copies("dosage", "unit"),
+    Decode("vitaminA_given", YES_NO),
+    Decode("disability", YES_NO),
+    Decode("referred_from", REFERRED_FROM),
+    Decode("referred_to", REFERRED_TO),
+    Decode("counselled_on", ((1914, "HIV"), (1380, "Nutrition"))),
+    Decode("MNPS_Supplementation", ((161649, "Yes"), (1107, "No")),
+           source="mnps_supplementation"),
+    Decode("LLIN", YES_NO),
+    *_copies("comments", "next_appointment_date"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1380,7 +1489,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
     NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
     COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
-    HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT,
+    LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
