@@ -27,6 +27,7 @@ EXPECTED_WIDTHS = {
     "vmmc_circumcision_procedure": 32, "art_fast_track": 27, "mch_enrollment": 41,
     "hei_enrollment": 46, "violence_reporting": 44, "vmmc_medical_history": 48,
     "ncd_enrollment": 57, "link_facility_tracking": 41, "hei_follow_up_visit": 55,
+    "hts_eligibility_screening": 70, "kp_clinical_visit": 140,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -43,7 +44,7 @@ EXPECTED_DECODES = {
     "covid_19_assessment": 14, "vmmc_circumcision_procedure": 8, "art_fast_track": 15,
     "mch_enrollment": 19, "hei_enrollment": 17, "violence_reporting": 14,
     "vmmc_medical_history": 15, "ncd_enrollment": 22, "link_facility_tracking": 14,
-    "hei_follow_up_visit": 36,
+    "hei_follow_up_visit": 36, "hts_eligibility_screening": 26, "kp_clinical_visit": 2,
 }
 
 

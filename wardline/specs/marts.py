@@ -258,7 +258,8 @@ PREP_MONTHLY_REFILL = MartSpec("prep_monthly_refill", "prep_monthly_refill", _co
     "prep_discontinue_reasons", "prep_discontinue_other_reasons", "appointment_given",
     "next_appointment", "remarks", "voided"))
 
-CERVICAL_CANCER_SCREENING = MartSpec("cervical_cancer_screening", "cervical_cancer_screening", _copies(
+CERVICAL_CANCER_SCREENING = MartSpec(
+    "cervical_cancer_screening", "cervical_cancer_screening", _copies(
     "uuid", "encounter_id", "encounter_provider", "patient_id", "visit_id", "visit_date",
     "location_id", "date_created", "date_last_modified", "visit_type", "screening_type",
     "post_treatment_complication_cause", "post_treatment_complication_other", "cervical_cancer",
@@ -1463,6 +1464,104 @@ HEI_FOLLOW_UP_VISIT = MartSpec("hei_follow_up_visit", "hei_follow_up_visit", (
     *_copies("comments", "next_appointment_date"),
 ))
 
+# Screening for eligibility to an HIV test.
+POSITIVE_NEGATIVE_UNKNOWN = ((703, "Positive"), (664, "Negative"), (1067, "Unknown"))
+
+HTS_ELIGIBILITY_SCREENING = MartSpec("hts_eligibility_screening", "hts_eligibility_screening", (
+    *_copies("patient_id", "visit_id", "encounter_id", "uuid", "location_id", "provider",
+             "visit_date"),
+    TextDecode("population_type", ((164928, "General Population"), (164929, "Key Population"),
+                                   (138643, "Priority Population")), default=None),
+    *_copies("key_population_type", "priority_population_type"),
+    Decode("department", ((160542, "OPD:Out-patient department"),
+                          (5485, "IPD:In-patient department"), (160473, "Emergency"),
+                          (160538, "PMTCT"), (159940, "VCT")), default=None),
+    Decode("patient_type", ((164163, "HP:Hospital Patient"), (164953, "NP:Non-Hospital Patient")),
+           default=None),
+    TextDecode("test_strategy", TEST_STRATEGIES),
+    TextDecode("hts_entry_point", TEST_ENTRY_POINTS),
+    *_copies("hts_risk_category", "hts_risk_score", "patient_disabled", "disability_type",
+             "recommended_test"),
+    Decode("is_health_worker", YES_NO, default=None),
+    Copy("relationship_with_contact"),
+    Decode("mother_hiv_status", POSITIVE_NEGATIVE_UNKNOWN, default=None),
+    Decode("tested_hiv_before", YES_NO, default=None),
+    Decode("who_performed_test", ((5619, "HTS Provider"), (164952, "Self Tested")), default=None),
+    Decode("test_results", POSITIVE_NEGATIVE_UNKNOWN),
+    Copy("date_tested"),
+    Decode("started_on_art", YES_NO, default=None),
+    Copy("upn_number"),
+    Decode("child_defiled", (*YES_NO, (162570, "Declined to answer")), default=None),
+    Decode("ever_had_sex", ((1, "Yes"), (0, "No")), default=None),
+    *_copies("sexually_active", "new_partner", "partner_hiv_status"),
+    TextDecode("couple_discordant", YES_NO, default=None),
+    *_copies("multiple_partners", "number_partners"),
+    TextDecode("alcohol_sex", ((1066, "Not at all"), (1385, "Sometimes"), (165027, "Always")),
+               default=None),
+    *_copies("money_sex", "condom_burst", "unknown_status_partner", "known_status_partner",
+             "experienced_gbv", "type_of_gbv", "service_received", "currently_on_prep",
+             "recently_on_pep", "recently_had_sti", "tb_screened"),
+    *[Decode(c, ((code, "Yes"), (1066, "No")), default=None) for c, code in (
+        ("cough", 159799), ("fever", 1494), ("weight_loss", 832), ("night_sweats", 133027),
+        ("contact_with_tb_case", 124068), ("lethargy", 116334))],
+    Decode("tb_status", ((1660, "No TB signs"), (142177, "Presumed TB"), (1662, "TB Confirmed")),
+           default=None),
+    Copy("shared_needle"),
+    Decode("needle_stick_injuries", ((153574, "Yes"), (1066, "No")), default=None),
+    Decode("traditional_procedures", YES_NO, default=None),
+    *_copies("child_reasons_for_ineligibility", "pregnant", "breastfeeding_mother"),
+    Decode("eligible_for_test", YES_NO, default=None),
+    Decode("referred_for_testing", YES_NO, default=None),
+    *_copies("reason_to_test", "reason_not_to_test", "reasons_for_ineligibility",
+             "specific_reason_for_ineligibility", "date_created", "date_last_modified",
+             "voided"),
+))
+
+# Key-population clinic visits: 140 columns, two of them decoded from text.
+KP_CLINICAL_VISIT = MartSpec("kp_clinical_visit", "clinical_visit", (
+    *_copies(
+        "uuid", "client_id", "visit_id", "visit_date", "location_id", "encounter_id",
+        "encounter_provider", "date_created", "date_last_modified", "implementing_partner",
+        "type_of_visit", "visit_reason", "service_delivery_model", "sti_screened",
+        "sti_results", "sti_treated", "sti_referred", "sti_referred_text", "tb_screened",
+        "tb_results", "tb_treated", "tb_referred", "tb_referred_text", "hepatitisB_screened",
+        "hepatitisB_results", "hepatitisB_confirmatory_results", "hepatitisB_vaccinated",
+        "hepatitisB_treated", "hepatitisB_referred", "hepatitisB_text", "hepatitisC_screened",
+        "hepatitisC_results", "hepatitisC_confirmatory_results", "hepatitisC_treated",
+        "hepatitisC_referred", "hepatitisC_text", "overdose_screened", "overdose_results",
+        "overdose_treated", "received_naloxone", "overdose_referred", "overdose_text",
+        "abscess_screened", "abscess_results", "abscess_treated", "abscess_referred",
+        "abscess_text", "alcohol_screened", "alcohol_results", "alcohol_treated",
+        "alcohol_referred", "alcohol_text", "cerv_cancer_screened", "cerv_cancer_results",
+        "cerv_cancer_treated", "cerv_cancer_referred", "cerv_cancer_text",
+        "anal_cancer_screened", "anal_cancer_results", "prep_screened", "prep_results",
+        "prep_treated", "prep_referred", "prep_text", "violence_screened", "violence_results",
+        "violence_treated", "violence_referred", "violence_text",
+        "risk_red_counselling_screened", "risk_red_counselling_eligibility",
+        "risk_red_counselling_support", "risk_red_counselling_ebi_provided",
+        "risk_red_counselling_text", "fp_screened", "fp_eligibility", "fp_treated",
+        "fp_referred", "fp_text", "mental_health_screened", "mental_health_results",
+        "mental_health_support", "mental_health_referred", "mental_health_text", "mat_screened",
+        "mat_results", "mat_treated", "mat_referred", "mat_text", "hiv_self_rep_status",
+        "last_hiv_test_setting", "counselled_for_hiv", "hiv_tested", "test_frequency",
+        "received_results", "test_results", "linked_to_art", "facility_linked_to",
+        "self_test_education", "self_test_kits_given", "self_use_kits", "distribution_kits",
+        "self_tested", "hiv_test_date", "self_test_frequency", "self_test_results",
+        "test_confirmatory_results", "confirmatory_facility", "offsite_confirmatory_facility",
+        "self_test_linked_art", "self_test_link_facility", "hiv_care_facility",
+        "other_hiv_care_facility", "initiated_art_this_month", "started_on_art",
+        "date_started_art", "active_art", "primary_care_facility_name", "ccc_number",
+        "eligible_vl", "vl_test_done", "vl_results", "vl_results_date", "received_vl_results",
+        "condom_use_education", "post_abortal_care", "referral", "linked_to_psychosocial",
+        "male_condoms_no", "female_condoms_no", "lubes_no", "syringes_needles_no",
+        "pep_eligible"),
+    TextDecode("pep_status", ((166665, "Initiated"), (164463, "Not Initiated"),
+                              (1175, "Not applicable")), default=None),
+    *_copies("exposure_type", "other_exposure_type"),
+    TextDecode("initiated_pep_within_72hrs", YES_NO, default=None),
+    *_copies("clinical_notes", "appointment_date", "voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1490,7 +1589,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
     COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
     HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT,
-    LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, HTS_ELIGIBILITY_SCREENING, KP_CLINICAL_VISIT,
+    ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
