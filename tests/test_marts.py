@@ -27,7 +27,8 @@ EXPECTED_WIDTHS = {
     "vmmc_circumcision_procedure": 32, "art_fast_track": 27, "mch_enrollment": 41,
     "hei_enrollment": 46, "violence_reporting": 44, "vmmc_medical_history": 48,
     "ncd_enrollment": 57, "link_facility_tracking": 41, "hei_follow_up_visit": 55,
-    "hts_eligibility_screening": 70, "kp_clinical_visit": 140,
+    "hts_eligibility_screening": 70, "kp_clinical_visit": 140, "mch_delivery": 67,
+    "mch_postnatal_visit": 75,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -45,6 +46,7 @@ EXPECTED_DECODES = {
     "mch_enrollment": 19, "hei_enrollment": 17, "violence_reporting": 14,
     "vmmc_medical_history": 15, "ncd_enrollment": 22, "link_facility_tracking": 14,
     "hei_follow_up_visit": 36, "hts_eligibility_screening": 26, "kp_clinical_visit": 2,
+    "mch_delivery": 41, "mch_postnatal_visit": 42,
 }
 
 

@@ -1562,6 +1562,197 @@ KP_CLINICAL_VISIT = MartSpec("kp_clinical_visit", "clinical_visit", (
     *_copies("clinical_notes", "appointment_date", "voided"),
 ))
 
+# Deliveries. Labels are kept as published (one carries a leading space).
+DELIVERY_MODE_LABELS = (
+    (1170, "Spontaneous vaginal delivery"), (1171, "Cesarean section"),
+    (1172, "Breech delivery"), (118159, "Forceps or Vacuum Extractor Delivery"),
+    (159739, "emergency caesarean section"), (159260, "vacuum extractor delivery"),
+    (5622, "Other"), (1067, "Unknown"))
+DELIVERY_PLACES = (
+    (1536, "HOME"), (1588, "HEALTH CLINIC/POST"), (1589, "HOSPITAL"),
+    (1601, "EN ROUTE TO HEALTH FACILITY"), (159670, "sub-district hospital"),
+    (159671, "Provincial hospital"), (159662, "district hospital"),
+    (159372, "Primary Care Clinic"), (5622, "Other"), (1067, "Unknown"))
+FEEDING_DECISIONS = (
+    (1173, "EXPRESSED BREASTMILK"), (1152, "WEANED"), (5254, "Infant formula"),
+    (1150, "BREASTFED PREDOMINATELY"), (6046, "Mixed feeding"), (5526, "BREASTFED EXCLUSIVELY"),
+    (968, "COW MILK"), (1595, "REPLACEMENT FEEDING"))
+DELIVERY_CADRES = (
+    (1574, "CLINICAL OFFICER/DOCTOR"), (1578, "Midwife"), (1577, "NURSE"),
+    (1575, "TRADITIONAL BIRTH ATTENDANT"), (1555, " COMMUNITY HEALTH CARE WORKER"),
+    (5622, "Other"))
+DELIVERY_COMPLICATIONS = (
+    (118744, "Eclampsia"), (113195, "Ruptured Uterus"), (115036, "Obstructed Labor"),
+    (228, "APH"), (230, "PPH"), (130, "Puerperal sepsis"), (1067, "Unknown"))
+BABY_CONDITIONS = (
+    (135436, "Macerated Stillbirth"), (159916, "Fresh stillbirth"), (151849, "Live birth"),
+    (125872, "STILLBIRTH"), (126127, "Spontaneous abortion"),
+    (164815, "Live birth, died before arrival at facility"),
+    (164816, "Live birth, died after arrival or delivery in facility"))
+PARTNER_HIV_STATUS = ((664, "HIV Negative"), (703, "HIV Positive"), (1067, "Unknown"))
+
+MCH_DELIVERY = MartSpec("mch_delivery", "mchs_delivery", (
+    *_copies("patient_id", "uuid", "provider", "visit_id", "visit_date", "location_id",
+             "encounter_id", "date_created", "admission_number", "number_of_anc_visits"),
+    Decode("vaginal_examination", ((132681, "Normal"), (5577, "Episiotomy"),
+                                   (159264, "Vaginal Tear"), (118935, "FGM"),
+                                   (139505, "Vaginal wart"))),
+    Decode("uterotonic_given", ((81369, "Oxytocin"), (104590, "Carbetocin"), (5622, "Other"),
+                                (1107, "None"))),
+    Decode("chlohexidine_applied_on_code_stump", YES_NO),
+    Decode("vitamin_K_given", YES_NO),
+    Decode("kangaroo_mother_care_given", (*YES_NO, (1175, "N/A"))),
+    Decode("testing_done_in_the_maternity_hiv_status", (*POSITIVE_NEGATIVE_UNKNOWN,
+                                                        (164817, "Known Positive"))),
+    Decode("infant_provided_with_arv_prophylaxis", (*YES_NO, (1067, "N/A"))),
+    Decode("mother_on_haart_during_anc", (*YES_NO, (1067, "N/A"))),
+    Decode("mother_started_haart_at_maternity", (*YES_NO, (1175, "N/A"))),
+    Decode("vdrl_rpr_results", ((703, "Positive"), (664, "Negative"), (1118, "Not Done"))),
+    *_copies("date_of_last_menstrual_period", "estimated_date_of_delivery",
+             "reason_for_referral", "duration_of_pregnancy"),
+    Decode("mode_of_delivery", DELIVERY_MODE_LABELS),
+    *_copies("date_of_delivery", "blood_loss"),
+    Decode("condition_of_mother", ((160429, "Alive"), (134612, "Dead"))),
+    TextDecode("delivery_outcome", ((159913, "Single"), (159914, "Twins"), (159915, "Triplets")),
+               default=None),
+    *_copies("apgar_score_1min", "apgar_score_5min", "apgar_score_10min"),
+    Decode("resuscitation_done", (*YES_NO, (1067, "Unknown"))),
+    Decode("place_of_delivery", DELIVERY_PLACES),
+    Copy("delivery_assistant"),
+    Decode("counseling_on_infant_feeding", ((161651, "Counseling about infant feeding practices"),)),
+    Decode("counseling_on_exclusive_breastfeeding",
+           ((161096, "Counseling for exclusive breastfeeding"),)),
+    Decode("counseling_on_infant_feeding_for_hiv_infected",
+           ((162091, "Counseling for infant feeding practices to prevent HIV"),)),
+    Decode("mother_decision", FEEDING_DECISIONS),
+    Decode("placenta_complete", ((703, "Yes"), (664, "No"), (1501, "Baby born before arrival"))),
+    Decode("maternal_death_audited", (*YES_NO, (1067, "NA"))),
+    Decode("cadre", DELIVERY_CADRES),
+    Decode("delivery_complications", YES_NO),
+    Decode("coded_delivery_complications", DELIVERY_COMPLICATIONS),
+    *_copies("other_delivery_complications", "duration_of_labor"),
+    Decode("baby_sex", ((1534, "Male Gender"), (1535, "Female gender"))),
+    Decode("baby_condition", BABY_CONDITIONS),
+    Decode("teo_given", ((84893, "TETRACYCLINE"), (1066, "No"), (1175, "Not applicable"))),
+    Copy("birth_weight"),
+    Decode("bf_within_one_hour", YES_NO),
+    Decode("birth_with_deformity", ((155871, "deformity"), (1066, "No"),
+                                    (1175, "Not applicable"))),
+    Decode("type_of_birth_deformity", ((143672, "Congenital syphilis"), (126208, "Spina bifida"),
+                                       (117470, "Hydrocephalus"), (125048, "Talipes"))),
+    *_copies("final_test_result", "patient_given_result"),
+    Decode("partner_hiv_tested", YES_NO),
+    Decode("partner_hiv_status", PARTNER_HIV_STATUS),
+    Decode("prophylaxis_given", ((105281, "SULFAMETHOXAZOLE / TRIMETHOPRIM"), (74250, "DAPSONE"),
+                                 (1107, "None"))),
+    Decode("baby_azt_dispensed", ((160123, "Zidovudine for PMTCT"), (1066, "No"),
+                                  (1175, "Not Applicable"))),
+    Decode("baby_nvp_dispensed", ((80586, "NEVIRAPINE"), (1066, "No"), (1175, "Not Applicable"))),
+    Copy("clinical_notes"),
+    *[Decode(c, YES_NO, default=None) for c in (
+        "stimulation_done", "suction_done", "oxygen_given", "bag_mask_ventilation_provided",
+        "induction_done", "artificial_rapture_done")],
+))
+
+# Postnatal visits. ``syphilis_results`` labels 1229 Positive and 1228
+# Negative here, the reverse of the maternal enrolment mart's reactive and
+# non-reactive; it is kept as published so that outputs agree.
+GOOD_FAIR_POOR = ((1855, "Good"), (162133, "Fair"), (162132, "Poor"))
+UTERINE_FUNDUS = (
+    (162111, "On exam, uterine fundus 12-16 week size"),
+    (162112, "On exam, uterine fundus 16-20 week size"),
+    (162113, "On exam, uterine fundus 20-24 week size"),
+    (162114, "On exam, uterine fundus 24-28 week size"),
+    (162115, "On exam, uterine fundus 28-32 week size"),
+    (162116, "On exam, uterine fundus 32-34 week size"),
+    (162117, "On exam, uterine fundus 34-36 week size"),
+    (162118, "On exam, uterine fundus 36-38 week size"),
+    (162119, "On exam, uterine fundus 38 weeks-term size"),
+    (123427, "Uterus Involuted"))
+MATERNAL_CONDITIONS = (
+    (130, "Puerperal sepsis"), (114244, "Perineal Laceration"), (1855, "In good health"),
+    (134612, "Maternal Death"), (160429, "Alive"), (162132, "Patient condition poor"),
+    (162133, "Patient condition fair/satisfactory"))
+YES_NO_UNKNOWN = (*YES_NO, (1067, "Unknown"))
+
+MCH_POSTNATAL_VISIT = MartSpec("mch_postnatal_visit", "mch_postnatal_visit", (
+    *_copies("patient_id", "uuid", "visit_id", "visit_date", "location_id", "encounter_id",
+             "provider", "pnc_register_no", "pnc_visit_no", "delivery_date"),
+    Decode("mode_of_delivery", DELIVERY_MODES),
+    Decode("place_of_delivery", ((1589, "Facility"), (1536, "Home"), (5622, "Other"))),
+    Decode("visit_timing_mother", ((1721, "0-48 Hours"), (1722, "3 days - 6 weeks"),
+                                   (1723, "More than 6 weeks")), default=None),
+    Decode("visit_timing_baby", ((167012, "0-48 Hours"), (167013, "3 days - 6 weeks"),
+                                 (167015, "More than 6 weeks")), default=None),
+    Decode("delivery_outcome", ((159913, "Single"), (159914, "Twins"), (159915, "Triplets")),
+           default=None),
+    *_copies("temperature", "pulse_rate", "systolic_bp", "diastolic_bp", "respiratory_rate",
+             "oxygen_saturation", "weight", "height", "muac", "hemoglobin"),
+    Decode("arv_status", ((1148, "ARV Prophylaxis"), (1149, "HAART"), (1175, "NA"))),
+    Decode("general_condition", GOOD_FAIR_POOR),
+    Decode("breast", GOOD_FAIR_POOR),
+    Decode("cs_scar", ((156794, "infection of obstetric surgical wound"),
+                       (145776, "Caesarean Wound Disruption"),
+                       (162129, "Wound intact and healing"), (162130, "Surgical wound healed"))),
+    Decode("gravid_uterus", UTERINE_FUNDUS),
+    Decode("episiotomy", ((159842, "repaired, episiotomy wound"),
+                          (159843, "healed, episiotomy wound"), (159841, "gap, episiotomy wound"),
+                          (113919, "Postoperative Wound Infection"))),
+    Decode("lochia", ((159845, "lochia excessive"), (159846, "lochia foul smelling"),
+                      (159721, "Lochia type"))),
+    Decode("counselled_on_infant_feeding", YES_NO, default=None),
+    Decode("pallor", (*YES_NO, (1175, "Not applicable"))),
+    Decode("pallor_severity", ((1498, "Mild"), (1499, "Moderate"), (1500, "Severe"))),
+    Decode("pph", ((1065, "Present"), (1066, "Absent"))),
+    Decode("mother_hiv_status", ((1067, "Unknown"), (664, "NEGATIVE"), (703, "POSITIVE"))),
+    Decode("condition_of_baby", ((1855, "In good health"), (162132, "Patient condition poor"),
+                                 (1067, "Unknown"),
+                                 (162133, "Patient condition fair/satisfactory"))),
+    Decode("baby_feeding_method", ((5526, "BREASTFED EXCLUSIVELY"), (1595, "REPLACEMENT FEEDING"),
+                                   (6046, "Mixed feeding"), (159418, "Not at all sure"))),
+    Decode("umblical_cord", ((162122, "Neonatal umbilical stump clean"),
+                             (162123, "Neonatal umbilical stump not clean"),
+                             (162124, "Neonatal umbilical stump moist"),
+                             (159418, "Not at all sure"))),
+    Decode("baby_immunization_started", YES_NO_UNKNOWN),
+    Decode("family_planning_counseling", YES_NO_UNKNOWN),
+    Copy("other_maternal_complications"),
+    Decode("uterus_examination", ((163750, "Contracted"), (148220, "Not contracted"),
+                                  (5622, "Other"))),
+    *_copies("uterus_cervix_examination", "vaginal_examination", "parametrial_examination",
+             "external_genitalia_examination", "ovarian_examination", "pelvic_lymph_node_exam",
+             "final_test_result"),
+    Decode("syphilis_results", ((1229, "Positive"), (1228, "Negative")), default=None),
+    Copy("patient_given_result"),
+    Decode("couple_counselled", YES_NO),
+    Decode("partner_hiv_tested", YES_NO),
+    Decode("partner_hiv_status", PARTNER_HIV_STATUS),
+    Decode("pnc_hiv_test_timing_mother", ((162080, "Less than 6 weeks"),
+                                          (162081, "Greater 6 weeks"), (1118, "Not Done")),
+           default=None),
+    Decode("mother_haart_given", (*YES_NO, (1175, "N/A"), (164142, "Revisit"))),
+    Decode("prophylaxis_given", ((105281, "Cotrimoxazole"), (74250, "Dapsone"), (1107, "None"))),
+    Decode("infant_prophylaxis_timing", ((1065, "Less than 6 weeks"), (1066, "Greater 6 weeks")),
+           default=None),
+    Decode("baby_azt_dispensed", ((160123, "Yes"), (1066, "No"), (1175, "N/A"))),
+    Decode("baby_nvp_dispensed", ((80586, "Yes"), (1066, "No"), (1175, "N/A"))),
+    Decode("pnc_exercises", YES_NO_UNKNOWN),
+    Decode("maternal_condition", MATERNAL_CONDITIONS),
+    Decode("iron_supplementation", YES_NO),
+    Decode("fistula_screening", ((1107, "None"), (49, "Vesicovaginal Fistula"),
+                                 (127847, "Rectovaginal fistula"), (1118, "Not done"))),
+    Decode("cacx_screening", ((703, "POSITIVE"), (664, "NEGATIVE"), (159393, "Presumed"),
+                              (1118, "Not Done"), (1175, "N/A"))),
+    Decode("cacx_screening_method", ((885, "PAP Smear"), (162816, "VIA"), (164977, "VILI"),
+                                     (159859, "HPV"), (5622, "Other"))),
+    Decode("family_planning_status", ((965, "On Family Planning"),
+                                      (160652, "Not using Family Planning"))),
+    Copy("family_planning_method"),
+    Decode("referred_from", REFERRED_FROM),
+    Decode("referred_to", REFERRED_TO),
+    *_copies("referral_reason", "clinical_notes", "appointment_date"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1590,7 +1781,7 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
     HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT,
     LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, HTS_ELIGIBILITY_SCREENING, KP_CLINICAL_VISIT,
-    ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    MCH_DELIVERY, MCH_POSTNATAL_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
