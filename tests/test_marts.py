@@ -28,7 +28,7 @@ EXPECTED_WIDTHS = {
     "hei_enrollment": 46, "violence_reporting": 44, "vmmc_medical_history": 48,
     "ncd_enrollment": 57, "link_facility_tracking": 41, "hei_follow_up_visit": 55,
     "hts_eligibility_screening": 70, "kp_clinical_visit": 140, "mch_delivery": 67,
-    "mch_postnatal_visit": 75,
+    "mch_postnatal_visit": 75, "mch_antenatal_visit": 101,
 }
 
 # Decoded columns (coded or text-coded) of some marts.
@@ -46,13 +46,13 @@ EXPECTED_DECODES = {
     "mch_enrollment": 19, "hei_enrollment": 17, "violence_reporting": 14,
     "vmmc_medical_history": 15, "ncd_enrollment": 22, "link_facility_tracking": 14,
     "hei_follow_up_visit": 36, "hts_eligibility_screening": 26, "kp_clinical_visit": 2,
-    "mch_delivery": 41, "mch_postnatal_visit": 42,
+    "mch_delivery": 41, "mch_postnatal_visit": 42, "mch_antenatal_visit": 61,
 }
 
 
 def test_declared_widths_and_unique_names():
     by_name = {m.name: m for m in MS.ALL_MARTS}
-    assert len(by_name) == len(MS.ALL_MARTS)
+    assert len(by_name) == len(MS.ALL_MARTS) == 69
     for name, width in EXPECTED_WIDTHS.items():
         cols = [c.name for c in by_name[name].columns]
         assert len(cols) == width, name

@@ -1125,6 +1125,48 @@ ART_FAST_TRACK = MartSpec("art_fast_track", "art_fast_track", (
              "date_last_modified", "voided"),
 ))
 
+# Urinalysis readings shared by the maternal enrolment and antenatal marts.
+URINARY_ALBUMIN = ((664, "Negative"), (1874, "Trace - 15"), (1362, "One Plus(+) - 30"),
+                   (1363, "Two Plus(++) - 100"), (1364, "Three Plus(+++) - 300"),
+                   (1365, "Four Plus(++++) - 1000"))
+URINE_GLUCOSE = ((1115, "Normal"), (1874, "Trace"), (1362, "One Plus(+)"), (1363, "Two Plus(++)"),
+                 (1364, "Three Plus(+++)"), (1365, "Four Plus(++++)"))
+URINE_NITRITE = ((664, "NEGATIVE"), (703, "POSITIVE"), (1362, "One Plus(+)"),
+                 (1363, "Two Plus(++)"))
+URINE_LEUKOCYTES = ((664, "NEGATIVE"), (1874, "Trace"), (1362, "One Plus(+)"),
+                    (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"))
+URINE_KETONE = ((664, "NEGATIVE"), (1874, "Trace - 5"), (1362, "One Plus(+) - 15"),
+                (1363, "Two Plus(++) - 50"), (1364, "Three Plus(+++) - 150"))
+URINE_BILE_SALT = ((1115, "Normal"), (1874, "Trace - 1"), (1362, "One Plus(+) - 4"),
+                   (1363, "Two Plus(++) - 8"), (1364, "Three Plus(+++) - 12"))
+URINE_BILE_PIGMENT = ((664, "NEGATIVE"), (1362, "One Plus(+)"), (1363, "Two Plus(++)"),
+                      (1364, "Three Plus(+++)"))
+URINE_COLOUR = ((162099, "Colourless"), (127778, "Red color"), (162097, "Light yellow colour"),
+                (162105, "Yellow-green colour"), (162098, "Dark yellow colour"),
+                (162100, "Brown color"))
+URINE_TURBIDITY = ((162102, "Urine appears clear"), (162103, "Cloudy urine"),
+                   (162104, "Urine appears turbid"))
+URINE_BLOOD = ((664, "NEGATIVE"), (1874, "Trace"), (1362, "One Plus(+)"), (1363, "Two Plus(++)"),
+               (1364, "Three Plus(+++)"))
+
+
+def _urinalysis() -> tuple[Decode, ...]:
+    """The urinalysis decodes in their published order, around pH and gravity."""
+    return (Decode("urinary_albumin", URINARY_ALBUMIN),
+            Decode("glucose_measurement", URINE_GLUCOSE))
+
+
+def _urine_tests() -> tuple[Decode, ...]:
+    return (Decode("urine_nitrite_test", URINE_NITRITE),
+            Decode("urine_leukocyte_esterace_test", URINE_LEUKOCYTES),
+            Decode("urinary_ketone", URINE_KETONE),
+            Decode("urine_bile_salt_test", URINE_BILE_SALT),
+            Decode("urine_bile_pigment_test", URINE_BILE_PIGMENT),
+            Decode("urine_colour", URINE_COLOUR),
+            Decode("urine_turbidity", URINE_TURBIDITY),
+            Decode("urine_dipstick_for_blood", URINE_BLOOD))
+
+
 # Maternal enrolment: blood group, serology and urinalysis readings.
 BLOOD_GROUPS = ((690, "A POSITIVE"), (692, "A NEGATIVE"), (694, "B POSITIVE"),
                 (696, "B NEGATIVE"), (699, "O POSITIVE"), (701, "O NEGATIVE"),
@@ -1149,32 +1191,9 @@ MCH_ENROLLMENT = MartSpec("mch_enrollment", "mch_enrollment", (
     *_copies("partner_hiv_test_date", "ti_date_started_art"),
     Decode("ti_curent_regimen", PREVIOUS_REGIMENS, default=None),
     *_copies("ti_care_facility", "urine_microscopy"),
-    Decode("urinary_albumin", ((664, "Negative"), (1874, "Trace - 15"), (1362, "One Plus(+) - 30"),
-                               (1363, "Two Plus(++) - 100"), (1364, "Three Plus(+++) - 300"),
-                               (1365, "Four Plus(++++) - 1000"))),
-    Decode("glucose_measurement", ((1115, "Normal"), (1874, "Trace"), (1362, "One Plus(+)"),
-                                   (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"),
-                                   (1365, "Four Plus(++++)"))),
+    *_urinalysis(),
     *_copies("urine_ph", "urine_gravity"),
-    Decode("urine_nitrite_test", (*NEGATIVE_POSITIVE, (1362, "One Plus(+)"),
-                                  (1363, "Two Plus(++)"))),
-    Decode("urine_leukocyte_esterace_test", ((664, "NEGATIVE"), (1874, "Trace"),
-                                             (1362, "One Plus(+)"), (1363, "Two Plus(++)"),
-                                             (1364, "Three Plus(+++)"))),
-    Decode("urinary_ketone", ((664, "NEGATIVE"), (1874, "Trace - 5"), (1362, "One Plus(+) - 15"),
-                              (1363, "Two Plus(++) - 50"), (1364, "Three Plus(+++) - 150"))),
-    Decode("urine_bile_salt_test", ((1115, "Normal"), (1874, "Trace - 1"),
-                                    (1362, "One Plus(+) - 4"), (1363, "Two Plus(++) - 8"),
-                                    (1364, "Three Plus(+++) - 12"))),
-    Decode("urine_bile_pigment_test", ((664, "NEGATIVE"), (1362, "One Plus(+)"),
-                                       (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"))),
-    Decode("urine_colour", ((162099, "Colourless"), (127778, "Red color"),
-                            (162097, "Light yellow colour"), (162105, "Yellow-green colour"),
-                            (162098, "Dark yellow colour"), (162100, "Brown color"))),
-    Decode("urine_turbidity", ((162102, "Urine appears clear"), (162103, "Cloudy urine"),
-                               (162104, "Urine appears turbid"))),
-    Decode("urine_dipstick_for_blood", ((664, "NEGATIVE"), (1874, "Trace"), (1362, "One Plus(+)"),
-                                        (1363, "Two Plus(++)"), (1364, "Three Plus(+++)"))),
+    *_urine_tests(),
     # 819 is labelled with its own code in the published marts.
     Decode("discontinuation_reason", ((159492, "Transferred out"), (1067, "Unknown"),
                                       (160034, "Died"), (5622, "Other"), (819, "819"))),
@@ -1753,6 +1772,93 @@ MCH_POSTNATAL_VISIT = MartSpec("mch_postnatal_visit", "mch_postnatal_visit", (
     *_copies("referral_reason", "clinical_notes", "appointment_date"),
 ))
 
+# Antenatal visits.
+FETAL_PRESENTATIONS = (
+    (139814, "Frank Breech Presentation"), (160091, "vertex presentation"),
+    (144433, "Compound Presentation"), (115808, "Mentum Presentation of Fetus"),
+    (118388, "Face or Brow Presentation of Foetus"), (129192, "Presentation of Cord"),
+    (112259, "Transverse or Oblique Fetal Presentation"), (164148, "Occiput Anterior Position"),
+    (164149, "Brow Presentation"), (164150, "Face Presentation"),
+    (156352, "footling breech presentation"))
+PRESUMPTIVE_TREATMENT_DOSES = (
+    (1, "First Dose"), (2, "Second Dose"), (3, "Third Dose"), (4, "Fourth Dose"),
+    (5, "Fifth Dose"), (6, "Sith Dose"), (7, "Seventh Dose"), (0, "No"))
+ANC_TB_SCREENING = (
+    (1660, "No TB signs"), (164128, "No signs and started on INH"), (142177, "Presumed TB"),
+    (1662, "TB Confirmed"), (160737, "Not done"), (1111, "On TB Treatment"))
+# Counselling topics recorded as the topic's own code.
+ANC_COUNSELLING = (
+    ("counselled_on_birth_plans", 159758), ("counselled_on_danger_signs", 159857),
+    ("counselled_on_family_planning", 156277), ("counselled_on_hiv", 1914),
+    ("counselled_on_supplimental_feeding", 159854), ("counselled_on_breast_care", 159856),
+    ("counselled_on_infant_feeding", 161651), ("counselled_on_treated_nets", 1381),
+    ("risk_reduction", 165275), ("partner_testing", 161557), ("sti_screening", 165190),
+    ("condom_provision", 159777), ("prep_adherence", 165203), ("anc_visits_emphasis", 165475),
+    ("pnc_fp_counseling", 1382), ("referral_vmmc", 162223), ("referral_dreams", 165368))
+
+MCH_ANTENATAL_VISIT = MartSpec("mch_antenatal_visit", "mch_antenatal_visit", (
+    *_copies("patient_id", "uuid", "visit_id", "visit_date", "location_id", "encounter_id",
+             "provider", "anc_visit_number", "temperature", "pulse_rate", "systolic_bp",
+             "diastolic_bp", "respiratory_rate", "oxygen_saturation", "weight", "height", "muac",
+             "hemoglobin"),
+    Decode("breast_exam_done", (*YES_NO, (1115, "Normal"), (1116, "Abnormal"))),
+    Decode("pallor", YES_NO),
+    *_copies("maturity", "fundal_height"),
+    Decode("fetal_presentation", FETAL_PRESENTATIONS),
+    Decode("lie", ((132623, "Oblique lie"), (162088, "Longitudinal lie"),
+                   (124261, "Transverse lie"))),
+    Copy("fetal_heart_rate"),
+    Decode("fetal_movement", ((162090, "Increased fetal movements"),
+                              (113377, "Decreased fetal movements"), (1452, "No fetal movements"),
+                              (162108, "Fetal movements present"))),
+    Decode("who_stage", ((1204, "WHO Stage1"), (1205, "WHO Stage2"), (1206, "WHO Stage3"),
+                         (1207, "WHO Stage4"))),
+    Copy("cd4"),
+    Decode("vl_sample_taken", ((856, "Yes"), (1066, "No")), default=None),
+    Copy("viral_load"),
+    Decode("ldl", ((1302, "LDL"),)),
+    Decode("arv_status", ((1148, "ARV Prophylaxis"), (1149, "HAART"), (1175, "NA"))),
+    *_copies("final_test_result", "patient_given_result"),
+    Decode("partner_hiv_tested", YES_NO),
+    Decode("partner_hiv_status", PARTNER_HIV_STATUS),
+    Decode("prophylaxis_given", ((105281, "Cotrimoxazole"), (74250, "Dapsone"), (1107, "None"))),
+    Decode("haart_given", ((1, "Yes"), (2, "No"))),
+    Copy("date_given_haart"),
+    Decode("baby_azt_dispensed", ((160123, "Yes"), (1066, "No"), (1175, "N/A"))),
+    Decode("baby_nvp_dispensed", ((80586, "Yes"), (1066, "No"), (1175, "N/A"))),
+    *_copies("deworming_done_anc", "IPT_dose_given_anc", "TTT", "IPT_malaria", "iron_supplement",
+             "deworming", "bed_nets", "urine_microscopy"),
+    *_urinalysis(),
+    *_copies("urine_ph", "urine_gravity"),
+    *_urine_tests(),
+    Decode("syphilis_test_status", ((1229, "Non Reactive"), (1228, "Reactive"),
+                                    (1402, "Not Screened"), (1304, "Poor Sample quality"))),
+    Decode("syphilis_treated_status", YES_NO),
+    Decode("bs_mps", ((664, "Negative"), (703, "Positive"), (1138, "Indeterminate"))),
+    Decode("diabetes_test", ((664, "No Diabetes"), (703, "Has Diabetes"), (160737, "Not Done"))),
+    Decode("intermittent_presumptive_treatment_given", (*YES_NO, (1175, "Not Applicable")),
+           default=None),
+    Decode("intermittent_presumptive_treatment_dose", PRESUMPTIVE_TREATMENT_DOSES, default=None),
+    Decode("minimum_care_package", YES_NO, default=None),
+    Copy("minimum_package_of_care_services"),
+    Decode("fgm_done", YES_NO),
+    Copy("fgm_complications"),
+    Decode("fp_method_postpartum", ((5275, "IUD"), (159589, "Implants"), (1472, "BTL"))),
+    Decode("anc_exercises", YES_NO_UNKNOWN),
+    Decode("tb_screening", ANC_TB_SCREENING),
+    Decode("cacx_screening", ((703, "POSITIVE"), (664, "NEGATIVE"), (159393, "Presumed"),
+                              (1118, "Not Done"), (1175, "N/A"))),
+    Decode("cacx_screening_method", ((885, "PAP Smear"), (162816, "VIA"), (5622, "Other"))),
+    Decode("hepatitis_b_screening", ((703, "Positive"), (664, "Negative"), (160737, "Not Done"))),
+    Decode("hepatitis_b_treatment", YES_NO),
+    Decode("has_other_illnes", YES_NO),
+    Decode("counselled", YES_NO),
+    *[Decode(c, ((code, "Yes"),), default=None) for c, code in ANC_COUNSELLING],
+    Decode("referred_from", REFERRED_FROM),
+    Decode("referred_to", REFERRED_TO),
+    *_copies("next_appointment_date", "clinical_notes"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1781,7 +1887,7 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
     HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT,
     LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, HTS_ELIGIBILITY_SCREENING, KP_CLINICAL_VISIT,
-    MCH_DELIVERY, MCH_POSTNATAL_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
+    MCH_DELIVERY, MCH_POSTNATAL_VISIT, MCH_ANTENATAL_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
     HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
