@@ -78,6 +78,14 @@ def test_text_codes_decode_by_their_leading_number(spark):
                    3: (None, None), 4: (None, "Monthly or less")}
 
 
+def test_full_staging_layouts_replace_the_narrow_marts():
+    full = {m.name: m for m in MS.STAGING_MARTS}
+    assert len(full) == 69
+    assert [len(full[n].columns) for n in ("hiv_followup", "triage", "adverse_events")] == \
+        [111, 27, 16]
+    assert {m.name for m in MS.STAGING_MARTS} == {m.name for m in MS.ALL_MARTS}
+
+
 def test_marts_of_absent_tables_are_skipped(spark):
     patients = spark.createDataFrame([(1, 0), (2, 1)], "patient_id bigint, voided int")
     built = build_marts({"patient_demographics": patients}, [MS.HTS_REFERRAL, MS.CLIENT_TRACE])

@@ -159,9 +159,9 @@ def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -
     skipped. Returns the marts built with their stored row counts.
     """
     staging = {spec.source: scan_table(spark, staging_root, spec.source)
-               for spec in MS.ALL_MARTS
+               for spec in MS.STAGING_MARTS
                if path_exists(spark, table_path(staging_root, spec.source))}
-    marts = M.build_marts(staging, MS.ALL_MARTS)
+    marts = M.build_marts(staging, MS.STAGING_MARTS)
     return _store_marts(spark, marts, warehouse, "marts_from_staging")
 
 

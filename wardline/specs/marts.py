@@ -1859,6 +1859,222 @@ MCH_ANTENATAL_VISIT = MartSpec("mch_antenatal_visit", "mch_antenatal_visit", (
     *_copies("next_appointment_date", "clinical_notes"),
 ))
 
+# ---------------------------------------------------------------- full staging layouts
+# The HIV follow-up, triage and adverse-event marts above are built over the
+# columns this package's sources carry. Over complete staging tables the
+# published marts have more columns; these specs give them, and
+# ``STAGING_MARTS`` uses them in place of the narrower ones.
+
+DIFFERENTIATED_CARE_MODELS = (
+    (164942, "Standard Care"), (164943, "Fast Track"),
+    (166443, "Health care worker Led facility ART group(HFAG)"),
+    (166444, "Peer Led Facility ART Group(PFAG)"),
+    (1555, "Health care worker Led Community ART group(HCAG)"),
+    (164945, "Peer Led Community ART Group(PCAG)"), (1000478, "Community Pharmacy(CP)"),
+    (164944, "Community ART Distribution Points(CAPD)"),
+    (166583, "Individual patient ART Community Distribution(IACD)"))
+AT_RISK_POPULATIONS = ((105, "People who inject drugs"), (160578, "Men who have sex with men"),
+                       (160579, "Female sex Worker"))
+ADHERENCE = ((159405, "Good"), (163794, "Inadequate"), (159407, "Poor"))
+DISPENSED = (*YES_NO, (1175, "Not applicable"))
+YES_NO_UNKNOWN_NA = (*YES_NO, (1067, "Unknown"), (1175, "N/A"))
+SCREEN_RESULT = ((703, "POSITIVE"), (664, "NEGATIVE"), (1118, "Not Done"), (1175, "N/A"))
+Z_SCORES = ((1115, "Normal (Median)"), (123814, "Mild (-1 SD)"), (123815, "Moderate (-2 SD)"),
+            (164131, "Severe (-3 SD and -4 SD)"))
+PREGNANCY_OUTCOMES = (
+    (126127, "Spontaneous abortion"), (125872, "STILLBIRTH"), (1395, "Term birth of newborn"),
+    (129218, "Preterm Delivery (Maternal Condition)"),
+    (159896, "Therapeutic abortion procedure"),
+    (151849, "Liveborn, Unspecified Whether Single, Twin, or Multiple"), (1067, "Unknown"))
+FAMILY_PLANNING_METHODS = (
+    (160570, "Emergency contraceptive pills"), (780, "Oral Contraceptives Pills"),
+    (5279, "Injectible"), (1359, "Implant"), (5275, "Intrauterine Device"),
+    (136163, "Lactational Amenorhea Method"), (5278, "Diaphram/Cervical Cap"),
+    (5277, "Fertility Awareness"), (1472, "Tubal Ligation"), (190, "Condoms"),
+    (1489, "Vasectomy"), (162332, "Undecided"))
+SKIN_FINDINGS = ((150555, "Abscess"), (125201, "Swelling/Growth"), (135591, "Hair Loss"),
+                 (136455, "Itching"), (507, "Kaposi Sarcoma"), (1249, "Skin eruptions/Rashes"),
+                 (5244, "Oral sores"))
+EYE_FINDINGS = ((123074, "Visual Disturbance"), (140940, "Excessive tearing"),
+                (131040, "Eye pain"), (127777, "Eye redness"), (140827, "Light sensitive"),
+                (139100, "Itchy eyes"))
+ENT_FINDINGS = (
+    (148517, "Apnea"), (139075, "Hearing disorder"), (119558, "Dental caries"),
+    (118536, "Erythema"), (106, "Frequent colds"), (147230, "Gingival bleeding"),
+    (135841, "Hairy cell leukoplakia"), (117698, "Hearing loss"), (138554, "Hoarseness"),
+    (507, "Kaposi Sarcoma"), (152228, "Masses"), (128055, "Nasal discharge"),
+    (133499, "Nosebleed"), (160285, "Pain"), (110099, "Post nasal discharge"),
+    (126423, "Sinus problems"), (126318, "Snoring"), (158843, "Sore throat"),
+    (5244, "Oral sores"), (5334, "Thrush"), (123588, "Tinnitus"), (124601, "Toothache"),
+    (123919, "Ulcers"), (111525, "Vertigo"))
+CHEST_FINDINGS = ((146893, "Bronchial breathing"), (127640, "Crackles"), (145712, "Dullness"),
+                  (164440, "Reduced breathing"), (127639, "Respiratory distress"),
+                  (5209, "Wheezing"))
+CVS_FINDINGS = ((140147, "Elevated blood pressure"), (136522, "Irregular heartbeat"),
+                (562, "Cardiac murmur"), (130560, "Cardiac rub"))
+ABDOMEN_FINDINGS = ((150915, "Abdominal distension"), (5008, "Hepatomegaly"),
+                    (5103, "Abdominal mass"), (5009, "Splenomegaly"),
+                    (5105, "Abdominal tenderness"))
+CNS_FINDINGS = ((118872, "Altered sensations"), (1836, "Bulging fontenelle"),
+                (150817, "Abnormal reflexes"), (120345, "Confusion"), (157498, "Limb weakness"),
+                (112721, "Stiff neck"), (136282, "Kernicterus"))
+GENITOURINARY_FINDINGS = ((147241, "Bleeding"), (154311, "Rectal discharge"),
+                          (123529, "Urethral discharge"), (123396, "Vaginal discharge"),
+                          (124087, "Ulceration"))
+POOR_ADHERENCE_REASONS = (
+    (102, "Toxicity, drug"), (121725, "Alcohol abuse"), (119537, "Depression"), (5622, "Other"),
+    (1754, "Medications unavailable"),
+    (1778, "TREATMENT OR PROCEDURE NOT CARRIED OUT DUE TO FEAR OF SIDE EFFECTS"),
+    (819, "Cannot afford treatment"), (160583, "Shares medications with others"),
+    (160584, "Lost or ran out of medication"), (160585, "Felt too ill to take medication"),
+    (160586, "Felt better and stopped taking medication"), (160587, "Forgot to take medication"),
+    (160588, "Pill burden"), (160589, "Concerned about privacy/stigma"),
+    (820, "TRANSPORT PROBLEMS"))
+
+HIV_FOLLOWUP_FULL = MartSpec("hiv_followup", "patient_hiv_followup", (
+    *_copies("uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
+             "encounter_provider", "date_created"),
+    Decode("visit_scheduled", ((1, "scheduled"), (2, "unscheduled"))),
+    Decode("person_present", ((978, "Self (SF)"), (161642, "Treatment supporter (TS)"),
+                              (5622, "Other"))),
+    *_copies("weight", "systolic_pressure", "diastolic_pressure", "height", "temperature",
+             "pulse_rate", "respiratory_rate", "oxygen_saturation", "muac", "z_score_absolute"),
+    Decode("z_score", Z_SCORES),
+    Decode("nutritional_status", FOLLOWUP_NUTRITION),
+    Decode("population_type", ((164928, "General Population"), (164929, "Key Population"))),
+    Decode("key_population_type", (*AT_RISK_POPULATIONS,
+                                   (162277, "People in prison and other closed settings"))),
+    Groups("who_stage", WHO_STAGES),
+    Copy("who_stage_associated_oi"),
+    Decode("presenting_complaints", ((1, "Yes"), (0, "No"))),
+    Copy("clinical_notes"),
+    Decode("on_anti_tb_drugs", YES_NO),
+    Decode("on_ipt", YES_NO),
+    Decode("ever_on_ipt", YES_NO),
+    *[Decode(c, ((code, "Yes"),)) for c, code in (
+        ("cough", 159799), ("fever", 1494), ("weight_loss_poor_gain", 832),
+        ("night_sweats", 133027), ("tb_case_contact", 124068), ("lethargy", 116334))],
+    Copy("screened_for_tb"),
+    Decode("spatum_smear_ordered", ((307, "Yes"), (1066, "No"))),
+    Decode("chest_xray_ordered", ((12, "Yes"), (1066, "No"))),
+    Decode("genexpert_ordered", ((162202, "Yes"), (1066, "No"))),
+    Decode("spatum_smear_result", POSITIVE_NEGATIVE),
+    Decode("chest_xray_result", ((1115, "NORMAL"), (152526, "ABNORMAL"))),
+    Decode("genexpert_result", (
+        (664, "NEGATIVE"),
+        (162203, "Mycobacterium tuberculosis detected with rifampin resistance"),
+        (162204, "Mycobacterium tuberculosis detected without rifampin resistance"),
+        (164104, "Mycobacterium TB with indeterminate rifampin resistance"),
+        (163611, "Invalid"), (1138, "INDETERMINATE"))),
+    Decode("referral", YES_NO),
+    Decode("clinical_tb_diagnosis", POSITIVE_NEGATIVE),
+    Decode("contact_invitation", YES_NO),
+    Decode("evaluated_for_ipt", YES_NO),
+    Decode("has_known_allergies", ((1, "Yes"), (0, "No"))),
+    Decode("has_chronic_illnesses_cormobidities", YES_NO),
+    Decode("has_adverse_drug_reaction", ((1, "Yes"), (0, "No"))),
+    Decode("pregnancy_status", YES_NO),
+    Decode("breastfeeding", YES_NO),
+    Decode("wants_pregnancy", YES_NO),
+    Decode("pregnancy_outcome", PREGNANCY_OUTCOMES),
+    *_copies("anc_number", "expected_delivery_date"),
+    Decode("ever_had_menses", (*YES_NO, (1175, "N/A")), default=None),
+    Copy("last_menstrual_period"),
+    Decode("menopausal", ((113928, "Yes"),), default=None),
+    *_copies("gravida", "parity", "full_term_pregnancies", "abortion_miscarriages"),
+    Decode("family_planning_status", ((965, "On Family Planning"),
+                                      (160652, "Not using Family Planning"),
+                                      (1360, "Wants Family Planning"))),
+    Decode("family_planning_method", FAMILY_PLANNING_METHODS),
+    Decode("reason_not_using_family_planning", ((160572, "Thinks can't get pregnant"),
+                                                (160573, "Not sexually active now"),
+                                                (5622, "Other"))),
+    Decode("tb_status", ((1660, "No TB Signs"), (142177, "Presumed TB"), (1662, "TB Confirmed"),
+                         (160737, "TB Screening Not Done"))),
+    *_copies("tb_treatment_no", "general_examination"),
+    Decode("system_examination", NORMAL_ABNORMAL, default=None),
+    Decode("skin_findings", SKIN_FINDINGS, default=None),
+    Decode("eyes_findings", EYE_FINDINGS, default=None),
+    Decode("ent_findings", ENT_FINDINGS, default=None),
+    Decode("chest_findings", CHEST_FINDINGS, default=None),
+    Decode("cvs_findings", CVS_FINDINGS, default=None),
+    Decode("abdomen_findings", ABDOMEN_FINDINGS, default=None),
+    Decode("cns_findings", CNS_FINDINGS, default=None),
+    Decode("genitourinary_findings", GENITOURINARY_FINDINGS, default=None),
+    TextDecode("prophylaxis_given", ((105281, "Cotrimoxazole"), (74250, "Dapsone"),
+                                     (1107, "None")), default=None),
+    Decode("ctx_adherence", ADHERENCE),
+    Decode("ctx_dispensed", DISPENSED),
+    Decode("dapsone_adherence", ADHERENCE),
+    Decode("dapsone_dispensed", DISPENSED),
+    Decode("inh_dispensed", DISPENSED),
+    Decode("arv_adherence", ADHERENCE),
+    Decode("poor_arv_adherence_reason", POOR_ADHERENCE_REASONS),
+    Copy("poor_arv_adherence_reason_other"),
+    Decode("pwp_disclosure", YES_NO_UNKNOWN_NA),
+    Decode("pwp_pead_disclosure", ((1066, "No disclosure"), (162979, "Partial disclosure"),
+                                   (166982, "Full disclosure"))),
+    Decode("pwp_partner_tested", YES_NO_UNKNOWN_NA),
+    Decode("condom_provided", YES_NO_UNKNOWN_NA),
+    Decode("substance_abuse_screening", YES_NO_UNKNOWN),
+    Decode("screened_for_sti", SCREEN_RESULT),
+    Decode("cacx_screening", SCREEN_RESULT),
+    Decode("sti_partner_notification", YES_NO),
+    Decode("experienced_gbv", YES_NO, default=None),
+    Decode("depression_screening", YES_NO, default=None),
+    Decode("established_differentiated_care", DIFFERENTIATED_CARE_MODELS, default=None),
+    Decode("at_risk_population", AT_RISK_POPULATIONS),
+    Decode("system_review_finding", ((1115, "NORMAL"), (1116, "ABNORMAL"))),
+    *_copies("next_appointment_date", "refill_date"),
+    Decode("appointment_consent", YES_NO),
+    Decode("next_appointment_reason", ((160523, "Follow up"), (1283, "Lab tests"),
+                                       (159382, "Counseling"), (160521, "Pharmacy Refill"),
+                                       (5622, "Other"))),
+    Decode("stability", ((1, "Yes"), (2, "No"), (0, "No"), (1175, "Not applicable"))),
+    Decode("differentiated_care_group", ((1537, "Facility ART distribution group"),
+                                         (163488, "Community ART distribution group")),
+           default=None),
+    Decode("differentiated_care", DIFFERENTIATED_CARE_MODELS, default=None),
+    Decode("insurance_type", ((1917, "NHIF"), (1107, "None"), (5622, "Other"))),
+    Copy("other_insurance_specify"),
+    Decode("insurance_status", ((161636, "Active"), (1118, "Inactive"))),
+))
+
+TRIAGE_FULL = MartSpec("triage", "patient_triage", (
+    *_copies("uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
+             "encounter_provider", "date_created", "visit_reason", "weight", "height",
+             "systolic_pressure", "diastolic_pressure", "temperature"),
+    Decode("temperature_collection_mode", ((5112, "Axiliary"), (166242, "Forehead thermometer gun"),
+                                           (160240, "Oral")), default=None),
+    *_copies("pulse_rate", "respiratory_rate", "oxygen_saturation"),
+    Decode("oxygen_saturation_collection_mode", ((162735, "Room air"),
+                                                 (162738, "On supplemental oxygen")),
+           default=None),
+    *_copies("muac", "z_score_absolute"),
+    Decode("z_score", Z_SCORES),
+    Decode("nutritional_status", TRIAGE_NUTRITION, default=None),
+    Decode("nutritional_intervention", (
+        (1380, "Nutritional counselling for a Normal Case"),
+        (159854, "MAM(Supplementary Feeding Program)"),
+        (161650, "SAM without complications(Outpatient Therapeutic Program)"),
+        (163302, "Inpatient Management for clients with SAM Complications"),
+        (983, "Weight Management follow up for clients with Overweight/Obesity")), default=None),
+    Copy("last_menstrual_period"),
+    Decode("hpv_vaccinated", YES_NO),
+    Copy("voided"),
+))
+
+ADVERSE_EVENTS_FULL = MartSpec("adverse_events", "adverse_events", (
+    *_copies("uuid", "provider", "patient_id", "visit_id", "visit_date", "location_id",
+             "encounter_id", "obs_id"),
+    Decode("cause", ADVERSE_EVENT_CAUSES, default=None),
+    Decode("adverse_event", ADVERSE_EVENTS, default=None),
+    Decode("severity", ADVERSE_EVENT_SEVERITY, default=None),
+    Copy("start_date"),
+    Decode("action_taken", ADVERSE_EVENT_ACTIONS, default=None),
+    *_copies("date_created", "date_last_modified", "voided"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -1892,3 +2108,8 @@ ALL_MARTS: tuple[MartSpec, ...] = (
     PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
     KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
     PREVENTIVE_SERVICES)
+
+# Every mart over complete staging tables, in rebuild order.
+STAGING_MARTS: tuple[MartSpec, ...] = tuple(
+    {"hiv_followup": HIV_FOLLOWUP_FULL, "triage": TRIAGE_FULL,
+     "adverse_events": ADVERSE_EVENTS_FULL}.get(m.name, m) for m in ALL_MARTS)
