@@ -9,11 +9,15 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import marts as M
+from wardline.operators import exports as X
 from wardline.operators import observations as O
+from wardline.operators import quality as Q
 from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
@@ -23,6 +27,7 @@ from wardline.sources.store import (path_exists, rebuild_table, row_counts, vers
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
+from wardline.specs import staging_tables as ST
 from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
                                    PATIENT_MASTER_COLUMNS, TableSpec, DRUG_EVENT_STAGING,
                                    PATIENT_PROGRAM_STAGING, LAB_STAGING)
@@ -256,6 +261,81 @@ def warehouse_export_rebuild(spark: SparkSession, root: str, warehouse: str | No
     return row_counts(spark, stored, "table")
 
 
+def _staging_folder(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
+    """The staging tables present under ``staging_root``, by name."""
+    return {name: scan_table(spark, staging_root, name) for name in ST.STAGING_KEYS
+            if path_exists(spark, table_path(staging_root, name))}
+
+
+def export_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
+    """Rebuild the warehouse export of every staging table under ``staging_root``.
+
+    Each export keeps every staging row, voided ones included, with the
+    table's listed export differences applied; tables with no export are
+    skipped. Logs the run and returns the export tables with their stored
+    row counts.
+    """
+    stored = {}
+    with logged_run(spark, warehouse, "export_from_staging"):
+        for name, df in _staging_folder(spark, staging_root).items():
+            if name in ST.NOT_EXPORTED:
+                continue
+            target = ST.export_name(name)
+            table = f"{warehouse}/export/{target}"
+            extract = X.export_extract(df, ST.EXPORT_CHANGES.get(name))
+            stored[target] = version_path(table, write_version(extract, table))
+    return row_counts(spark, stored, "table")
+
+
+def staging_key_checks(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Repeated primary keys in every keyed staging table under ``staging_root``.
+
+    One row per table and repeated key: the table, the key as JSON, the rows
+    holding it and how many distinct row versions they are.
+    """
+    parts = []
+    for name, df in _staging_folder(spark, staging_root).items():
+        key = list(ST.STAGING_KEYS[name])
+        if not key or not all(k in df.columns for k in key):
+            continue
+        dup = Q.duplicate_keys(df, key)
+        parts.append(dup.select(F.lit(name).alias("table"),
+                                F.to_json(F.struct(*key)).alias("key"),
+                                "rows", "distinct_versions"))
+    if not parts:
+        return spark.createDataFrame([], "table string, key string, rows bigint, "
+                                         "distinct_versions bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def staging_orphan_checks(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Rows of every staging table whose patient reference has no patient, counted per table.
+
+    The reference column is ``patient_id``, else ``client_id``; the contact
+    table is also checked through ``patient_related_to``. NULL references
+    are not orphans. Tables without orphans are left out.
+    """
+    tables = _staging_folder(spark, staging_root)
+    patients = tables.get("patient_demographics")
+    if patients is None:
+        raise FileNotFoundError(f"no patient_demographics table under {staging_root}")
+    parent = patients.select("patient_id")
+    parts = []
+    for name, df in tables.items():
+        if name == "patient_demographics":
+            continue
+        refs = [c for c in ST.PATIENT_REFERENCES if c in df.columns][:1]
+        refs += [c for c in ST.EXTRA_PATIENT_REFERENCES.get(name, ()) if c in df.columns]
+        for ref in refs:
+            orphans = Q.orphan_rows(df.select(ref), parent, ref, "patient_id")
+            parts.append(orphans.agg(F.count(F.lit(1)).alias("rows"))
+                         .select(F.lit(name).alias("table"), F.lit(ref).alias("reference"),
+                                 "rows"))
+    if not parts:
+        return spark.createDataFrame([], "table string, reference string, rows bigint")
+    return reduce(DataFrame.unionByName, parts).filter(F.col("rows") > 0)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
