@@ -10,6 +10,7 @@ import oracle
 from wardline.operators import observations as O
 from wardline.operators import refresh as R
 from wardline.plans import refresh as P
+from wardline.plans import staging as ST
 from wardline.sources import store
 from wardline.specs import forms
 from wardline.streaming import refresh as S
@@ -93,3 +94,39 @@ def test_stream_flatten_takes_late_answers(spark, root, tmp_path):
     out = S.stream_flatten_form(stream, forms.TRIAGE, str(tmp_path / "t"), str(tmp_path / "c"))
     want = oracle.rows_of_spark(O.flatten_form(obs, forms.TRIAGE))
     assert not oracle.diff(oracle.rows_of_spark(out), want)
+
+
+def test_one_pass_flatten_equals_each_form_alone(spark, root):
+    obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
+    specs = [forms.TRIAGE, forms.HIV_FOLLOWUP, forms.ADVERSE_EVENTS, forms.IMMUNIZATION]
+    flat = O.flatten_forms(obs, specs).cache()
+    for spec in specs:
+        got = O.split_form(flat, specs, spec)
+        want = O.flatten_form(obs, spec)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    flat.unpersist()
+
+
+def _same_rows(a, b) -> bool:
+    return a.columns == b.columns and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_full_refresh_of_all_forms_equals_flattening_everything(spark, root, warehouse):
+    obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
+    since = dt.datetime(2024, 7, 1)
+    for _ in range(2):  # a rerun with the same cut-off changes nothing
+        P.staging_refresh_all(spark, root, since=since, warehouse=warehouse)
+        for name, spec in P.OBSERVATION_FORMS:
+            stored = store.read_current(spark, f"{warehouse}/staging/{name}")
+            assert _same_rows(stored, O.flatten_form(obs, spec)), name
+
+
+def test_first_load_splits_the_one_pass_flatten(spark, root, warehouse):
+    obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
+    ST.staging_first_load(spark, root, warehouse=warehouse)
+    triage = store.read_current(spark, f"{warehouse}/staging/patient_triage")
+    assert _same_rows(triage, O.flatten_form(obs, forms.TRIAGE))
+    doses = store.read_current(spark, f"{warehouse}/staging/immunization")
+    assert _same_rows(doses, O.pivot_doses(O.flatten_form(obs, forms.IMMUNIZATION),
+                                           forms.VACCINE_SLOTS))

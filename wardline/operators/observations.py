@@ -69,6 +69,52 @@ def flatten_form(obs: DataFrame, spec: FormSpec) -> DataFrame:
                        *[a.column for a in spec.answers])
 
 
+def flatten_forms(obs: DataFrame, specs: Sequence[FormSpec]) -> DataFrame:
+    """All of ``specs`` flattened in one pass: one scan and one shuffle of the observations.
+
+    Returns one row per form and key with the form's header in ``_h`` and
+    every form's answers in columns ``_a0``, ``_a1``, ... (NULL for the
+    other forms); :func:`split_form` takes one form's rows back out in the
+    layout of :func:`flatten_form`. Writing this result once and splitting
+    the stored rows reads the largest table once instead of once per form.
+    """
+    forms = [s.form for s in specs]
+    grouped = [s.form for s in specs if s.grouped]
+    rows = obs.filter(F.col("form").isin(forms))
+    group_id = F.lit(None).cast("bigint")
+    if grouped:
+        in_grouped = F.col("form").isin(grouped)
+        rows = rows.filter(~in_grouped | F.col("obs_group_id").isNotNull())
+        group_id = F.when(in_grouped, F.col("obs_group_id"))
+    live = F.col("voided") == 0
+    header = F.max_by(F.struct(F.col("patient_id"), F.col("location_id"),
+                               F.to_date("encounter_datetime").alias("visit_date")),
+                      F.col("obs_id"))
+    answers = []
+    for spec in specs:
+        mine = live & (F.col("form") == spec.form)
+        answers += [F.max_by(_value(a), F.when(mine & (F.col("concept_id") == a.concept),
+                                               answer_order()))
+                    for a in spec.answers]
+    return rows.groupBy("form", "encounter_id", group_id.alias("obs_group_id")).agg(
+        header.alias("_h"), *[a.alias(f"_a{i}") for i, a in enumerate(answers)])
+
+
+def split_form(flattened: DataFrame, specs: Sequence[FormSpec], spec: FormSpec) -> DataFrame:
+    """One form's rows of :func:`flatten_forms` over ``specs``, as :func:`flatten_form` gives them."""
+    first = 0
+    for s in specs:
+        if s == spec:
+            break
+        first += len(s.answers)
+    else:
+        raise ValueError(f"form {spec.form} is not among the flattened forms")
+    part = flattened.filter(F.col("form") == spec.form)
+    return part.select(*group_keys(spec), *[F.col(f"_h.{h}").alias(h) for h in spec.header],
+                       *[F.col(f"_a{first + i}").alias(a.column)
+                         for i, a in enumerate(spec.answers)])
+
+
 def touched_keys(obs: DataFrame, spec: FormSpec, changed: Column) -> DataFrame:
     """Distinct encounter (or group) keys of ``spec.form`` with a row meeting ``changed``."""
     return form_rows(obs, spec).filter(changed).select(*group_keys(spec)).distinct()

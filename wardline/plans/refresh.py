@@ -11,7 +11,7 @@ load) and then refreshed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,45 @@ def incremental_triage_refresh(spark: SparkSession, root: str, since: dt.datetim
     return out
 
 
+def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str, forms.FormSpec]],
+                  warehouse: str, since: dt.datetime) -> dict[str, str]:
+    """Refresh several flattened forms with one pass over the observations for all of them.
+
+    Encounters with an observation entered since ``since`` are recomputed
+    from all their rows, for every form at once; the result is stored once
+    and each form's rows replace that form's keys in its table. A table not
+    yet stored is first loaded from the rows before ``since``. Returns the
+    stored version folder of each table.
+    """
+    specs = [spec for _, spec in named]
+    cut = F.lit(since)
+    tables = {name: f"{warehouse}/staging/{name}" for name, _ in named}
+    missing = [(name, spec) for name, spec in named if not store.has_table(spark, tables[name])]
+    if missing:
+        first_specs = [spec for _, spec in missing]
+        first = _stored_pass(spark, O.flatten_forms(obs.filter(F.col("date_created") < cut),
+                                                    first_specs),
+                             f"{warehouse}/staging/_first_forms")
+        for name, spec in missing:
+            store.write_version(O.split_form(first, first_specs, spec), tables[name])
+    in_forms = obs.filter(F.col("form").isin([s.form for s in specs]))
+    touched = in_forms.filter(F.col("date_created") >= cut).select("encounter_id").distinct()
+    fresh = _stored_pass(spark, O.flatten_forms(R.rows_of_keys(obs, touched, ["encounter_id"]),
+                                                specs),
+                         f"{warehouse}/staging/_refreshed_forms")
+    stored = {}
+    for name, spec in named:
+        target = store.read_current(spark, tables[name])
+        rows = R.replace_keys(target, O.split_form(fresh, specs, spec), O.group_keys(spec))
+        stored[name] = store.version_path(tables[name], store.write_version(rows, tables[name]))
+    return stored
+
+
+def _stored_pass(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` once as a new version and read it back, cutting its lineage."""
+    return spark.read.parquet(store.version_path(table, store.write_version(df, table)))
+
+
 # Staging tables kept as newest versions per key: source table and key.
 VERSIONED_TABLES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("followup_visit", ("encounter_id",)),
@@ -163,11 +202,8 @@ def staging_refresh_all(spark: SparkSession, root: str, since: dt.datetime | Non
                                scan_table(spark, root, "patient_identifier"), table, since)
         stored["patient_demographics"] = store.version_path(table,
                                                             store.current_version(spark, table))
-        obs = scan_table(spark, root, "encounter_obs")
-        for name, spec in OBSERVATION_FORMS:
-            table = f"{warehouse}/staging/{name}"
-            refresh_form(spark, obs, spec, table, since)
-            stored[name] = store.version_path(table, store.current_version(spark, table))
+        stored.update(refresh_forms(spark, scan_table(spark, root, "encounter_obs"),
+                                    OBSERVATION_FORMS, warehouse, since))
     return store.row_counts(spark, stored, "table")
 
 

@@ -213,16 +213,20 @@ def patients_json_export(spark: SparkSession, root: str, warehouse: str | None =
                         F.col("value").alias("json"))
 
 
-def _staging_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    obs = _obs(spark, root)
+# Forms flattened by the first load, in one pass over the observations.
+FIRST_LOAD_FORMS = (forms.TRIAGE, forms.HIV_FOLLOWUP, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
+
+
+def _staging_tables(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
+    def split(spec: forms.FormSpec) -> DataFrame:
+        return O.split_form(flat, FIRST_LOAD_FORMS, spec)
+
     return {
         "patient_demographics": patient_master(spark, root),
-        "patient_triage": O.flatten_form(obs, forms.TRIAGE),
-        "patient_hiv_followup": conform_schema(O.flatten_form(obs, forms.HIV_FOLLOWUP),
-                                               FOLLOWUP_STAGING),
-        "adverse_events": O.flatten_form(obs, forms.ADVERSE_EVENTS),
-        "immunization": O.pivot_doses(O.flatten_form(obs, forms.IMMUNIZATION),
-                                      forms.VACCINE_SLOTS),
+        "patient_triage": split(forms.TRIAGE),
+        "patient_hiv_followup": conform_schema(split(forms.HIV_FOLLOWUP), FOLLOWUP_STAGING),
+        "adverse_events": split(forms.ADVERSE_EVENTS),
+        "immunization": O.pivot_doses(split(forms.IMMUNIZATION), forms.VACCINE_SLOTS),
         "laboratory_extract": conform_schema(scan_table(spark, root, "lab_result"), LAB_STAGING),
         "drug_event": conform_schema(scan_table(spark, root, "drug_event"), DRUG_EVENT_STAGING),
         "patient_program": conform_schema(scan_table(spark, root, "patient_program"),
@@ -233,13 +237,19 @@ def _staging_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """First full load of the typed staging tables from observations, persons and programmes.
 
-    Writes each table as a new version and logs the run; returns the tables
-    with the row counts of what was stored.
+    All forms are flattened in one pass over the observations, stored once
+    and split into their tables, so the largest table is read and shuffled
+    once. Writes each table as a new version and logs the run; returns the
+    tables with the row counts of what was stored.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     stored = {}
     with logged_run(spark, warehouse, "staging_first_load"):
-        for name, df in _staging_tables(spark, root).items():
+        flat_table = f"{warehouse}/staging/_flattened_forms"
+        flat_version = write_version(O.flatten_forms(_obs(spark, root), FIRST_LOAD_FORMS),
+                                     flat_table)
+        flat = spark.read.parquet(version_path(flat_table, flat_version))
+        for name, df in _staging_tables(spark, root, flat).items():
             table = f"{warehouse}/staging/{name}"
             stored[name] = version_path(table, write_version(df, table))
     return row_counts(spark, stored, "table")
