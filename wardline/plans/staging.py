@@ -22,8 +22,8 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import (path_exists, rebuild_table, row_counts, version_path,
-                                   write_version)
+from wardline.sources.store import (path_exists, patient_order, rebuild_table, row_counts,
+                                   version_path, write_version)
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
@@ -140,7 +140,8 @@ def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: st
     with logged_run(spark, warehouse, script_name):
         for name, mart in marts.items():
             table = f"{warehouse}/marts/{name}"
-            stored[name] = version_path(table, write_version(mart, table))
+            stored[name] = version_path(table, write_version(mart, table,
+                                                             sort_within=patient_order(mart)))
     return row_counts(spark, stored, "mart")
 
 
@@ -251,7 +252,8 @@ def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = N
         flat = spark.read.parquet(version_path(flat_table, flat_version))
         for name, df in _staging_tables(spark, root, flat).items():
             table = f"{warehouse}/staging/{name}"
-            stored[name] = version_path(table, write_version(df, table))
+            stored[name] = version_path(table, write_version(df, table,
+                                                             sort_within=patient_order(df)))
     return row_counts(spark, stored, "table")
 
 
@@ -293,7 +295,8 @@ def export_from_staging(spark: SparkSession, staging_root: str, warehouse: str)
             target = ST.export_name(name)
             table = f"{warehouse}/export/{target}"
             extract = X.export_extract(df, ST.EXPORT_CHANGES.get(name))
-            stored[target] = version_path(table, write_version(extract, table))
+            stored[target] = version_path(table, write_version(
+                extract, table, sort_within=patient_order(extract)))
     return row_counts(spark, stored, "table")
 
 

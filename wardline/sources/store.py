@@ -76,13 +76,16 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
-                  partition_by: Sequence[str] | None = None, fmt: str = "parquet") -> int:
+                  partition_by: Sequence[str] | None = None, fmt: str = "parquet",
+                  sort_within: Sequence[str] | None = None) -> int:
     """Write ``df`` as a new version of the table and return its number.
 
     With ``version`` given (a streaming batch id, say) an already committed
     version of that number is left alone, which makes replays harmless.
     ``fmt`` is any file format Spark writes (Parquet by default, or JSON lines
-    as ``text`` of one object per row).
+    as ``text`` of one object per row). ``sort_within`` orders the rows of
+    each output file, so that Parquet row-group statistics on those columns
+    let later readers skip most of a file when they filter on them.
     """
     spark = df.sparkSession
     if version is None:
@@ -90,6 +93,8 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
         version = (existing[-1] + 1) if existing else 1
     elif version in list_versions(spark, table_dir):
         return version
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -97,6 +102,11 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
     return version
 
 
+def patient_order(df: DataFrame) -> list[str]:
+    """The patient and visit-day columns of ``df``, the usual filters of clinical reads."""
+    return [c for c in ("patient_id", "visit_date") if c in df.columns]
+
+
 def rebuild_table(df: DataFrame, table_dir: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace a stored table with ``df`` as a whole and return the stored rows."""
