@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +45,22 @@ def build_session(master: str | None = None, app_name: str = "wardline",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    """The shared checkpoint folder of the session.
+
+    A cluster session must name one (``spark.checkpoint.dir``); without it
+    this raises. A local-mode session without one gets a scratch folder of
+    its own, set on the session so that every later job uses the same one.
+    """
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors; "
             "stored tables and streaming checkpoints are written below it")
+    path = tempfile.mkdtemp(prefix="wardline-checkpoints-")
+    spark.conf.set(CHECKPOINT_CONF, path)
+    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
