@@ -11,7 +11,7 @@ import pytest
 import oracle
 from wardline.plans import billing, checks, clinical, refresh, staging, streams
 
-# (job, reference SQL, job stores a table)
+# (job, the same job in SQL, job stores a table)
 CASES = {
     "billable_lines": (billing.billable_lines, billing.BILLABLE_LINES_SQL, False),
     "attach_service_type": (billing.attach_service_type, billing.ATTACH_SERVICE_TYPE_SQL, False),

@@ -247,7 +247,7 @@ def align_on_days(spine: DataFrame, daily: Sequence[tuple[DataFrame, str]],
 def daily_revenue_unrounded(lines: DataFrame, services: DataFrame, payments: DataFrame,
                             modes: DataFrame, scope: Scope = (),
                             departments: Mapping[str, Sequence[int]] = DEPARTMENTS) -> DataFrame:
-    """All summary measures per payment day as exact decimals (contract column names)."""
+    """All summary measures per payment day as exact decimals, under their stored column names."""
     sales = daily_sales_and_departments(billable_lines(lines, scope=scope), services,
                                         departments, scope)
     spine = payment_days_with_receipts(payments, modes, scope)

@@ -149,7 +149,7 @@ def facility_revenue_rebuild(spark: SparkSession, root: str, warehouse: str | No
     return stored
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same jobs in SQL
 
 _BILLABLE = ("upper(rtrim(payment_status)) IN ('PAID', 'PENDING')")
 _PENDING = ("upper(rtrim(payment_status)) = 'PENDING'")

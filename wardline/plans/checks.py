@@ -135,7 +135,7 @@ def patient_column_violations(spark: SparkSession, root: str) -> DataFrame:
     return Q.column_violations(patients, rules, ["nulls_in_required", "too_long", "bad_dates"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same jobs in SQL
 
 DUPLICATE_OBS_IDS_SQL = """
 WITH r AS (SELECT obs_id, count(*) AS n FROM encounter_obs WHERE obs_id IS NOT NULL

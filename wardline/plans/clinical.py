@@ -101,7 +101,7 @@ def etl_run_history(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return recent_runs(scan_table(spark, root, "script_status"), k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same jobs in SQL
 
 _TIE_COLUMNS = [c for c in FOLLOWUP_FEED.names if c != "encounter_id"]
 

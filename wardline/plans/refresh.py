@@ -207,7 +207,7 @@ def staging_refresh_all(spark: SparkSession, root: str, since: dt.datetime | Non
     return store.row_counts(spark, stored, "table")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same jobs in SQL
 
 _FEED_COLUMNS = ["uuid", "patient_id", "location_id", "visit_date", "visit_id", "date_created",
                  "date_last_modified", "visit_scheduled", "weight", "height", "who_stage",

@@ -349,7 +349,7 @@ def staging_orphan_checks(spark: SparkSession, staging_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).filter(F.col("rows") > 0)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same jobs in SQL
 
 
 def _flatten_sql(spec: forms.FormSpec) -> str:
