@@ -21,6 +21,7 @@ def day(n: int, hour: int = 9) -> dt.datetime:
 
 
 def golden_tables(spark):
+    # made-up cashier rows for the test, worked out by hand
     services = spark.createDataFrame(
         [(1, 900007), (2, 900008), (3, 555), (4, None)], "service_id bigint, service_type int")
     modes = spark.createDataFrame([(m,) for m in (1, 2, 3, 4)], "payment_mode_id int")
