@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wardline.operators.marts import build_mart, build_marts
+from wardline.operators.marts import build_mart, build_marts, project_columns
 from wardline.plans import staging as P
 from wardline.specs import marts as MS
 
@@ -128,3 +128,9 @@ def test_a_decode_may_read_another_column(spark):
                                     and isinstance(c, MS.Decode)]))
     got = {r[0]: tuple(r[1:]) for r in build_mart(rows, spec).collect()}
     assert got == {1: ("Local Anaesthesia", None), 2: (None, "Lignocaine"), 3: (None, None)}
+
+
+def test_project_columns_keeps_orders_and_renames(spark):
+    rows = spark.createDataFrame([(1, "a", 2.0)], "x bigint, y string, z double")
+    assert project_columns(rows, ["z", ("x", "id")]).columns == ["z", "id"]
+    assert project_columns(rows).columns == ["x", "y", "z"]

@@ -67,13 +67,22 @@ def billable_lines(lines: DataFrame, statuses: Sequence[str] = BILLABLE_STATUSES
                     F.to_date("date_created").alias("line_date")))
 
 
-def attach_service_type(billable: DataFrame, services: DataFrame) -> DataFrame:
-    """Add the service type of each line; lines with an unknown service are dropped.
-
-    The catalogue side is broadcast by the planner when its measured size is
-    under the broadcast threshold, and shuffled otherwise.
+def attach_dimension(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
+                     columns: Sequence[str] = ()) -> DataFrame:
+    """Add ``columns`` of a catalogue to each fact row; facts with no catalogue row are dropped.
+
+    Only the key and the wanted columns of the catalogue are read. No hint
+    is given: the planner broadcasts the catalogue side when its measured
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
+    both sides otherwise, so a catalogue that grows stays safe.
     """
-    return billable.join(services.select("service_id", "service_type"), "service_id", "inner")
+    keys = [key] if isinstance(key, str) else list(key)
+    return fact.join(dim.select(*keys, *columns), keys, "inner")
+
+
+def attach_service_type(billable: DataFrame, services: DataFrame) -> DataFrame:
+    """Add the service type of each line; lines with an unknown service are dropped."""
+    return attach_dimension(billable, services, "service_id", ["service_type"])
 
 
 def daily_sales(billable: DataFrame, scope: Scope = ()) -> DataFrame:

@@ -31,6 +31,18 @@ def mart_column(spec: MartColumn) -> Column:
     raise TypeError(f"unknown mart column {spec!r}")
 
 
+def project_columns(df: DataFrame,
+                    columns: Sequence[str | tuple[str, str]] | None = None) -> DataFrame:
+    """Keep, order and rename columns in one ``select``; ``None`` copies them all.
+
+    Each entry is a column name, or a (source, output) pair that renames.
+    """
+    if columns is None:
+        return df.select("*")
+    return df.select(*[F.col(c) if isinstance(c, str) else F.col(c[0]).alias(c[1])
+                       for c in columns])
+
+
 def keep_active_patients(df: DataFrame, patients: DataFrame, key: str = "patient_id") -> DataFrame:
     """Rows whose patient exists and is live (``voided = 0``); the row's own voided is not tested."""
     live = patients.filter(F.col("voided") == 0).select(key)
