@@ -35,7 +35,9 @@ def with_neighbours(df: DataFrame, key: Sequence[str], order: Sequence[str], *,
     """Add the previous and following rows' values within each key.
 
     ``order`` lists the ordering columns, ascending; its first column is the
-    chunk that splits a key's rows across tasks. ``previous`` and
+    chunk that splits a key's rows across tasks. Step 3 holds one row per
+    chunk of a key in one task, so the chunk should have few values per key:
+    a day (a few thousand over the data's span), not a timestamp. ``previous`` and
     ``following`` map a value column to the name of the new column holding
     that value of the row before (``lag``) or after (``lead``).
     """
