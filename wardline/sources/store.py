@@ -9,7 +9,9 @@ skip and the next attempt writes over. Old versions are kept for readers that
 are still on them; removing them is left to the storage's retention rules.
 
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
-same code works on HDFS, object stores and local disks.
+same code works on HDFS, object stores and local disks. A table has one
+writer at a time (a refresh is not started while another is running);
+readers may run alongside it.
 """
 
 from __future__ import annotations
@@ -40,27 +42,44 @@ def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
 
 
-def list_versions(spark: SparkSession, table_dir: str, committed: bool = True) -> list[int]:
-    """Version numbers under ``table_dir``, oldest first."""
-    fs, jpath, jvm = _fs(spark, table_dir)
+def _version_folders(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of all version folders under ``table_dir``, committed or not, oldest first."""
+    fs, jpath, _ = _fs(spark, table_dir)
     if not fs.exists(jpath):
         return []
     found = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit()):
-            continue
-        if committed:
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if not fs.exists(marker):
-                continue
-        found.append(int(name[1:]))
+        if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
+            found.append(int(name[1:]))
     return sorted(found)
 
 
+def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
+    """Whether Spark's committer finished writing the version (its ``_SUCCESS`` marker)."""
+    fs, _, jvm = _fs(spark, table_dir)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(table_dir, version),
+                                                        "_SUCCESS")))
+
+
+def list_versions(spark: SparkSession, table_dir: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``table_dir``, oldest first (only committed ones by default)."""
+    versions = _version_folders(spark, table_dir)
+    if not committed:
+        return versions
+    return [v for v in versions if is_committed(spark, table_dir, v)]
+
+
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = list_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    """The newest committed version, checking markers from the newest down.
+
+    One directory listing and, usually, one marker check: a table that has
+    collected thousands of versions is opened as fast as a new one.
+    """
+    for version in reversed(_version_folders(spark, table_dir)):
+        if is_committed(spark, table_dir, version):
+            return version
+    return None
 
 
 def has_table(spark: SparkSession, table_dir: str) -> bool:
@@ -89,9 +108,9 @@ def write_version(df: DataFrame, table_dir: str, version: int | None = None,
     """
     spark = df.sparkSession
     if version is None:
-        existing = list_versions(spark, table_dir, committed=False)
+        existing = _version_folders(spark, table_dir)
         version = (existing[-1] + 1) if existing else 1
-    elif version in list_versions(spark, table_dir):
+    elif is_committed(spark, table_dir, version):
         return version
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)

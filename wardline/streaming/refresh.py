@@ -52,7 +52,7 @@ def _versioned_batch(table: str, merge: Callable[[DataFrame | None, DataFrame],
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        if version in store.list_versions(spark, table):
+        if store.is_committed(spark, table, version):
             return
         current = store.read_current(spark, table) if store.has_table(spark, table) else None
         store.write_version(merge(current, batch), table, version=version)
