@@ -67,3 +67,12 @@ def test_staging_folder_exports_and_checks(spark, tmp_path):
     orphans = sorted(tuple(r) for r in P.staging_orphan_checks(spark, str(root)).collect())
     assert orphans == [("contact", "client_id", 1), ("laboratory_extract", "patient_id", 1),
                        ("patient_contact", "patient_related_to", 1)]
+
+
+def test_retype_losses_count_values_the_export_cannot_hold(spark, tmp_path):
+    root = tmp_path / "staging"
+    # made-up discharge rows: '12a' and 'x' do not hold whole numbers
+    _write(spark, root, "mchs_discharge", [(1, "123"), (2, "12a"), (3, None), (4, "x")],
+           "encounter_id bigint, birth_notification_number string")
+    got = [tuple(r) for r in P.export_retype_losses(spark, str(root)).collect()]
+    assert got == [("mchs_discharge", "birth_notification_number", 2)]

@@ -34,3 +34,22 @@ def export_extract(staging: DataFrame, change: ExportChange | None = None) -> Da
         if name.lower() not in present:
             cols.append(F.lit(None).cast(_parse_datatype_string(type_)).alias(name))
     return staging.select(*cols)
+
+
+def retype_losses(staging: DataFrame, change: ExportChange) -> DataFrame | None:
+    """Per retyped column, the non-NULL staging values its export type cannot hold.
+
+    One aggregate over the staging rows; ``None`` when nothing is retyped.
+    Run it before an export whose types narrow, so that no value is lost
+    unnoticed.
+    """
+    present = {c.lower(): c for c in staging.columns}
+    checks = [(present[c.lower()], t) for c, t in change.retyped if c.lower() in present]
+    if not checks:
+        return None
+    counts = [F.count_if(F.col(c).isNotNull() &
+                         F.col(c).try_cast(_parse_datatype_string(t)).isNull()).alias(c)
+              for c, t in checks]
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                           F.col(c).alias("values_lost")) for c, _ in checks]))
+    return staging.agg(*counts).select(stacked.alias("s")).select("s.*")

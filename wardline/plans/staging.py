@@ -300,6 +300,19 @@ def export_from_staging(spark: SparkSession, staging_root: str, warehouse: str)
     return row_counts(spark, stored, "table")
 
 
+def export_retype_losses(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Values each export would lose where its column type narrows, per table and column."""
+    parts = []
+    for name, df in _staging_folder(spark, staging_root).items():
+        change = ST.EXPORT_CHANGES.get(name)
+        losses = X.retype_losses(df, change) if change else None
+        if losses is not None:
+            parts.append(losses.select(F.lit(name).alias("table"), "column_name", "values_lost"))
+    if not parts:
+        return spark.createDataFrame([], "table string, column_name string, values_lost bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def staging_key_checks(spark: SparkSession, staging_root: str) -> DataFrame:
     """Repeated primary keys in every keyed staging table under ``staging_root``.
 
