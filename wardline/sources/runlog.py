@@ -35,7 +35,8 @@ def log_run(spark: SparkSession, warehouse: str, script_name: str,
             start: dt.datetime, stop: dt.datetime | None, error: str | None) -> None:
     """Append one run-log row; the id is the start time in microseconds."""
     run_id = int(start.timestamp() * 1_000_000) ^ (time.monotonic_ns() & 0xFFFF)
-    row = spark.createDataFrame([(run_id, script_name, start, stop, error)], RUN_LOG_SCHEMA).coalesce(1)
+    row = spark.createDataFrame([(run_id, script_name, start, stop, error)],
+                                RUN_LOG_SCHEMA).coalesce(1)
     append_rows(row, run_log_dir(warehouse), RUN_LOG_SCHEMA.fieldNames())
 
 

@@ -2091,23 +2091,24 @@ DRUG_ORDER = MartSpec("drug_order", "drug_order", (), copy_all=True)
 MARTS: tuple[MartSpec, ...] = (PATIENT_DEMOGRAPHICS, HIV_FOLLOWUP, LABORATORY_EXTRACT,
                                DRUG_EVENT, TRIAGE, ADVERSE_EVENTS_MART)
 
-# Every declared mart, built whenever its staging table is at hand.
+# Every declared mart in rebuild order, built whenever its staging table is at hand.
 ALL_MARTS: tuple[MartSpec, ...] = (
-    *MARTS, PHARMACY_EXTRACT, PATIENT_PROGRAM_DISCONTINUATION, MCH_DISCHARGE,
-    TB_FOLLOW_UP_VISIT, GENERALIZED_ANXIETY_DISORDER, ALCOHOL_DRUG_ABUSE_SCREENING, GBV_SCREENING,
-    GBV_SCREENING_ACTION, VMMC_ENROLMENT, VMMC_CLIENT_FOLLOWUP, VMMC_POST_OPERATION_ASSESSMENT,
-    CLINICAL_ENCOUNTER, HIGH_IIT_INTERVENTION, IMMUNIZATION_MART, PATIENT_CONTACT, PREP_ENROLMENT,
-    HTS_TEST, OVERDOSE_REPORTING, CCC_DEFAULTER_TRACING, TB_ENROLLMENT, TB_SCREENING,
-    DEPRESSION_SCREENING, IPT_SCREENING, KVP_CLINICAL_ENROLLMENT, HOME_VISIT_CHECKLIST,
-    NCD_FOLLOWUP, HIV_ENROLLMENT, ALLERGY_CHRONIC_ILLNESS, PRE_HIV_ENROLLMENT_ART,
-    COVID_19_ASSESSMENT, VMMC_CIRCUMCISION_PROCEDURE, ART_FAST_TRACK, MCH_ENROLLMENT,
-    HEI_ENROLLMENT, VIOLENCE_REPORTING, VMMC_MEDICAL_HISTORY, NCD_ENROLLMENT,
-    LINK_FACILITY_TRACKING, HEI_FOLLOW_UP_VISIT, HTS_ELIGIBILITY_SCREENING, KP_CLINICAL_VISIT,
-    MCH_DELIVERY, MCH_POSTNATAL_VISIT, MCH_ANTENATAL_VISIT, ART_PREPARATION, ENHANCED_ADHERENCE, CLIENT_TRACE, HTS_REFERRAL_AND_LINKAGE,
-    HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP, DEFAULT_FACILITY_INFO, PERSON_ADDRESS,
-    PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING, KP_CONTACT, KP_CLIENT_ENROLLMENT,
-    KP_PEER_CALENDAR, KP_STI_TREATMENT, KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, DRUG_ORDER,
-    PREVENTIVE_SERVICES)
+    PATIENT_DEMOGRAPHICS, HIV_ENROLLMENT, HIV_FOLLOWUP, LABORATORY_EXTRACT, PHARMACY_EXTRACT,
+    PATIENT_PROGRAM_DISCONTINUATION, MCH_ENROLLMENT, MCH_ANTENATAL_VISIT, MCH_DELIVERY,
+    MCH_DISCHARGE, MCH_POSTNATAL_VISIT, HEI_ENROLLMENT, HEI_FOLLOW_UP_VISIT, IMMUNIZATION_MART,
+    TB_ENROLLMENT, TB_FOLLOW_UP_VISIT, TB_SCREENING, DRUG_EVENT, ART_PREPARATION,
+    ENHANCED_ADHERENCE, TRIAGE, GENERALIZED_ANXIETY_DISORDER, PATIENT_CONTACT, CLIENT_TRACE,
+    HTS_TEST, HTS_REFERRAL_AND_LINKAGE, HTS_REFERRAL, CURRENT_IN_CARE, IPT_FOLLOWUP,
+    DEFAULT_FACILITY_INFO, PERSON_ADDRESS, ALCOHOL_DRUG_ABUSE_SCREENING, GBV_SCREENING,
+    GBV_SCREENING_ACTION, VIOLENCE_REPORTING, LINK_FACILITY_TRACKING, DEPRESSION_SCREENING,
+    ADVERSE_EVENTS_MART, ALLERGY_CHRONIC_ILLNESS, IPT_SCREENING, PRE_HIV_ENROLLMENT_ART,
+    COVID_19_ASSESSMENT, PREP_ENROLMENT, PREP_MONTHLY_REFILL, CERVICAL_CANCER_SCREENING,
+    KP_CONTACT, KP_CLIENT_ENROLLMENT, KP_CLINICAL_VISIT, KP_PEER_CALENDAR, KP_STI_TREATMENT,
+    KP_PEER_TRACKING, KP_TREATMENT_VERIFICATION, VMMC_ENROLMENT, VMMC_CIRCUMCISION_PROCEDURE,
+    VMMC_CLIENT_FOLLOWUP, VMMC_MEDICAL_HISTORY, VMMC_POST_OPERATION_ASSESSMENT,
+    HTS_ELIGIBILITY_SCREENING, DRUG_ORDER, PREVENTIVE_SERVICES, OVERDOSE_REPORTING,
+    CCC_DEFAULTER_TRACING, ART_FAST_TRACK, CLINICAL_ENCOUNTER, KVP_CLINICAL_ENROLLMENT,
+    HIGH_IIT_INTERVENTION, HOME_VISIT_CHECKLIST, NCD_ENROLLMENT, NCD_FOLLOWUP)
 
 # Every mart over complete staging tables, in rebuild order.
 STAGING_MARTS: tuple[MartSpec, ...] = tuple(
