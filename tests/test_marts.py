@@ -6,6 +6,7 @@ import datetime as dt
 
 from wardline.operators.marts import build_mart, build_marts, project_columns
 from wardline.plans import staging as P
+from wardline.sources import store
 from wardline.specs import marts as MS
 
 # Output columns of each declared mart that lists its columns.
@@ -134,3 +135,16 @@ def test_project_columns_keeps_orders_and_renames(spark):
     rows = spark.createDataFrame([(1, "a", 2.0)], "x bigint, y string, z double")
     assert project_columns(rows, ["z", ("x", "id")]).columns == ["z", "id"]
     assert project_columns(rows).columns == ["x", "y", "z"]
+
+
+def test_rebuild_stores_the_same_marts_as_the_single_jobs(spark, root, warehouse):
+    counts = {r["mart"]: r["rows"] for r in
+              P.reporting_mart_rebuild(spark, root, warehouse=warehouse).collect()}
+    assert set(counts) == {m.name for m in MS.MARTS}
+    for name, direct in (("triage", P.triage_mart(spark, root)),
+                         ("adverse_events", P.mart_adverse_events(spark, root)),
+                         ("hiv_followup", P.hiv_followup_mart(spark, root))):
+        stored = store.read_current(spark, f"{warehouse}/marts/{name}")
+        assert stored.columns == direct.columns
+        assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+        assert counts[name] == direct.count()

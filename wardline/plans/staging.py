@@ -123,38 +123,46 @@ def keep_active_patient_rows(spark: SparkSession, root: str) -> DataFrame:
                                             ["patient_id", "voided"]))
 
 
-def _mart_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+# Forms the marts read, flattened together in one pass over the observations.
+MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS)
+
+
+def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
     return {
         "patient_demographics": scan_table(spark, root, "patient_demographics"),
         "patient_hiv_followup": scan_table(spark, root, "followup_visit"),
         "laboratory_extract": scan_table(spark, root, "lab_result"),
         "drug_event": scan_table(spark, root, "drug_event"),
-        "patient_triage": flatten_triage_obs(spark, root),
-        "adverse_events": flatten_adverse_event_groups(spark, root),
+        "patient_triage": O.split_form(flat, MART_FORMS, forms.TRIAGE),
+        "adverse_events": O.split_form(flat, MART_FORMS, forms.ADVERSE_EVENTS),
     }
 
 
-def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: str,
-                 script_name: str) -> DataFrame:
+def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: str) -> DataFrame:
     stored = {}
-    with logged_run(spark, warehouse, script_name):
-        for name, mart in marts.items():
-            table = f"{warehouse}/marts/{name}"
-            stored[name] = version_path(table, write_version(mart, table,
-                                                             sort_within=patient_order(mart)))
+    for name, mart in marts.items():
+        table = f"{warehouse}/marts/{name}"
+        stored[name] = version_path(table, write_version(mart, table,
+                                                         sort_within=patient_order(mart)))
     return row_counts(spark, stored, "mart")
 
 
 def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild every reporting mart whose staging table is available, and log the run.
 
-    The staging tables are built from the source folder; each mart is
-    written as a new version of its table; the result lists the marts with
-    the row counts of the stored versions.
+    The staging tables are built from the source folder, the observation
+    forms in one stored pass; each mart is written as a new version of its
+    table; the result lists the marts with the row counts of the stored
+    versions.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
-    marts = M.build_marts(_mart_inputs(spark, root), MS.ALL_MARTS)
-    return _store_marts(spark, marts, warehouse, "reporting_mart_rebuild")
+    with logged_run(spark, warehouse, "reporting_mart_rebuild"):
+        flat_table = f"{warehouse}/staging/_mart_forms"
+        flat_version = write_version(O.flatten_forms(_obs(spark, root), MART_FORMS), flat_table)
+        flat = spark.read.parquet(version_path(flat_table, flat_version))
+        marts = M.build_marts(_mart_inputs(spark, root, flat), MS.ALL_MARTS)
+        out = _store_marts(spark, marts, warehouse)
+    return out
 
 
 def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
@@ -167,8 +175,9 @@ def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -
     staging = {spec.source: scan_table(spark, staging_root, spec.source)
                for spec in MS.STAGING_MARTS
                if path_exists(spark, table_path(staging_root, spec.source))}
-    marts = M.build_marts(staging, MS.STAGING_MARTS)
-    return _store_marts(spark, marts, warehouse, "marts_from_staging")
+    with logged_run(spark, warehouse, "marts_from_staging"):
+        out = _store_marts(spark, M.build_marts(staging, MS.STAGING_MARTS), warehouse)
+    return out
 
 
 # ---------------------------------------------------------------- staging and exports
