@@ -60,3 +60,36 @@ def test_every_code_unknown_and_null(spark, name):
         for c in decodes:
             code = code_at(c.column, result["row_no"])
             assert result[c.name] == _expected(c.pairs, c.default, code), (c.name, code)
+
+
+# Hand-derived cases: (mart, column, input, expected label).
+GOLDEN = [
+    (MS.PATIENT_DEMOGRAPHICS, "dead", 1, "Yes"), (MS.PATIENT_DEMOGRAPHICS, "dead", 0, "NO"),
+    (MS.PATIENT_DEMOGRAPHICS, "dead", None, "NO"),
+    (MS.HIV_ENROLLMENT, "arv_status", 1, "Yes"), (MS.HIV_ENROLLMENT, "arv_status", 0, "No"),
+    (MS.HIV_ENROLLMENT, "arv_status", 7, ""), (MS.HIV_ENROLLMENT, "arv_status", None, ""),
+    (MS.HIV_ENROLLMENT, "in_school", 1, "Yes"), (MS.HIV_ENROLLMENT, "in_school", 2, "No"),
+    (MS.HIV_ENROLLMENT, "in_school", 0, None), (MS.HIV_ENROLLMENT, "in_school", None, None),
+    (MS.HIV_ENROLLMENT, "who_stage", 1204, "WHO Stage1"),
+    (MS.HIV_ENROLLMENT, "who_stage", 1220, "WHO Stage1"),
+    (MS.HIV_ENROLLMENT, "who_stage", None, ""),
+    (MS.MCH_ANTENATAL_VISIT, "who_stage", 1204, "WHO Stage1"),
+    (MS.MCH_ANTENATAL_VISIT, "who_stage", 1220, ""),
+    (MS.PHARMACY_EXTRACT, "is_arv", 1, "Yes"), (MS.PHARMACY_EXTRACT, "is_arv", None, "No"),
+    (MS.HIV_FOLLOWUP_FULL, "prophylaxis_given", "74250", "Dapsone"),
+    (MS.HIV_FOLLOWUP_FULL, "prophylaxis_given", "105281,74250", "Cotrimoxazole"),
+    (MS.HIV_FOLLOWUP_FULL, "prophylaxis_given", "x", None),
+    (MS.TRIAGE_FULL, "nutritional_status", 114413, "Overweight/Obese"),
+    (MS.MCH_POSTNATAL_VISIT, "syphilis_results", 1229, "Positive"),
+]
+
+
+@pytest.mark.parametrize("case", range(len(GOLDEN)))
+def test_golden_decodes(spark, case):
+    spec, column, value, label = GOLDEN[case]
+    col = next(c for c in spec.columns if c.name == column)
+    kind = T.StringType() if isinstance(value, str) or isinstance(col, MS.TextDecode) \
+        else T.LongType()
+    df = spark.createDataFrame([(value,)], T.StructType([T.StructField(column, kind)]))
+    got = build_mart(df, MS.MartSpec("t", "t", (col,))).first()[column]
+    assert got == label
