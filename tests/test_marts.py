@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from wardline.operators.marts import build_mart, build_marts, project_columns
+from wardline.operators.marts import build_mart, build_marts, keep_active_patients, project_columns
 from wardline.plans import staging as P
 from wardline.sources import store
 from wardline.specs import marts as MS
@@ -148,3 +148,13 @@ def test_rebuild_stores_the_same_marts_as_the_single_jobs(spark, root, warehouse
         assert stored.columns == direct.columns
         assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
         assert counts[name] == direct.count()
+
+
+def test_only_rows_of_live_patients_survive_the_testing_marts(spark):
+    # made-up patients (voided 0, 1 and NULL) and test rows, one of them voided itself
+    patients = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "patient_id bigint, voided int")
+    tests = spark.createDataFrame([(10, 1, 0), (11, 1, 1), (12, 2, 0), (13, 3, 0), (14, 9, 0)],
+                                  "encounter_id bigint, patient_id bigint, voided int")
+    kept = keep_active_patients(tests, patients)
+    assert kept.columns == tests.columns
+    assert sorted(r["encounter_id"] for r in kept.collect()) == [10, 11]
