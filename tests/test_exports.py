@@ -76,3 +76,26 @@ def test_retype_losses_count_values_the_export_cannot_hold(spark, tmp_path):
            "encounter_id bigint, birth_notification_number string")
     got = [tuple(r) for r in P.export_retype_losses(spark, str(root)).collect()]
     assert got == [("mchs_discharge", "birth_notification_number", 2)]
+
+
+def test_integrity_report_matches_counting_the_stored_tables(spark, small_root, warehouse):
+    from collections import Counter
+    report = {r["table"]: r.asDict() for r in
+              P.staging_integrity_report(spark, small_root, warehouse=warehouse).collect()}
+    tables = P.stored_staging(spark, warehouse)
+    assert set(report) == set(tables)
+    patients = {r[0] for r in tables["patient_demographics"].select("patient_id").collect()}
+    for name, df in tables.items():
+        rows = [r.asDict() for r in df.collect()]
+        assert report[name]["rows"] == len(rows)
+        key = ST.STAGING_KEYS[name]
+        if key and all(k in df.columns for k in key):
+            counts = Counter(tuple(r[k] for k in key) for r in rows
+                             if all(r[k] is not None for k in key))
+            repeated = {k: n for k, n in counts.items() if n > 1}
+            assert report[name]["repeated_keys"] == len(repeated)
+            assert report[name]["rows_on_repeated_keys"] == sum(repeated.values())
+        if name != "patient_demographics" and "patient_id" in df.columns:
+            orphans = sum(1 for r in rows
+                          if r["patient_id"] is not None and r["patient_id"] not in patients)
+            assert report[name]["orphan_rows"] == orphans

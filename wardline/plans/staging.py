@@ -22,8 +22,8 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import (path_exists, patient_order, rebuild_table, row_counts,
-                                   version_path, write_version)
+from wardline.sources.store import (has_table, path_exists, patient_order, read_current,
+                                   rebuild_table, row_counts, version_path, write_version)
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
@@ -328,9 +328,14 @@ def staging_key_checks(spark: SparkSession, staging_root: str) -> DataFrame:
     One row per table and repeated key: the table, the key as JSON, the rows
     holding it and how many distinct row versions they are.
     """
+    return key_checks(spark, _staging_folder(spark, staging_root))
+
+
+def key_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated primary keys of the given staging tables, by their declared keys."""
     parts = []
-    for name, df in _staging_folder(spark, staging_root).items():
-        key = list(ST.STAGING_KEYS[name])
+    for name, df in tables.items():
+        key = list(ST.STAGING_KEYS.get(name, ()))
         if not key or not all(k in df.columns for k in key):
             continue
         dup = Q.duplicate_keys(df, key)
@@ -350,10 +355,14 @@ def staging_orphan_checks(spark: SparkSession, staging_root: str) -> DataFrame:
     table is also checked through ``patient_related_to``. NULL references
     are not orphans. Tables without orphans are left out.
     """
-    tables = _staging_folder(spark, staging_root)
+    return orphan_checks(spark, _staging_folder(spark, staging_root))
+
+
+def orphan_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan patient references of the given staging tables, counted per table and column."""
     patients = tables.get("patient_demographics")
     if patients is None:
-        raise FileNotFoundError(f"no patient_demographics table under {staging_root}")
+        raise ValueError("the staging tables hold no patient_demographics table")
     parent = patients.select("patient_id")
     parts = []
     for name, df in tables.items():
@@ -371,6 +380,39 @@ def staging_orphan_checks(spark: SparkSession, staging_root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).filter(F.col("rows") > 0)
 
 
+def stored_staging(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The current version of every staging table stored below ``warehouse``, by name."""
+    return {name: read_current(spark, f"{warehouse}/staging/{name}") for name in ST.STAGING_KEYS
+            if has_table(spark, f"{warehouse}/staging/{name}")}
+
+
+def staging_integrity_report(spark: SparkSession, root: str,
+                             warehouse: str | None = None) -> DataFrame:
+    """Load the staging tables from the sources, then report their key and reference breaks.
+
+    Staging tables in a database reject repeated keys and dangling patient
+    references on insert; stored as Parquet they do not, so after the load
+    each table gets one row: its stored rows, how many key values repeat and
+    how many rows hold them, and how many rows point at no patient.
+    """
+    warehouse = warehouse or warehouse_dir(spark, root)
+    staging_first_load(spark, root, warehouse)
+    tables = stored_staging(spark, warehouse)
+    sizes = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        for name, df in tables.items()])
+    keys = key_checks(spark, tables).groupBy("table").agg(
+        F.count(F.lit(1)).alias("repeated_keys"), F.sum("rows").alias("rows_on_repeated_keys"))
+    orphans = orphan_checks(spark, tables).groupBy("table").agg(
+        F.sum("rows").alias("orphan_rows"))
+    report = sizes.join(keys, "table", "left").join(orphans, "table", "left")
+    zero = F.lit(0).cast("bigint")
+    return report.select("table", "rows",
+                         F.coalesce("repeated_keys", zero).alias("repeated_keys"),
+                         F.coalesce("rows_on_repeated_keys", zero).alias("rows_on_repeated_keys"),
+                         F.coalesce("orphan_rows", zero).alias("orphan_rows"))
+
+
 # ---------------------------------------------------------------- the same jobs in SQL
 
 
