@@ -21,6 +21,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce shuffle output to the advisory size, not to as many tasks as cores.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -40,6 +43,10 @@ def build_session(master: str | None = None, app_name: str = "wardline",
     Adaptive execution stays on: it coalesces small shuffle partitions, turns
     joins into broadcasts only when the measured side is under
     ``spark.sql.autoBroadcastJoinThreshold`` and splits skewed join partitions.
+    On a cluster, pass ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``
+    of about the largest shuffle's size over 128 MB (some 10,000 for tens of
+    terabytes): adaptive execution merges partitions but never splits them
+    beyond that number, skewed joins aside.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
