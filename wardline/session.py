@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "wardline.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -33,6 +33,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files (see cut_lineage) once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -76,6 +78,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it.
+
+    For an intermediate that several branches of one plan read, or that holds
+    Python work: the branches then read the stored rows instead of each
+    recomputing them, and a lost executor is recovered from the stored rows,
+    not by rerunning everything before them.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def warehouse_dir(spark: SparkSession, source_root: str | None = None) -> str:
     """Folder for stored tables built from ``source_root``.
 
