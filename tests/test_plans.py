@@ -34,7 +34,9 @@ JOBS = {
     "duplicate_patient_candidates": names.duplicate_patient_candidates,
 }
 
-PHONETIC = {"phonetic_name_index", "duplicate_patient_candidates"}
+# Jobs whose returned plan computes sound keys. Duplicate search computes its keys
+# once into the checkpoint folder before pairing, so its pairing plan holds no Python.
+PHONETIC = {"phonetic_name_index"}
 
 
 def _plan(df) -> str:

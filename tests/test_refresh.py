@@ -12,7 +12,9 @@ from wardline.operators import refresh as R
 from wardline.plans import refresh as P
 from wardline.plans import staging as ST
 from wardline.sources import store
+from wardline.sources.schema import conform_schema
 from wardline.specs import forms
+from wardline.specs.tables import IMMUNIZATION_STAGING
 from wardline.streaming import refresh as S
 
 
@@ -128,5 +130,35 @@ def test_first_load_splits_the_one_pass_flatten(spark, root, warehouse):
     triage = store.read_current(spark, f"{warehouse}/staging/patient_triage")
     assert _same_rows(triage, O.flatten_form(obs, forms.TRIAGE))
     doses = store.read_current(spark, f"{warehouse}/staging/immunization")
-    assert _same_rows(doses, O.pivot_doses(O.flatten_form(obs, forms.IMMUNIZATION),
-                                           forms.VACCINE_SLOTS))
+    alone = O.dose_dates_per_encounter(O.flatten_form(obs, forms.IMMUNIZATION_VISITS),
+                                       forms.STAGING_VACCINE_SLOTS)
+    assert _same_rows(doses, conform_schema(alone, IMMUNIZATION_STAGING))
+    encounters = (obs.filter((F.col("form") == "immunization") & F.col("obs_group_id").isNotNull())
+                  .select("encounter_id").distinct().count())
+    assert doses.count() == encounters
+
+
+def test_dose_dates_per_encounter_keep_the_earliest_complete_dose(spark):
+    # made-up immunization groups: two encounters, a repeated dose, an incomplete
+    # group, an unlisted vaccine and a group of an unknown dose
+    d = dt.date
+    ts = dt.datetime(2024, 1, 1)
+    groups = spark.createDataFrame([
+        (1, 10, 7, d(2024, 1, 1), ts, 886, 0, d(2023, 12, 30)),
+        (1, 11, 7, d(2024, 1, 1), ts, 783, 1, d(2024, 1, 1)),
+        (1, 12, 7, d(2024, 1, 1), ts, 783, 1, d(2023, 12, 31)),
+        (1, 13, 7, d(2024, 1, 1), ts, 783, 2, None),
+        (1, 14, 7, d(2024, 1, 1), ts, 99999, 1, d(2024, 1, 1)),
+        (2, 20, 8, d(2024, 2, 1), ts, 783, 9, d(2024, 2, 1)),
+        (2, 21, 8, d(2024, 2, 1), ts, None, 1, d(2024, 2, 1)),
+    ], "encounter_id bigint, obs_group_id bigint, patient_id bigint, visit_date date, "
+       "date_created timestamp_ntz, vaccine int, dose_number int, date_given date")
+    rows = {r["encounter_id"]: r.asDict() for r in
+            O.dose_dates_per_encounter(groups, forms.STAGING_VACCINE_SLOTS).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1]["patient_id"] == 7 and rows[1]["visit_date"] == d(2024, 1, 1)
+    assert rows[1]["BCG"] == d(2023, 12, 30)
+    assert rows[1]["OPV_1"] == d(2023, 12, 31)
+    assert rows[1]["OPV_2"] is None
+    assert all(v is None for k, v in rows[2].items()
+               if k not in ("encounter_id", "patient_id", "visit_date", "date_created"))

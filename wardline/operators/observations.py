@@ -59,7 +59,8 @@ def flatten_form(obs: DataFrame, spec: FormSpec) -> DataFrame:
     rows = form_rows(obs, spec)
     live = F.col("voided") == 0
     header_cols = {"patient_id": F.col("patient_id"), "location_id": F.col("location_id"),
-                   "visit_date": F.to_date("encounter_datetime")}
+                   "visit_date": F.to_date("encounter_datetime"),
+                   "date_created": F.col("date_created")}
     header = F.max_by(F.struct(*[header_cols[h].alias(h) for h in spec.header]), F.col("obs_id"))
     answers = [F.max_by(_value(a), F.when(live & (F.col("concept_id") == a.concept),
                                           answer_order())).alias(a.column)
@@ -88,7 +89,8 @@ def flatten_forms(obs: DataFrame, specs: Sequence[FormSpec]) -> DataFrame:
         group_id = F.when(in_grouped, F.col("obs_group_id"))
     live = F.col("voided") == 0
     header = F.max_by(F.struct(F.col("patient_id"), F.col("location_id"),
-                               F.to_date("encounter_datetime").alias("visit_date")),
+                               F.to_date("encounter_datetime").alias("visit_date"),
+                               F.col("date_created")),
                       F.col("obs_id"))
     answers = []
     for spec in specs:
@@ -101,10 +103,13 @@ def flatten_forms(obs: DataFrame, specs: Sequence[FormSpec]) -> DataFrame:
 
 
 def split_form(flattened: DataFrame, specs: Sequence[FormSpec], spec: FormSpec) -> DataFrame:
-    """One form's rows of :func:`flatten_forms` over ``specs``, as :func:`flatten_form` gives them."""
+    """One form's rows of :func:`flatten_forms` over ``specs``, as :func:`flatten_form` gives them.
+
+    ``spec`` may differ from its form's entry in ``specs`` in its header only.
+    """
     first = 0
     for s in specs:
-        if s == spec:
+        if (s.form, s.answers, s.grouped) == (spec.form, spec.answers, spec.grouped):
             break
         first += len(s.answers)
     else:
@@ -141,6 +146,32 @@ def pivot_doses(groups: DataFrame, slots: Sequence[tuple[str, int, int | None]])
         *[F.min(F.when(in_slot(v, d), F.col("date_given"))).alias(name) for name, v, d in slots])
 
 
+def dose_dates_per_encounter(groups: DataFrame,
+                             slots: Sequence[tuple[str, int, int | None]]) -> DataFrame:
+    """Per immunization encounter, the date each vaccine and dose slot was given in it.
+
+    ``groups`` are flattened immunization groups with ``visit_date`` and
+    ``date_created`` in their header. Every encounter with a group gets one
+    row; a slot counts only complete groups (vaccine, dose and date known) and
+    holds the earliest such date, NULL if none. The patient, day and entry
+    time are those of the encounter's group with the largest id.
+    """
+    complete = (F.col("vaccine").isNotNull() & F.col("dose_number").isNotNull()
+                & F.col("date_given").isNotNull())
+
+    def in_slot(vaccine: int, dose: int | None) -> Column:
+        cond = complete & (F.col("vaccine") == vaccine)
+        return cond if dose is None else cond & (F.col("dose_number") == dose)
+
+    # Group ids are unique within an encounter, so the three fields come from
+    # one group; taken one by one they keep the aggregate hash-based.
+    header = [F.max_by(c, "obs_group_id").alias(c) for c in ("patient_id", "visit_date",
+                                                             "date_created")]
+    return groups.groupBy("encounter_id").agg(
+        *header,
+        *[F.min(F.when(in_slot(v, d), F.col("date_given"))).alias(name) for name, v, d in slots])
+
+
 def live_distinct(obs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Live observations (``voided = 0``) with exact copies kept once."""
     return obs.filter(F.col("voided") == 0).select(*columns).distinct()

@@ -9,6 +9,7 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
 from wardline.specs import staging_tables as ST
-from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
+from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES,
+                                   IMMUNIZATION_STAGING, LAB_EXPORT,
                                    PATIENT_MASTER_COLUMNS, TableSpec, DRUG_EVENT_STAGING,
                                    PATIENT_PROGRAM_STAGING, LAB_STAGING)
 
@@ -124,7 +126,18 @@ def keep_active_patient_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Forms the marts read, flattened together in one pass over the observations.
-MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS)
+MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
+
+
+def immunization_staging(flat: DataFrame, specs: Sequence[forms.FormSpec]) -> DataFrame:
+    """The immunization staging table from flattened forms: one row per immunization encounter.
+
+    ``flat`` is :func:`~wardline.operators.observations.flatten_forms` over
+    ``specs``, which include the immunization form.
+    """
+    groups = O.split_form(flat, specs, forms.IMMUNIZATION_VISITS)
+    return conform_schema(O.dose_dates_per_encounter(groups, forms.STAGING_VACCINE_SLOTS),
+                          IMMUNIZATION_STAGING)
 
 
 def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
@@ -135,6 +148,7 @@ def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, D
         "drug_event": scan_table(spark, root, "drug_event"),
         "patient_triage": O.split_form(flat, MART_FORMS, forms.TRIAGE),
         "adverse_events": O.split_form(flat, MART_FORMS, forms.ADVERSE_EVENTS),
+        "immunization": immunization_staging(flat, MART_FORMS),
     }
 
 
@@ -236,7 +250,7 @@ def _staging_tables(spark: SparkSession, root: str, flat: DataFrame) -> dict[str
         "patient_triage": split(forms.TRIAGE),
         "patient_hiv_followup": conform_schema(split(forms.HIV_FOLLOWUP), FOLLOWUP_STAGING),
         "adverse_events": split(forms.ADVERSE_EVENTS),
-        "immunization": O.pivot_doses(split(forms.IMMUNIZATION), forms.VACCINE_SLOTS),
+        "immunization": immunization_staging(flat, FIRST_LOAD_FORMS),
         "laboratory_extract": conform_schema(scan_table(spark, root, "lab_result"), LAB_STAGING),
         "drug_event": conform_schema(scan_table(spark, root, "drug_event"), DRUG_EVENT_STAGING),
         "patient_program": conform_schema(scan_table(spark, root, "patient_program"),

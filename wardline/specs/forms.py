@@ -69,6 +69,26 @@ VACCINE_SLOTS: tuple[tuple[str, int, int | None], ...] = (
     ("measles_1", 36, 1), ("measles_2", 36, 2),
 )
 
+# The immunization groups with the encounter's day and entry time, for the
+# per-encounter immunization staging table.
+IMMUNIZATION_VISITS = FormSpec(IMMUNIZATION.form, IMMUNIZATION.answers, grouped=True,
+                               header=("patient_id", "visit_date", "date_created"))
+
+# Published column of the immunization staging table that each card slot fills.
+# The staging table's other vaccine columns (IPV, rotavirus, yellow fever,
+# vitamin A, HPV, influenza) have no slot and stay NULL.
+SLOT_COLUMNS: dict[str, str] = {
+    "bcg": "BCG",
+    "opv_0": "OPV_birth", "opv_1": "OPV_1", "opv_2": "OPV_2", "opv_3": "OPV_3",
+    "penta_1": "DPT_Hep_B_Hib_1", "penta_2": "DPT_Hep_B_Hib_2", "penta_3": "DPT_Hep_B_Hib_3",
+    "pcv_1": "PCV_10_1", "pcv_2": "PCV_10_2", "pcv_3": "PCV_10_3",
+    "measles_1": "Measles_rubella_1", "measles_2": "Measles_rubella_2",
+}
+
+# The card slots under their published staging column names.
+STAGING_VACCINE_SLOTS: tuple[tuple[str, int, int | None], ...] = tuple(
+    (SLOT_COLUMNS[name], vaccine, dose) for name, vaccine, dose in VACCINE_SLOTS)
+
 # Columns kept when observations are de-duplicated for downstream use.
 OBS_COLUMNS = ("obs_id", "encounter_id", "patient_id", "form", "concept_id", "value_coded",
                "value_numeric", "value_text", "value_datetime", "obs_group_id", "obs_datetime",

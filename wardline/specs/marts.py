@@ -2089,7 +2089,7 @@ DRUG_ORDER = MartSpec("drug_order", "drug_order", (), copy_all=True)
 
 # Marts whose staging tables this package builds from the source tables, in rebuild order.
 MARTS: tuple[MartSpec, ...] = (PATIENT_DEMOGRAPHICS, HIV_FOLLOWUP, LABORATORY_EXTRACT,
-                               DRUG_EVENT, TRIAGE, ADVERSE_EVENTS_MART)
+                               IMMUNIZATION_MART, DRUG_EVENT, TRIAGE, ADVERSE_EVENTS_MART)
 
 # Every declared mart in rebuild order, built whenever its staging table is at hand.
 ALL_MARTS: tuple[MartSpec, ...] = (

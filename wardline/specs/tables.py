@@ -179,6 +179,25 @@ PATIENT_PROGRAM_STAGING = TableSpec("patient_program", (
     _c("voided", "int"),
 ), key=("uuid",))
 
+# Immunizations: one row per immunization encounter, each vaccine column holding
+# the day that vaccine and dose was given in the encounter.
+IMMUNIZATION_STAGING = TableSpec("immunization", (
+    _c("encounter_id", "bigint", required=True),
+    _c("patient_id", "bigint", required=True),
+    _c("visit_date", "date"),
+    _c("date_created", "timestamp_ntz", required=True),
+    _c("date_last_modified", "timestamp_ntz"),
+    _c("created_by", "bigint"),
+    *[_c(name, "date") for name in (
+        "BCG", "OPV_birth", "OPV_1", "OPV_2", "OPV_3", "IPV", "DPT_Hep_B_Hib_1",
+        "DPT_Hep_B_Hib_2", "DPT_Hep_B_Hib_3", "PCV_10_1", "PCV_10_2", "PCV_10_3", "ROTA_1",
+        "ROTA_2", "ROTA_3", "Measles_rubella_1", "Measles_rubella_2", "Yellow_fever",
+        "Measles_6_months", "VitaminA_6_months", "VitaminA_1_yr", "VitaminA_1_and_half_yr",
+        "VitaminA_2_yr", "VitaminA_2_to_5_yr", "HPV_1", "HPV_2", "HPV_3", "influenza")],
+    _c("sequence", "string", max_length=50),
+    _c("fully_immunized", "int"),
+), key=("encounter_id",))
+
 # Warehouse export layouts of the staging tables this package builds: source
 # table name, export table name and layout.
 EXPORT_TABLES: list[tuple[str, str, TableSpec]] = [
