@@ -80,6 +80,44 @@ def missed_appointments(current: DataFrame, as_of: dt.date) -> DataFrame:
         F.col("v.location_id").alias("location_id"))
 
 
+def latest_visits_around(current: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per patient, the latest visit before ``as_of`` (``before``) and up to it (``upto``).
+
+    Both come from one aggregate, so the visits are shuffled once for the two.
+    ``before`` is NULL for a patient whose only visits fall on ``as_of``.
+    """
+    day = F.lit(as_of)
+    v = F.struct("visit_date", "encounter_id", "next_appointment_date", "location_id")
+    return (current.filter(F.col("visit_date") <= day)
+            .groupBy("patient_id")
+            .agg(F.max(F.when(F.col("visit_date") < day, v)).alias("before"),
+                 F.max(v).alias("upto")))
+
+
+def appointment_summary_on(current: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per facility, patients booked for ``as_of`` and patients who missed a booking by then.
+
+    The same counts as :func:`appointment_summary` over :func:`booked_on` and
+    :func:`missed_appointments`, from one latest-visit aggregate: a patient
+    counts as booked at the facility of their latest visit before the day,
+    and as missed at that of their latest visit up to it.
+    """
+    day = F.lit(as_of)
+    latest = latest_visits_around(current, as_of)
+    booked = F.coalesce(F.col("before.next_appointment_date") == day, F.lit(False))
+    upto = F.col("upto.next_appointment_date")
+    missed = F.coalesce(upto.isNotNull() & (upto < day), F.lit(False))
+    marks = F.array(
+        F.struct(F.col("before.location_id").alias("location_id"),
+                 booked.cast("int").alias("b"), F.lit(0).alias("m")),
+        F.struct(F.col("upto.location_id").alias("location_id"),
+                 F.lit(0).alias("b"), missed.cast("int").alias("m")))
+    rows = (latest.select(F.explode(marks).alias("x")).select("x.*")
+            .filter((F.col("b") + F.col("m")) > 0))
+    return rows.groupBy("location_id").agg(F.sum("b").cast("bigint").alias("booked"),
+                                           F.sum("m").cast("bigint").alias("missed"))
+
+
 def appointment_summary(booked: DataFrame, missed: DataFrame) -> DataFrame:
     """Per facility, patients booked for the day and patients who missed their booking."""
     both = (booked.select("location_id", F.lit(1).alias("b"), F.lit(0).alias("m"))

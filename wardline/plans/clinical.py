@@ -44,8 +44,7 @@ def missed_appointments(spark: SparkSession, root: str,
 def facility_appointment_summary(spark: SparkSession, root: str,
                                  as_of: dt.date = APPOINTMENT_DAY) -> DataFrame:
     """Per facility, patients booked on ``as_of`` and patients who have missed a booking by then."""
-    current = _current_visits(spark, root)
-    return V.appointment_summary(V.booked_on(current, as_of), V.missed_appointments(current, as_of))
+    return V.appointment_summary_on(_current_visits(spark, root), as_of)
 
 
 def crosstab_visit_years(spark: SparkSession, root: str) -> DataFrame:
