@@ -24,7 +24,8 @@ from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
 from wardline.sources.store import (has_table, path_exists, patient_order, read_current,
-                                   rebuild_table, row_counts, version_path, write_version)
+                                   rebuild_table, row_counts, store_tables, version_path,
+                                   write_version)
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
@@ -153,12 +154,7 @@ def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, D
 
 
 def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: str) -> DataFrame:
-    stored = {}
-    for name, mart in marts.items():
-        table = f"{warehouse}/marts/{name}"
-        stored[name] = version_path(table, write_version(mart, table,
-                                                         sort_within=patient_order(mart)))
-    return row_counts(spark, stored, "mart")
+    return row_counts(spark, store_tables(marts, f"{warehouse}/marts"), "mart")
 
 
 def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -267,16 +263,12 @@ def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = N
     tables with the row counts of what was stored.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
-    stored = {}
     with logged_run(spark, warehouse, "staging_first_load"):
         flat_table = f"{warehouse}/staging/_flattened_forms"
         flat_version = write_version(O.flatten_forms(_obs(spark, root), FIRST_LOAD_FORMS),
                                      flat_table)
         flat = spark.read.parquet(version_path(flat_table, flat_version))
-        for name, df in _staging_tables(spark, root, flat).items():
-            table = f"{warehouse}/staging/{name}"
-            stored[name] = version_path(table, write_version(df, table,
-                                                             sort_within=patient_order(df)))
+        stored = store_tables(_staging_tables(spark, root, flat), f"{warehouse}/staging")
     return row_counts(spark, stored, "table")
 
 

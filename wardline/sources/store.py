@@ -17,6 +17,7 @@ readers may run alongside it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +127,24 @@ def patient_order(df: DataFrame) -> list[str]:
     return [c for c in ("patient_id", "visit_date") if c in df.columns]
 
 
+def store_tables(frames: Mapping[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write each frame as a new version of ``<folder>/<name>``; return each version folder.
+
+    The tables are independent, so their jobs are submitted from a few driver
+    threads at once and Spark runs their tasks side by side: a small table no
+    longer leaves the cluster idle while it waits for the one before it. Each
+    file is ordered by patient and visit day where the table has them.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        table = f"{folder}/{name}"
+        return name, version_path(table, write_version(df, table, sort_within=patient_order(df)))
+
+    workers = max(1, min(parallel, len(frames)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
 def rebuild_table(df: DataFrame, table_dir: str,
                   partition_by: Sequence[str] | None = None) -> DataFrame:
     """Replace a stored table with ``df`` as a whole and return the stored rows."""
