@@ -23,9 +23,8 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import (has_table, path_exists, patient_order, read_current,
-                                   rebuild_table, row_counts, store_tables, version_path,
-                                   write_version)
+from wardline.sources.store import (has_table, path_exists, read_current, rebuild_table,
+                                   row_counts, store_tables, version_path, write_version)
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
@@ -279,12 +278,10 @@ def _export(df: DataFrame, spec: TableSpec) -> DataFrame:
 def warehouse_export_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the warehouse export tables from staging, voided rows kept, and log the run."""
     warehouse = warehouse or warehouse_dir(spark, root)
-    stored = {}
     with logged_run(spark, warehouse, "warehouse_export_rebuild"):
-        for source, target, spec in EXPORT_TABLES:
-            table = f"{warehouse}/export/{target}"
-            df = _export(scan_table(spark, root, source), spec)
-            stored[target] = version_path(table, write_version(df, table))
+        exports = {target: _export(scan_table(spark, root, source), spec)
+                   for source, target, spec in EXPORT_TABLES}
+        stored = store_tables(exports, f"{warehouse}/export")
     return row_counts(spark, stored, "table")
 
 
@@ -302,16 +299,11 @@ def export_from_staging(spark: SparkSession, staging_root: str, warehouse: str)
     skipped. Logs the run and returns the export tables with their stored
     row counts.
     """
-    stored = {}
     with logged_run(spark, warehouse, "export_from_staging"):
-        for name, df in _staging_folder(spark, staging_root).items():
-            if name in ST.NOT_EXPORTED:
-                continue
-            target = ST.export_name(name)
-            table = f"{warehouse}/export/{target}"
-            extract = X.export_extract(df, ST.EXPORT_CHANGES.get(name))
-            stored[target] = version_path(table, write_version(
-                extract, table, sort_within=patient_order(extract)))
+        exports = {ST.export_name(name): X.export_extract(df, ST.EXPORT_CHANGES.get(name))
+                   for name, df in _staging_folder(spark, staging_root).items()
+                   if name not in ST.NOT_EXPORTED}
+        stored = store_tables(exports, f"{warehouse}/export")
     return row_counts(spark, stored, "table")
 
 
