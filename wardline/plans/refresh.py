@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,22 +189,34 @@ def staging_refresh_all(spark: SparkSession, root: str, since: dt.datetime | Non
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     since = since or last_refresh_start(spark, warehouse) or dt.datetime(1, 1, 1)
-    stored: dict[str, str] = {}
-    with logged_run(spark, warehouse, REFRESH_ALL):
-        for name, key in VERSIONED_TABLES:
-            table = f"{warehouse}/staging/{name}"
-            source = scan_table(spark, root, name)
-            stamp = (change_stamp() if "date_last_modified" in source.columns
-                     else F.col("date_created"))
-            refresh_versions(spark, source, table, list(key), since, stamp)
-            stored[name] = store.version_path(table, store.current_version(spark, table))
+
+    def versioned(name: str, key: Sequence[str]) -> dict[str, str]:
+        table = f"{warehouse}/staging/{name}"
+        source = scan_table(spark, root, name)
+        stamp = (change_stamp() if "date_last_modified" in source.columns
+                 else F.col("date_created"))
+        refresh_versions(spark, source, table, list(key), since, stamp)
+        return {name: store.version_path(table, store.current_version(spark, table))}
+
+    def master() -> dict[str, str]:
         table = f"{warehouse}/staging/patient_demographics"
         refresh_patient_master(spark, scan_table(spark, root, "patient_demographics"),
                                scan_table(spark, root, "patient_identifier"), table, since)
-        stored["patient_demographics"] = store.version_path(table,
-                                                            store.current_version(spark, table))
-        stored.update(refresh_forms(spark, scan_table(spark, root, "encounter_obs"),
-                                    OBSERVATION_FORMS, warehouse, since))
+        return {"patient_demographics": store.version_path(table,
+                                                           store.current_version(spark, table))}
+
+    def observation_forms() -> dict[str, str]:
+        return refresh_forms(spark, scan_table(spark, root, "encounter_obs"),
+                             OBSERVATION_FORMS, warehouse, since)
+
+    stored: dict[str, str] = {}
+    with logged_run(spark, warehouse, REFRESH_ALL):
+        # The refreshes touch disjoint tables, so their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            units = [pool.submit(versioned, name, key) for name, key in VERSIONED_TABLES]
+            units += [pool.submit(master), pool.submit(observation_forms)]
+            for unit in units:
+                stored.update(unit.result())
     return store.row_counts(spark, stored, "table")
 
 
