@@ -109,19 +109,28 @@ def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str
         first = _stored_pass(spark, O.flatten_forms(obs.filter(F.col("date_created") < cut),
                                                     first_specs),
                              f"{warehouse}/staging/_first_forms")
-        for name, spec in missing:
-            store.write_version(O.split_form(first, first_specs, spec), tables[name])
+
+        def load(item: tuple[str, forms.FormSpec]) -> int:
+            name, spec = item
+            return store.write_version(O.split_form(first, first_specs, spec), tables[name])
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(load, missing))
     in_forms = obs.filter(F.col("form").isin([s.form for s in specs]))
     touched = in_forms.filter(F.col("date_created") >= cut).select("encounter_id").distinct()
     fresh = _stored_pass(spark, O.flatten_forms(R.rows_of_keys(obs, touched, ["encounter_id"]),
                                                 specs),
                          f"{warehouse}/staging/_refreshed_forms")
-    stored = {}
-    for name, spec in named:
+
+    def refresh(item: tuple[str, forms.FormSpec]) -> tuple[str, str]:
+        name, spec = item
         target = store.read_current(spark, tables[name])
         rows = R.replace_keys(target, O.split_form(fresh, specs, spec), O.group_keys(spec))
-        stored[name] = store.version_path(tables[name], store.write_version(rows, tables[name]))
-    return stored
+        return name, store.version_path(tables[name], store.write_version(rows, tables[name]))
+
+    # Each form has its own table, so the tables are written side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(pool.map(refresh, named))
 
 
 def _stored_pass(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
