@@ -32,6 +32,15 @@ from wardline.specs.tables import IDENTIFIER_TYPES, PATIENT_MASTER_COLUMNS
 REFRESH_SINCE = dt.datetime(2024, 7, 1)
 
 
+def cut_off(since: dt.datetime) -> Column:
+    """``since`` as a timestamp without a zone, as the source tables keep theirs.
+
+    A plain literal would be read in the zone of the process and compared in
+    that of the session, and changes between the two would be lost.
+    """
+    return F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _stored_or_first_load(table: str, first_load: Callable[[], DataFrame],
                           spark: SparkSession) -> DataFrame:
     if not store.has_table(spark, table):
@@ -43,7 +52,7 @@ def refresh_versions(spark: SparkSession, source: DataFrame, table: str, key: li
                      since: dt.datetime, stamp: Column | None = None) -> DataFrame:
     """Upsert rows stamped at or after ``since`` into a stored table of newest versions."""
     stamp = change_stamp() if stamp is None else stamp
-    cut = F.lit(since)
+    cut = cut_off(since)
     target = _stored_or_first_load(
         table, lambda: R.newest_versions(source.filter(stamp < cut), key, stamp), spark)
     changes = source.filter(stamp >= cut)
@@ -69,7 +78,7 @@ def staging_scheduled_refresh(spark: SparkSession, root: str, since: dt.datetime
 def refresh_form(spark: SparkSession, obs: DataFrame, spec: forms.FormSpec, table: str,
                  since: dt.datetime) -> DataFrame:
     """Refresh a flattened form: recompute every key with an observation entered since ``since``."""
-    cut = F.lit(since)
+    cut = cut_off(since)
     target = _stored_or_first_load(
         table, lambda: O.flatten_form(obs.filter(F.col("date_created") < cut), spec), spark)
     touched = O.touched_keys(obs, spec, F.col("date_created") >= cut)
@@ -101,7 +110,7 @@ def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str
     stored version folder of each table.
     """
     specs = [spec for _, spec in named]
-    cut = F.lit(since)
+    cut = cut_off(since)
     tables = {name: f"{warehouse}/staging/{name}" for name, _ in named}
     missing = [(name, spec) for name, spec in named if not store.has_table(spark, tables[name])]
     if missing:
@@ -160,7 +169,7 @@ REFRESH_ALL = "staging_refresh_all"
 def refresh_patient_master(spark: SparkSession, patients: DataFrame, identifiers: DataFrame,
                            table: str, since: dt.datetime) -> DataFrame:
     """Recompute the master rows of patients whose record or identifiers changed since ``since``."""
-    cut = F.lit(since)
+    cut = cut_off(since)
     old_ids = identifiers.filter(F.col("date_created") < cut)
     old_patients = patients.filter(change_stamp() < cut)
     target = _stored_or_first_load(

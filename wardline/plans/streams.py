@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.session import warehouse_dir
+from wardline.sources.store import is_folder
 from wardline.sources.tables import table_path
 from wardline.specs import forms
 from wardline.streaming import refresh as S
 
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(root, name)).schema
+    """The files of a table: those in its folder, or the one file that it is."""
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return S.file_stream(spark, path, schema)
     return S.file_stream(spark, root, schema, pattern=f"{name}.parquet")
 
 

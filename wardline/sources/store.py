@@ -39,6 +39,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def version_path(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
 
