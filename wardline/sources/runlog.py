@@ -47,6 +47,6 @@ def logged_run(spark: SparkSession, warehouse: str, script_name: str) -> Iterato
     try:
         yield
     except Exception as exc:
-        log_run(spark, warehouse, script_name, start, None, f"{type(exc).__name__}: {exc}"[:1000])
+        log_run(spark, warehouse, script_name, start, None, f"{type(exc).__name__}: {exc}")
         raise
     log_run(spark, warehouse, script_name, start, dt.datetime.now(), None)
