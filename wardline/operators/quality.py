@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.session import cut_lineage
 from wardline.specs.tables import TableSpec
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -52,16 +53,16 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: str | Sequence[str],
                 parent_on: str | Sequence[str] | None = None) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent row.
 
-    Only the parent's key columns are read, each value once: the distinct is
-    combined on every task before the shuffle, so a parent key held by a
-    third of the parent rows arrives as one row. The planner broadcasts the
-    keys when small and otherwise shuffles both sides by the key, splitting
-    a skewed child side.
+    Only the parent's key columns are read, each value once, and stored before
+    the join: adaptive execution splits a reference held by a third of the
+    child rows only when both sides come straight from a shuffle, which an
+    aggregate on the join key would prevent. Small keys are broadcast.
     """
     on = [on] if isinstance(on, str) else list(on)
     parent_on = on if parent_on is None else ([parent_on] if isinstance(parent_on, str)
                                               else list(parent_on))
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_on, on)]).distinct()
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_on, on)])
+    keys = cut_lineage(keys.distinct())
     return child.filter(_all_not_null(on)).join(keys, on, "left_anti").select(*child.columns)
 
 

@@ -25,8 +25,13 @@ GENDER_COLUMNS = (("F", "f"), ("M", "m"), ("U", "u"))
 VISIT_YEARS = tuple(range(2019, 2025))
 
 
+# What appointment views need of a visit: its version order first, then what they report.
+VISIT_COLUMNS = ("encounter_id", "date_created", "date_last_modified", "voided",
+                 "next_appointment_date", "patient_id", "location_id", "visit_date")
+
+
 def _current_visits(spark: SparkSession, root: str) -> DataFrame:
-    return V.current_visits(scan_table(spark, root, "followup_visit"))
+    return V.current_visits(scan_table(spark, root, "followup_visit", VISIT_COLUMNS))
 
 
 def booked_on(spark: SparkSession, root: str, as_of: dt.date = APPOINTMENT_DAY) -> DataFrame:
