@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = ["patient_demographics", "patient_identifier", "patient_program", "encounter_obs",
           "followup_visit", "lab_result", "drug_event", "bill_line_item", "bill_payment",
-          "billable_service", "payment_mode", "script_status"]
+          "billable_service", "payment_mode", "script_status", "hts_test", "hiv_enrollment",
+          "patient_contact", "allergy_chronic_illness"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

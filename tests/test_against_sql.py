@@ -9,10 +9,15 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from wardline.plans import billing, checks, clinical, refresh, staging, streams
+from wardline.plans import billing, cascades, checks, clinical, refresh, staging, streams
 
 # (job, the same job in SQL, job stores a table)
 CASES = {
+    "index_contact_cascade": (cascades.index_contact_cascade, cascades.INDEX_CONTACT_CASCADE_SQL, False),
+    "test_to_treatment": (cascades.test_to_treatment, cascades.TEST_TO_TREATMENT_SQL, False),
+    "repeated_staging_keys": (checks.repeated_staging_keys, checks.REPEATED_STAGING_KEYS_SQL, False),
+    "mart_hts_test": (staging.mart_hts_test, staging.MART_HTS_TEST_SQL, True),
+    "mart_hiv_enrollment": (staging.mart_hiv_enrollment, staging.MART_HIV_ENROLLMENT_SQL, True),
     "billable_lines": (billing.billable_lines, billing.BILLABLE_LINES_SQL, False),
     "attach_service_type": (billing.attach_service_type, billing.ATTACH_SERVICE_TYPE_SQL, False),
     "daily_sales": (billing.daily_sales, billing.DAILY_SALES_SQL, False),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,3 +258,26 @@ def _patient_sql() -> str:
 FOLLOWUP_COLUMN_VIOLATIONS_SQL = _followup_sql()
 LAB_COLUMN_VIOLATIONS_SQL = _lab_sql()
 PATIENT_COLUMN_VIOLATIONS_SQL = _patient_sql()
+
+
+# Primary keys of the staging tables that are stored as files, which enforce none.
+STAGING_TABLE_KEYS = {
+    "patient_demographics": "patient_id", "followup_visit": "encounter_id", "hiv_enrollment": "encounter_id",
+    "hts_test": "encounter_id", "allergy_chronic_illness": "obs_id", "patient_program": "uuid",
+    "drug_event": "uuid", "lab_result": "uuid", "patient_contact": "uuid"}
+
+
+def repeated_staging_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by two or more rows of a staging table, and how many different rows those are."""
+    found = [Q.duplicate_keys(scan_table(spark, root, table), [key]).select(
+        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+        F.col(key).cast("string").alias("key_value"), "rows", F.col("distinct_versions").alias("distinct_rows"))
+        for table, key in STAGING_TABLE_KEYS.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+REPEATED_STAGING_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{key}' AS key_column, {key}::varchar AS key_value, sum(n)::bigint AS "rows",
+  count(*) AS distinct_rows
+FROM (SELECT {key}, count(*) AS n FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key}, t::varchar)
+GROUP BY 3 HAVING sum(n) > 1""" for table, key in STAGING_TABLE_KEYS.items())

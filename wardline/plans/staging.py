@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.decode import decode_codes
 from wardline.operators import marts as M
 from wardline.operators import exports as X
 from wardline.operators import observations as O
@@ -113,6 +114,29 @@ def mart_triage(spark: SparkSession, root: str, warehouse: str | None = None) ->
     return rebuild_table(triage_mart(spark, root), f"{warehouse}/marts/triage")
 
 
+def mart_hts_test(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the readable HIV testing mart over active patients, replacing the previous one."""
+    mart = M.build_mart(scan_table(spark, root, "hts_test"), MS.HTS_TEST,
+                        scan_table(spark, root, "patient_demographics", ["patient_id", "voided"]))
+    return rebuild_table(mart, f"{warehouse or warehouse_dir(spark, root)}/marts/hts_test")
+
+
+def mart_hiv_enrollment(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the readable HIV enrolment mart, replacing the previous one."""
+    mart = M.build_mart(scan_table(spark, root, "hiv_enrollment"), MS.HIV_ENROLLMENT)
+    return rebuild_table(mart, f"{warehouse or warehouse_dir(spark, root)}/marts/hiv_enrollment")
+
+
+def corrected_allergy_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Allergy reactions under their right label beside the published one, which is shifted by a place."""
+    rows = scan_table(spark, root, "allergy_chronic_illness",
+                      ["obs_id", "patient_id", "visit_date", "allergy_reaction", "voided"])
+    return rows.where("allergy_reaction is not null").select(
+        "obs_id", "patient_id", "visit_date", "allergy_reaction",
+        decode_codes("allergy_reaction", MS.CORRECTED_ALLERGY_REACTIONS, None).alias("corrected_label"),
+        decode_codes("allergy_reaction", MS.ALLERGY_REACTIONS, None).alias("published_label"), "voided")
+
+
 def mart_adverse_events(spark: SparkSession, root: str) -> DataFrame:
     """Readable adverse-event mart: cause, event, severity and action as labels."""
     return M.build_mart(flatten_adverse_event_groups(spark, root), MS.ADVERSE_EVENTS_MART)
@@ -516,6 +540,8 @@ MART_PATIENT_DEMOGRAPHICS_SQL = mart_sql(MS.PATIENT_DEMOGRAPHICS, "SELECT * FROM
 MART_HIV_FOLLOWUP_SQL = mart_sql(MS.HIV_FOLLOWUP, "SELECT * FROM followup_visit")
 MART_LABORATORY_EXTRACT_SQL = mart_sql(MS.LABORATORY_EXTRACT, "SELECT * FROM lab_result")
 MART_DRUG_EVENT_SQL = mart_sql(MS.DRUG_EVENT, "SELECT * FROM drug_event")
+MART_HTS_TEST_SQL = mart_sql(MS.HTS_TEST, "SELECT * FROM hts_test")
+MART_HIV_ENROLLMENT_SQL = mart_sql(MS.HIV_ENROLLMENT, "SELECT * FROM hiv_enrollment")
 MART_TRIAGE_SQL = mart_sql(MS.TRIAGE, FLATTEN_TRIAGE_OBS_SQL)
 MART_ADVERSE_EVENTS_SQL = mart_sql(MS.ADVERSE_EVENTS_MART, FLATTEN_ADVERSE_EVENT_GROUPS_SQL)
 KEEP_ACTIVE_PATIENT_ROWS_SQL = mart_sql(MS.ACTIVE_PATIENT_LABS, "SELECT * FROM lab_result")

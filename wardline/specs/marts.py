@@ -664,7 +664,7 @@ TEST_STRATEGIES = (
     (164163, "HP: Hospital Patient Testing"), (164953, "NP: HTS for non-patients"),
     (164954, "VI:Integrated VCT Center"), (164955, "VS:Stand Alone VCT Center"),
     (159938, "HB:Home Based Testing"), (159939, "MO: Mobile Outreach HTS"),
-    (166606, "SNS - Social Networks"), (5622, "O:Other"))
+    (161557, "Index testing"), (166606, "SNS - Social Networks"), (5622, "O:Other"))
 TEST_ENTRY_POINTS = (
     (5485, "In Patient Department(IPD)"), (160542, "Out Patient Department(OPD)"),
     (162181, "Peadiatric Clinic"), (160552, "Nutrition Clinic"), (160538, "PMTCT ANC"),
@@ -1008,6 +1008,14 @@ ALLERGY_REACTIONS = (
     (139581, "Headache"), (139084, "Hepatotoxicity"), (159098, "Hives"),
     (111061, "Hypertension"), (117399, "Itching"), (879, "Mental status change"),
     (121677, "Musculoskeletal pain"), (159347, "Myalgia"), (121, "Rash"), (512, "Other"))
+# The same codes under their own labels; the published list above is one place off.
+CORRECTED_ALLERGY_REACTIONS = (
+    (1067, "Unknown"), (121629, "Anaemia"), (148888, "Anaphylaxis"), (148787, "Angioedema"),
+    (120148, "Arrhythmia"), (108, "Bronchospasm"), (143264, "Cough"), (142412, "Diarrhea"),
+    (118773, "Dystonia"), (140238, "Fever"), (140039, "Flushing"), (139581, "GI upset"),
+    (139084, "Headache"), (159098, "Hepatotoxicity"), (111061, "Hives"), (117399, "Hypertension"),
+    (879, "Itching"), (121677, "Mental status change"), (159347, "Musculoskeletal pain"),
+    (121, "Myalgia"), (512, "Rash"), (5622, "Other"))
 ALLERGY_SEVERITY = ((160754, "Mild"), (160755, "Moderate"), (160756, "Severe"),
                     (160758, "Fatal"), (1067, "Unknown"))
 
