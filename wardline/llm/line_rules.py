@@ -14,12 +14,12 @@ length is judged whole. All counts of a batch are found on byte arrays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.llm.words import Texts, hash_spans, slices, window_hashes
 from wardline.sources.tables import scan_table
@@ -155,7 +155,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def judge_documents(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """Add the counts and the verdict on ``text`` to ``docs``; columns of these names are replaced.
+    """Replace ``text`` by its counts and verdict; other columns of these names are replaced too.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words``,
@@ -165,21 +165,22 @@ def judge_documents(docs: DataFrame, with_text: bool = False) -> DataFrame:
     names = [*COUNTS, "base_failed", "kept", *["clean_text"] * with_text]
     kinds = dict.fromkeys(COUNTS, "long") | {"base_failed": "boolean", "kept": "boolean",
                                              "clean_text": "string"}
+    others = [c for c in docs.columns if c not in (*names, "text")]
 
-    @F.arrow_udf(", ".join(f"{name} {kinds[name]}" for name in names))
-    def run(column: pa.Array) -> pa.Array:
-        parts = []
-        for part, texts in slices(pa.record_batch({"text": column}), "text"):
-            judged = judge(texts)
-            values = [pa.array(getattr(judged, name)) for name in names[:7]]
-            if with_text:
-                values.append(_without_failing_lines(part.column(0), texts, judged))
-            parts.append(pa.StructArray.from_arrays(values, names=names))
-        return pa.concat_arrays(parts)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                judged = judge(texts)
+                values = [pa.array(getattr(judged, name)) for name in names[:7]]
+                if with_text:
+                    values.append(_without_failing_lines(part.column(len(others)), texts, judged))
+                yield pa.record_batch([*part.columns[:-1], *values], names=[*others, *names])
 
-    others = [c for c in docs.columns if c not in names]
-    return (docs.select(*others, run("text").alias("_judged"))
-            .select(*others, *[f"_judged.{name}" for name in names]))
+    sent = docs.select(*others, "text")
+    schema = sent.drop("text").schema
+    for name in names:
+        schema = schema.add(name, kinds[name])
+    return sent.mapInArrow(run, schema)
 
 
 def _without_failing_lines(column: pa.Array, texts: Texts, judged: Judged) -> pa.Array:
@@ -199,4 +200,4 @@ def _without_failing_lines(column: pa.Array, texts: Texts, judged: Judged) -> pa
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document under ``root``."""
-    return judge_documents(scan_table(spark, root, "documents", ["doc_id", "text"])).drop("text")
+    return judge_documents(scan_table(spark, root, "documents", ["doc_id", "text"]))

@@ -115,7 +115,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, sample: int = SAMPLE,
         for batch in batches:
             for at, counts, y in zip(batch.column(2), batch.column(3), batch.column(1).to_pylist()):
                 counts = counts.values.to_numpy()
-                seen.append((at.values.to_numpy(), SCALE * counts / max(1, counts.sum()), y))
+                values = (SCALE / max(1, counts.sum()) * counts).astype(np.float32)
+                seen.append((at.values.to_numpy(), values, y))
         model = Learner()
         for _ in range(passes):
             for columns, values, y in seen:

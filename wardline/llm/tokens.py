@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from wardline.llm.words import _SPACE, Texts, hash_spans, slices
+from wardline.llm.words import _SPACE, SLICE_BYTES, Texts, hash_spans, slices
 
 #: The split pattern that belongs to the 50k byte-level rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -53,9 +53,9 @@ class ChunkEncoder:
 
     def _forget(self) -> None:
         self._keys = np.empty(0, dtype=np.uint64)
-        self._slot = np.empty(0, dtype=np.int64)
-        self._first = np.empty(0, dtype=np.int64)
-        self._length = np.empty(0, dtype=np.int64)
+        self._slot = np.empty(0, dtype=np.int32)
+        self._first = np.empty(0, dtype=np.int32)
+        self._length = np.empty(0, dtype=np.int32)
         self._ids = np.empty(0, dtype=np.uint32)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +68,7 @@ class ChunkEncoder:
         distinct, which = np.unique(hashes, return_inverse=True)
         slot = self._slots(distinct, which, texts.data, starts, ends)[which]
         first, length = self._first[slot], self._length[slot]
-        after = np.cumsum(length)
+        after = np.cumsum(length, dtype=np.int64)
         ids = self._ids[np.repeat(first - (after - length), length) + np.arange(after[-1])]
         return ids, np.append(0, after)[texts.per_text(starts)]
 
@@ -87,10 +87,11 @@ class ChunkEncoder:
             raw = data.tobytes()
             found = self._encode_all([raw[s:e].decode("utf-8", "replace") for s, e in
                                       zip(starts[example].tolist(), ends[example].tolist())])
-            length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+            length = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
             ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=length.sum())
-            new_slot = np.arange(len(found)) + len(self._first)
-            self._first = np.append(self._first, len(self._ids) + np.cumsum(length) - length)
+            new_slot = np.arange(len(found), dtype=np.int32) + np.int32(len(self._first))
+            first = len(self._ids) + np.cumsum(length) - length
+            self._first = np.append(self._first, first.astype(np.int32))
             self._length = np.append(self._length, length)
             self._ids = np.append(self._ids, ids)
             self._keys = np.insert(self._keys, at[~known], distinct[~known])
@@ -190,5 +191,5 @@ def encoded(batches: Iterator[pa.RecordBatch], encoder: ChunkEncoder,
             column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches, each with all its ids and the offsets of its texts in them."""
     for batch in batches:
-        for part, texts in slices(batch, column):
+        for part, texts in slices(batch, column, 2 * SLICE_BYTES):
             yield (part, *encoder.encode(texts))

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled by one round of numpy calls; a longer single text is one round.
-SLICE_BYTES = 4_000_000
+#: Bytes of text handled by one round of numpy calls, which take some 100 bytes of memory for each;
+#: a longer single text is one round.
+SLICE_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
