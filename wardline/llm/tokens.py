@@ -34,7 +34,7 @@ _WIDE_SPACES[0x81, 0x9F] = True
 _WIDE_SPACES[0x9A, 0x80] = True
 
 #: Distinct chunks remembered by one worker process (about 40 bytes each).
-REMEMBERED_CHUNKS = 2_000_000
+REMEMBERED_CHUNKS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
