@@ -9,10 +9,11 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from wardline.plans import billing, cascades, checks, clinical, refresh, staging, streams
+from wardline.plans import billing, cascades, checks, clinical, cycle, refresh, staging, streams
 
 # (job, the same job in SQL, job stores a table)
 CASES = {
+    "staging_to_marts_cycle": (cycle.staging_to_marts_cycle, cycle.STAGING_TO_MARTS_CYCLE_SQL, True),
     "index_contact_cascade": (cascades.index_contact_cascade, cascades.INDEX_CONTACT_CASCADE_SQL, False),
     "test_to_treatment": (cascades.test_to_treatment, cascades.TEST_TO_TREATMENT_SQL, False),
     "repeated_staging_keys": (checks.repeated_staging_keys, checks.REPEATED_STAGING_KEYS_SQL, False),

@@ -6,6 +6,7 @@ import datetime as dt
 
 from wardline.operators.exports import export_extract
 from wardline.plans import staging as P
+from wardline.sources import store
 from wardline.specs import staging_tables as ST
 
 T0 = dt.datetime(2024, 1, 1)
@@ -82,8 +83,8 @@ def test_integrity_report_matches_counting_the_stored_tables(spark, small_root,
     from collections import Counter
     report = {r["table"]: r.asDict() for r in
               P.staging_integrity_report(spark, small_root, warehouse=warehouse).collect()}
-    tables = P.stored_staging(spark, warehouse)
-    assert set(report) == set(tables)
+    tables = {name: df for name, df in P.stored_staging(spark, warehouse).items() if name in P.CHECKED}
+    assert set(report) == set(tables) == set(P.CHECKED)
     patients = {r[0] for r in tables["patient_demographics"].select("patient_id").collect()}
     for name, df in tables.items():
         rows = [r.asDict() for r in df.collect()]
@@ -99,3 +100,22 @@ def test_integrity_report_matches_counting_the_stored_tables(spark, small_root,
             orphans = sum(1 for r in rows
                           if r["patient_id"] is not None and r["patient_id"] not in patients)
             assert report[name]["orphan_rows"] == orphans
+
+
+def test_export_rebuild_keeps_voided_and_repeated_rows(spark, small_root, warehouse):
+    report = {r["export_table"]: r for r in
+              P.warehouse_export_rebuild(spark, small_root, warehouse=warehouse).collect()}
+    assert set(report) == {P.STAGED_AS.get(s, s) for s in P.EXPORT_SOURCES}
+    for source in P.EXPORT_SOURCES:
+        name = P.STAGED_AS.get(source, source)
+        rows = spark.read.parquet(f"{small_root}/{source}.parquet")
+        stored = store.read_current(spark, f"{warehouse}/export/{name}")
+        shared = [c for c in rows.columns if c in stored.columns]
+        assert len(shared) >= len(rows.columns) - 1
+        assert rows.select(shared).exceptAll(stored.select(shared)).isEmpty()
+        assert report[name]["rows"] == rows.count() == stored.count()
+        assert report[name]["voided_rows"] == rows.where("voided = 1").count()
+    empty = store.read_current(spark, f"{warehouse}/export/tb_enrollment")
+    assert empty.isEmpty() and {"encounter_id", "patient_id", "voided"} <= set(empty.columns)
+    for name in ST.exported_tables():
+        assert store.has_table(spark, f"{warehouse}/export/{ST.export_name(name)}"), name

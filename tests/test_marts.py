@@ -140,7 +140,8 @@ def test_project_columns_keeps_orders_and_renames(spark):
 def test_rebuild_stores_the_same_marts_as_the_single_jobs(spark, root, warehouse):
     counts = {r["mart"]: r["rows"] for r in
               P.reporting_mart_rebuild(spark, root, warehouse=warehouse).collect()}
-    assert set(counts) == {m.name for m in MS.MARTS}
+    assert set(counts) == {m.name for m in MS.MARTS} | set(P.GIVEN_STAGING)
+    assert store.read_current(spark, f"{warehouse}/marts/tb_screening").isEmpty()
     for name, direct in (("triage", P.triage_mart(spark, root)),
                          ("adverse_events", P.mart_adverse_events(spark, root)),
                          ("hiv_followup", P.hiv_followup_mart(spark, root))):

@@ -128,12 +128,14 @@ def test_first_load_splits_the_one_pass_flatten(spark, root, warehouse):
     obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
     ST.staging_first_load(spark, root, warehouse=warehouse)
     triage = store.read_current(spark, f"{warehouse}/staging/patient_triage")
-    assert _same_rows(triage, O.flatten_form(obs, forms.TRIAGE))
+    assert _same_rows(triage, O.flatten_form(obs, forms.staged(forms.TRIAGE)))
+    followup = store.read_current(spark, f"{warehouse}/staging/patient_hiv_followup")
+    assert followup.where("voided is null or date_created is null or visit_id is null").isEmpty()
     doses = store.read_current(spark, f"{warehouse}/staging/immunization")
     alone = O.dose_dates_per_encounter(O.flatten_form(obs, forms.IMMUNIZATION_VISITS),
                                        forms.STAGING_VACCINE_SLOTS)
     assert _same_rows(doses, conform_schema(alone, IMMUNIZATION_STAGING))
-    encounters = (obs.filter((F.col("form") == "immunization") & F.col("obs_group_id").isNotNull())
+    encounters = (obs.filter((F.col("form") == "immunization") & F.col("encounter_id").isNotNull())
                   .select("encounter_id").distinct().count())
     assert doses.count() == encounters
 

@@ -48,6 +48,17 @@ def form_rows(obs: DataFrame, spec: FormSpec) -> DataFrame:
     return rows
 
 
+def _last_header(*fields: str) -> Column:
+    """The named fields of a key's row with the largest ``obs_id``."""
+    day = F.to_date("encounter_datetime").alias("visit_date")
+    return F.max_by(F.struct(*[day if f == "visit_date" else F.col(f) for f in fields]), F.col("obs_id"))
+
+
+def _header_columns(spec: FormSpec) -> list[Column]:
+    """Header of a flattened row; it is voided only if every observation of its key is."""
+    return [F.col("_voided" if h == "voided" else f"_h.{h}").alias(h) for h in spec.header]
+
+
 def flatten_form(obs: DataFrame, spec: FormSpec) -> DataFrame:
     """One wide row per encounter (or observation group) of ``spec.form``.
 
@@ -58,15 +69,12 @@ def flatten_form(obs: DataFrame, spec: FormSpec) -> DataFrame:
     keys = group_keys(spec)
     rows = form_rows(obs, spec)
     live = F.col("voided") == 0
-    header_cols = {"patient_id": F.col("patient_id"), "location_id": F.col("location_id"),
-                   "visit_date": F.to_date("encounter_datetime"),
-                   "date_created": F.col("date_created")}
-    header = F.max_by(F.struct(*[header_cols[h].alias(h) for h in spec.header]), F.col("obs_id"))
+    header = _last_header(*[h for h in spec.header if h != "voided"])
     answers = [F.max_by(_value(a), F.when(live & (F.col("concept_id") == a.concept),
                                           answer_order())).alias(a.column)
                for a in spec.answers]
-    flat = rows.groupBy(*keys).agg(header.alias("_h"), *answers)
-    return flat.select(*keys, *[F.col(f"_h.{h}").alias(h) for h in spec.header],
+    flat = rows.groupBy(*keys).agg(header.alias("_h"), F.min("voided").alias("_voided"), *answers)
+    return flat.select(*keys, *_header_columns(spec),
                        *[a.column for a in spec.answers])
 
 
@@ -84,14 +92,10 @@ def flatten_forms(obs: DataFrame, specs: Sequence[FormSpec]) -> DataFrame:
     rows = obs.filter(F.col("form").isin(forms))
     group_id = F.lit(None).cast("bigint")
     if grouped:
-        in_grouped = F.col("form").isin(grouped)
-        rows = rows.filter(~in_grouped | F.col("obs_group_id").isNotNull())
-        group_id = F.when(in_grouped, F.col("obs_group_id"))
+        group_id = F.when(F.col("form").isin(grouped), F.col("obs_group_id"))
     live = F.col("voided") == 0
-    header = F.max_by(F.struct(F.col("patient_id"), F.col("location_id"),
-                               F.to_date("encounter_datetime").alias("visit_date"),
-                               F.col("date_created")),
-                      F.col("obs_id"))
+    header = _last_header("patient_id", "location_id", "visit_date", "date_created",
+                          *[c for c in obs.columns if c == "visit_id"])
     answers = []
     for spec in specs:
         mine = live & (F.col("form") == spec.form)
@@ -99,13 +103,16 @@ def flatten_forms(obs: DataFrame, specs: Sequence[FormSpec]) -> DataFrame:
                                                answer_order()))
                     for a in spec.answers]
     return rows.groupBy("form", "encounter_id", group_id.alias("obs_group_id")).agg(
-        header.alias("_h"), *[a.alias(f"_a{i}") for i, a in enumerate(answers)])
+        header.alias("_h"), F.min("voided").alias("_voided"), *[a.alias(f"_a{i}") for i, a in enumerate(answers)])
 
 
-def split_form(flattened: DataFrame, specs: Sequence[FormSpec], spec: FormSpec) -> DataFrame:
+def split_form(flattened: DataFrame, specs: Sequence[FormSpec], spec: FormSpec,
+               ungrouped: bool = False) -> DataFrame:
     """One form's rows of :func:`flatten_forms` over ``specs``, as :func:`flatten_form` gives them.
 
     ``spec`` may differ from its form's entry in ``specs`` in its header only.
+    With ``ungrouped``, observations of a grouped form outside any group are
+    one more row per encounter, without a group id.
     """
     first = 0
     for s in specs:
@@ -115,7 +122,9 @@ def split_form(flattened: DataFrame, specs: Sequence[FormSpec], spec: FormSpec)
     else:
         raise ValueError(f"form {spec.form} is not among the flattened forms")
     part = flattened.filter(F.col("form") == spec.form)
-    return part.select(*group_keys(spec), *[F.col(f"_h.{h}").alias(h) for h in spec.header],
+    if spec.grouped and not ungrouped:
+        part = part.filter(F.col("obs_group_id").isNotNull())
+    return part.select(*group_keys(spec), *_header_columns(spec),
                        *[F.col(f"_a{first + i}").alias(a.column)
                          for i, a in enumerate(spec.answers)])
 
@@ -151,12 +160,13 @@ def dose_dates_per_encounter(groups: DataFrame,
     """Per immunization encounter, the date each vaccine and dose slot was given in it.
 
     ``groups`` are flattened immunization groups with ``visit_date`` and
-    ``date_created`` in their header. Every encounter with a group gets one
-    row; a slot counts only complete groups (vaccine, dose and date known) and
-    holds the earliest such date, NULL if none. The patient, day and entry
-    time are those of the encounter's group with the largest id.
+    ``date_created`` in their header. Every encounter gets one row; a slot
+    counts only complete groups (vaccine, dose and date known) and holds the
+    earliest such date, NULL if none. The patient, day and entry time are
+    those of the encounter's group with the largest id. A row without a group
+    id stands for answers outside any group and gives no dose.
     """
-    complete = (F.col("vaccine").isNotNull() & F.col("dose_number").isNotNull()
+    complete = (F.col("obs_group_id").isNotNull() & F.col("vaccine").isNotNull() & F.col("dose_number").isNotNull()
                 & F.col("date_given").isNotNull())
 
     def in_slot(vaccine: int, dose: int | None) -> Column:
@@ -165,7 +175,8 @@ def dose_dates_per_encounter(groups: DataFrame,
 
     # Group ids are unique within an encounter, so the three fields come from
     # one group; taken one by one they keep the aggregate hash-based.
-    header = [F.max_by(c, "obs_group_id").alias(c) for c in ("patient_id", "visit_date",
+    group = F.coalesce("obs_group_id", F.lit(-1))
+    header = [F.max_by(c, group).alias(c) for c in ("patient_id", "visit_date",
                                                              "date_created")]
     return groups.groupBy("encounter_id").agg(
         *header,

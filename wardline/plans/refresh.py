@@ -26,7 +26,7 @@ from wardline.sources import store
 from wardline.sources.runlog import logged_run, run_log_dir
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
-from wardline.specs.tables import IDENTIFIER_TYPES, PATIENT_MASTER_COLUMNS
+from wardline.specs.tables import IDENTIFIER_TYPES, PATIENT_STAGING
 
 # Cut-off of the scheduled refresh: rows created or changed from then on are new.
 REFRESH_SINCE = dt.datetime(2024, 7, 1)
@@ -41,6 +41,11 @@ def cut_off(since: dt.datetime) -> Column:
     return F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def before(stamp: Column, cut: Column) -> Column:
+    """Whether a row belongs to the first load; one without a stamp does."""
+    return stamp.isNull() | (stamp < cut)
+
+
 def _stored_or_first_load(table: str, first_load: Callable[[], DataFrame],
                           spark: SparkSession) -> DataFrame:
     if not store.has_table(spark, table):
@@ -54,7 +59,7 @@ def refresh_versions(spark: SparkSession, source: DataFrame, table: str, key: li
     stamp = change_stamp() if stamp is None else stamp
     cut = cut_off(since)
     target = _stored_or_first_load(
-        table, lambda: R.newest_versions(source.filter(stamp < cut), key, stamp), spark)
+        table, lambda: R.newest_versions(source.filter(before(stamp, cut)), key, stamp), spark)
     changes = source.filter(stamp >= cut)
     version = store.write_version(R.upsert_newest(target, changes, key, stamp), table)
     return spark.read.parquet(store.version_path(table, version))
@@ -75,17 +80,21 @@ def staging_scheduled_refresh(spark: SparkSession, root: str, since: dt.datetime
     return out
 
 
+def refresh_rows(spark: SparkSession, source: DataFrame, table: str, key: list[str],
+                 derive: Callable[[DataFrame], DataFrame], since: dt.datetime) -> DataFrame:
+    """Refresh a table derived from ``source``: recompute every key with a row entered since ``since``."""
+    cut, entered = cut_off(since), F.col("date_created")
+    target = _stored_or_first_load(table, lambda: derive(source.filter(before(entered, cut))), spark)
+    touched = source.filter(entered >= cut).select(*key).distinct()
+    version = store.write_version(R.refresh_derived(target, source, touched, key, derive), table)
+    return spark.read.parquet(store.version_path(table, version))
+
+
 def refresh_form(spark: SparkSession, obs: DataFrame, spec: forms.FormSpec, table: str,
                  since: dt.datetime) -> DataFrame:
     """Refresh a flattened form: recompute every key with an observation entered since ``since``."""
-    cut = cut_off(since)
-    target = _stored_or_first_load(
-        table, lambda: O.flatten_form(obs.filter(F.col("date_created") < cut), spec), spark)
-    touched = O.touched_keys(obs, spec, F.col("date_created") >= cut)
-    keys = O.group_keys(spec)
-    refreshed = R.refresh_derived(target, obs, touched, keys, lambda rows: O.flatten_form(rows, spec))
-    version = store.write_version(refreshed, table)
-    return spark.read.parquet(store.version_path(table, version))
+    return refresh_rows(spark, O.form_rows(obs, spec), table, O.group_keys(spec),
+                        lambda rows: O.flatten_form(rows, spec), since)
 
 
 def incremental_triage_refresh(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE,
@@ -94,9 +103,9 @@ def incremental_triage_refresh(spark: SparkSession, root: str, since: dt.datetim
     warehouse = warehouse or warehouse_dir(spark, root)
     table = f"{warehouse}/staging/patient_triage"
     with logged_run(spark, warehouse, "incremental_triage_refresh"):
-        out = refresh_form(spark, scan_table(spark, root, "encounter_obs"), forms.TRIAGE, table,
-                           since)
-    return out
+        out = refresh_form(spark, scan_table(spark, root, "encounter_obs"),
+                           forms.staged(forms.TRIAGE), table, since)
+    return out.select("encounter_id", *forms.TRIAGE.header, *[a.column for a in forms.TRIAGE.answers])
 
 
 def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str, forms.FormSpec]],
@@ -115,7 +124,7 @@ def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str
     missing = [(name, spec) for name, spec in named if not store.has_table(spark, tables[name])]
     if missing:
         first_specs = [spec for _, spec in missing]
-        first = _stored_pass(spark, O.flatten_forms(obs.filter(F.col("date_created") < cut),
+        first = _stored_pass(spark, O.flatten_forms(obs.filter(before(F.col("date_created"), cut)),
                                                     first_specs),
                              f"{warehouse}/staging/_first_forms")
 
@@ -157,9 +166,9 @@ VERSIONED_TABLES: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 # Staging tables flattened from observations.
 OBSERVATION_FORMS: tuple[tuple[str, forms.FormSpec], ...] = (
-    ("patient_triage", forms.TRIAGE),
+    ("patient_triage", forms.staged(forms.TRIAGE)),
     ("hiv_followup_obs", forms.HIV_FOLLOWUP),
-    ("adverse_events", forms.ADVERSE_EVENTS),
+    ("adverse_events", forms.staged(forms.ADVERSE_EVENTS)),
     ("immunization_doses", forms.IMMUNIZATION),
 )
 
@@ -170,17 +179,17 @@ def refresh_patient_master(spark: SparkSession, patients: DataFrame, identifiers
                            table: str, since: dt.datetime) -> DataFrame:
     """Recompute the master rows of patients whose record or identifiers changed since ``since``."""
     cut = cut_off(since)
-    old_ids = identifiers.filter(F.col("date_created") < cut)
-    old_patients = patients.filter(change_stamp() < cut)
+    old_ids = identifiers.filter(before(F.col("date_created"), cut))
+    old_patients = patients.filter(before(change_stamp(), cut))
     target = _stored_or_first_load(
         table, lambda: build_patient_master(old_patients, old_ids, IDENTIFIER_TYPES,
-                                            PATIENT_MASTER_COLUMNS), spark)
+                                            PATIENT_STAGING.names), spark)
     touched = (patients.filter(change_stamp() >= cut).select("patient_id")
                .unionByName(identifiers.filter(F.col("date_created") >= cut).select("patient_id"))
                .distinct())
     fresh = build_patient_master(R.rows_of_keys(patients, touched, ["patient_id"]),
                                  R.rows_of_keys(identifiers, touched, ["patient_id"]),
-                                 IDENTIFIER_TYPES, PATIENT_MASTER_COLUMNS)
+                                 IDENTIFIER_TYPES, PATIENT_STAGING.names)
     version = store.write_version(R.replace_keys(target, fresh, ["patient_id"]), table)
     return spark.read.parquet(store.version_path(table, version))
 

@@ -9,7 +9,7 @@ session's warehouse folder and return the stored rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from wardline.operators import exports as X
 from wardline.operators import observations as O
 from wardline.operators import quality as Q
 from wardline.operators.patients import build_patient_master, patients_as_json
+from wardline.plans.clinical import previous_and_current_viral_load
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
@@ -29,10 +30,11 @@ from wardline.sources.store import (has_table, path_exists, read_current, rebuil
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
+from wardline.specs.layouts import empty_layout
 from wardline.specs import staging_tables as ST
 from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES,
                                    IMMUNIZATION_STAGING, LAB_EXPORT,
-                                   PATIENT_MASTER_COLUMNS, TableSpec, DRUG_EVENT_STAGING,
+                                   PATIENT_MASTER_COLUMNS, PATIENT_STAGING, TableSpec, DRUG_EVENT_STAGING,
                                    PATIENT_PROGRAM_STAGING, LAB_STAGING)
 
 
@@ -149,17 +151,21 @@ def keep_active_patient_rows(spark: SparkSession, root: str) -> DataFrame:
                                             ["patient_id", "voided"]))
 
 
+# Staging tables that the sources hold ready made.
+GIVEN_STAGING = ("hiv_enrollment", "hts_test", "patient_contact", "allergy_chronic_illness")
+
 # Forms the marts read, flattened together in one pass over the observations.
 MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
 
 
 def immunization_staging(flat: DataFrame, specs: Sequence[forms.FormSpec]) -> DataFrame:
-    """The immunization staging table from flattened forms: one row per immunization encounter.
+    """The immunization staging table from flattened forms: one row per known immunization encounter.
 
     ``flat`` is :func:`~wardline.operators.observations.flatten_forms` over
     ``specs``, which include the immunization form.
     """
-    groups = O.split_form(flat, specs, forms.IMMUNIZATION_VISITS)
+    groups = O.split_form(flat, specs, forms.IMMUNIZATION_VISITS, ungrouped=True)
+    groups = groups.where("encounter_id is not null")
     return conform_schema(O.dose_dates_per_encounter(groups, forms.STAGING_VACCINE_SLOTS),
                           IMMUNIZATION_STAGING)
 
@@ -173,29 +179,43 @@ def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, D
         "patient_triage": O.split_form(flat, MART_FORMS, forms.TRIAGE),
         "adverse_events": O.split_form(flat, MART_FORMS, forms.ADVERSE_EVENTS),
         "immunization": immunization_staging(flat, MART_FORMS),
+        **{name: scan_table(spark, root, name) for name in GIVEN_STAGING},
     }
 
 
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    """The staging table without rows, in one partition, so that storing it is one short task."""
+    return spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(kind).alias(name)
+                                            for name, kind in empty_layout(table).items()])
+
+
+def _fed(stored: dict[str, str], tables: Iterable[str]) -> dict[str, str]:
+    """The stored folders of the given tables, those created empty for want of a source left out."""
+    return {name: stored[name] for name in tables}
+
+
 def _store_marts(spark: SparkSession, marts: dict[str, DataFrame], warehouse: str) -> DataFrame:
     return row_counts(spark, store_tables(marts, f"{warehouse}/marts"), "mart")
 
 
 def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild every reporting mart whose staging table is available, and log the run.
+    """Rebuild every reporting mart and log the run.
 
     The staging tables are built from the source folder, the observation
     forms in one stored pass; each mart is written as a new version of its
-    table; the result lists the marts with the row counts of the stored
-    versions.
+    table, an empty one where nothing feeds its staging table. The result
+    lists the fed marts with the row counts of the stored versions.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     with logged_run(spark, warehouse, "reporting_mart_rebuild"):
         flat_table = f"{warehouse}/staging/_mart_forms"
         flat_version = write_version(O.flatten_forms(_obs(spark, root), MART_FORMS), flat_table)
         flat = spark.read.parquet(version_path(flat_table, flat_version))
-        marts = M.build_marts(_mart_inputs(spark, root, flat), MS.ALL_MARTS)
-        out = _store_marts(spark, marts, warehouse)
-    return out
+        inputs = _mart_inputs(spark, root, flat)
+        unfed = {m.source: _empty(spark, m.source) for m in MS.ALL_MARTS if m.source not in inputs}
+        stored = store_tables(M.build_marts(inputs | unfed, MS.ALL_MARTS), f"{warehouse}/marts")
+    return row_counts(spark, _fed(stored, [m.name for m in MS.ALL_MARTS if m.source in inputs]),
+                      "mart")
 
 
 def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
@@ -221,11 +241,12 @@ def conform_followup_schema(spark: SparkSession, root: str) -> DataFrame:
     return conform_schema(scan_table(spark, root, "followup_visit"), FOLLOWUP_STAGING)
 
 
-def patient_master(spark: SparkSession, root: str) -> DataFrame:
+def patient_master(spark: SparkSession, root: str,
+                   columns: Sequence[str] = PATIENT_MASTER_COLUMNS) -> DataFrame:
     """Patients with one column per identifier type, not yet stored."""
     return build_patient_master(scan_table(spark, root, "patient_demographics"),
                                 scan_table(spark, root, "patient_identifier"),
-                                IDENTIFIER_TYPES, PATIENT_MASTER_COLUMNS)
+                                IDENTIFIER_TYPES, columns)
 
 
 def patient_master_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -265,15 +286,17 @@ def _staging_tables(spark: SparkSession, root: str, flat: DataFrame) -> dict[str
         return O.split_form(flat, FIRST_LOAD_FORMS, spec)
 
     return {
-        "patient_demographics": patient_master(spark, root),
-        "patient_triage": split(forms.TRIAGE),
-        "patient_hiv_followup": conform_schema(split(forms.HIV_FOLLOWUP), FOLLOWUP_STAGING),
-        "adverse_events": split(forms.ADVERSE_EVENTS),
+        "patient_demographics": patient_master(spark, root, PATIENT_STAGING.names),
+        "patient_triage": split(forms.staged(forms.TRIAGE)),
+        "patient_hiv_followup": conform_schema(split(forms.staged(forms.HIV_FOLLOWUP)),
+                                               FOLLOWUP_STAGING),
+        "adverse_events": split(forms.staged(forms.ADVERSE_EVENTS)),
         "immunization": immunization_staging(flat, FIRST_LOAD_FORMS),
         "laboratory_extract": conform_schema(scan_table(spark, root, "lab_result"), LAB_STAGING),
         "drug_event": conform_schema(scan_table(spark, root, "drug_event"), DRUG_EVENT_STAGING),
         "patient_program": conform_schema(scan_table(spark, root, "patient_program"),
                                           PATIENT_PROGRAM_STAGING),
+        "viral_load": previous_and_current_viral_load(spark, root),
     }
 
 
@@ -282,8 +305,8 @@ def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = N
 
     All forms are flattened in one pass over the observations, stored once
     and split into their tables, so the largest table is read and shuffled
-    once. Writes each table as a new version and logs the run; returns the
-    tables with the row counts of what was stored.
+    once. Writes each table as a new version, empty where nothing feeds it,
+    and logs the run; returns the fed tables with the rows stored in each.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     with logged_run(spark, warehouse, "staging_first_load"):
@@ -291,22 +314,65 @@ def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = N
         flat_version = write_version(O.flatten_forms(_obs(spark, root), FIRST_LOAD_FORMS),
                                      flat_table)
         flat = spark.read.parquet(version_path(flat_table, flat_version))
-        stored = store_tables(_staging_tables(spark, root, flat), f"{warehouse}/staging")
-    return row_counts(spark, stored, "table")
+        loaded = _staging_tables(spark, root, flat)
+        unfed = {name: _empty(spark, name) for name in ST.STAGING_KEYS if name not in loaded}
+        stored = store_tables(loaded | unfed, f"{warehouse}/staging")
+    return row_counts(spark, _fed(stored, loaded), "staging_table")
+
+
+# Staging tables that the sources hold under another name.
+STAGED_AS = {"followup_visit": "patient_hiv_followup", "lab_result": "laboratory_extract"}
+
+# Sources of the warehouse export.
+EXPORT_SOURCES = ("patient_demographics", "patient_program", "drug_event", *STAGED_AS, *GIVEN_STAGING)
 
 
-def _export(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return conform_schema(df, spec)
+def export_given_tables(spark: SparkSession, root: str, warehouse: str) -> dict[str, str]:
+    """Write the export of every staging table under ``root``; return each one's stored folder."""
+    declared = {target: spec for _, target, spec in EXPORT_TABLES}
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        return (conform_schema(rows, declared[name]) if name in declared
+                else X.export_extract(rows, ST.EXPORT_CHANGES.get(name)))
+
+    return store_tables({name: export(name, scan_table(spark, root, source)) for source, name in
+                         ((s, STAGED_AS.get(s, s)) for s in EXPORT_SOURCES)}, f"{warehouse}/export")
 
 
 def warehouse_export_rebuild(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the warehouse export tables from staging, voided rows kept, and log the run."""
+    """Rebuild all warehouse export tables from staging, voided rows kept, and log the run.
+
+    Tables whose staging table nothing feeds are written empty. Returns the
+    fed tables with their rows and how many of them are voided.
+    """
     warehouse = warehouse or warehouse_dir(spark, root)
     with logged_run(spark, warehouse, "warehouse_export_rebuild"):
-        exports = {target: _export(scan_table(spark, root, source), spec)
-                   for source, target, spec in EXPORT_TABLES}
-        stored = store_tables(exports, f"{warehouse}/export")
-    return row_counts(spark, stored, "table")
+        stored = export_given_tables(spark, root, warehouse)
+        store_tables({ST.export_name(name): X.export_extract(_empty(spark, name),
+                                                             ST.EXPORT_CHANGES.get(name))
+                      for name in ST.exported_tables() if name not in stored}, f"{warehouse}/export")
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"),
+                                     F.count_if(F.col("voided") == 1).alias("voided_rows"))
+        .select(F.lit(name).alias("export_table"), "rows", "voided_rows")
+        for name, path in stored.items()])
+
+
+def exported_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export the staging tables under ``root`` and list every exported row by table and key.
+
+    ``row_key`` is the row's key as text, to compare what the warehouse
+    received with what the facility holds; repeated and voided rows are all there.
+    """
+    warehouse = warehouse or warehouse_dir(spark, root)
+    with logged_run(spark, warehouse, "exported_rows"):
+        stored = export_given_tables(spark, root, warehouse)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(path).select(
+            F.lit(name).alias("export_table"),
+            F.col((*ST.STAGING_KEYS[name], "uuid")[0]).cast("string").alias("row_key"),
+            "patient_id", "voided")
+        for name, path in stored.items()])
 
 
 def _staging_folder(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
@@ -408,6 +474,11 @@ def stored_staging(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
             if has_table(spark, f"{warehouse}/staging/{name}")}
 
 
+# Loaded tables whose keys and patients are checked after the load.
+CHECKED = ("patient_demographics", "patient_triage", "patient_hiv_followup", "adverse_events",
+           "immunization", "laboratory_extract", "drug_event", "patient_program")
+
+
 def staging_integrity_report(spark: SparkSession, root: str,
                              warehouse: str | None = None) -> DataFrame:
     """Load the staging tables from the sources, then report their key and reference breaks.
@@ -419,7 +490,7 @@ def staging_integrity_report(spark: SparkSession, root: str,
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     staging_first_load(spark, root, warehouse)
-    tables = stored_staging(spark, warehouse)
+    tables = {name: df for name, df in stored_staging(spark, warehouse).items() if name in CHECKED}
     sizes = reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         for name, df in tables.items()])

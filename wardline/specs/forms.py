@@ -6,7 +6,7 @@ field of the observation that holds the answer and how it is converted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,11 @@ class FormSpec:
     header: tuple[str, ...] = ("patient_id", "location_id", "visit_date")
 
 
+def staged(spec: FormSpec) -> FormSpec:
+    """The form as its staging table holds it: with the visit, the entry time and the live flag."""
+    return replace(spec, header=(*spec.header, "visit_id", "date_created", "voided"))
+
+
 TRIAGE = FormSpec("triage", (
     Answer("weight", 5089, "value_numeric"),
     Answer("height", 5090, "value_numeric"),
