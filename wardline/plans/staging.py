@@ -184,9 +184,9 @@ def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, D
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:
-    """The staging table without rows, in one partition, so that storing it is one short task."""
-    return spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(kind).alias(name)
-                                            for name, kind in empty_layout(table).items()])
+    """The staging table without rows, which the planner knows to be empty."""
+    columns = [f"cast(null as {kind}) as `{name}`" for name, kind in empty_layout(table).items()]
+    return spark.range(1).selectExpr(*columns).where("false")
 
 
 def _fed(stored: dict[str, str], tables: Iterable[str]) -> dict[str, str]:
