@@ -91,6 +91,36 @@ def test_repeated_runs_match_brute_force(docs):
     assert longest >= max(common(a, b) for k, a in enumerate(places) for b in places[:k])
 
 
+def test_lines_that_repeat_only_one_by_one_stay(docs):
+    a, b, c = (_prose(i, 20) for i in range(3))
+    rows = [(1, f"{a}\nx"), (2, f"{b}\ny"), (3, f"{c}\nz"), (4, f"{a}\n{b}\n{c}"), (5, f"{b}\n{c}\n{a}")]
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs(rows)).collect()}
+    assert got == dict(rows) | {5: a}
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 7])
+def test_deleted_lines_match_brute_force_over_runs(docs, min_words):
+    draw = random.Random(min_words)
+    texts = ["\n".join(draw.choices(["a", "b c", "", "d e f", "g g g g g"], [5, 4, 2, 1, 1], k=draw.randint(1, 30)))
+             for _ in range(14)]
+    texts += [texts[3], "a\n" * 40, "\n" * 20 + texts[5]]
+    lines = [t.split("\n") for t in texts]
+    seen, deleted = {}, set()
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            for end in range(i + 1, len(own) + 1):
+                run = tuple(own[i:end])
+                if seen.setdefault(run, (d, i)) != (d, i) and len(WORD.findall(" ".join(run))) >= min_words:
+                    deleted |= {(d, k) for k in range(i, end)}
+    rows = [*enumerate(texts), (13, texts[13])]
+    got = repeated_lines.remove_repeated_lines(docs(rows), min_words).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert {i for x in r.removed for i in range(x.start, x.start + x.lines)} == {
+            i for d, i in deleted if d == r.doc_id}
+        assert r.text == "\n".join(x for i, x in enumerate(lines[r.doc_id]) if (r.doc_id, i) not in deleted)
+
+
 @pytest.mark.parametrize("url, rule, verdict", [
     ("http://a.example.org/x", "org/", "allow"), ("http://EXAMPLE.org/es/1", "example.org/es/", "block"),
     ("http://example.org/es", "org/", "allow"), ("http://www.example.org/en/17", "example.org/en/1", "block"),

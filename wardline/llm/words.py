@@ -116,6 +116,11 @@ class Texts:
         ends = np.sort(np.concatenate([self.offsets[1:], breaks]), kind="stable")
         return starts, ends
 
+    def first_lines(self) -> np.ndarray:
+        """Offsets that cut the lines into texts; a text has one line more than line feeds."""
+        breaks = np.append(0, np.cumsum(self.data == 0x0A))
+        return breaks[self.offsets] + np.arange(len(self.offsets))
+
     def owners(self, starts: np.ndarray) -> np.ndarray:
         """Number of the text that holds each start byte (of non-empty spans)."""
         return np.searchsorted(self.offsets, starts, side="right") - 1
