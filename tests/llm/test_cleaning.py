@@ -61,6 +61,13 @@ def test_failing_lines_go_and_documents_that_lose_too_much(docs):
     assert not got[2].kept and not got[3].kept
 
 
+def test_failing_lines_go_from_texts_that_begin_with_a_line_feed(docs):
+    good, menu = _prose(1), " | ".join(_prose(8, 9).split())
+    rows = [(1, good), (2, f"\n{menu}\n{good}"), (3, f"\n\n{good}\n{menu}\n"), (4, ""), (5, f"\n{menu}")]
+    got = {r.doc_id: r.clean_text for r in line_rules.judge_documents(docs(rows).coalesce(1), with_text=True).collect()}
+    assert got == {1: good, 2: f"\n{good}", 3: f"\n\n{good}\n", 4: "", 5: ""}
+
+
 def test_later_copies_of_long_runs_are_deleted(docs):
     run, other = "\n".join(_prose(i, 20) for i in range(3)), _prose(9)
     rows = [(1, f"start\n{run}\nend"), (2, f"{other}\n{run}"), (3, f"{_prose(7, 9)}\nend\nstart"), (4, run),

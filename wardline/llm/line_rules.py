@@ -123,8 +123,7 @@ def judge(texts: Texts) -> Judged:
     line_starts, line_ends = texts.lines()
     first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
     line_words = last - first
-    owner = np.repeat(np.arange(n), np.diff(np.searchsorted(line_ends, texts.offsets[1:], "right"),
-                                            prepend=0)) if n else np.empty(0, dtype=np.int64)
+    owner = np.repeat(np.arange(n), np.diff(texts.first_lines()))
     dup_lines = _later_copies(owner, hash_spans(running, line_starts, line_ends), line_words > 0)
 
     share = np.maximum(1, line_words)
@@ -188,8 +187,7 @@ def _without_failing_lines(column: pa.Array, texts: Texts, judged: Judged) -> pa
     if judged.line_kept.all():
         return column
     found = column.to_pylist()
-    ends_of_texts = np.searchsorted(judged.line_ends, texts.offsets[1:], "right")
-    first_lines = np.append(0, ends_of_texts)
+    first_lines = texts.first_lines()
     failing = np.flatnonzero(np.diff(_counter(~judged.line_kept)[first_lines]))
     for i in failing.tolist():
         own = slice(first_lines[i], first_lines[i + 1])
