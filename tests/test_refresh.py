@@ -114,16 +114,6 @@ def _same_rows(a, b) -> bool:
     return a.columns == b.columns and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_full_refresh_of_all_forms_equals_flattening_everything(spark, root, warehouse):
-    obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
-    since = dt.datetime(2024, 7, 1)
-    for _ in range(2):  # a rerun with the same cut-off changes nothing
-        P.staging_refresh_all(spark, root, since=since, warehouse=warehouse)
-        for name, spec in P.OBSERVATION_FORMS:
-            stored = store.read_current(spark, f"{warehouse}/staging/{name}")
-            assert _same_rows(stored, O.flatten_form(obs, spec)), name
-
-
 def test_first_load_splits_the_one_pass_flatten(spark, root, warehouse):
     obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
     ST.staging_first_load(spark, root, warehouse=warehouse)

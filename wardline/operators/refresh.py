@@ -47,7 +47,7 @@ def upsert_newest(target: DataFrame, changes: DataFrame, key: Sequence[str],
     changes = changes.select(*target.columns)
     touched = changes.select(*key).distinct()
     merged = newest_versions(rows_of_keys(target, touched, key).unionByName(changes), key, stamp)
-    return replace_keys(target, merged, key)
+    return replace_keys(target, merged, key, touched)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -61,9 +61,10 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return _null_safe(rows, keys, key, "left_semi")
 
 
-def replace_keys(target: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Target rows of keys not in ``fresh``, plus every row of ``fresh``."""
-    kept = _null_safe(target, fresh.select(*key).distinct(), key, "left_anti")
+def replace_keys(target: DataFrame, fresh: DataFrame, key: Sequence[str],
+                 keys: DataFrame | None = None) -> DataFrame:
+    """Target rows of keys not among ``keys`` (by default those in ``fresh``), plus every row of ``fresh``."""
+    kept = _null_safe(target, fresh.select(*key).distinct() if keys is None else keys, key, "left_anti")
     return kept.unionByName(fresh.select(*target.columns))
 
 
@@ -71,4 +72,4 @@ def refresh_derived(target: DataFrame, source: DataFrame, touched: DataFrame, ke
                     derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Recompute the touched keys from all their source rows and swap them into the target."""
     fresh = derive(rows_of_keys(source, touched, key))
-    return replace_keys(target, fresh, key)
+    return replace_keys(target, fresh, key, touched)

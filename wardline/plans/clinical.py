@@ -69,14 +69,17 @@ def current_regimen(spark: SparkSession, root: str) -> DataFrame:
     return E.current_regimen(E.regimen_episodes(scan_table(spark, root, "drug_event")))
 
 
-def previous_and_current_viral_load(spark: SparkSession, root: str) -> DataFrame:
-    """Each viral load beside the one before it, with months since first HIV enrolment."""
-    labs = scan_table(spark, root, "lab_result")
+def viral_load_pairs(labs: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Each live viral load among ``labs`` beside the one before it, with months since first HIV enrolment."""
     results = labs.filter((F.col("voided") == 0) & F.col("lab_test").isin(*VIRAL_LOAD_TESTS)
                           & F.col("test_result").isNotNull() & F.col("visit_date").isNotNull())
-    enrolments = scan_table(spark, root, "patient_program",
-                            ["patient_id", "program", "date_enrolled", "voided"])
-    return E.previous_and_current_result(results, enrolments)
+    return E.previous_and_current_result(
+        results, enrolments.select("patient_id", "program", "date_enrolled", "voided"))
+
+
+def previous_and_current_viral_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each viral load beside the one before it, with months since first HIV enrolment."""
+    return viral_load_pairs(scan_table(spark, root, "lab_result"), scan_table(spark, root, "patient_program"))
 
 
 def _live_patients(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every staging table has one name and one place. Rows stamped before the cut-off
 are its first load; the others are merged into the same table. Marts and exports
-read only what was stored, so all three layers agree after every run.
+are built from what was stored, again only for keys that changed since they were
+last written, so all three layers agree after every run.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from wardline.operators import observations as O
 from wardline.operators.exports import export_extract
 from wardline.operators.visits import change_stamp
 from wardline.plans.refresh import REFRESH_SINCE, refresh_rows, refresh_versions
-from wardline.plans.staging import immunization_staging
+from wardline.plans.layer import immunization_staging
 from wardline.session import warehouse_dir
-from wardline.sources import store
+from wardline.sources import divided, store
 from wardline.sources.runlog import logged_run
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
@@ -90,21 +91,26 @@ def staging_to_marts_cycle(spark: SparkSession, root: str, since: dt.datetime =
     folder = f"{warehouse}/cycle"
     with logged_run(spark, warehouse, "staging_to_marts_cycle"):
         staging = refresh_layer(spark, root, f"{folder}/staging", since)
-        specs = {m.source: m for m in MS.ALL_MARTS if m.source in staging}
-        marts = store.store_tables({name: M.build_mart(staging[name], spec)
-                                    for name, spec in specs.items()}, f"{folder}/marts")
-        exports = store.store_tables({name: export_extract(rows, ST.EXPORT_CHANGES.get(name))
-                                      for name, rows in staging.items()}, f"{folder}/export")
+        builds = [("marts", m.source, lambda rows, m=m: M.build_mart(rows, m))
+                  for m in MS.ALL_MARTS if m.source in staging]
+        builds += [("export", name, lambda rows, name=name: export_extract(rows, ST.EXPORT_CHANGES.get(name)))
+                   for name in staging]
+
+        def pass_on(layer: str, name: str, build: Callable[[DataFrame], DataFrame]) -> None:
+            divided.pass_on(spark, f"{folder}/staging/{name}", f"{folder}/{layer}/{name}", build)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda item: pass_on(*item), builds))
+        built = {(layer, name) for layer, name, _ in builds}
 
     def counted(name: str) -> DataFrame:
         changed = (staging[name].agg(F.max(change_stamp())) if name in VERSIONED
                    else _observations(spark, root, name).agg(F.max("date_created")))
         rows = staging[name].agg(F.count(F.lit(1)).alias("staging_rows"))
-        layers = [spark.read.parquet(layer[name]).agg(F.count(F.lit(1)).alias(column))
-                  if name in layer else None
-                  for layer, column in ((marts, "mart_rows"), (exports, "export_rows"))]
+        layers = [store.read_current(spark, f"{folder}/{layer}/{name}").agg(F.count(F.lit(1)).alias(column))
+                  for layer, column in (("marts", "mart_rows"), ("export", "export_rows")) if (layer, name) in built]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                      [rows, changed.toDF("newest_change"), *filter(None, layers)]).select(
+                      [rows, changed.toDF("newest_change"), *layers]).select(
             F.lit(name).alias("table_name"), "*")
 
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(counted, staging))

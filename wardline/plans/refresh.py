@@ -1,32 +1,29 @@
 """Scheduled refreshes of stored staging tables.
 
-Each refresh reads the stored table (its latest version), applies the
-changes made at or after ``since``, writes the result as a new version next
-to the one being read and appends a run-log row. Rerunning with the same
-``since`` and inputs gives the same table. On a first run there is no
-stored table yet: it is built from the rows before ``since`` (the first
-load) and then refreshed.
+Each refresh applies changes to the stored table, writing only the parts they
+touch, and appends a run-log row; a rerun gives the same table. Two jobs take the
+rows stamped at or after ``since`` as the changes. On a first run there is no
+stored table yet: it is built from the rows before ``since`` (the first load)
+and then refreshed. The refresh of the whole layer finds changes by itself.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import observations as O
 from wardline.operators import refresh as R
-from wardline.operators.patients import build_patient_master
 from wardline.operators.visits import change_stamp
-from wardline.session import warehouse_dir
-from wardline.sources import store
-from wardline.sources.runlog import logged_run, run_log_dir
+from wardline.plans.layer import refresh_layer
+from wardline.session import cut_lineage, warehouse_dir
+from wardline.sources import divided, store
+from wardline.sources.runlog import logged_run
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
-from wardline.specs.tables import IDENTIFIER_TYPES, PATIENT_STAGING
 
 # Cut-off of the scheduled refresh: rows created or changed from then on are new.
 REFRESH_SINCE = dt.datetime(2024, 7, 1)
@@ -46,23 +43,15 @@ def before(stamp: Column, cut: Column) -> Column:
     return stamp.isNull() | (stamp < cut)
 
 
-def _stored_or_first_load(table: str, first_load: Callable[[], DataFrame],
-                          spark: SparkSession) -> DataFrame:
-    if not store.has_table(spark, table):
-        store.write_version(first_load(), table)
-    return store.read_current(spark, table)
-
-
 def refresh_versions(spark: SparkSession, source: DataFrame, table: str, key: list[str],
                      since: dt.datetime, stamp: Column | None = None) -> DataFrame:
     """Upsert rows stamped at or after ``since`` into a stored table of newest versions."""
     stamp = change_stamp() if stamp is None else stamp
     cut = cut_off(since)
-    target = _stored_or_first_load(
-        table, lambda: R.newest_versions(source.filter(before(stamp, cut)), key, stamp), spark)
-    changes = source.filter(stamp >= cut)
-    version = store.write_version(R.upsert_newest(target, changes, key, stamp), table)
-    return spark.read.parquet(store.version_path(table, version))
+    if not store.has_table(spark, table):
+        divided.divide(R.newest_versions(source.filter(before(stamp, cut)), key, stamp), table, key)
+    divided.upsert_newest(spark, table, source.filter(stamp >= cut), key, stamp)
+    return store.read_current(spark, table)
 
 
 def staging_scheduled_refresh(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE,
@@ -84,10 +73,11 @@ def refresh_rows(spark: SparkSession, source: DataFrame, table: str, key: list[s
                  derive: Callable[[DataFrame], DataFrame], since: dt.datetime) -> DataFrame:
     """Refresh a table derived from ``source``: recompute every key with a row entered since ``since``."""
     cut, entered = cut_off(since), F.col("date_created")
-    target = _stored_or_first_load(table, lambda: derive(source.filter(before(entered, cut))), spark)
-    touched = source.filter(entered >= cut).select(*key).distinct()
-    version = store.write_version(R.refresh_derived(target, source, touched, key, derive), table)
-    return spark.read.parquet(store.version_path(table, version))
+    if not store.has_table(spark, table):
+        divided.divide(derive(source.filter(before(entered, cut))), table, key)
+    touched = cut_lineage(source.filter(entered >= cut).select(*key).distinct())
+    divided.swap_keys(spark, table, derive(R.rows_of_keys(source, touched, key)), touched, key)
+    return store.read_current(spark, table)
 
 
 def refresh_form(spark: SparkSession, obs: DataFrame, spec: forms.FormSpec, table: str,
@@ -108,143 +98,17 @@ def incremental_triage_refresh(spark: SparkSession, root: str, since: dt.datetim
     return out.select("encounter_id", *forms.TRIAGE.header, *[a.column for a in forms.TRIAGE.answers])
 
 
-def refresh_forms(spark: SparkSession, obs: DataFrame, named: Sequence[tuple[str, forms.FormSpec]],
-                  warehouse: str, since: dt.datetime) -> dict[str, str]:
-    """Refresh several flattened forms with one pass over the observations for all of them.
-
-    Encounters with an observation entered since ``since`` are recomputed
-    from all their rows, for every form at once; the result is stored once
-    and each form's rows replace that form's keys in its table. A table not
-    yet stored is first loaded from the rows before ``since``. Returns the
-    stored version folder of each table.
-    """
-    specs = [spec for _, spec in named]
-    cut = cut_off(since)
-    tables = {name: f"{warehouse}/staging/{name}" for name, _ in named}
-    missing = [(name, spec) for name, spec in named if not store.has_table(spark, tables[name])]
-    if missing:
-        first_specs = [spec for _, spec in missing]
-        first = _stored_pass(spark, O.flatten_forms(obs.filter(before(F.col("date_created"), cut)),
-                                                    first_specs),
-                             f"{warehouse}/staging/_first_forms")
-
-        def load(item: tuple[str, forms.FormSpec]) -> int:
-            name, spec = item
-            return store.write_version(O.split_form(first, first_specs, spec), tables[name])
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            list(pool.map(load, missing))
-    in_forms = obs.filter(F.col("form").isin([s.form for s in specs]))
-    touched = in_forms.filter(F.col("date_created") >= cut).select("encounter_id").distinct()
-    fresh = _stored_pass(spark, O.flatten_forms(R.rows_of_keys(obs, touched, ["encounter_id"]),
-                                                specs),
-                         f"{warehouse}/staging/_refreshed_forms")
-
-    def refresh(item: tuple[str, forms.FormSpec]) -> tuple[str, str]:
-        name, spec = item
-        target = store.read_current(spark, tables[name])
-        rows = R.replace_keys(target, O.split_form(fresh, specs, spec), O.group_keys(spec))
-        return name, store.version_path(tables[name], store.write_version(rows, tables[name]))
-
-    # Each form has its own table, so the tables are written side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return dict(pool.map(refresh, named))
-
+def staging_refresh_all(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Renew every staging table that :func:`~wardline.plans.staging.staging_first_load` stores.
 
-def _stored_pass(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` once as a new version and read it back, cutting its lineage."""
-    return spark.read.parquet(store.version_path(table, store.write_version(df, table)))
-
-
-# Staging tables kept as newest versions per key: source table and key.
-VERSIONED_TABLES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("followup_visit", ("encounter_id",)),
-    ("lab_result", ("uuid",)),
-    ("drug_event", ("uuid",)),
-    ("patient_program", ("uuid",)),
-)
-
-# Staging tables flattened from observations.
-OBSERVATION_FORMS: tuple[tuple[str, forms.FormSpec], ...] = (
-    ("patient_triage", forms.staged(forms.TRIAGE)),
-    ("hiv_followup_obs", forms.HIV_FOLLOWUP),
-    ("adverse_events", forms.staged(forms.ADVERSE_EVENTS)),
-    ("immunization_doses", forms.IMMUNIZATION),
-)
-
-REFRESH_ALL = "staging_refresh_all"
-
-
-def refresh_patient_master(spark: SparkSession, patients: DataFrame, identifiers: DataFrame,
-                           table: str, since: dt.datetime) -> DataFrame:
-    """Recompute the master rows of patients whose record or identifiers changed since ``since``."""
-    cut = cut_off(since)
-    old_ids = identifiers.filter(before(F.col("date_created"), cut))
-    old_patients = patients.filter(before(change_stamp(), cut))
-    target = _stored_or_first_load(
-        table, lambda: build_patient_master(old_patients, old_ids, IDENTIFIER_TYPES,
-                                            PATIENT_STAGING.names), spark)
-    touched = (patients.filter(change_stamp() >= cut).select("patient_id")
-               .unionByName(identifiers.filter(F.col("date_created") >= cut).select("patient_id"))
-               .distinct())
-    fresh = build_patient_master(R.rows_of_keys(patients, touched, ["patient_id"]),
-                                 R.rows_of_keys(identifiers, touched, ["patient_id"]),
-                                 IDENTIFIER_TYPES, PATIENT_STAGING.names)
-    version = store.write_version(R.replace_keys(target, fresh, ["patient_id"]), table)
-    return spark.read.parquet(store.version_path(table, version))
-
-
-def last_refresh_start(spark: SparkSession, warehouse: str) -> dt.datetime | None:
-    """Start time of the last successful full refresh, from the run log (None if never)."""
-    log_dir = run_log_dir(warehouse)
-    if not store.path_exists(spark, log_dir):
-        return None
-    row = (spark.read.parquet(log_dir)
-           .filter((F.col("script_name") == REFRESH_ALL) & F.col("error").isNull()
-                   & F.col("stop_time").isNotNull())
-           .agg(F.max("start_time").alias("since")).first())
-    return row["since"] if row else None
-
-
-def staging_refresh_all(spark: SparkSession, root: str, since: dt.datetime | None = None,
-                        warehouse: str | None = None) -> DataFrame:
-    """Refresh every staging table from changes since the last successful run.
-
-    ``since`` defaults to the start of the last successful run in the run log;
-    with no earlier run every row counts as new and the tables are loaded in
-    full. Returns each table with the row count of its new version.
+    What changed is found by comparing the source with digests of the rows read
+    last, not by change stamps; tables not stored yet are loaded in full. Logs
+    the run and returns each table with its number of rows.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
-    since = since or last_refresh_start(spark, warehouse) or dt.datetime(1, 1, 1)
-
-    def versioned(name: str, key: Sequence[str]) -> dict[str, str]:
-        table = f"{warehouse}/staging/{name}"
-        source = scan_table(spark, root, name)
-        stamp = (change_stamp() if "date_last_modified" in source.columns
-                 else F.col("date_created"))
-        refresh_versions(spark, source, table, list(key), since, stamp)
-        return {name: store.version_path(table, store.current_version(spark, table))}
-
-    def master() -> dict[str, str]:
-        table = f"{warehouse}/staging/patient_demographics"
-        refresh_patient_master(spark, scan_table(spark, root, "patient_demographics"),
-                               scan_table(spark, root, "patient_identifier"), table, since)
-        return {"patient_demographics": store.version_path(table,
-                                                           store.current_version(spark, table))}
-
-    def observation_forms() -> dict[str, str]:
-        return refresh_forms(spark, scan_table(spark, root, "encounter_obs"),
-                             OBSERVATION_FORMS, warehouse, since)
-
-    stored: dict[str, str] = {}
-    with logged_run(spark, warehouse, REFRESH_ALL):
-        # The refreshes touch disjoint tables, so their jobs run side by side.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            units = [pool.submit(versioned, name, key) for name, key in VERSIONED_TABLES]
-            units += [pool.submit(master), pool.submit(observation_forms)]
-            for unit in units:
-                stored.update(unit.result())
-    return store.row_counts(spark, stored, "table")
+    with logged_run(spark, warehouse, "staging_refresh_all"):
+        tables = refresh_layer(spark, root, f"{warehouse}/staging")
+    return store.count_each(tables, "table")
 
 
 # ---------------------------------------------------------------- the same jobs in SQL

@@ -21,21 +21,19 @@ from wardline.operators import exports as X
 from wardline.operators import observations as O
 from wardline.operators import quality as Q
 from wardline.operators.patients import build_patient_master, patients_as_json
-from wardline.plans.clinical import previous_and_current_viral_load
+from wardline.plans.layer import immunization_staging, refresh_layer
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.schema import conform_schema
-from wardline.sources.store import (has_table, path_exists, read_current, rebuild_table,
+from wardline.sources.store import (count_each, has_table, path_exists, read_current, rebuild_table,
                                    row_counts, store_tables, version_path, write_version)
 from wardline.sources.tables import scan_table, table_path
 from wardline.specs import forms
 from wardline.specs import marts as MS
 from wardline.specs.layouts import empty_layout
 from wardline.specs import staging_tables as ST
-from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES,
-                                   IMMUNIZATION_STAGING, LAB_EXPORT,
-                                   PATIENT_MASTER_COLUMNS, PATIENT_STAGING, TableSpec, DRUG_EVENT_STAGING,
-                                   PATIENT_PROGRAM_STAGING, LAB_STAGING)
+from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
+                                   PATIENT_MASTER_COLUMNS, TableSpec)
 
 
 def _obs(spark: SparkSession, root: str) -> DataFrame:
@@ -158,18 +156,6 @@ GIVEN_STAGING = ("hiv_enrollment", "hts_test", "patient_contact", "allergy_chron
 MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
 
 
-def immunization_staging(flat: DataFrame, specs: Sequence[forms.FormSpec]) -> DataFrame:
-    """The immunization staging table from flattened forms: one row per known immunization encounter.
-
-    ``flat`` is :func:`~wardline.operators.observations.flatten_forms` over
-    ``specs``, which include the immunization form.
-    """
-    groups = O.split_form(flat, specs, forms.IMMUNIZATION_VISITS, ungrouped=True)
-    groups = groups.where("encounter_id is not null")
-    return conform_schema(O.dose_dates_per_encounter(groups, forms.STAGING_VACCINE_SLOTS),
-                          IMMUNIZATION_STAGING)
-
-
 def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
     return {
         "patient_demographics": scan_table(spark, root, "patient_demographics"),
@@ -277,47 +263,18 @@ def patients_json_export(spark: SparkSession, root: str, warehouse: str | None =
                         F.col("value").alias("json"))
 
 
-# Forms flattened by the first load, in one pass over the observations.
-FIRST_LOAD_FORMS = (forms.TRIAGE, forms.HIV_FOLLOWUP, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
-
-
-def _staging_tables(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
-    def split(spec: forms.FormSpec) -> DataFrame:
-        return O.split_form(flat, FIRST_LOAD_FORMS, spec)
-
-    return {
-        "patient_demographics": patient_master(spark, root, PATIENT_STAGING.names),
-        "patient_triage": split(forms.staged(forms.TRIAGE)),
-        "patient_hiv_followup": conform_schema(split(forms.staged(forms.HIV_FOLLOWUP)),
-                                               FOLLOWUP_STAGING),
-        "adverse_events": split(forms.staged(forms.ADVERSE_EVENTS)),
-        "immunization": immunization_staging(flat, FIRST_LOAD_FORMS),
-        "laboratory_extract": conform_schema(scan_table(spark, root, "lab_result"), LAB_STAGING),
-        "drug_event": conform_schema(scan_table(spark, root, "drug_event"), DRUG_EVENT_STAGING),
-        "patient_program": conform_schema(scan_table(spark, root, "patient_program"),
-                                          PATIENT_PROGRAM_STAGING),
-        "viral_load": previous_and_current_viral_load(spark, root),
-    }
-
-
 def staging_first_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """First full load of the typed staging tables from observations, persons and programmes.
 
-    All forms are flattened in one pass over the observations, stored once
-    and split into their tables, so the largest table is read and shuffled
-    once. Writes each table as a new version, empty where nothing feeds it,
-    and logs the run; returns the fed tables with the rows stored in each.
+    Writes every table anew, empty where nothing feeds it, and logs the run;
+    returns the fed tables with the rows stored in each.
     """
     warehouse = warehouse or warehouse_dir(spark, root)
     with logged_run(spark, warehouse, "staging_first_load"):
-        flat_table = f"{warehouse}/staging/_flattened_forms"
-        flat_version = write_version(O.flatten_forms(_obs(spark, root), FIRST_LOAD_FORMS),
-                                     flat_table)
-        flat = spark.read.parquet(version_path(flat_table, flat_version))
-        loaded = _staging_tables(spark, root, flat)
-        unfed = {name: _empty(spark, name) for name in ST.STAGING_KEYS if name not in loaded}
-        stored = store_tables(loaded | unfed, f"{warehouse}/staging")
-    return row_counts(spark, _fed(stored, loaded), "staging_table")
+        loaded = refresh_layer(spark, root, f"{warehouse}/staging", anew=True)
+        store_tables({name: _empty(spark, name) for name in ST.STAGING_KEYS if name not in loaded},
+                     f"{warehouse}/staging")
+    return count_each(loaded, "staging_table")
 
 
 # Staging tables that the sources hold under another name.

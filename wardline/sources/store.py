@@ -16,12 +16,14 @@ readers may run alongside it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _PREFIX = "v"
 _WIDTH = 6
@@ -97,7 +99,56 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     version = current_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(version_path(table_dir, version))
+    return read_version(spark, table_dir, version)
+
+
+def read_version(spark: SparkSession, table_dir: str, version: int,
+                 parts: Sequence[int] | None = None) -> DataFrame:
+    """The rows of one version; of a divided table, those of the given ``parts`` only."""
+    division = read_division(spark, table_dir, version)
+    if division is None:
+        return spark.read.parquet(version_path(table_dir, version))
+    fs, _, jvm = _fs(spark, table_dir)
+    wanted = set(range(division["parts"]) if parts is None else parts)
+    folders = []
+    for written in sorted(set(division["at"])):
+        folder = jvm.org.apache.hadoop.fs.Path(version_path(table_dir, written))
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            part = int(name[len(PART) + 1:]) if name.startswith(f"{PART}=") else -1
+            if part in wanted and division["at"][part] == written:
+                folders.append(status.getPath().toString())
+    schema = StructType.fromJson(division["schema"])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+# Name of the column that a divided table's folders are named by.
+PART = "_part"
+
+
+def _division_path(table_dir: str, version: int) -> str:
+    return f"{table_dir.rstrip('/')}/_division{version:0{_WIDTH}d}.json"
+
+
+def read_division(spark: SparkSession, table_dir: str, version: int) -> dict | None:
+    """How a version is divided (see :mod:`wardline.sources.divided`); None if it is one folder."""
+    fs, path, jvm = _fs(spark, _division_path(table_dir, version))
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_division(spark: SparkSession, table_dir: str, version: int, division: dict) -> None:
+    fs, path, _ = _fs(spark, _division_path(table_dir, version))
+    stream = fs.create(path, True)
+    stream.write(bytearray(json.dumps(division).encode()))
+    stream.close()
 
 
 def write_version(df: DataFrame, table_dir: str, version: int | None = None,
@@ -164,6 +215,11 @@ def append_rows(df: DataFrame, table_dir: str, columns: Sequence[str]) -> None:
 
 def row_counts(spark: SparkSession, stored: Mapping[str, str], label: str) -> DataFrame:
     """One row per stored folder: its name under ``label`` and its row count."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias(label), "rows") for name, path in stored.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return count_each({name: spark.read.parquet(path) for name, path in stored.items()}, label)
+
+
+def count_each(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame: its name under ``label`` and its row count."""
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
+        for name, df in frames.items()])

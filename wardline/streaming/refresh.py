@@ -6,9 +6,9 @@ late it arrives. Two kinds of job:
 
 * **Versioned rows** keep their state in the stored table itself: each
   micro-batch is merged into the table's current version with the same
-  newest-per-key upsert as the batch refresh, touching only the batch's
-  keys. The stream holds no state of its own, so its size does not grow
-  with the table.
+  newest-per-key upsert as the batch refresh. Only the parts of the table
+  that hold one of the batch's keys are read and written. The stream holds
+  no state of its own, so its size does not grow with the table.
 * **Flattened forms** run the flattening aggregate as the streaming state:
   each key keeps the latest live answer per column, which a stored wide
   row cannot rebuild without the answers' ordering. Update mode emits the
@@ -30,8 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.operators import observations as O
-from wardline.operators.refresh import newest_versions, replace_keys, upsert_newest
-from wardline.sources import store
+from wardline.session import cut_lineage
+from wardline.sources import divided, store
 from wardline.specs.forms import FormSpec
 
 
@@ -46,38 +46,34 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.parquet(folder)
 
 
-def _versioned_batch(table: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-                     ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing ``merge(current table, batch)`` as the batch's version."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        if store.is_committed(spark, table, version):
-            return
-        current = store.read_current(spark, table) if store.has_table(spark, table) else None
-        store.write_version(merge(current, batch), table, version=version)
-
-    return apply
-
-
 def upsert_into(table: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that swaps a batch's keys into a versioned table."""
+    """A ``foreachBatch`` function that swaps a batch's keys into a stored table."""
     key = list(key)
-    return _versioned_batch(
-        table, lambda current, batch: batch if current is None else replace_keys(current, batch, key))
+
+    def write(batch: DataFrame, version: int) -> None:
+        spark, batch = batch.sparkSession, cut_lineage(batch)
+        if store.has_table(spark, table):
+            divided.swap_keys(spark, table, batch, batch.select(*key).distinct(), key, version)
+        else:
+            divided.divide(batch, table, key, version=version)
+
+    return _once_per_batch(table, write)
 
 
 def upsert_newest_into(table: str, key: Sequence[str],
                        stamp: Column | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging a batch of row versions into a table of newest rows."""
-    key = list(key)
+    return _once_per_batch(table, lambda batch, version: divided.upsert_newest(
+        batch.sparkSession, table, batch, list(key), stamp, version))
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return newest_versions(batch, key, stamp)
-        return upsert_newest(current, batch, key, stamp)
 
-    return _versioned_batch(table, merge)
+def _once_per_batch(table: str, write: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+    """``write`` each batch as the version of its number, unless an earlier attempt has committed it."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if not store.is_committed(batch.sparkSession, table, batch_id + 1):
+            write(batch, batch_id + 1)
+
+    return apply
 
 
 def _run(writer, checkpoint: str) -> None:
