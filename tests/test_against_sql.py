@@ -13,6 +13,11 @@ from wardline.plans import billing, cascades, checks, clinical, cycle, refresh,
 
 # (job, the same job in SQL, job stores a table)
 CASES = {
+    "revenue_restatements": (billing.revenue_restatements, billing.REVENUE_RESTATEMENTS_SQL, True),
+    "appointment_calendar": (clinical.appointment_calendar, clinical.APPOINTMENT_CALENDAR_SQL, False),
+    "missed_appointment_alerts": (streams.missed_appointment_alerts, clinical.MISSED_APPOINTMENT_ALERTS_SQL, True),
+    "crosstab_distinct_patients": (clinical.crosstab_distinct_patients,
+                                   clinical.CROSSTAB_DISTINCT_PATIENTS_SQL, False),
     "staging_to_marts_cycle": (cycle.staging_to_marts_cycle, cycle.STAGING_TO_MARTS_CYCLE_SQL, True),
     "index_contact_cascade": (cascades.index_contact_cascade, cascades.INDEX_CONTACT_CASCADE_SQL, False),
     "test_to_treatment": (cascades.test_to_treatment, cascades.TEST_TO_TREATMENT_SQL, False),

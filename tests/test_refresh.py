@@ -16,6 +16,7 @@ from wardline.sources.schema import conform_schema
 from wardline.specs import forms
 from wardline.specs.tables import IMMUNIZATION_STAGING
 from wardline.streaming import refresh as S
+from wardline.streaming.alerts import stream_missed_alerts
 
 
 def _split_into_files(df, folder: str, parts: int, order: str) -> None:
@@ -154,3 +155,30 @@ def test_dose_dates_per_encounter_keep_the_earliest_complete_dose(spark):
     assert rows[1]["OPV_2"] is None
     assert all(v is None for k, v in rows[2].items()
                if k not in ("encounter_id", "patient_id", "visit_date", "date_created"))
+
+
+def test_missed_appointment_alerts_follow_late_edited_and_moved_visits(spark, tmp_path):
+    d, made = dt.date, dt.datetime(2024, 1, 1)
+    schema = ("encounter_id long, date_created timestamp_ntz, date_last_modified timestamp_ntz, voided int, "
+              "next_appointment_date date, patient_id long, location_id long, visit_date date")
+
+    def visit(encounter, patient, day, booked, edit=None, voided=0):
+        return encounter, made, edit, voided, booked, patient, 1, day
+
+    # Visits made up for the test, one batch after another.
+    batches = [
+        [visit(1, 7, d(2024, 1, 1), d(2024, 2, 1)), visit(2, 8, d(2024, 1, 5), d(2024, 2, 5))],
+        [visit(3, 7, d(2024, 3, 1), None)],                                  # came back late
+        [visit(4, 7, d(2024, 1, 20), d(2024, 2, 20))],                       # entered late: kept the first booking
+        [visit(2, 9, d(2024, 1, 5), d(2024, 2, 5), dt.datetime(2024, 5, 1))],  # belongs to another patient
+        [visit(3, 7, d(2024, 3, 1), None, dt.datetime(2024, 5, 1), voided=1)],
+    ]
+    want = [{(1, 7, None), (2, 8, None)}, {(1, 7, 29), (2, 8, None)}, {(4, 7, 10), (2, 8, None)},
+            {(4, 7, 10), (2, 9, None)}, {(4, 7, None), (2, 9, None)}]
+    feed = str(tmp_path / "feed")
+    for rows, expected in zip(batches, want):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+        alerts = stream_missed_alerts(S.file_stream(spark, feed, spark.read.parquet(feed).schema),
+                                      str(tmp_path / "visits"), str(tmp_path / "alerts"), str(tmp_path / "c"),
+                                      d(2025, 1, 1))
+        assert {(r.encounter_id, r.patient_id, r.days_away) for r in alerts.collect()} == expected

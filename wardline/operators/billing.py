@@ -90,7 +90,7 @@ def daily_sales(billable: DataFrame, scope: Scope = ()) -> DataFrame:
     return billable.groupBy(*scope, "line_date").agg(exact_sum("price").alias("total_sales"))
 
 
-def _department_sums(service_type: Column, price: Column,
+def department_sums(service_type: Column, price: Column,
                      departments: Mapping[str, Sequence[int]]) -> list[Column]:
     listed = [code for codes in departments.values() for code in codes]
     sums = [_zero_sum(F.when(service_type.isin(list(codes)), price)).alias(name)
@@ -104,7 +104,7 @@ def daily_sales_by_department(attached: DataFrame,
                               scope: Scope = ()) -> DataFrame:
     """Department sums per day in one aggregate; a NULL type lands in no column."""
     return attached.groupBy(*scope, "line_date").agg(
-        *_department_sums(F.col("service_type"), F.col("price"), departments))
+        *department_sums(F.col("service_type"), F.col("price"), departments))
 
 
 def daily_sales_and_departments(billable: DataFrame, services: DataFrame,
@@ -119,7 +119,7 @@ def daily_sales_and_departments(billable: DataFrame, services: DataFrame,
     dim = services.select("service_id", "service_type", F.lit(True).alias("_known"))
     joined = billable.join(dim, "service_id", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
-    dept = _department_sums(F.when(known, F.col("service_type")), F.col("price"), departments)
+    dept = department_sums(F.when(known, F.col("service_type")), F.col("price"), departments)
     agg = joined.groupBy(*scope, "line_date").agg(
         exact_sum("price").alias("total_sales"),
         F.count_if(known).alias("_known_lines"),
@@ -137,7 +137,7 @@ def exclude_voided(df: DataFrame) -> DataFrame:
     return df.filter(F.col("voided") == 0)
 
 
-def _receipt_sums(mode: Column, amount: Column, counted: Column) -> list[Column]:
+def receipt_sums(mode: Column, amount: Column, counted: Column) -> list[Column]:
     return [
         _zero_sum(F.when(counted & (mode == CASH_MODE), amount)).alias("cash"),
         _zero_sum(F.when(counted & (mode == NHIF_MODE), amount)).alias("nhif"),
@@ -152,7 +152,7 @@ def daily_receipts_by_mode(payments: DataFrame, modes: DataFrame, scope: Scope =
     known = exclude_voided(payments).join(modes.select("payment_mode_id"), "payment_mode_id",
                                           "left_semi")
     return known.groupBy(*scope, F.to_date("date_created").alias("payment_date")).agg(
-        *_receipt_sums(F.col("payment_mode_id"), F.col("amount_tendered"), F.lit(True)))
+        *receipt_sums(F.col("payment_mode_id"), F.col("amount_tendered"), F.lit(True)))
 
 
 def payment_days_with_receipts(payments: DataFrame, modes: DataFrame,
@@ -167,7 +167,7 @@ def payment_days_with_receipts(payments: DataFrame, modes: DataFrame,
     counted = F.coalesce(counted, F.lit(False))
     agg = flagged.groupBy(*scope, F.to_date("date_created").alias("transaction_date")).agg(
         F.count_if(counted).alias("_counted"),
-        *_receipt_sums(F.col("payment_mode_id"), F.col("amount_tendered"), counted))
+        *receipt_sums(F.col("payment_mode_id"), F.col("amount_tendered"), counted))
     return agg.select(*scope, "transaction_date",
                       *[F.when(F.col("_counted") > 0, F.col(c)).alias(c) for c in RECEIPT_COLUMNS])
 

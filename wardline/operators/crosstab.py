@@ -49,6 +49,33 @@ def crosstab_totals(df: DataFrame, row: str, column: str, value_name: str = "pat
     return cube.select(level.alias("level"), row, column, value_name)
 
 
+def distinct_totals(df: DataFrame, member: str, row: str, column: str, value_name: str) -> DataFrame:
+    """:func:`crosstab_totals` counting each ``member`` once in every cell and once in every total.
+
+    One aggregate gathers the cells that each member is in: a set that is
+    merged on every task before the shuffle and is never larger than the
+    cross-tab itself. From it the member adds one to each of its cells, rows and
+    columns and to the grand total, so nothing has to be counted again.
+    """
+    cells = df.groupBy(member).agg(F.collect_set(F.struct(row, column)).alias("cells"))
+    kinds = {f.name: f.dataType for f in df.select(row, column).schema}
+
+    def marks(level: str, values: Column, part: str | None) -> Column:
+        def mark(x: Column) -> Column:
+            return F.struct(F.lit(level).alias("level"), *[
+                (x[c] if part is None else x if part == c else F.lit(None).cast(kinds[c])).alias(c)
+                for c in (row, column)])
+        return F.transform(values, mark)
+
+    seen = F.col("cells")
+    each = F.concat(marks("cell", seen, None),
+                    marks("row_total", F.array_distinct(F.transform(seen, lambda x: x[row])), row),
+                    marks("col_total", F.array_distinct(F.transform(seen, lambda x: x[column])), column),
+                    marks("grand_total", F.array(F.lit(0)), "grand_total"))
+    return (cells.select(F.explode(each).alias("m")).select("m.*")
+            .groupBy("level", row, column).agg(F.count(F.lit(1)).alias(value_name)))
+
+
 def rank_crosstab_axes(df: DataFrame, row: str, column: str) -> DataFrame:
     """Order the values of each axis by their totals, largest first.
 

@@ -15,15 +15,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.sequence import with_neighbours
+
 
 def change_stamp() -> Column:
     """When a row version was written: last modification, else creation."""
     return F.coalesce(F.col("date_last_modified"), F.col("date_created"))
 
 
+def version_order() -> Column:
+    """What decides between versions of a visit: the greatest stamp, then ``voided``, then the booked date."""
+    return F.struct(change_stamp().alias("stamp"), "voided", "next_appointment_date")
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """The greatest row per key by ``order`` (NULLs least), remaining columns breaking ties.
@@ -41,8 +48,7 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column],
 
 def current_visits(visits: DataFrame, key: str = "encounter_id") -> DataFrame:
     """Current live version of each visit."""
-    order = [change_stamp(), F.col("voided"), F.col("next_appointment_date")]
-    return latest_per_key(visits, [key], order).filter(F.col("voided") == 0)
+    return latest_per_key(visits, [key], [version_order()]).filter(F.col("voided") == 0)
 
 
 def _latest_visit(current: DataFrame, before: Column) -> DataFrame:
@@ -124,3 +130,61 @@ def appointment_summary(booked: DataFrame, missed: DataFrame) -> DataFrame:
             .unionByName(missed.select("location_id", F.lit(0).alias("b"), F.lit(1).alias("m"))))
     return both.groupBy("location_id").agg(F.sum("b").cast("bigint").alias("booked"),
                                            F.sum("m").cast("bigint").alias("missed"))
+
+
+def appointment_calendar(current: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """:func:`appointment_summary_on` for every day of a period, in one pass over the visits.
+
+    A visit is its patient's latest from its day until that of the next one. In
+    that span its booking counts once, on the booked day, and as missed from
+    the day after until the patient's next visit. So each visit opens and
+    closes at most one span of missed days, and a running sum over the days of
+    a facility gives the patients who are missing on each.
+
+    Visits of one patient on one day become one first, so a patient's window
+    holds a row a day at most, however many visits there are.
+    """
+    daily = (current.where("visit_date is not null").groupBy("patient_id", "visit_date")
+             .agg(F.max(F.struct("encounter_id", "next_appointment_date", "location_id")).alias("v")))
+    following = F.lead("visit_date").over(Window.partitionBy("patient_id").orderBy("visit_date"))
+    spans = daily.select("visit_date", F.col("v.location_id").alias("location_id"),
+                         F.col("v.next_appointment_date").alias("booked"),
+                         F.coalesce(following, F.date_add(F.lit(last_day), 1)).alias("next")).where("booked is not null")
+    first, end = F.lit(first_day), F.date_add(F.lit(last_day), 1)
+    opened = F.greatest("visit_date", F.date_add("booked", 1), first)
+    closed = F.least("next", end)
+    kept = (F.col("booked") > F.col("visit_date")) & (F.col("booked") <= F.col("next"))
+
+    def mark(day: Column, booked: int, missed: int, when: Column) -> Column:
+        return F.when(when, F.struct(day.alias("day"), F.lit(booked).alias("booked"), F.lit(missed).alias("missed")))
+
+    marks = F.array_compact(F.array(
+        mark(F.col("booked"), 1, 0, kept & F.col("booked").between(first, F.lit(last_day))),
+        mark(opened, 0, 1, opened < closed), mark(closed, 0, -1, opened < closed)))
+    changes = (spans.select("location_id", F.explode(marks).alias("m")).select("location_id", "m.*")
+               .groupBy("location_id", "day").agg(F.sum("booked").alias("booked"), F.sum("missed").alias("missed")))
+    upcoming = F.lead("day").over(Window.partitionBy("location_id").orderBy("day"))
+    so_far = F.sum("missed").over(Window.partitionBy("location_id").orderBy("day"))
+    # Between two changes the number of missing patients stays, so a change is repeated until the next.
+    steps = changes.select("location_id", "day", "booked", so_far.alias("missed"),
+                           F.date_sub(F.coalesce(upcoming, end), 1).alias("until")).where(F.col("day") < end)
+    days = steps.select("location_id", F.col("day").alias("_start"), "booked", "missed",
+                        F.explode(F.sequence("day", "until")).alias("day"))
+    booked = F.when(F.col("day") == F.col("_start"), F.col("booked")).otherwise(0)
+    return days.select("day", "location_id", booked.alias("booked"), "missed").where("booked > 0 or missed > 0")
+
+
+def missed_alerts(current: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every booking before ``as_of`` that no visit kept, with the patient's return if there was one.
+
+    A booking is kept by the patient's next visit if that comes on the booked
+    day or before.
+    """
+    visits = with_neighbours(
+        current.where("visit_date is not null").select("encounter_id", "patient_id", "visit_date",
+                                                       F.col("next_appointment_date").alias("missed_date")),
+        ["patient_id"], ["visit_date", "encounter_id"], following={"visit_date": "returned_date"})
+    missed = ((F.col("missed_date") < F.lit(as_of))
+              & (F.col("returned_date").isNull() | (F.col("returned_date") > F.col("missed_date"))))
+    return visits.where(missed).select("encounter_id", "patient_id", "missed_date", "returned_date",
+                                       F.datediff("returned_date", "missed_date").alias("days_away"))

@@ -8,11 +8,15 @@ tables of those names; the tests compare the two.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import billing as B
-from wardline.session import warehouse_dir
+from wardline.operators import restatements as R
+from wardline.plans.refresh import REFRESH_SINCE, before, cut_off
+from wardline.session import cut_lineage, warehouse_dir
 from wardline.sources.runlog import logged_run
 from wardline.sources.store import rebuild_table
 from wardline.sources.tables import scan_table
@@ -149,6 +153,38 @@ def facility_revenue_rebuild(spark: SparkSession, root: str, warehouse: str | No
     return stored
 
 
+def revenue_restatements(spark: SparkSession, root: str, since: dt.datetime = REFRESH_SINCE,
+                         warehouse: str | None = None) -> DataFrame:
+    """Bring the published daily revenue up to date and report every figure that this changes.
+
+    The published table is the summary of rows entered before ``since``. Bills
+    with a later line or payment have their old share taken out of it and their
+    new one put in; other bills are not read again. Both tables are stored as
+    versions of one, and the run is logged.
+    """
+    warehouse = warehouse or warehouse_dir(spark, root)
+    lines, payments = _lines(spark, root), _payments(spark, root)
+    services, modes = _services(spark, root), _modes(spark, root)
+    cut, entered = cut_off(since), F.col("date_created")
+    with logged_run(spark, warehouse, "revenue_restatements"):
+        old_lines, old_payments = lines.where(before(entered, cut)), payments.where(before(entered, cut))
+        shares = rebuild_table(R.revenue_shares(old_lines, services, old_payments, modes),
+                               f"{warehouse}/daily_revenue_shares")
+        published = rebuild_table(R.summary_of(shares), f"{warehouse}/daily_revenue")
+
+        touched = cut_lineage(lines.where(entered >= cut).select("bill_id")
+                              .union(payments.where(entered >= cut).select("bill_id")).distinct())
+
+        def share(lines: DataFrame, payments: DataFrame) -> DataFrame:
+            return R.revenue_shares(lines.join(touched, "bill_id", "left_semi"), services,
+                                    payments.join(touched, "bill_id", "left_semi"), modes)
+
+        shares = rebuild_table(R.signed_sum([(shares, 1), (share(old_lines, old_payments), -1),
+                                             (share(lines, payments), 1)]), f"{warehouse}/daily_revenue_shares")
+        current = rebuild_table(R.summary_of(shares), f"{warehouse}/daily_revenue")
+    return R.restated(published, current)
+
+
 # ---------------------------------------------------------------- the same jobs in SQL
 
 _BILLABLE = ("upper(rtrim(payment_status)) IN ('PAID', 'PENDING')")
@@ -333,3 +369,22 @@ LEFT JOIN o ON o.loc IS NOT DISTINCT FROM spine.loc AND o.d = spine.d
 
 
 FACILITY_DAILY_REVENUE_SQL = _facility_sql()
+
+
+def _restatements_sql() -> str:
+    cut = f"TIMESTAMP '{REFRESH_SINCE.isoformat(sep=' ')}'"
+    early = ", ".join(f"{table} AS (SELECT * FROM main.{table} WHERE date_created < {cut})"
+                      for table in ("bill_line_item", "bill_payment"))
+    names = [name for name, _ in B.SUMMARY_MEASURES]
+    long = " UNION ALL ".join(f"SELECT transaction_date, '{n}' AS measure, {n} AS value FROM {{0}}" for n in names)
+    return f"""
+WITH old AS (WITH {early} SELECT * FROM ({DAILY_REVENUE_SUMMARY_SQL})), new AS ({DAILY_REVENUE_SUMMARY_SQL}),
+p AS ({long.format('old')}), c AS ({long.format('new')})
+SELECT coalesce(p.transaction_date, c.transaction_date) AS transaction_date,
+       coalesce(p.measure, c.measure) AS measure, p.value AS published, c.value AS current
+FROM p FULL JOIN c ON p.transaction_date = c.transaction_date AND p.measure = c.measure
+WHERE p.value IS DISTINCT FROM c.value
+"""
+
+
+REVENUE_RESTATEMENTS_SQL = _restatements_sql()

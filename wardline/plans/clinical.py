@@ -17,6 +17,9 @@ from wardline.specs.tables import FOLLOWUP_FEED
 # Day the appointment lists are drawn up for.
 APPOINTMENT_DAY = dt.date(2024, 6, 3)
 
+# Period that the appointment calendar covers.
+CALENDAR = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+
 # Laboratory tests that are viral loads: quantitative and qualitative.
 VIRAL_LOAD_TESTS = (856, 1305)
 
@@ -52,6 +55,19 @@ def facility_appointment_summary(spark: SparkSession, root: str,
     return V.appointment_summary_on(_current_visits(spark, root), as_of)
 
 
+def appointment_calendar(spark: SparkSession, root: str, first_day: dt.date = CALENDAR[0],
+                         last_day: dt.date = CALENDAR[1]) -> DataFrame:
+    """The appointment summary of every facility for each day of a period."""
+    return V.appointment_calendar(_current_visits(spark, root), first_day, last_day)
+
+
+def crosstab_distinct_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Patients seen per facility and year, counted once in every cell and total."""
+    seen = (scan_table(spark, root, "encounter_obs", ["patient_id", "location_id", "obs_datetime", "voided"])
+            .where("voided = 0").select("patient_id", "location_id", F.year("obs_datetime").alias("year")))
+    return X.distinct_totals(seen, "patient_id", "location_id", "year", "patients")
+
+
 def crosstab_visit_years(spark: SparkSession, root: str) -> DataFrame:
     """Current live follow-up visits per facility by calendar year of visit."""
     current = _current_visits(spark, root)
@@ -155,6 +171,39 @@ SELECT location_id, CAST(sum(b) AS BIGINT) AS booked, CAST(sum(m) AS BIGINT) AS
 GROUP BY location_id
 """
 
+APPOINTMENT_CALENDAR_SQL = f"""
+WITH c AS ({CURRENT_VISITS_SQL}),
+d AS (SELECT CAST(unnest(generate_series(DATE '{CALENDAR[0]}', DATE '{CALENDAR[1]}', INTERVAL 1 DAY)) AS DATE) AS day),
+b AS (SELECT day, patient_id, max_by({{'l': location_id, 'n': next_appointment_date}}, (visit_date, encounter_id)) AS v
+      FROM d JOIN c ON visit_date < day GROUP BY ALL),
+m AS (SELECT day, patient_id, max_by({{'l': location_id, 'n': next_appointment_date}}, (visit_date, encounter_id)) AS v
+      FROM d JOIN c ON visit_date <= day GROUP BY ALL)
+SELECT day, location_id, CAST(sum(b) AS BIGINT) AS booked, CAST(sum(m) AS BIGINT) AS missed FROM (
+  SELECT day, v.l AS location_id, 1 AS b, 0 AS m FROM b WHERE v.n = day
+  UNION ALL SELECT day, v.l, 0, 1 FROM m WHERE v.n < day) u
+GROUP BY day, location_id
+"""
+
+# The day that missed appointments are reported up to.
+ALERT_DAY = dt.date(2025, 1, 1)
+
+MISSED_APPOINTMENT_ALERTS_SQL = f"""
+SELECT encounter_id, patient_id, next_appointment_date AS missed_date, back AS returned_date,
+       CAST(back - next_appointment_date AS INTEGER) AS days_away
+FROM (SELECT *, lead(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date, encounter_id) AS back
+      FROM ({CURRENT_VISITS_SQL}) c WHERE visit_date IS NOT NULL)
+WHERE next_appointment_date < DATE '{ALERT_DAY}' AND (back IS NULL OR back > next_appointment_date)
+"""
+
+CROSSTAB_DISTINCT_PATIENTS_SQL = """
+WITH s AS (SELECT patient_id, location_id, CAST(year(obs_datetime) AS INTEGER) AS year
+           FROM encounter_obs WHERE voided = 0)
+SELECT 'cell' AS level, location_id, year, count(DISTINCT patient_id) AS patients FROM s GROUP BY location_id, year
+UNION ALL SELECT 'row_total', location_id, NULL, count(DISTINCT patient_id) FROM s GROUP BY location_id
+UNION ALL SELECT 'col_total', NULL, year, count(DISTINCT patient_id) FROM s GROUP BY year
+UNION ALL SELECT 'grand_total', NULL, NULL, count(DISTINCT patient_id) FROM s
+"""
+
 CROSSTAB_VISIT_YEARS_SQL = f"""
 SELECT location_id, {', '.join(f'count(*) FILTER (WHERE year(visit_date) = {y}) AS y{y}' for y in VISIT_YEARS)},
        count(*) AS total

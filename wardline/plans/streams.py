@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.plans.clinical import ALERT_DAY, VISIT_COLUMNS
 from wardline.session import warehouse_dir
 from wardline.sources.store import is_folder
 from wardline.sources.tables import table_path
 from wardline.specs import forms
 from wardline.streaming import refresh as S
+from wardline.streaming.alerts import stream_missed_alerts
 
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +45,11 @@ def stream_triage_flatten(spark: SparkSession, root: str, warehouse: str | None
     return S.stream_flatten_form(obs, forms.TRIAGE, f"{warehouse}/streams/patient_triage",
                                  f"{warehouse}/_checkpoints/stream_triage_flatten")
 
+
+def missed_appointment_alerts(spark: SparkSession, root: str, as_of: dt.date = ALERT_DAY,
+                              warehouse: str | None = None) -> DataFrame:
+    """Every appointment missed before ``as_of``, with the day the patient came back, from the visit stream."""
+    warehouse = warehouse or warehouse_dir(spark, root)
+    changes = _stream_of(spark, root, "followup_visit").select(*VISIT_COLUMNS)
+    return stream_missed_alerts(changes, f"{warehouse}/streams/alert_visits", f"{warehouse}/streams/missed_alerts",
+                                f"{warehouse}/_checkpoints/missed_appointment_alerts", as_of)

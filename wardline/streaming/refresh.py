@@ -76,8 +76,11 @@ def _once_per_batch(table: str, write: Callable[[DataFrame, int], object]) -> Ca
     return apply
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = (writer.option("checkpointLocation", checkpoint)
+def run_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                mode: str = "append") -> None:
+    """Hand everything available to ``write`` in micro-batches, then stop."""
+    query = (rows.writeStream.outputMode(mode).foreachBatch(write)
+             .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -85,7 +88,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def run_to_end(rows: DataFrame, table: str, key: Sequence[str], checkpoint: str) -> DataFrame:
     """Process everything available, upserting each micro-batch, then stop and read the table."""
-    _run(rows.writeStream.outputMode("update").foreachBatch(upsert_into(table, key)), checkpoint)
+    run_batches(rows, upsert_into(table, key), checkpoint, mode="update")
     return store.read_current(rows.sparkSession, table)
 
 
@@ -96,9 +99,7 @@ def stream_newest_versions(changes: DataFrame, table: str, key: Sequence[str],
     Ties between equal stamps are settled by the row values, as in the batch
     refresh, so the table is the same for any split of the feed into batches.
     """
-    writer = changes.writeStream.outputMode("append").foreachBatch(
-        upsert_newest_into(table, key, stamp))
-    _run(writer, checkpoint)
+    run_batches(changes, upsert_newest_into(table, key, stamp), checkpoint)
     return store.read_current(changes.sparkSession, table)
 
 
