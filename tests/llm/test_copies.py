@@ -60,23 +60,20 @@ def test_components_of_a_long_chain(docs):
 
 def test_empty_tables(docs):
     assert near_copies.group_near_copies(docs([])).count() == 0
-    assert fingerprints.fingerprint_edits(docs([]), 4).count() == 0
+    assert fingerprints.compare_versions(docs([]).withColumn("other", F.col("text")), ["other"]).count() == 0
 
 
-def test_fingerprints_of_edited_texts(docs, odd_texts):
+def test_versions_are_compared_by_their_blocks(spark, odd_texts):
     texts = [*odd_texts, *(" ".join(f"w{i * k % 97}" for k in range(200 + i)) for i in range(1, 20))]
-    rows = list(enumerate(texts))
-    found = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs([*rows, (99, texts[-1])]), 5).collect()}
-    assert len(found) == len(rows) + 1
-    assert found[99].fingerprint == found[len(rows) - 1].fingerprint and found[99].near_next == 1.0
-    for i, text in rows[1:]:
-        text, following = text or "", texts[i - 1] or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        import hashlib
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[i].n_chars == len(text) and 0 <= found[i].near_next <= 1
-    assert all(found[i].near_edited > 0.2 for i in range(len(odd_texts) + 1, len(rows)))
+    rows = [(i, t, (t or "")[:-9], texts[i - 1], "own") for i, t in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, cut string, other string, kept string")
+    found = {r.doc_id: r for r in fingerprints.compare_versions(versions, ["cut", "other"]).collect()}
+    assert len(found) == len(rows) and all(r.kept == "own" for r in found.values())
+    for i, text, cut, other, _ in rows:
+        assert (found[i].near_cut == 1) == (found[i].fingerprint == found[i].cut_fingerprint)
+        assert found[i].near_other == 1 or (text or "").split() != (other or "").split()
+        assert found[i].fingerprint == found[(i + 1) % len(rows)].other_fingerprint
+    assert all(0.5 < found[i].near_cut for i in range(len(odd_texts), len(rows)))
 
 
 def test_likeness_is_exact_whatever_the_table_size():

@@ -15,16 +15,13 @@ have no block; two of them are alike (1.0), one and another text are not (0.0).
 from __future__ import annotations
 
 import base64
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardline.llm.words import Texts, hash_spans, mix, slices, texts_of
-from wardline.sources.tables import scan_table
 
 #: One word in so many ends a block.
 BLOCK_WORDS = 8
@@ -150,80 +147,32 @@ def likeness(a: Blocks, b: Blocks) -> np.ndarray:
     return np.where(either > 0, shared / np.maximum(either, 1), 1.0)
 
 
-def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """``docs`` dealt out so that each task can see the document after each of its own.
+def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """Fingerprint ``text`` and its other ``versions`` (names of text columns), and compare them.
 
-    Documents are ordered by descending ``doc_id`` (null last), then by text,
-    and cut into ``parts`` ranges. A range ends with a copy of the first
-    document of the next one (of the first range, for the last), marked by
-    ``follows``; rows of a range stand together and in order in one partition.
-    So the texts are shuffled once, and no task holds more than it streams.
+    The texts are replaced by ``fingerprint``, and for each version ``v`` by
+    ``v_fingerprint`` and ``near_v``, its likeness to ``text`` from 0 to 1.
+    Other columns stay, unless they have one of these names. Repeated rows are
+    each returned; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2 ** 63))
-    keyed = docs.select(key.alias("key"), "doc_id", "text")
-    edges = keyed.select("key").approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)
-    edges = sorted({-int(e) for e in edges})
-
-    @F.pandas_udf("long")
-    def range_of(keys):
-        import pandas as pd
-        return pd.Series(np.searchsorted(np.array(edges, dtype=np.int64), -keys.to_numpy(), "right"))
-
-    cut = keyed.withColumn("part", range_of("key"))
-    firsts = [(r.part, r.key) for r in
-              cut.select("part", "key").groupBy("part").agg(F.max("key").alias("key")).orderBy("part").collect()]
-    if not firsts:
-        return cut.withColumn("follows", F.lit(False))
-    before = [(key, firsts[i - 1][0]) for i, (_, key) in enumerate(firsts)]
-    ahead = F.broadcast(spark.createDataFrame(before, "key long, part long"))
-    copies = (keyed.join(ahead, "key").groupBy("part", "key").agg(F.min(F.struct(
-        F.coalesce("text", F.lit("")).alias("order"), "doc_id", "text")).alias("first"))
-        .select("key", "first.doc_id", "first.text", "part", F.lit(True).alias("follows")))
-    return (cut.withColumn("follows", F.lit(False)).unionByName(copies)
-            .repartition("part").sortWithinPartitions("part", "follows", F.desc("key"), "text"))
-
-
-def fingerprint_edits(docs: DataFrame, parts: int) -> DataFrame:
-    """Fingerprint every text and an edited version whose second half comes from the next text.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints, and
-    the likeness of the text to its edited version and to the next document.
-    """
-    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-              "edited_fingerprint string, near_edited double, near_next double")
+    added = {"fingerprint": "string"}
+    for name in versions:
+        added |= {f"{name}_fingerprint": "string", f"near_{name}": "double"}
+    others = [c for c in docs.columns if c not in ("text", *versions, *added)]
+    sent = docs.select(*others, "text", *versions)
+    schema = sent.select(*others).schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            for part, _ in slices(batch, "text"):
-                rows = pa.Table.from_batches([part] if held is None else [held, part]).combine_chunks()
-                held = rows.slice(len(rows) - 1).to_batches()[0]
-                if len(rows) > 1:
-                    yield from compare(rows)
-
-    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Results for all rows but the last, and but those that only follow."""
-        column = rows.column("text").combine_chunks().fill_null("")
-        texts = column.to_pylist()
-        edited = [t[:len(t) - len(t) // 2] + after[:len(t) // 2] for t, after in zip(texts, texts[1:])]
-        digests, bounds = block_digests(texts_of(column))
-        own = (digests, bounds[:-1])
-        following = (digests, bounds[1:])
-        changed = block_digests(texts_of(pa.array(edited, type=pa.string())))
-        yield pa.record_batch({
-            "doc_id": rows.column("doc_id").combine_chunks()[:-1],
-            "n_chars": pa.array(map(len, texts[:-1]), type=pa.int64()),
-            "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-            "fingerprint": tables_of(own).texts(), "edited_fingerprint": tables_of(changed).texts(),
-            "near_edited": likeness(own, changed), "near_next": likeness(own, following),
-        }).filter(pa.compute.invert(rows.column("follows").combine_chunks()[:-1]))
-
-    return (with_next(docs, parts).select(F.col("doc_id").cast("long"), "follows", "text")
-            .mapInArrow(run, schema))
-
-
-def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents under ``root``, in four ranges per shuffle partition."""
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fingerprint_edits(scan_table(spark, root, "documents", ["doc_id", "text"]), parts)
+            for part, texts in slices(batch, "text"):
+                own = block_digests(texts)
+                columns = [*part.columns[:len(others)], pa.array(tables_of(own).texts(), type=pa.string())]
+                for at in range(len(versions)):
+                    version = block_digests(texts_of(part.column(len(others) + 1 + at)))
+                    columns += [pa.array(tables_of(version).texts(), type=pa.string()),
+                                pa.array(likeness(own, version))]
+                yield pa.record_batch(columns, names=[*others, *added])
+
+    return sent.mapInArrow(run, schema)

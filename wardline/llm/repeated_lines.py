@@ -144,18 +144,19 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``lines`` by number of the original line. All other columns stay (one named
     ``removed`` is replaced).
     """
-    runs = (repeated_runs(docs, min_words).groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("runs"))
-            .withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}))
+    runs = (repeated_runs(docs.select("doc_id", "text"), min_words).groupBy("doc_id", "text_hash")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "lines"))).alias("runs")))
     kept = [c for c in docs.columns if c != "removed"]
-    joined = docs.select(*kept).join(runs, F.col("doc_id").eqNullSafe(F.col("_id"))
-                                     & (F.xxhash64("text") == F.col("_hash")), "left")
+    # The caller's columns travel as one, so that none can clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))
+    joined = rows.join(runs, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+                       & (F.xxhash64("row.text") == F.col("text_hash")), "left")
     empty = F.array().cast("array<struct<start:int,lines:int>>")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.exists("removed", lambda run: (
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.exists("removed", lambda run: (
         i >= run["start"]) & (i < run["start"] + run["lines"]))), "\n")
-    return (joined.withColumn("removed", F.coalesce("runs", empty))
-            .withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text")))
-            .select(*kept, "removed"))
+    text = F.when(F.size("removed") > 0, left).otherwise(F.col("row.text"))
+    return joined.withColumn("removed", F.coalesce("runs", empty)).select(
+        *[(text if c == "text" else F.col("row")[c]).alias(c) for c in kept], "removed")
 
 
 def cleaned_documents(spark: SparkSession, root: str) -> DataFrame:

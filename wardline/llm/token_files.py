@@ -37,6 +37,9 @@ from wardline.llm.tokens import broadcast_file, encoded, kept, library_encoder,
 from wardline.session import cut_lineage, warehouse_dir
 from wardline.sources.tables import scan_table
 
+#: Text that goes into one file on average where there is much of it. Files are read back whole, one at a time.
+FILE_TEXT_BYTES = 128 << 20
+
 _TAIL = struct.Struct("<QQqQB7s")
 _MAGIC = b"tokens1"
 
@@ -46,7 +49,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, wide: bool = F
 
     The texts are dealt out by ranges of ``doc_id`` before they are encoded, so
     one shuffle sorts the corpus and each task streams its range into one file.
-    ``wide`` stores ids in 32 bits.
+    The number of ranges grows with the text, and rows that share a ``doc_id``, or
+    have none, may be dealt to several. ``wide`` stores ids in 32 bits.
     """
     content = broadcast_file(docs.sparkSession, tokenizer)
     width = 4 if wide else 2
@@ -66,8 +70,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, wide: bool = F
                 [_footer(np.concatenate(lengths), pa.chunked_array(doc_ids), width)],
                 type=pa.binary())})
 
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    files = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_TEXT_BYTES
+    many = files > int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_id = docs.select(F.col("doc_id").cast("long"), "text")
-    (by_id.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    by_id = by_id.repartitionByRange(files, *order) if many else by_id.repartitionByRange(*order)
+    (by_id.sortWithinPartitions(*order, "text")
      .mapInArrow(write, "value binary")
      .select(F.col("value").cast("string"))
      .write.option("lineSep", "\0" * width).option("maxRecordsPerFile", 0).text(path))
