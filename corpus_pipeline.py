@@ -3,6 +3,13 @@
 Each stage takes what the one before kept, as stored on disk, and returns the
 documents it keeps (the last one: their places in sequences). A stage that
 dies can be run again from its stored input.
+
+All columns of the documents come out of every stage but the last as they went in,
+whatever their names, except for a changed ``text`` and its length ``n_chars``.
+Null and blank texts fail the quality rules. Repeated rows are judged alike and stay
+together until near copies are removed: rows that share a ``doc_id`` count as one
+document there. Rows without ``doc_id`` are never taken for copies. An empty table
+gives no sequences.
 """
 
 from __future__ import annotations
@@ -25,18 +32,18 @@ from wardline.sources.tables import scan_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the model learned from the quality labels finds more likely bad."""
     weights = train(docs, scan_table(spark, root, "labels", ["doc_id", "quality"]), "quality")
-    return score(docs, weights).where("score >= 0.5").select(*docs.columns)
+    return _restored(docs, score(_carried(docs), weights).where("score >= 0.5"))
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove lines that fail the quality rules, and documents that fail or lose too much."""
-    judged = judge_documents(docs, with_text=True).where("kept")
-    return _with_text(docs, judged, F.col("clean_text"))
+    judged = judge_documents(_carried(docs), with_text=True).where("kept")
+    return _restored(docs, judged, F.col("clean_text"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete later copies of long runs of lines; every document stays."""
-    return _with_text(docs, remove_repeated_lines(docs), F.col("text"))
+    return _restored(docs, remove_repeated_lines(_carried(docs)), F.col("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,10 +57,18 @@ def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs`` with a new text and its length."""
-    new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return changed.select(*[new[c].alias(c) if c in new else c for c in docs.columns])
+def _carried(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside all other columns in one, where none can clash with an operator's own."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", others.alias("row"))
+
+
+def _restored(docs: DataFrame, changed: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` for the carried rows left in ``changed``, with a new text if one is given."""
+    new = {"text": F.col("text") if text is None else text}
+    if text is not None and "n_chars" in docs.columns:
+        new["n_chars"] = F.coalesce(F.length(text).cast("long"), F.col("row")["n_chars"])
+    return changed.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 STAGES = [
