@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wardline.operators.exports import export_extract
 from wardline.plans import staging as P
 from wardline.sources import store
@@ -110,9 +112,10 @@ def test_export_rebuild_keeps_voided_and_repeated_rows(spark, small_root, wareho
         name = P.STAGED_AS.get(source, source)
         rows = spark.read.parquet(f"{small_root}/{source}.parquet")
         stored = store.read_current(spark, f"{warehouse}/export/{name}")
-        shared = [c for c in rows.columns if c in stored.columns]
-        assert len(shared) >= len(rows.columns) - 1
-        assert rows.select(shared).exceptAll(stored.select(shared)).isEmpty()
+        named = {c.lower() for c in stored.columns}
+        assert {c.lower() for c in rows.columns} <= named, name
+        kept = rows.select([F.col(c).cast(stored.select(c).schema[0].dataType) for c in rows.columns])
+        assert kept.exceptAll(stored.select(rows.columns)).isEmpty()
         assert report[name]["rows"] == rows.count() == stored.count()
         assert report[name]["voided_rows"] == rows.where("voided = 1").count()
     empty = store.read_current(spark, f"{warehouse}/export/tb_enrollment")

@@ -11,6 +11,7 @@ from wardline.operators import observations as O
 from wardline.operators.digests import differing_ranges, range_digests
 from wardline.plans import layer, refresh, staging
 from wardline.sources import divided, store
+from wardline.sources.schema import as_published
 from wardline.specs import forms
 
 SOURCES = ("encounter_obs", "patient_demographics", "patient_identifier", "patient_program", "drug_event",
@@ -79,7 +80,7 @@ def test_the_layer_holds_each_flattened_form(spark, root, warehouse):
     staging.staging_first_load(spark, root, warehouse)
     for name, spec in (("patient_triage", forms.TRIAGE), ("adverse_events", forms.ADVERSE_EVENTS)):
         assert same_rows(store.read_current(spark, f"{warehouse}/staging/{name}"),
-                         O.flatten_form(obs, forms.staged(spec)))
+                         as_published(O.flatten_form(obs, forms.staged(spec)), name))
 
 
 def test_a_change_writes_only_the_parts_it_touches(spark, tmp_path):
@@ -123,3 +124,41 @@ def test_changes_are_passed_on_by_key(spark, tmp_path):
     divided.pass_on(spark, table, derived, build)
     assert built == [100, 2]
     assert same_rows(store.read_current(spark, derived), build(store.read_current(spark, table)))
+
+
+# Columns that readers of these tables rely on, in their published order, written out by hand.
+STORED_COLUMNS = {
+    "staging/drug_event": "uuid patient_id date_started visit_date provider encounter_id program regimen regimen_name "
+                          "regimen_line discontinued regimen_discontinued regimen_stopped date_discontinued "
+                          "reason_discontinued reason_discontinued_other date_created date_last_modified voided",
+    "staging/viral_load": "uuid encounter_id patient_id location_id visit_date order_date date_of_result order_reason "
+                          "previous_vl_result current_vl_result previous_vl_date previous_vl_reason "
+                          "vl_months_since_hiv_enrollment vl_months_since_otz_enrollment eligibility date_created "
+                          "date_last_modified voided",
+    "marts/laboratory_extract": "uuid encounter_id patient_id location_id visit_date visit_id order_id lab_test urgency "
+                                "order_reason order_test_name obs_id result_test_name result_name set_member_conceptId "
+                                "test_result date_test_requested date_test_result_received test_requested_by "
+                                "date_created date_last_modified created_by",
+    "marts/drug_event": "uuid patient_id date_started visit_date provider encounter_id program regimen regimen_name "
+                        "regimen_line discontinued regimen_stopped regimen_discontinued date_discontinued "
+                        "reason_discontinued reason_discontinued_other",
+}
+
+
+def test_stored_tables_have_their_published_columns(spark, small_root, warehouse):
+    staging.staging_first_load(spark, small_root, warehouse)
+    staging.reporting_mart_rebuild(spark, small_root, warehouse)
+    staging.warehouse_export_rebuild(spark, small_root, warehouse)
+    stored = {name: store.read_current(spark, f"{warehouse}/{name}")
+              for name in (*STORED_COLUMNS, "staging/patient_hiv_followup", "staging/patient_demographics",
+                           "marts/hiv_followup", "marts/patient_demographics", "marts/triage", "marts/adverse_events",
+                           "export/patient_hiv_followup")}
+    assert {name: stored[name].columns for name in STORED_COLUMNS} == {
+        name: columns.split() for name, columns in STORED_COLUMNS.items()}
+    assert {name: len(df.columns) for name, df in stored.items() if name not in STORED_COLUMNS} == {
+        "staging/patient_hiv_followup": 121, "staging/patient_demographics": 48, "marts/hiv_followup": 111,
+        "marts/patient_demographics": 36, "marts/triage": 27, "marts/adverse_events": 16,
+        "export/patient_hiv_followup": 121}
+    # A column that the source lacks has its published default.
+    assert stored["staging/patient_hiv_followup"].where("fever <> -1 or lethargy is null").isEmpty()
+    assert not stored["staging/patient_demographics"].where("unique_patient_no is not null").isEmpty()

@@ -12,7 +12,7 @@ from wardline.operators import refresh as R
 from wardline.plans import refresh as P
 from wardline.plans import staging as ST
 from wardline.sources import store
-from wardline.sources.schema import conform_schema
+from wardline.sources.schema import as_published, conform_schema
 from wardline.specs import forms
 from wardline.specs.tables import IMMUNIZATION_STAGING
 from wardline.streaming import refresh as S
@@ -119,7 +119,7 @@ def test_first_load_splits_the_one_pass_flatten(spark, root, warehouse):
     obs = spark.read.parquet(f"{root}/encounter_obs.parquet")
     ST.staging_first_load(spark, root, warehouse=warehouse)
     triage = store.read_current(spark, f"{warehouse}/staging/patient_triage")
-    assert _same_rows(triage, O.flatten_form(obs, forms.staged(forms.TRIAGE)))
+    assert _same_rows(triage, as_published(O.flatten_form(obs, forms.staged(forms.TRIAGE)), "patient_triage"))
     followup = store.read_current(spark, f"{warehouse}/staging/patient_hiv_followup")
     assert followup.where("voided is null or date_created is null or visit_id is null").isEmpty()
     doses = store.read_current(spark, f"{warehouse}/staging/immunization")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.money import SUM_TYPE, exact_sum, whole
 from wardline.functions.text import loose_in, loose_text
+from wardline.session import shuffled_anew
 from wardline.specs.billing import (BILLABLE_STATUSES, CASH_MODE, DEPARTMENTS, NHIF_MODE,
                                     PENDING_STATUS, WAIVER_MODE)
 
@@ -313,7 +314,7 @@ def assign_bill_facility(lines: DataFrame, payments: DataFrame,
     holds one row per bill; a bill holding a third of all lines only makes one
     large partition on the line side, which adaptive skew handling splits.
     """
-    facility = bill_facility(lines, column)
+    facility = shuffled_anew(bill_facility(lines, column), "bill_id")
     scoped_lines = lines.drop(column).join(facility, "bill_id", "inner")
     scoped_payments = payments.drop(column).join(facility, "bill_id", "left") \
         if column in payments.columns else payments.join(facility, "bill_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.sequence import with_neighbours
+from wardline.session import shuffled_anew
 
 
 def regimen_episodes(events: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def previous_and_current_result(results: DataFrame, enrolments: DataFrame,
     first_enrolled = (enrolments.filter((F.col("voided") == 0) &
                                         (F.upper(F.trim("program")) == program.upper()))
                       .groupBy("patient_id").agg(F.min("date_enrolled").alias("enrolled")))
-    joined = paired.join(first_enrolled, "patient_id", "left")
+    joined = paired.join(shuffled_anew(first_enrolled, "patient_id"), "patient_id", "left")
     return joined.select(
         "uuid", "patient_id", "visit_date", F.col("test_result").alias("current_result"),
         "order_reason", "previous_result", "previous_date", "previous_reason",

@@ -24,11 +24,10 @@ from wardline.operators.patients import build_patient_master
 from wardline.plans.clinical import viral_load_pairs
 from wardline.session import cut_lineage
 from wardline.sources import divided, store
-from wardline.sources.schema import conform_schema
+from wardline.sources.schema import as_published, conform_schema
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
-from wardline.specs.tables import (DRUG_EVENT_STAGING, FOLLOWUP_STAGING, IDENTIFIER_TYPES, IMMUNIZATION_STAGING,
-                                   LAB_STAGING, PATIENT_PROGRAM_STAGING, PATIENT_STAGING, TableSpec)
+from wardline.specs.tables import IDENTIFIER_TYPES, IMMUNIZATION_STAGING, PATIENT_STAGING
 
 # Forms flattened together in one pass over the observations.
 LAYER_FORMS = (forms.TRIAGE, forms.HIV_FOLLOWUP, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
@@ -56,24 +55,25 @@ class Unit:
     derive: Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]
 
 
-def _copied(source: str, name: str, spec: TableSpec) -> Unit:
-    return Unit("uuid", (source,), (name,), lambda rows: {name: conform_schema(rows[source], spec)})
+def _copied(source: str, name: str) -> Unit:
+    return Unit("uuid", (source,), (name,), lambda rows: {name: rows[source]})
 
 
 def _from_observations(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     flat = cut_lineage(O.flatten_forms(rows["encounter_obs"], LAYER_FORMS))
     return {
         "patient_triage": O.split_form(flat, LAYER_FORMS, forms.staged(forms.TRIAGE)),
-        "patient_hiv_followup": conform_schema(
-            O.split_form(flat, LAYER_FORMS, forms.staged(forms.HIV_FOLLOWUP)), FOLLOWUP_STAGING),
+        "patient_hiv_followup": O.split_form(flat, LAYER_FORMS, forms.staged(forms.HIV_FOLLOWUP)),
         "adverse_events": O.split_form(flat, LAYER_FORMS, forms.staged(forms.ADVERSE_EVENTS)),
         "immunization": immunization_staging(flat, LAYER_FORMS),
     }
 
 
 def _patients(rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {"patient_demographics": build_patient_master(
-        rows["patient_demographics"], rows["patient_identifier"], IDENTIFIER_TYPES, PATIENT_STAGING.names)}
+    master = build_patient_master(rows["patient_demographics"], rows["patient_identifier"], IDENTIFIER_TYPES,
+                                  PATIENT_STAGING.names)
+    # The number on the patient's record stands in where no live identifier of that type is known.
+    return {"patient_demographics": master.withColumn("national_id_no", F.coalesce("national_id", "national_id_no"))}
 
 
 UNITS: tuple[Unit, ...] = (
@@ -82,9 +82,9 @@ UNITS: tuple[Unit, ...] = (
     Unit("patient_id", ("patient_demographics", "patient_identifier"), ("patient_demographics",), _patients),
     Unit("patient_id", ("lab_result", "patient_program"), ("viral_load",),
          lambda rows: {"viral_load": viral_load_pairs(rows["lab_result"], rows["patient_program"])}),
-    _copied("lab_result", "laboratory_extract", LAB_STAGING),
-    _copied("drug_event", "drug_event", DRUG_EVENT_STAGING),
-    _copied("patient_program", "patient_program", PATIENT_PROGRAM_STAGING),
+    _copied("lab_result", "laboratory_extract"),
+    _copied("drug_event", "drug_event"),
+    _copied("patient_program", "patient_program"),
 )
 
 # Tables of the layer that have a source; the other staging tables are empty.
@@ -109,14 +109,14 @@ def refresh_unit(spark: SparkSession, root: str, unit: Unit, folder: str, anew:
         .groupBy(RANGE).agg(*[F.sum(c).alias(c) for c in ("rows", "low", "high")]))
     if anew:
         for table, made in unit.derive(sources).items():
-            divided.divide(made, f"{folder}/{table}", [unit.by], parts)
+            divided.divide(as_published(made, table), f"{folder}/{table}", [unit.by], parts)
     else:
         changed = cut_lineage(differing_ranges(digests, store.read_current(spark, record)))
         if changed.isEmpty():
             return
         again = {source: rows_in(df, [unit.by], ranges, changed) for source, df in sources.items()}
         for table, made in unit.derive(again).items():
-            divided.swap_ranges(spark, f"{folder}/{table}", made, changed)
+            divided.swap_ranges(spark, f"{folder}/{table}", as_published(made, table), changed)
     store.write_version(digests.coalesce(1), record)
 
 

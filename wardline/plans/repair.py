@@ -11,10 +11,9 @@ from wardline.operators.exports import export_extract
 from wardline.session import cut_lineage
 from wardline.sources import divided
 from wardline.sources.runlog import logged_run
-from wardline.sources.schema import conform_schema
+from wardline.sources.schema import as_published
 from wardline.specs import marts as MS
 from wardline.specs.staging_tables import EXPORT_CHANGES
-from wardline.specs.tables import LAB_STAGING
 
 
 def repair_drift(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
@@ -48,7 +47,7 @@ def repair_laboratory(spark: SparkSession, results: DataFrame, warehouse: str) -
     """
     table = f"{warehouse}/staging/laboratory_extract"
     with logged_run(spark, warehouse, "staging_drift_repair"):
-        found = repair_drift(spark, conform_schema(results, LAB_STAGING), table)
+        found = repair_drift(spark, as_published(results, "laboratory_extract"), table)
         pass_on_laboratory(spark, warehouse)
     return found.select("uuid", "difference", F.col("row.patient_id").alias("patient_id"))
 
@@ -57,6 +56,6 @@ def pass_on_laboratory(spark: SparkSession, warehouse: str) -> None:
     """Bring the laboratory mart and export up to date with the stored table."""
     table = f"{warehouse}/staging/laboratory_extract"
     divided.pass_on(spark, table, f"{warehouse}/marts/laboratory_extract",
-                    lambda rows: M.build_mart(rows, MS.LABORATORY_EXTRACT))
+                    lambda rows: M.build_mart(rows, MS.LABORATORY_EXTRACT_FULL))
     divided.pass_on(spark, table, f"{warehouse}/export/laboratory_extract",
                     lambda rows: export_extract(rows, EXPORT_CHANGES.get("laboratory_extract")))

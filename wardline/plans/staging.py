@@ -24,7 +24,7 @@ from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.plans.layer import immunization_staging, refresh_layer
 from wardline.session import warehouse_dir
 from wardline.sources.runlog import logged_run
-from wardline.sources.schema import conform_schema
+from wardline.sources.schema import as_published, conform_schema
 from wardline.sources.store import (count_each, has_table, path_exists, read_current, rebuild_table,
                                    row_counts, store_tables, version_path, write_version)
 from wardline.sources.tables import scan_table, table_path
@@ -32,7 +32,7 @@ from wardline.specs import forms
 from wardline.specs import marts as MS
 from wardline.specs.layouts import empty_layout
 from wardline.specs import staging_tables as ST
-from wardline.specs.tables import (EXPORT_TABLES, FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
+from wardline.specs.tables import (FOLLOWUP_STAGING, IDENTIFIER_TYPES, LAB_EXPORT,
                                    PATIENT_MASTER_COLUMNS, TableSpec)
 
 
@@ -157,16 +157,17 @@ MART_FORMS = (forms.TRIAGE, forms.ADVERSE_EVENTS, forms.IMMUNIZATION)
 
 
 def _mart_inputs(spark: SparkSession, root: str, flat: DataFrame) -> dict[str, DataFrame]:
-    return {
+    rows = {
         "patient_demographics": scan_table(spark, root, "patient_demographics"),
         "patient_hiv_followup": scan_table(spark, root, "followup_visit"),
         "laboratory_extract": scan_table(spark, root, "lab_result"),
         "drug_event": scan_table(spark, root, "drug_event"),
-        "patient_triage": O.split_form(flat, MART_FORMS, forms.TRIAGE),
-        "adverse_events": O.split_form(flat, MART_FORMS, forms.ADVERSE_EVENTS),
+        "patient_triage": O.split_form(flat, MART_FORMS, forms.staged(forms.TRIAGE)),
+        "adverse_events": O.split_form(flat, MART_FORMS, forms.staged(forms.ADVERSE_EVENTS)),
         "immunization": immunization_staging(flat, MART_FORMS),
         **{name: scan_table(spark, root, name) for name in GIVEN_STAGING},
     }
+    return {name: as_published(df, name) for name, df in rows.items()}
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:
@@ -198,9 +199,9 @@ def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None
         flat_version = write_version(O.flatten_forms(_obs(spark, root), MART_FORMS), flat_table)
         flat = spark.read.parquet(version_path(flat_table, flat_version))
         inputs = _mart_inputs(spark, root, flat)
-        unfed = {m.source: _empty(spark, m.source) for m in MS.ALL_MARTS if m.source not in inputs}
-        stored = store_tables(M.build_marts(inputs | unfed, MS.ALL_MARTS), f"{warehouse}/marts")
-    return row_counts(spark, _fed(stored, [m.name for m in MS.ALL_MARTS if m.source in inputs]),
+        unfed = {m.source: _empty(spark, m.source) for m in MS.STAGING_MARTS if m.source not in inputs}
+        stored = store_tables(M.build_marts(inputs | unfed, MS.STAGING_MARTS), f"{warehouse}/marts")
+    return row_counts(spark, _fed(stored, [m.name for m in MS.STAGING_MARTS if m.source in inputs]),
                       "mart")
 
 
@@ -209,9 +210,9 @@ def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -
 
     ``staging_root`` holds one Parquet dataset per staging table, named by
     the table (``hiv_enrollment.parquet``, ...); marts of absent tables are
-    skipped. Returns the marts built with their stored row counts.
+    skipped, and published columns that a table lacks are NULL in its mart. Returns the marts built with their stored row counts.
     """
-    staging = {spec.source: scan_table(spark, staging_root, spec.source)
+    staging = {spec.source: as_published(scan_table(spark, staging_root, spec.source), spec.source)
                for spec in MS.STAGING_MARTS
                if path_exists(spark, table_path(staging_root, spec.source))}
     with logged_run(spark, warehouse, "marts_from_staging"):
@@ -286,11 +287,8 @@ EXPORT_SOURCES = ("patient_demographics", "patient_program", "drug_event", *STAG
 
 def export_given_tables(spark: SparkSession, root: str, warehouse: str) -> dict[str, str]:
     """Write the export of every staging table under ``root``; return each one's stored folder."""
-    declared = {target: spec for _, target, spec in EXPORT_TABLES}
-
     def export(name: str, rows: DataFrame) -> DataFrame:
-        return (conform_schema(rows, declared[name]) if name in declared
-                else X.export_extract(rows, ST.EXPORT_CHANGES.get(name)))
+        return X.export_extract(as_published(rows, name), ST.EXPORT_CHANGES.get(name))
 
     return store_tables({name: export(name, scan_table(spark, root, source)) for source, name in
                          ((s, STAGED_AS.get(s, s)) for s in EXPORT_SOURCES)}, f"{warehouse}/export")

@@ -14,6 +14,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "wardline.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -93,6 +94,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shuffled_anew(df: DataFrame, *key: str) -> DataFrame:
+    """Deal the rows of a per-key aggregate out again, so that a join on the key can split hot keys.
+
+    Adaptive execution splits a skewed partition only if both sides were shuffled
+    for the join itself. An aggregate by the join key already lies in place and
+    would be joined as it is, hot keys and all. It is the small side, so one more
+    shuffle of it costs little.
+    """
+    return df.repartition(F.hash(*key))
+
+
 def warehouse_dir(spark: SparkSession, source_root: str | None = None) -> str:
     """Folder for stored tables built from ``source_root``.
 

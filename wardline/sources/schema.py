@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
+from wardline.specs.published import PUBLISHED, PUBLISHED_NAMES
 from wardline.specs.tables import TableSpec
 
 
@@ -29,3 +30,10 @@ def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
         else:
             cols.append(F.col(field.name).try_cast(target).alias(spec_col.name))
     return df.select(*cols)
+
+
+def as_published(df: DataFrame, table: str) -> DataFrame:
+    """Rows of a staging table with its published columns, in their order; tables without a layout stay as they are."""
+    if table not in PUBLISHED:
+        return df
+    return conform_schema(df.withColumnsRenamed(PUBLISHED_NAMES.get(table, {})), PUBLISHED[table])

@@ -2083,6 +2083,32 @@ ADVERSE_EVENTS_FULL = MartSpec("adverse_events", "adverse_events", (
     *_copies("date_created", "date_last_modified", "voided"),
 ))
 
+PATIENT_DEMOGRAPHICS_FULL = MartSpec("patient_demographics", "patient_demographics", (
+    *_copies("patient_id", "uuid", "given_name", "middle_name", "family_name", "Gender", "DOB", "national_id_no",
+             "huduma_no", "passport_no", "birth_certificate_no", "unique_patient_no", "alien_no",
+             "driving_license_no", "national_unique_patient_identifier", "hts_recency_id", "nhif_number",
+             "patient_clinic_number", "Tb_no", "CPIMS_unique_identifier", "openmrs_id", "district_reg_no",
+             "hei_no", "cwc_number", "phone_number", "birth_place", "citizenship", "email_address", "occupation",
+             "next_of_kin", "next_of_kin_relationship", "marital_status", "education_level"),
+    Flag("dead", 1, "Yes", "NO"),
+    *_copies("death_date", "voided"),
+))
+
+LABORATORY_EXTRACT_FULL = MartSpec("laboratory_extract", "laboratory_extract", _copies(
+    "uuid", "encounter_id", "patient_id", "location_id", "visit_date", "visit_id", "order_id", "lab_test",
+    "urgency", "order_reason", "order_test_name", "obs_id", "result_test_name", "result_name",
+    "set_member_conceptId", "test_result", "date_test_requested", "date_test_result_received",
+    "test_requested_by", "date_created", "date_last_modified", "created_by"))
+
+DRUG_EVENT_FULL = MartSpec("drug_event", "drug_event", (
+    *_copies("uuid", "patient_id", "date_started", "visit_date", "provider", "encounter_id", "program",
+             "regimen", "regimen_name", "regimen_line", "discontinued"),
+    Decode("regimen_stopped", ((1260, "Yes"),), default="No"),
+    *_copies("regimen_discontinued", "date_discontinued"),
+    Decode("reason_discontinued", DISCONTINUATION_REASONS),
+    Copy("reason_discontinued_other"),
+))
+
 # Marts that copy every staging column; the testing ones keep live patients only.
 HTS_REFERRAL_AND_LINKAGE = MartSpec("hts_referral_and_linkage", "hts_referral_and_linkage", (),
                                     live_patients_only=True, copy_all=True)
@@ -2120,5 +2146,5 @@ ALL_MARTS: tuple[MartSpec, ...] = (
 
 # Every mart over complete staging tables, in rebuild order.
 STAGING_MARTS: tuple[MartSpec, ...] = tuple(
-    {"hiv_followup": HIV_FOLLOWUP_FULL, "triage": TRIAGE_FULL,
-     "adverse_events": ADVERSE_EVENTS_FULL}.get(m.name, m) for m in ALL_MARTS)
+    {m.name: m for m in (PATIENT_DEMOGRAPHICS_FULL, HIV_FOLLOWUP_FULL, LABORATORY_EXTRACT_FULL, DRUG_EVENT_FULL,
+                         TRIAGE_FULL, ADVERSE_EVENTS_FULL)}.get(m.name, m) for m in ALL_MARTS)

@@ -198,16 +198,6 @@ IMMUNIZATION_STAGING = TableSpec("immunization", (
     _c("fully_immunized", "int"),
 ), key=("encounter_id",))
 
-# Warehouse export layouts of the staging tables this package builds: source
-# table name, export table name and layout.
-EXPORT_TABLES: list[tuple[str, str, TableSpec]] = [
-    ("patient_demographics", "patient_demographics", PATIENT_STAGING),
-    ("followup_visit", "patient_hiv_followup", FOLLOWUP_STAGING),
-    ("lab_result", "laboratory_extract", LAB_EXPORT),
-    ("drug_event", "drug_event", DRUG_EVENT_STAGING),
-    ("patient_program", "patient_program", PATIENT_PROGRAM_STAGING),
-]
-
 # Identifier types of the patient master: output column and the type name
 # the host records, matched ignoring case and surrounding spaces.
 IDENTIFIER_TYPES: tuple[tuple[str, str], ...] = (
