@@ -44,9 +44,10 @@ def _groups(rows):
     return sorted((str(i), len(s), str(group.get(i))) for (i, _), s in zip(rows, sets))
 
 
-@pytest.mark.parametrize("block", [512, 4])
-def test_groups_match_brute_force(docs, crowd, monkeypatch, block):
+@pytest.mark.parametrize("block, shingles", [(512, 1 << 21), (4, 1 << 21), (512, 300)])
+def test_groups_match_brute_force(docs, crowd, monkeypatch, block, shingles):
     monkeypatch.setattr(near_copies.find_links, "__defaults__", (block,))
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", shingles)
     found = near_copies.group_near_copies(docs(crowd).withColumn("size", F.lit(0))).collect()
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == _groups(crowd)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)

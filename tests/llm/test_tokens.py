@@ -97,3 +97,19 @@ def test_long_texts_in_chunks_have_the_ids_of_whole_texts(docs, odd_texts):
         assert got[i].n_tokens == len(ids)
         assert got[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_a_long_run_without_boundaries_does_not_keep_the_rest_whole(spark):
+    words = " ".join(f"word{i}" for i in range(400))
+    text = words + "x" * 900 + " " + words + "é" * 300 + "\t\n  " + words
+    cut = byte_bpe.pieces(spark.createDataFrame([("a", text), ("b", "y" * 700), ("c", " " * 600 + "end")],
+                                                "key string, text string"), 100, 20).collect()
+    joined = {key: "".join(r.text for r in sorted(cut, key=lambda r: r.piece) if r.key == key) for key in "abc"}
+    assert joined == {"a": text, "b": "y" * 700, "c": " " * 600 + "end"}
+    assert max(len(r.text) for r in cut if r.key == "a") < 1200
+    import regex
+    ends = {m.end() for m in regex.finditer(SPLIT_PATTERN, text)}
+    place = 0
+    for r in sorted((r for r in cut if r.key == "a"), key=lambda r: r.piece):
+        place += len(r.text)
+        assert place in ends

@@ -7,16 +7,19 @@ pre-token boundary that both found in their overlap: the split of what follows
 depends on nothing before it, so from there on both agree. The pieces between
 these points are then encoded on their own, again in parallel, and their ids
 joined. Where an overlap holds no common boundary (one unbroken run of letters,
-say) the text stays whole from there on.
+say) the next cut is made in front of the first white space of a later chunk, where
+any split has a boundary. The work on a text grows in proportion to its length.
 
-Shorter texts are one piece. Null texts are empty and have no ids. Decoding
-joins the bytes of the ids.
+Shorter texts are one piece. Null texts are empty and have no ids; repeated rows are
+each returned, and an empty table gives an empty result. Decoding joins the bytes
+of the ids.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.tokens import (SPLIT_PATTERN, broadcast_file, encoded, kept, rank_encoder, read_ranks,
                                  tokenizer_file)
+from wardline.session import cut_lineage
 from wardline.sources.tables import scan_table
 
 CHUNK = 32_768
@@ -43,66 +47,77 @@ def boundaries(text: str, start: int, last: bool, pattern: str = SPLIT_PATTERN)
     return ends if last else ends[:-2]
 
 
-def stitch(heads: list[list[int]], tails: list[list[int]]) -> list[int]:
+def first_gap(text: str, start: int, end: int) -> int | None:
+    """The first place before ``end`` where ASCII white space follows another character, as a position in the text."""
+    import regex
+
+    found = regex.search(r"(?<=\S)[\x20\x09-\x0D]", text)
+    return start + found.start() if found and start + found.start() <= end else None
+
+
+def stitch(heads: list[list[int]], tails: list[list[int]], gaps: list[int | None]) -> list[int]:
     """Positions where a text may be cut.
 
     ``heads[i]`` and ``tails[i]`` are the boundaries that chunk ``i`` found in
-    its overlap with the chunk before and after it.
+    its overlap with the chunk before and after it, ``gaps[i]`` its first gap.
     """
-    cuts = []
-    for tail, head in zip(tails, heads[1:]):
-        common = set(tail) & set(head)
-        if not common:
-            break
-        cuts.append(min(common))
+    cuts, agreed = [], True
+    for tail, head, gap in zip(tails, heads[1:], gaps[1:]):
+        common = set(tail) & set(head) if agreed else set()
+        if common:
+            cuts.append(min(common))
+        elif gap is not None:
+            cuts.append(gap)
+        agreed = bool(common) or gap is not None
     return cuts
 
 
+#: Chunks or pieces sent on at a time.
+_ROWS = 256
+
+
+def _sent(rows: Iterator[tuple], names: list[str], kinds: list[pa.DataType]) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(rows, _ROWS)):
+        yield pa.record_batch([pa.array(c, type=k) for c, k in zip(zip(*batch), kinds)], names=names)
+
+
 def pieces(texts: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """Cut texts (``key``, ``text``) into pieces that can be encoded on their own.
 
     Returns ``key``, ``piece`` (its number) and ``text``. ``key`` tells texts apart.
     """
-    count = F.greatest(F.lit(1), F.ceil(F.length("text") / chunk)).cast("int")
-    chunks = (texts.select("key", "text", F.explode(F.sequence(F.lit(0), count - 1)).alias("number"),
-                           count.alias("of"))
-              .select("key", "number", "of",
-                      F.col("text").substr(F.col("number") * chunk + 1, F.lit(chunk + overlap)).alias("text")))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((key.as_py(), first // chunk, first + chunk >= len(text), text[first:first + chunk + overlap])
+                for batch in batches for key, value in zip(*batch.columns) for text in [value.as_py()]
+                for first in range(0, max(1, len(text)), chunk))
+        yield from _sent(rows, ["key", "number", "last", "text"], [pa.string(), pa.int32(), pa.bool_(), pa.string()])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for key, number, of, text in zip(*(c.to_pylist() for c in batch.columns)):
-                first, following = number * chunk, (number + 1) * chunk
-                found = boundaries(text, first, number + 1 == of)
-                rows.append((key, number, [p for p in found if p <= first + overlap],
-                             [p for p in found if p > following]))
-            yield pa.record_batch([pa.array(c, type=t) for c, t in zip(zip(*rows), (
-                pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())))],
-                names=["key", "number", "head", "tail"])
-
-    @F.pandas_udf("array<long>")
-    def cut(found):
-        return found.map(lambda f: _cuts(f))
-
-    joined = (chunks.repartition("key", "number")
-              .mapInArrow(split, "key string, number int, head array<long>, tail array<long>")
-              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "head", "tail"))).alias("found"))
-              .select("key", cut(F.to_json("found")).alias("cuts")))
-    spans = F.arrays_zip(F.concat(F.array(F.lit(0).cast("long")), "cuts").alias("first"),
-                         F.concat("cuts", F.array(F.length("text").cast("long"))).alias("end"))
-    return (texts.join(joined, "key").select("key", "text", F.posexplode(spans).alias("piece", "span"))
-            .select("key", "piece", F.col("text").substr(
-                F.col("span.first").cast("int") + 1,
-                (F.col("span.end") - F.col("span.first")).cast("int")).alias("text"))
-            .repartition("key", "piece"))
-
-
-def _cuts(found: str) -> list[int]:
-    import json
-
-    parts = json.loads(found)
-    return stitch([p["head"] for p in parts], [p["tail"] for p in parts])
+        def found(key: str, number: int, last: bool, text: str) -> tuple:
+            first, following = number * chunk, (number + 1) * chunk
+            ends = boundaries(text, first, last)
+            return (key, number, [p for p in ends if p <= first + overlap], [p for p in ends if p > following],
+                    first_gap(text, first, following))
+
+        rows = (found(*row) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        yield from _sent(rows, ["key", "number", "head", "tail", "gap"], [
+            pa.string(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def spans(found: list[dict], text: str) -> Iterator[tuple[int, int]]:
+            cuts = stitch(*([f[name] for f in found] for name in ("head", "tail", "gap")))
+            return zip([0, *cuts], [*cuts, len(text)])
+
+        rows = ((key.as_py(), i, text[a:b]) for batch in batches for key, value, found in zip(*batch.columns)
+                for text in [value.as_py()] for i, (a, b) in enumerate(spans(found.as_py(), text)))
+        yield from _sent(rows, ["key", "piece", "text"], [pa.string(), pa.int32(), pa.string()])
+
+    ends = (texts.select("key", "text").mapInArrow(deal, "key string, number int, last boolean, text string")
+            .repartition("key", "number")
+            .mapInArrow(split, "key string, number int, head array<long>, tail array<long>, gap long")
+            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "head", "tail", "gap"))).alias("found")))
+    return (texts.join(ends, "key").select("key", "text", "found")
+            .mapInArrow(cut, "key string, piece int, text string").repartition("key", "piece"))
 
 
 def encode_pieces(texts: DataFrame, ranks: str) -> DataFrame:
@@ -166,11 +181,11 @@ def encode_documents(docs: DataFrame, ranks: str, chunk: int = CHUNK, overlap: i
     """``doc_id`` and ``ids`` of every document; each distinct long text is encoded once."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     short = encode_pieces(docs.where(F.length("text") <= chunk), ranks)
-    long = docs.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256))
+    long = cut_lineage(docs.where(F.length("text") > chunk).withColumn("key", F.sha2("text", 256)))
     found = encode_pieces(pieces(long.select("key", "text").dropDuplicates(["key"]), chunk, overlap), ranks)
     whole = found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("parts"))
     joined = long.select("doc_id", "key").join(whole, "key").select("doc_id", F.expr(
-        "aggregate(parts.ids, cast('' as binary), (a, b) -> a || b)").alias("ids"))
+        "unhex(array_join(transform(parts.ids, x -> hex(x)), ''))").alias("ids"))
     return short.unionByName(joined)
 
 

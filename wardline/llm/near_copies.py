@@ -10,8 +10,9 @@ similarity of at least ``THRESHOLD``; a group is everything reachable over links
    similar one far more rarely. Buckets with the same members are taken once.
 3. The full sets of a bucket's members are compared in one task, all at once as a
    matrix product, which gives exact intersection sizes. A task returns one link
-   per member that joins others, not all pairs. A large bucket is dealt out as
-   blocks of members, every pair of blocks to a task of its own.
+   per member that joins others, not all pairs. A bucket with many members, or
+   with long ones, is dealt out as blocks of members, every pair of blocks to a
+   task of its own.
 4. Connected components of these links are the groups.
 
 Rows without a ``doc_id`` are never linked. Nor are texts without words (null
@@ -36,8 +37,9 @@ from wardline.sources.tables import scan_table
 THRESHOLD = 75  # percent
 BANDS = 40
 BAND_ROWS = 5
-#: Members of a bucket compared with as many others in one task.
+#: Members of a bucket compared with as many others in one task, and the shingles that they may have together.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 21
 #: Columns of the membership matrix multiplied at once.
 _COLUMNS = 4096
 
@@ -67,13 +69,14 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def shared_buckets(classes: DataFrame) -> DataFrame:
-    """``doc_id`` with each ``bucket`` it shares and its ``size``, buckets of equal members once."""
-    members = classes.select("doc_id", F.explode("buckets").alias("bucket"))
+    """``doc_id`` with each ``bucket`` it shares, its ``size`` and ``shingles``, buckets of equal members once."""
+    members = classes.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     distinct = (members.groupBy("bucket")
-                .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-                .where("size > 1").groupBy("members", "size").agg(F.min("bucket").alias("bucket"))
-                .select("bucket", "size"))
-    return members.join(distinct, "bucket")
+                .agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("shingles"),
+                     F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+                .where("size > 1").groupBy("members", "size", "shingles").agg(F.min("bucket").alias("bucket"))
+                .select("bucket", "size", "shingles"))
+    return members.drop("n_shingles").join(distinct, "bucket")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ def links_within(table: pa.Table, threshold: int = THRESHOLD) -> pa.Table:
 def find_links(docs: DataFrame, classes: DataFrame, block: int = BLOCK) -> DataFrame:
     """Links (``a``, ``b``) that hold the groups of ``classes`` together."""
     members = cut_lineage(shared_buckets(classes))
-    blocks = F.ceil(F.col("size") / block).cast("int")
+    blocks = F.ceil(F.greatest(F.col("size") / block, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     dealt = (members.select("doc_id", "bucket", own.alias("own"),
                             F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -156,7 +159,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     described = cut_lineage(describe(docs))
     able = described.where("doc_id is not null and n_shingles > 0")
     classes = cut_lineage(able.groupBy("set1", "set2").agg(
-        F.min(F.struct("doc_id", "buckets")).alias("first")).select("set1", "set2", "first.*"))
+        F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first")).select("set1", "set2", "first.*"))
     firsts = classes.select("set1", "set2", F.col("doc_id").alias("first_id"))
     placed = able.select("doc_id", "set1", "set2").join(firsts, ["set1", "set2"])
     repeated = (placed.groupBy("doc_id").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
