@@ -162,3 +162,10 @@ def test_stored_tables_have_their_published_columns(spark, small_root, warehouse
     # A column that the source lacks has its published default.
     assert stored["staging/patient_hiv_followup"].where("fever <> -1 or lethargy is null").isEmpty()
     assert not stored["staging/patient_demographics"].where("unique_patient_no is not null").isEmpty()
+
+
+def test_the_triage_refresh_shares_its_table_with_the_layer(spark, small_root, warehouse):
+    staging.staging_first_load(spark, small_root, warehouse)
+    loaded = store.read_current(spark, f"{warehouse}/staging/patient_triage")
+    refresh.incremental_triage_refresh(spark, small_root, warehouse=warehouse)
+    assert same_rows(loaded, store.read_current(spark, f"{warehouse}/staging/patient_triage"))

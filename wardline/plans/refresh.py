@@ -22,6 +22,7 @@ from wardline.plans.layer import refresh_layer
 from wardline.session import cut_lineage, warehouse_dir
 from wardline.sources import divided, store
 from wardline.sources.runlog import logged_run
+from wardline.sources.schema import as_published
 from wardline.sources.tables import scan_table
 from wardline.specs import forms
 
@@ -93,8 +94,11 @@ def incremental_triage_refresh(spark: SparkSession, root: str, since: dt.datetim
     warehouse = warehouse or warehouse_dir(spark, root)
     table = f"{warehouse}/staging/patient_triage"
     with logged_run(spark, warehouse, "incremental_triage_refresh"):
-        out = refresh_form(spark, scan_table(spark, root, "encounter_obs"),
-                           forms.staged(forms.TRIAGE), table, since)
+        # The same table and layout that the whole layer's refresh keeps.
+        spec = forms.staged(forms.TRIAGE)
+        out = refresh_rows(spark, O.form_rows(scan_table(spark, root, "encounter_obs"), spec), table,
+                           O.group_keys(spec),
+                           lambda rows: as_published(O.flatten_form(rows, spec), "patient_triage"), since)
     return out.select("encounter_id", *forms.TRIAGE.header, *[a.column for a in forms.TRIAGE.answers])
 
 
