@@ -6,9 +6,8 @@ path starts with the rule's path, which may end inside a segment. Of the rules
 that fit, the longest as written decides, whether it allows or blocks; of two
 equally long ones, the one that blocks. URLs that no rule fits get a default.
 
-The trie is built from a list the caller passes, and goes to the executors
-inside the task, so its size is that of the list and not of the data. A null
-URL, or one without ``://``, has an empty host and path and fits no rule.
+The trie is built from a list the caller passes and broadcast, once for each
+executor, so its size is that of the list and not of the data. A null URL, or one without ``://``, has an empty host and path and fits no rule.
 """
 
 from __future__ import annotations
@@ -76,11 +75,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], column: str =
 
     Columns of these names are replaced.
     """
-    trie = UrlTrie(rules)
+    trie = pages.sparkSession.sparkContext.broadcast(UrlTrie(rules))
 
     @F.pandas_udf("rule string, verdict string")
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        found = [trie.match(h, p) or (None, default) for h, p in zip(hosts, paths)]
+        match = trie.value.match
+        found = [match(h, p) or (None, default) for h, p in zip(hosts, paths)]
         return pd.DataFrame(found, columns=["rule", "verdict"])
 
     url = F.col(column)
