@@ -7,7 +7,8 @@ that fit, the longest as written decides, whether it allows or blocks; of two
 equally long ones, the one that blocks. URLs that no rule fits get a default.
 
 The trie is built from a list the caller passes and broadcast, once for each
-executor, so its size is that of the list and not of the data. A null URL, or one without ``://``, has an empty host and path and fits no rule.
+executor, so its size is that of the list and not of the data. A null URL, or
+one without ``://``, has an empty host and path and fits no rule.
 """
 
 from __future__ import annotations
