@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from wardline.plans import billing, cascades, checks, clinical, cycle, refresh, staging, streams
+from wardline.plans import billing, cascades, checks, clinical, cycle, outreach, refresh, staging, streams
 
 # (job, the same job in SQL, job stores a table)
 CASES = {
@@ -19,6 +19,12 @@ CASES = {
     "crosstab_distinct_patients": (clinical.crosstab_distinct_patients,
                                    clinical.CROSSTAB_DISTINCT_PATIENTS_SQL, False),
     "staging_to_marts_cycle": (cycle.staging_to_marts_cycle, cycle.STAGING_TO_MARTS_CYCLE_SQL, True),
+    "missed_visit_tracing_list": (outreach.missed_visit_tracing_list,
+                                  outreach.MISSED_VISIT_TRACING_LIST_SQL, False),
+    "untested_contact_worklist": (outreach.untested_contact_worklist,
+                                  outreach.UNTESTED_CONTACT_WORKLIST_SQL, False),
+    "tb_case_finding": (cascades.tb_case_finding, cascades.TB_CASE_FINDING_SQL, False),
+    "viral_suppression": (cascades.viral_suppression, cascades.VIRAL_SUPPRESSION_SQL, False),
     "index_contact_cascade": (cascades.index_contact_cascade, cascades.INDEX_CONTACT_CASCADE_SQL, False),
     "test_to_treatment": (cascades.test_to_treatment, cascades.TEST_TO_TREATMENT_SQL, False),
     "repeated_staging_keys": (checks.repeated_staging_keys, checks.REPEATED_STAGING_KEYS_SQL, False),

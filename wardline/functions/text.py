@@ -39,3 +39,15 @@ def leading_number(col: Column | str) -> Column:
     prefix = F.regexp_extract(c, r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", 1)
     value = F.coalesce(prefix.try_cast("double"), F.lit(0.0))
     return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(value)
+
+
+def viral_copies(col: Column | str) -> Column:
+    """Copies that a viral load result states; NULL if it can't be read.
+
+    Case, white space and commas don't matter. '1,200' gives 1200, '<50' gives
+    50, and any mention of LDL or 'Low Detectable Level' gives 0.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    text = F.regexp_replace(F.upper(c), r"[\s,]", "")
+    number = F.regexp_extract(text, r"^<?(\d+(\.\d+)?)$", 1).try_cast("double")
+    return F.when(text.contains("LDL") | (text == "LOWDETECTABLELEVEL"), 0.0).otherwise(number)

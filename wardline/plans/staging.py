@@ -20,6 +20,7 @@ from wardline.operators import marts as M
 from wardline.operators import exports as X
 from wardline.operators import observations as O
 from wardline.operators import quality as Q
+from wardline.operators.corrections import with_right_labels
 from wardline.operators.patients import build_patient_master, patients_as_json
 from wardline.plans.layer import immunization_staging, refresh_layer
 from wardline.session import warehouse_dir
@@ -205,18 +206,22 @@ def reporting_mart_rebuild(spark: SparkSession, root: str, warehouse: str | None
                       "mart")
 
 
-def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str) -> DataFrame:
+def marts_from_staging(spark: SparkSession, staging_root: str, warehouse: str,
+                       right_labels: bool = False) -> DataFrame:
     """Rebuild every declared mart from a folder of staging tables and log the run.
 
     ``staging_root`` holds one Parquet dataset per staging table, named by
     the table (``hiv_enrollment.parquet``, ...); marts of absent tables are
-    skipped, and published columns that a table lacks are NULL in its mart. Returns the marts built with their stored row counts.
+    skipped, and published columns that a table lacks are NULL in its mart.
+    ``right_labels`` corrects the labels that are published wrong. Returns the
+    marts built with their stored row counts.
     """
+    specs = [with_right_labels(m) for m in MS.STAGING_MARTS] if right_labels else MS.STAGING_MARTS
     staging = {spec.source: as_published(scan_table(spark, staging_root, spec.source), spec.source)
                for spec in MS.STAGING_MARTS
                if path_exists(spark, table_path(staging_root, spec.source))}
     with logged_run(spark, warehouse, "marts_from_staging"):
-        out = _store_marts(spark, M.build_marts(staging, MS.STAGING_MARTS), warehouse)
+        out = _store_marts(spark, M.build_marts(staging, specs), warehouse)
     return out
 
 

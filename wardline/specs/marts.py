@@ -470,14 +470,17 @@ TB_FOLLOW_UP_VISIT = MartSpec("tb_follow_up_visit", "tb_follow_up_visit", (
 # the published marts; it is kept so that outputs agree.
 ANXIETY_FREQUENCY = ((160215, "Not at all"), (167000, "More than half the days"),
                      (167001, "Moderate acute malnutrition"), (167002, "Nearly every day"))
+# The questionnaire has four grades; the one that the list above lacks belongs to 167001.
+CORRECTED_ANXIETY_FREQUENCY = ((160215, "Not at all"), (167000, "More than half the days"),
+                               (167001, "Several days"), (167002, "Nearly every day"))
+ANXIETY_QUESTIONS = ("feeling_nervous_anxious", "control_worrying", "worrying_much",
+                     "trouble_relaxing", "being_restless", "feeling_bad", "feeling_afraid")
 
 GENERALIZED_ANXIETY_DISORDER = MartSpec("generalized_anxiety_disorder",
                                         "generalized_anxiety_disorder", (
     *_copies("uuid", "patient_id", "visit_id", "visit_date", "location_id", "encounter_id",
              "encounter_provider", "date_created"),
-    *[Decode(c, ANXIETY_FREQUENCY) for c in (
-        "feeling_nervous_anxious", "control_worrying", "worrying_much", "trouble_relaxing",
-        "being_restless", "feeling_bad", "feeling_afraid")],
+    *[Decode(c, ANXIETY_FREQUENCY) for c in ANXIETY_QUESTIONS],
     Decode("assessment_outcome", ((159410, "Minimal Anxiety"), (1498, "Mild Anxiety"),
                                   (1499, "Moderate Anxiety"), (1500, "Severe Anxiety"))),
     Copy("voided"),
@@ -2148,3 +2151,10 @@ ALL_MARTS: tuple[MartSpec, ...] = (
 STAGING_MARTS: tuple[MartSpec, ...] = tuple(
     {m.name: m for m in (PATIENT_DEMOGRAPHICS_FULL, HIV_FOLLOWUP_FULL, LABORATORY_EXTRACT_FULL, DRUG_EVENT_FULL,
                          TRIAGE_FULL, ADVERSE_EVENTS_FULL)}.get(m.name, m) for m in ALL_MARTS)
+
+# Opt-in corrections of labels that the published marts have wrong: by mart and column.
+CORRECTED_LABELS: dict[str, dict[str, tuple[tuple[int, str], ...]]] = {
+    "allergy_chronic_illness": {"allergy_reaction": CORRECTED_ALLERGY_REACTIONS},
+    "generalized_anxiety_disorder": dict.fromkeys(ANXIETY_QUESTIONS, CORRECTED_ANXIETY_FREQUENCY),
+    "mch_postnatal_visit": {"syphilis_results": ((1228, "Positive"), (1229, "Negative"))},
+}
