@@ -43,6 +43,7 @@ def test_a_changed_source_reaches_staging_marts_and_exports(spark, small_root, t
     after = _report(spark, str(changed), warehouse, since=dt.datetime(2029, 1, 1))
     assert after["laboratory_extract"]["newest_change"] == now
     assert after["laboratory_extract"]["staging_rows"] == before["laboratory_extract"]["staging_rows"]
+    assert all(after[name] == before[name] for name in cycle.DERIVED)  # nothing was entered since
     for layer in ("staging", "marts", "export"):
         stored = store.read_current(spark, f"{warehouse}/cycle/{layer}/laboratory_extract")
         assert [r["test_result"] for r in stored.where(F.col("uuid") == uuid).collect()] == ["corrected"]

@@ -55,6 +55,33 @@ def test_incremental_form_refresh_equals_full_flatten(spark, root, warehouse):
     assert first.count() <= out.count()
 
 
+def test_derived_refresh_reads_its_source_once_for_the_keys(spark, warehouse):
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+    # Entries made up for the test: among them a key of both times, one without a time and one that is NULL.
+    entries = [(1, old, 1), (2, old, 2), (2, new, 3), (3, None, 4), (4, new, 5), (None, old, 6), (None, new, 7)]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(_):
+        read.add(1)
+        return True
+
+    source = (spark.createDataFrame(entries, "k long, date_created timestamp_ntz, v long")
+              .where(F.udf(seen, "boolean").asNondeterministic()("v")))
+
+    def refreshed(since: dt.datetime) -> set[tuple]:
+        read.value = 0
+        out = P.refresh_rows(spark, source, f"{warehouse}/sums", ["k"], lambda rows: rows.groupBy("k").agg(F.sum("v")),
+                             since)
+        return {tuple(r) for r in out.collect()}
+
+    want = {(1, 1), (2, 5), (3, 4), (4, 5), (None, 13)}
+    assert refreshed(dt.datetime(2024, 7, 1)) == want
+    assert read.value == 3 * len(entries)  # the keys, the first load and the keys that changed since
+    assert refreshed(dt.datetime(2024, 7, 1)) == want
+    assert read.value == 2 * len(entries)
+    assert refreshed(dt.datetime(2026, 1, 1)) == want
+
+
 def test_run_log_records_refreshes(spark, root, warehouse):
     P.staging_scheduled_refresh(spark, root, warehouse=warehouse)
     log = spark.read.parquet(f"{warehouse}/script_status").collect()

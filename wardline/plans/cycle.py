@@ -20,7 +20,7 @@ from wardline.operators import marts as M
 from wardline.operators import observations as O
 from wardline.operators.exports import export_extract
 from wardline.operators.visits import change_stamp
-from wardline.plans.refresh import REFRESH_SINCE, refresh_rows, refresh_versions
+from wardline.plans.refresh import REFRESH_SINCE, entered_keys, refresh_rows, refresh_versions
 from wardline.plans.layer import immunization_staging
 from wardline.session import warehouse_dir
 from wardline.sources import divided, store
@@ -61,19 +61,24 @@ def _observations(spark: SparkSession, root: str, table: str) -> DataFrame:
     return scan_table(spark, root, "encounter_obs").where((F.col("form") == form) & known)
 
 
-def refresh_layer(spark: SparkSession, root: str, folder: str, since: dt.datetime) -> dict[str, DataFrame]:
-    """Load or refresh every staging table below ``folder``; return the stored tables by name.
+def refresh_layer(spark: SparkSession, root: str, folder: str,
+                  since: dt.datetime) -> dict[str, tuple[DataFrame, DataFrame | None]]:
+    """Load or refresh every staging table below ``folder``.
 
-    Rows without a key are left out: nothing could ever replace them.
+    Returns each stored table by name and, if it is made of observations, the
+    keys that :func:`~wardline.plans.refresh.entered_keys` found for it. Rows
+    without a key are left out: nothing could ever replace them.
     """
-    def refresh(name: str) -> tuple[str, DataFrame]:
+    def refresh(name: str) -> tuple[str, tuple[DataFrame, DataFrame | None]]:
         table = f"{folder}/{name}"
         if name in VERSIONED:
             source, key = VERSIONED[name]
             rows = scan_table(spark, root, source).where(F.col(key).isNotNull())
-            return name, refresh_versions(spark, rows, table, [key], since)
+            return name, (refresh_versions(spark, rows, table, [key], since), None)
         _, key, derive = DERIVED[name]
-        return name, refresh_rows(spark, _observations(spark, root, name), table, key, derive, since)
+        rows = _observations(spark, root, name)
+        keys = entered_keys(spark, rows, table, key, since)
+        return name, (refresh_rows(spark, rows, table, key, derive, since, keys), keys)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         return dict(pool.map(refresh, [*VERSIONED, *DERIVED]))
@@ -104,13 +109,17 @@ def staging_to_marts_cycle(spark: SparkSession, root: str, since: dt.datetime =
         built = {(layer, name) for layer, name, _ in builds}
 
     def counted(name: str) -> DataFrame:
-        changed = (staging[name].agg(F.max(change_stamp())) if name in VERSIONED
-                   else _observations(spark, root, name).agg(F.max("date_created")))
-        rows = staging[name].agg(F.count(F.lit(1)).alias("staging_rows"))
-        layers = [store.read_current(spark, f"{folder}/{layer}/{name}").agg(F.count(F.lit(1)).alias(column))
-                  for layer, column in (("marts", "mart_rows"), ("export", "export_rows")) if (layer, name) in built]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                      [rows, changed.toDF("newest_change"), *layers]).select(
+        stored, keys = staging[name]
+        rows = F.count(F.lit(1)).alias("staging_rows")
+        if keys is None:
+            layers = [stored.agg(rows, F.max(change_stamp()).alias("newest_change"))]
+        else:  # entries since the cut-off are the newest there are; without any, all are looked through
+            newest = (_observations(spark, root, name).agg(F.max("date_created")) if keys.isEmpty()
+                      else keys.agg(F.max("newest")))
+            layers = [stored.agg(rows), newest.toDF("newest_change")]
+        layers += [store.read_current(spark, f"{folder}/{layer}/{name}").agg(F.count(F.lit(1)).alias(column))
+                   for layer, column in (("marts", "mart_rows"), ("export", "export_rows")) if (layer, name) in built]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layers).select(
             F.lit(name).alias("table_name"), "*")
 
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(counted, staging))

@@ -70,13 +70,32 @@ def staging_scheduled_refresh(spark: SparkSession, root: str, since: dt.datetime
     return out
 
 
+def entered_keys(spark: SparkSession, source: DataFrame, table: str, key: list[str], since: dt.datetime) -> DataFrame:
+    """Keys of ``source`` with a row entered since ``since``, and the ``newest`` entry of each.
+
+    Before the first load of ``table``, every key is listed, and ``loaded`` tells
+    which ones have a row for it. The keys are stored: one narrow pass over the
+    source serves all that a refresh asks about them.
+    """
+    cut, entered = cut_off(since), F.col("date_created")
+    rows = source.filter(entered >= cut) if store.has_table(spark, table) else source
+    return cut_lineage(rows.groupBy(*key).agg(F.max(entered).alias("newest"),
+                                              F.bool_or(before(entered, cut)).alias("loaded")))
+
+
 def refresh_rows(spark: SparkSession, source: DataFrame, table: str, key: list[str],
-                 derive: Callable[[DataFrame], DataFrame], since: dt.datetime) -> DataFrame:
-    """Refresh a table derived from ``source``: recompute every key with a row entered since ``since``."""
+                 derive: Callable[[DataFrame], DataFrame], since: dt.datetime,
+                 keys: DataFrame | None = None) -> DataFrame:
+    """Refresh a table derived from ``source``: recompute every key with a row entered since ``since``.
+
+    ``derive`` makes one row per key. ``keys`` are the :func:`entered_keys`, for callers that need them too.
+    """
     cut, entered = cut_off(since), F.col("date_created")
+    keys = entered_keys(spark, source, table, key, since) if keys is None else keys
     if not store.has_table(spark, table):
-        divided.divide(derive(source.filter(before(entered, cut))), table, key)
-    touched = cut_lineage(source.filter(entered >= cut).select(*key).distinct())
+        parts = divided.parts_for(keys.where("loaded").count())
+        divided.divide(derive(source.filter(before(entered, cut))), table, key, parts)
+    touched = keys.where(F.col("newest") >= cut).select(*key)
     divided.swap_keys(spark, table, derive(R.rows_of_keys(source, touched, key)), touched, key)
     return store.read_current(spark, table)
 
