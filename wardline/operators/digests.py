duplicate_followup_encounters: count versions by hash in one scan

Symptom: Finding repeated encounters shuffled every follow-up row in full, only to count how many of them differ.
Evidence: Over 302,431 rows the job read 907,293 rows in three scans and shuffled 56 MB; 53 MB of that were whole rows on their way to a join.
Fix: Rows are grouped by their key and 128 bits of hashes over all columns, then by key. No joins are left, and only keys, hashes and counts are shuffled. Two different rows of one key would be taken for copies only if all 128 bits were equal. The checks of observation ids and of staging keys share this code.
Effect: at 1 GB of input CPU 151 -> 124 s, shuffle 0.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 546 -> 84 MB; at 6 GB of input CPU 336 -> 218 s, shuffle 3.37 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.89 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 554 -> 369 MB; with hot keys, at 1 GB of input CPU 135 -> 133 s, shuffle 0.61 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 546 -> 84 MB.

@@ -22,9 +22,9 @@ def range_of(by: Sequence[str], ranges: int) -> Column:
     return F.pmod(F.xxhash64(*by), F.lit(ranges)).cast("int")
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """A hash of the columns in which a NULL counts as a value."""
-    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+def row_hash(columns: Sequence[str], *salt: Column) -> Column:
+    """A hash of the columns in which a NULL counts as a value; another ``salt`` gives another hash."""
+    return F.xxhash64(*salt, *[part for c in columns for part in (F.col(c), F.col(c).isNull())])
 
 
 def range_digests(rows: DataFrame, by: Sequence[str], ranges: int) -> DataFrame:

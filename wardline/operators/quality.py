@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.operators.digests import row_hash
 from wardline.session import cut_lineage
 from wardline.specs.tables import TableSpec
 
@@ -32,21 +33,20 @@ def duplicate_keys(df: DataFrame, key: Sequence[str],
     """Keys held by two or more rows, with ``rows`` and ``distinct_versions``.
 
     ``counts`` adds, per key, the number of rows meeting each named condition.
-    The key column alone is counted first (partial aggregation, so even a hot
-    key costs one row per task); only rows of repeated keys are then read in
-    full to count their distinct versions, exactly.
+    Versions are told apart by 128 bits of hashes, so that the rows are read once
+    and only keys, hashes and counts are shuffled, never whole rows. Both
+    aggregates combine before their shuffle, so a hot key lands in no single task.
     """
     key = list(key)
     counts = dict(counts or {})
     live = df.filter(_all_not_null(key))
-    per_key = (live.groupBy(*key)
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(cond).alias(name) for name, cond in counts.items()])
-               .filter(F.col("rows") > 1))
-    repeated = live.join(per_key.select(*key), key, "left_semi")
-    versions = repeated.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_versions"))
-    return per_key.join(versions, key, "inner").select(*key, "rows", "distinct_versions",
-                                                        *counts)
+    versions = (live.groupBy(*key, row_hash(df.columns).alias("_low"), row_hash(df.columns, F.lit(1)).alias("_high"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.count_if(cond).alias(name) for name, cond in counts.items()]))
+    return (versions.groupBy(*key)
+            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_versions"),
+                 *[F.sum(name).alias(name) for name in counts])
+            .filter(F.col("rows") > 1))
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str | Sequence[str],
